@@ -1,0 +1,49 @@
+"""The fraud and network analyses as named queries over a folder of tables."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tollbook.fraud import networks, profiles, signals
+from tollbook.settings import PERIOD_START
+from tollbook.sources.tables import read_table, read_tables
+
+
+def simultaneous_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls placed while the same phone was already talking from another address."""
+    return signals.rival_calls(read_table(spark, data_dir, "cdr"))
+
+
+def usage_spikes(spark: SparkSession, data_dir: str, since: datetime = PERIOD_START) -> DataFrame:
+    """The phones whose outgoing traffic on a day is over three times their recent level."""
+    return signals.daily_spikes(read_table(spark, data_dir, "cdr"), since.date())
+
+
+def account_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each phone's final account after any number of merges, with loops exposed."""
+    return networks.account_roots(read_table(spark, data_dir, "un_data"))
+
+
+def shared_address_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of phones that send from common addresses, directly or through other phones."""
+    return networks.address_rings(read_table(spark, data_dir, "cdr"))
+
+
+def fraud_contact_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many calling contacts separate each subscriber from a confirmed case of fraud."""
+    return networks.distance_to_fraud(*read_tables(spark, data_dir, "cdr", "fraud_labels"))
+
+
+def subscriber_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber's PageRank in the graph of completed calls between subscribers."""
+    return networks.influence(read_table(spark, data_dir, "cdr"))
+
+
+def calling_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The circles of subscribers who mostly call and text each other."""
+    return networks.communities(read_table(spark, data_dir, "cdr"))
+
+
+def similar_calling_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of phones that have at least half of their dialled numbers in common."""
+    return profiles.similar_profiles(read_table(spark, data_dir, "cdr"))

@@ -1,0 +1,48 @@
+"""The models as named queries over a folder of tables."""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tollbook.models import anomalies, forecasts, fraud_scores, segments
+from tollbook.operators.pool import pending
+from tollbook.settings import AS_OF, PERIOD_START
+from tollbook.sources.scratch import materialize
+from tollbook.sources.store import scratch_store
+from tollbook.sources.tables import read_table, read_tables
+
+
+def fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each phone's probability of fraud, from a model that is trained and stored on the way."""
+    records, labels = read_tables(spark, data_dir, "cdr", "fraud_labels")
+    features = materialize(fraud_scores.phone_features(records), "phone-features")
+    model = fraud_scores.train(features, labels)
+    model.save(scratch_store(spark))
+    return features.select("un", "held_out", model.score().alias("score"))
+
+
+def subscriber_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active phones, clustered into six kinds by their pattern of use."""
+    return segments.usage_segments(read_table(spark, data_dir, "cdr"))
+
+
+def handler_traffic_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, since: datetime = PERIOD_START
+) -> DataFrame:
+    """Each handler's expected and actual calls in the hours of the current day so far."""
+    records = read_table(spark, data_dir, "cdr")
+    return forecasts.hourly_calls(records, since.date(), as_of.date(), as_of.hour)
+
+
+def sms_demand_forecast(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, since: datetime = PERIOD_START
+) -> DataFrame:
+    """Each phone's expected and actual message segments on the last complete day."""
+    records = read_table(spark, data_dir, "cdr")
+    return forecasts.daily_segments(records, since.date(), as_of.date() - timedelta(days=1))
+
+
+def record_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual each pending record is next to all raw traffic, and in which trait most."""
+    records, pool = read_tables(spark, data_dir, "cdr", "cdr_pool")
+    return anomalies.score_records(pending(pool), anomalies.learn_normal(records))

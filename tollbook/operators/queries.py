@@ -1,0 +1,287 @@
+"""Each step of the billing on its own, as a named query over a folder of tables.
+
+They store nothing. Their use is to trace a record: to see at which step it dropped out, or where
+one of its values came from.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tollbook import codes
+from tollbook.functions.lines import render_line
+from tollbook.functions.numbers import paying_phone, strip_trunk_prefix
+from tollbook.functions.records import (
+    blank_to_null,
+    contract_region,
+    endpoints,
+    is_billable,
+    is_sms,
+    line_count,
+    net_duration,
+    service_tag,
+)
+from tollbook.functions.times import to_digits
+from tollbook.operators import batching, ingest, pool, quotas, rating, slices, validation
+from tollbook.operators.cleaning import blanks_to_nulls, each_once
+from tollbook.operators.skew import lookup
+from tollbook.schemas import BILLED_RECORD
+from tollbook.settings import AS_OF, DEFAULTS
+from tollbook.sources.tables import read_table, read_tables
+
+
+def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw record once, in its declared types and with nulls for empty strings."""
+    return blanks_to_nulls(read_table(spark, data_dir, "cdr")).distinct()
+
+
+def lookback_records(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The raw records that start in the lookback."""
+    return _lookback(spark, data_dir, as_of).distinct()
+
+
+def record_slices(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The hourly slice of each record in the lookback."""
+    slice_no = slices.slice_number(as_of).alias("slice_no")
+    return each_once(_lookback(spark, data_dir, as_of), "starttime", slice_no)
+
+
+def billable_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records whose result lets them be billed."""
+    return each_once(read_table(spark, data_dir, "cdr").where(is_billable()), "handlerid", "result")
+
+
+def enabled_handler_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records from handlers whose traffic is billed."""
+    tables = read_tables(spark, data_dir, "cdr", "resourcehandlers")
+    return each_once(ingest.from_enabled_handlers(*tables), "handlerid")
+
+
+def record_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account and contract that the subscriber table gives each raw record."""
+    records, subscribers = read_tables(spark, data_dir, "cdr", "un_data")
+    return ingest.with_account(each_once(blanks_to_nulls(records), "un", "type"), subscribers)
+
+
+def billed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account to which each raw record would be billed."""
+    return ingest.to_pool_rows(*read_tables(spark, data_dir, "cdr", "un_data")).select("id", "un")
+
+
+def staged_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The called number with which each raw record would be staged."""
+    return ingest.to_pool_rows(*read_tables(spark, data_dir, "cdr", "un_data")).select("id", "bn")
+
+
+def net_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The duration of each raw record without its waiting time."""
+    return each_once(read_table(spark, data_dir, "cdr"), net_duration().alias("duration"))
+
+
+def service_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quota group or service name of each raw record."""
+    return each_once(read_table(spark, data_dir, "cdr"), blank_to_null(service_tag()).alias("tag"))
+
+
+def log_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source and destination that the log of each raw record names."""
+    found = (value.alias(name) for name, value in endpoints(F.col("log")).items())
+    return each_once(read_table(spark, data_dir, "cdr"), *found)
+
+
+def contract_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each subscriber row with the region of its contract."""
+    subscribers = read_table(spark, data_dir, "un_data")
+    return subscribers.withColumn("region", contract_region(F.col("contract")))
+
+
+def staged_lookback(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The billable records of the lookback as pool rows, whether the pool has them or not."""
+    subscribers = read_table(spark, data_dir, "un_data")
+    return ingest.to_pool_rows(_billable_lookback(spark, data_dir, as_of), subscribers)
+
+
+def unseen_records(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The billable records of the lookback that the pool does not have."""
+    billable = each_once(_billable_lookback(spark, data_dir, as_of), "starttime")
+    return ingest.unseen(billable, read_table(spark, data_dir, "cdr_pool"))
+
+
+def unseen_per_slice(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How many rows an ingest would add from each hourly slice."""
+    unseen = unseen_records(spark, data_dir, as_of)
+    return slices.count_by_slice(unseen, as_of, DEFAULTS.lookback_hours, inserted=F.lit(True))
+
+
+def unseen_total(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How many rows an ingest would add in all."""
+    return unseen_records(spark, data_dir, as_of).agg(F.count("*").alias("inserted"))
+
+
+def merged_pool(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The pool with the unseen records of the lookback added."""
+    staged, subscribers = read_tables(spark, data_dir, "cdr_pool", "un_data")
+    added = ingest.to_pool_rows(_billable_lookback(spark, data_dir, as_of), subscribers, staged)
+    return staged.unionByName(added)
+
+
+def pending_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pool rows that wait for export."""
+    return pool.pending(read_table(spark, data_dir, "cdr_pool"))
+
+
+def pending_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending rows reduced to the fields of a billing line, before any rating."""
+    fields = pending_records(spark, data_dir).select(*BILLED_RECORD)
+    return fields.withColumn("starttime", to_digits(F.col("starttime")))
+
+
+def start_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The start of each pool row as a billing line spells it."""
+    staged = read_table(spark, data_dir, "cdr_pool")
+    return staged.select("id", to_digits(F.col("starttime")).alias("starttime"))
+
+
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending rows that cannot be billed, whole and with their reason."""
+    return validation.with_reason(*_backlog(spark, data_dir)).where(validation.is_rejected())
+
+
+def record_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each accepted record is rated as a message or passed on as it is."""
+    route = F.when(is_sms(), "sms").otherwise("other")
+    return _accepted(spark, data_dir).select("id", route.alias("route"))
+
+
+def normalised_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The called number that each pending record other than a message is billed with."""
+    others = pending_records(spark, data_dir).where(~is_sms())
+    return others.select("id", strip_trunk_prefix(F.col("bn")).alias("bn"))
+
+
+def message_payers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phone whose quotas each pending message draws on."""
+    messages = pending_records(spark, data_dir).where(is_sms())
+    return messages.select("id", paying_phone(F.col("bn"), F.col("un")).alias("payer"))
+
+
+def group_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opening balance and the codes of the group quota of each message to be rated."""
+    return _quotas_of_messages(spark, data_dir, F.col("tag"))
+
+
+def total_quotas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opening balance and the codes of the total quota of each message to be rated."""
+    return _quotas_of_messages(spark, data_dir, F.lit(codes.TOTAL_GROUP))
+
+
+def message_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments of the accepted messages, not yet rated."""
+    messages = rating.messages_of(_accepted(spark, data_dir))
+    return rating.explode_segments(messages).select("id", "segment", "payer", "tag")
+
+
+def group_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each segment finds its group's quota positive, and what it leaves of it."""
+    rated = rating.rate_backlog(*_backlog(spark, data_dir))
+    return rated.select("id", "segment", "within_group", "group_left")
+
+
+def total_draws(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each segment finds its payer's total quota positive, and what it leaves of it."""
+    rated = rating.rate_backlog(*_backlog(spark, data_dir))
+    return rated.select("id", "segment", "within_total", "total_left")
+
+
+def segment_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tariff code that the two draws give each segment."""
+    return rating.rate_backlog(*_backlog(spark, data_dir)).select("id", "segment", "code")
+
+
+def draws_per_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the backlog draws on each quota, existing or not."""
+    return quotas.quota_usage(rating.messages_of(_accepted(spark, data_dir)))
+
+
+def lines_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many billing lines each accepted record gives."""
+    return _accepted(spark, data_dir).select("id", line_count().alias("lines"))
+
+
+def rewritten_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that the export rewrites, for the lines of messages and of other records."""
+    lines = rating.backlog_lines(*_backlog(spark, data_dir))
+    return lines.select("id", "segment", "type", "bn", "duration", "tag")
+
+
+def rendered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of each billing line of the backlog, before it is encoded."""
+    lines = rating.backlog_lines(*_backlog(spark, data_dir))
+    return lines.select("id", "segment", render_line().alias("line"))
+
+
+def next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the next billing file would hold, with their place in it."""
+    return batching.first_batch(_accepted(spark, data_dir), DEFAULTS.records_per_file)
+
+
+def record_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch into which each accepted record would go."""
+    batched = batching.with_batch_number(_numbered(spark, data_dir), DEFAULTS.records_per_file)
+    return batched.select("id", "batch_no")
+
+
+def backlog_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range of ids, the records and the lines of each batch of the backlog."""
+    return batching.batch_manifest(_numbered(spark, data_dir), DEFAULTS.records_per_file)
+
+
+def batch_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name under which each batch of the backlog would be published."""
+    return backlog_manifest(spark, data_dir).select("batch_no", "file_name")
+
+
+def flagged_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pool as an export of the whole backlog would leave it."""
+    checked = validation.with_reason(*_backlog(spark, data_dir))
+    return pool.mark_exported(checked, ~validation.is_rejected()).drop("reason")
+
+
+def expired_rows(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The pool rows that a purge would delete."""
+    cut = pool.retention_cut(as_of, DEFAULTS.retention_hours)
+    return read_table(spark, data_dir, "cdr_pool").where(pool.is_expired(cut))
+
+
+def _lookback(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    records = read_table(spark, data_dir, "cdr")
+    return records.where(slices.in_lookback(as_of, DEFAULTS.lookback_hours))
+
+
+def _billable_lookback(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    handlers = read_table(spark, data_dir, "resourcehandlers")
+    return ingest.billable_records(_lookback(spark, data_dir, as_of), handlers)
+
+
+def _backlog(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "cdr_pool", "quotas")
+
+
+def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.accepted_records(*_backlog(spark, data_dir))
+
+
+def _numbered(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged, balances = _backlog(spark, data_dir)
+    accepted = validation.accepted_records(staged, balances)
+    return batching.number_records(accepted, like=pool.pending(staged))
+
+
+def _quotas_of_messages(spark: SparkSession, data_dir: str, group: Column) -> DataFrame:
+    staged, balances = _backlog(spark, data_dir)
+    keys = rating.messages_of(validation.accepted_records(staged, balances)).select(
+        "id", F.col("payer").alias("un"), group.alias("group_id")
+    )
+    found = lookup(keys, balances.where(quotas.can_match()).distinct(), quotas.QUOTA_KEY)
+    return found.select("id", *balances.columns).fillna({"balance": 0})

@@ -137,12 +137,12 @@ def to_billing_lines(records: DataFrame, rated: DataFrame) -> DataFrame:
     A segment's line has no duration and carries the tariff code as its tag. Any other record
     gives one line, with its called number freed of the trunk prefix.
     """
-    columns = [*records.columns, "segment"]
+    columns = [*records.drop("exp").columns, "segment"]
     message_lines = rated.withColumns({"duration": F.lit(0).cast("bigint"), "tag": F.col("code")})
     other_lines = records.where(~is_sms()).withColumns(
         {"bn": strip_trunk_prefix(F.col("bn")), "segment": F.lit(1)}
     )
-    lines = message_lines.select(*columns).unionByName(other_lines)
+    lines = message_lines.select(*columns).unionByName(other_lines.select(*columns))
     return lines.withColumn("starttime", to_digits(F.col("starttime")))
 
 

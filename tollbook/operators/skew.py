@@ -49,11 +49,46 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
         table = materialize(table, "lookup")
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)
-    salting = Salting(facts, on)
+    salting = _Salting(facts, on)
     return salting.spread(facts).join(salting.replicate(table), salting.keys, how).drop(_SALT)
 
 
-class Salting:
+class RepeatedLookup:
+    """Inner joins of the same facts to one table after another, as iterative jobs need them.
+
+    If the tables are too large to broadcast, the facts are salted, shuffled and sorted once and
+    kept in the cache until the `with` block ends.
+    """
+
+    def __init__(self, facts: DataFrame, on: Sequence[str]) -> None:
+        self._facts = facts
+        self._on = list(on)
+        self._salting: _Salting | None = None
+        self._placed: DataFrame | None = None
+
+    def __enter__(self) -> "RepeatedLookup":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if self._placed is not None:
+            self._placed.unpersist()
+
+    def join(self, table: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+        """Join the facts to a table, whose size may be vouched for by a stored one like it."""
+        if fits_broadcast(table if sized_like is None else sized_like):
+            return self._facts.join(F.broadcast(table), self._on)
+        if self._salting is None:
+            self._salting = _Salting(self._facts, self._on)
+            self._placed = (
+                self._salting.spread(self._facts)
+                .repartition(shuffle_partitions(table.sparkSession), *self._salting.keys)
+                .sortWithinPartitions(*self._salting.keys)
+                .persist()
+            )
+        return self._placed.join(self._salting.replicate(table), self._salting.keys).drop(_SALT)
+
+
+class _Salting:
     """The hot keys of a fact table, and the extra join key that spreads them."""
 
     def __init__(self, facts: DataFrame, on: Sequence[str]) -> None:

@@ -38,7 +38,7 @@ def run_cycle(
     would add nothing and so export nothing.
     """
     with scratch_scope():
-        export = Export(store, output, settings, as_of)
+        export = Export(store.begin(), output, settings, as_of)
         added = ingest_within(export.work, source, as_of, settings).added
         if added:
             export.stage()

@@ -50,17 +50,16 @@ class Export:
 
     def __init__(
         self,
-        store: Store,
+        work: Transaction,
         output: str,
         settings: Settings = DEFAULTS,
         as_of: datetime | None = None,
     ) -> None:
         """Begin an export. `as_of` is the cycle under which its files are listed, if any."""
-        self.work = store.begin()
+        self.work = work
         self.staging: NewFolder | None = None
         self.report = ExportReport()
-        self._spark = store.spark
-        self._output = Location(store.spark, output)
+        self._output = Location(work.spark, output)
         self._settings = settings
         self._as_of = at(as_of) if as_of else F.lit(None).cast("timestamp_ntz")
         (self._output / codes.TWIN_FOLDER).make_folder()
@@ -81,7 +80,7 @@ class Export:
         records = queue.where(is_exported())
         messages = messages_of(records)
         manifest, balanced, _, _ = run_together(
-            self._spark,
+            work.spark,
             lambda: self._plan_files(records, by),
             lambda: with_balances(messages, quotas, [*by, "id"]),
             lambda: work.replace(QUOTAS, settle(quotas, messages).select(*quotas.columns)),
@@ -138,7 +137,7 @@ def export_backlog(
     store: Store, output: str, settings: Settings = DEFAULTS, one_batch: bool = False
 ) -> ExportReport:
     """Rate and publish all accepted pending records, or with `one_batch` just the next file."""
-    export = Export(store, output, settings)
+    export = Export(store.begin(), output, settings)
     export.stage(one_batch=one_batch)
     export.save()
     export.publish()

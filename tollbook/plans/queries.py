@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from tollbook.functions.records import is_exported
 from tollbook.operators.archive import LINE_KEY
 from tollbook.operators.batching import with_file_name
+from tollbook.operators.grants import valid_grants, with_granted_balances
 from tollbook.operators.pool import pending
 from tollbook.operators.quotas import QUOTA_KEY
-from tollbook.operators.rating import backlog_lines, rate_backlog
+from tollbook.operators.rating import backlog_lines, messages_of, rate_backlog, rate_segments
 from tollbook.operators.skew import lookup
+from tollbook.operators.validation import accepted_records
 from tollbook.plans.cycle import run_cycle, run_service
 from tollbook.plans.export import Export, export_backlog, validate_backlog
 from tollbook.plans.ingest import backfill, ingest
@@ -71,6 +73,14 @@ def billing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog_lines(*read_tables(spark, data_dir, POOL, QUOTAS))
 
 
+def rate_with_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pending segments rated in time order, while refills and resets take effect."""
+    pool, quotas, grants = read_tables(spark, data_dir, POOL, QUOTAS, "quota_grants")
+    messages = messages_of(accepted_records(pool, quotas))
+    balanced = with_granted_balances(messages, quotas, valid_grants(grants, quotas))
+    return rate_segments(balanced).select("id", "segment", "within_total", "within_group", "code")
+
+
 def quota_writeback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct quota row before and after the pending messages are charged to it."""
     source = ParquetSource(spark, data_dir)
@@ -119,9 +129,9 @@ def export_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     last file not yet published.
     """
     store, output = _billing_copy(ParquetSource(spark, data_dir))
-    Export(store, output).stage(one_batch=True)
+    Export(store.begin(), output).stage(one_batch=True)
 
-    second = Export(store, output)
+    second = Export(store.begin(), output)
     second.stage()
     second.save()
     if second.staging:

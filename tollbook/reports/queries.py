@@ -1,0 +1,185 @@
+"""The reports as named queries over a folder of tables."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tollbook.operators.quotas import settle
+from tollbook.operators.rating import messages_of, rate_backlog
+from tollbook.operators.validation import accepted_records
+from tollbook.reports import assurance, calls, estimates, master_data, operations, tariffs, usage
+from tollbook.settings import AS_OF, DEFAULTS, PERIOD_START
+from tollbook.sources.store import scratch_store
+from tollbook.sources.tables import ParquetSource, read_table, read_tables
+
+
+def ingest_slice_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The records scanned, billable and new in each hourly slice of the lookback."""
+    tables = read_tables(spark, data_dir, "cdr", "resourcehandlers", "cdr_pool")
+    return operations.slice_counts(*tables, as_of, DEFAULTS.lookback_hours)
+
+
+def export_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that the backlog would become with 500, 5,000 or 50,000 records each."""
+    tables = read_tables(spark, data_dir, "cdr_pool", "quotas")
+    return operations.batch_plan(*tables, file_sizes=(500, 5_000, 50_000))
+
+
+def backlog_aging(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How much work waits in the pool, how old it is and how much of it is blocked."""
+    return operations.backlog_by_age(*read_tables(spark, data_dir, "cdr_pool", "quotas"), as_of)
+
+
+def lookback_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each handler's records arrive, and what lookbacks of 6 to 48 hours would miss."""
+    tables = read_tables(spark, data_dir, "cdr", "resourcehandlers")
+    return operations.arrival_delays(*tables, lookbacks=(6, 12, 24, 48))
+
+
+def handler_feed_silences(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, since: datetime = PERIOD_START
+) -> DataFrame:
+    """The periods of over an hour in which a billed handler delivered nothing."""
+    tables = read_tables(spark, data_dir, "cdr", "resourcehandlers")
+    return operations.feed_silences(*tables, since, as_of)
+
+
+def time_to_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long records took to reach a published file, per handler and day."""
+    return operations.billing_delays(read_table(spark, data_dir, "billing_archive"))
+
+
+def id_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holes in the sequence of record ids, which point to lost or deleted records."""
+    return assurance.id_gaps(*read_tables(spark, data_dir, "cdr", "cdr_pool"))
+
+
+def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each published file agrees with its name and is in id order."""
+    return assurance.audit_files(read_table(spark, data_dir, "billing_archive"))
+
+
+def double_billed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records published in more than one file, and how much is to be credited back."""
+    return assurance.double_billing(read_table(spark, data_dir, "billing_archive"))
+
+
+def pool_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pool rows whose export flag disagrees with the published lines."""
+    return assurance.reconcile_pool(*read_tables(spark, data_dir, "cdr_pool", "billing_archive"))
+
+
+def record_disposition(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How many raw records were exported, wait, were rightly dropped or got lost."""
+    tables = read_tables(spark, data_dir, "cdr", "resourcehandlers", "cdr_pool", "billing_archive")
+    fates = assurance.record_fates(*tables, as_of, DEFAULTS.lookback_hours)
+    return assurance.store_fates(fates, scratch_store(spark))
+
+
+def pool_source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged values that no longer match their source record or its account."""
+    return assurance.source_drift(*read_tables(spark, data_dir, "cdr", "un_data", "cdr_pool"))
+
+
+def duplicate_call_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls and messages that were recorded a second time under another id."""
+    return assurance.twin_records(read_table(spark, data_dir, "cdr"))
+
+
+def billing_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable sample of 25 billed records per handler and record type."""
+    return assurance.audit_sample(read_table(spark, data_dir, "billing_archive"))
+
+
+def reference_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broken keys and values of the subscriber and quota tables."""
+    subscribers, quotas = read_tables(spark, data_dir, "un_data", "quotas")
+    return master_data.audit_subscribers(subscribers).union(master_data.audit_quotas(quotas))
+
+
+def rerate_in_event_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tariff corrections owed because quotas are drawn in id order and not in time order."""
+    return tariffs.order_corrections(*read_tables(spark, data_dir, "cdr_pool", "quotas"))
+
+
+def unrated_sms_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pending segments would go out without a tariff code, and for want of which quota."""
+    return tariffs.unrated_causes(rate_backlog(*read_tables(spark, data_dir, "cdr_pool", "quotas")))
+
+
+def tariff_code_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rated segments per account and tariff code, as control figures for billing."""
+    return tariffs.code_statement(rate_backlog(*read_tables(spark, data_dir, "cdr_pool", "quotas")))
+
+
+def quota_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the backlog uses up the quotas of each tariff, and how much it overruns them."""
+    pool, quotas = read_tables(spark, data_dir, "cdr_pool", "quotas")
+    messages = messages_of(accepted_records(pool, quotas))
+    return tariffs.utilisation(settle(quotas.distinct(), messages))
+
+
+def sms_group_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outgoing messages that draw on another quota group than the numbering plan says."""
+    return tariffs.wrong_groups(*read_tables(spark, data_dir, "cdr", "number_plan"))
+
+
+def account_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of billable usage per account and day."""
+    return usage.store_daily_usage(ParquetSource(spark, data_dir), scratch_store(spark))
+
+
+def regional_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged traffic by region, record type and day, with subtotals and a grand total."""
+    return usage.regional_rollup(read_table(spark, data_dir, "cdr_pool"))
+
+
+def top_accounts_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten accounts with the most staged talk time in each region."""
+    return usage.top_accounts(read_table(spark, data_dir, "cdr_pool"))
+
+
+def destination_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The completed outgoing calls by destination zone, handler and day."""
+    return usage.traffic_by_zone(*read_tables(spark, data_dir, "cdr", "number_plan"))
+
+
+def endpoint_traffic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic and the failures between the network addresses that the logs name."""
+    return usage.traffic_by_endpoints(read_table(spark, data_dir, "cdr"))
+
+
+def handler_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each handler's hourly load and peak of simultaneous calls, and its busy hour of each day."""
+    return calls.hourly_load(read_table(spark, data_dir, "cdr"))
+
+
+def call_session_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end-to-end calls that records with a common session id make up."""
+    return calls.sessions(read_table(spark, data_dir, "cdr"))
+
+
+def missed_call_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each missed incoming call, with the call back that followed within an hour."""
+    return calls.calls_back(read_table(spark, data_dir, "cdr"))
+
+
+def approx_active_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated active phones per handler and day, and wider totals merged from those."""
+    records = read_table(spark, data_dir, "cdr")
+    return estimates.active_phones(estimates.store_phone_sketches(records, scratch_store(spark)))
+
+
+def approx_destination_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of different numbers that each phone contacts."""
+    return estimates.destination_fanout(read_table(spark, data_dir, "cdr"))
+
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated median and tail of talk time per handler and direction."""
+    return estimates.talk_time_quantiles(read_table(spark, data_dir, "cdr"))
+
+
+def approx_heavy_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers that attract at least a thousandth of all outgoing traffic."""
+    return estimates.heavy_destinations(read_table(spark, data_dir, "cdr"))

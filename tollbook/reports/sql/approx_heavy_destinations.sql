@@ -1,0 +1,6 @@
+-- uses: dialled_records
+SELECT dialled, count(*) AS records, sum(count(*)) OVER ()::BIGINT AS total_records
+FROM dialled_records
+WHERE dir = 1 AND bn <> ''
+GROUP BY dialled
+QUALIFY count(*) * 1000 >= total_records

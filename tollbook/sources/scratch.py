@@ -4,8 +4,9 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tollbook.sources.location import Location, NewFolder
 
@@ -37,6 +38,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
+    """`materialize`, also returning an aggregate of the rows that is taken as they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, measure.alias("measure")), label)
+    return stored, observation.get["measure"]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders made inside the block when it ends, as a service has to."""

@@ -1,0 +1,111 @@
+"""The streams as named queries over a folder of tables.
+
+Each replays a whole table in its order of arrival, runs the real stream over it to the end, with
+its state in the shared scratch folder, and returns what the stream stored or published.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tollbook import codes
+from tollbook.operators.ingest import unseen
+from tollbook.plans.state import POOL, QUOTAS, seed_state
+from tollbook.settings import AS_OF
+from tollbook.sources.billing_files import read_billing_files
+from tollbook.sources.feed import replay
+from tollbook.sources.scratch import scratch_folder
+from tollbook.sources.store import scratch_store
+from tollbook.sources.tables import ParquetSource
+from tollbook.streaming import billing, intake, monitors, rating
+
+
+def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that holds each record of the feed once."""
+    table = scratch_folder(spark, "records")
+    intake.start_dedup(_record_feed(spark, data_dir), table).awaitTermination()
+    return spark.read.parquet(table)
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the feed adds to the pool, each judged at the moment of its arrival."""
+    source = ParquetSource(spark, data_dir)
+    store = seed_state(scratch_store(spark), source, POOL)
+    before = store.read(POOL)
+    intake.start_ingest(replay(source, "cdr"), source, store).awaitTermination()
+    return unseen(store.read(POOL), before)
+
+
+def stream_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments rated as the pool is staged, with the balances that each leaves."""
+    source = ParquetSource(spark, data_dir)
+    store = seed_state(scratch_store(spark), source, QUOTAS)
+    rating.start_rating(replay(source, POOL), store).awaitTermination()
+    return store.read(rating.RATED_SEGMENTS)
+
+
+def stream_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts raised when 80% of a quota is used and when it is spent."""
+    source = ParquetSource(spark, data_dir)
+    store = seed_state(scratch_store(spark), source, QUOTAS)
+    rating.start_quota_alerts(replay(source, POOL), store).awaitTermination()
+    return store.read(rating.QUOTA_ALERTS)
+
+
+def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the files published as the pool is staged, with their record and segment."""
+    source, output = ParquetSource(spark, data_dir), scratch_folder(spark, "billing")
+    store = seed_state(scratch_store(spark), source, QUOTAS)
+    billing.start_export(replay(source, POOL), store, output).awaitTermination()
+    segment = F.row_number().over(Window.partitionBy("file_name", "id").orderBy("line_no"))
+    return (
+        read_billing_files(spark, output)
+        .withColumn("id", F.substring_index("line", codes.FIELD_SEPARATOR, 1).cast("bigint"))
+        .select("id", segment.alias("segment"), "line", "file_name")
+    )
+
+
+def stream_billing_service(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The lines billed in the ten-minute cycles up to `as_of`, starting from an empty pool."""
+    source, output = ParquetSource(spark, data_dir), scratch_folder(spark, "billing")
+    store = seed_state(scratch_store(spark), source, QUOTAS)
+    service = billing.BillingStream(source, store, output)
+    service.start(replay(source, "cdr"), until=as_of).awaitTermination()
+    service.close_cycles(as_of)
+    columns = ["id", "segment", "cycle_at", "un", "bn", "duration", "tag"]
+    return store.read(billing.BILLED_LINES).select(*columns)
+
+
+def stream_handler_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each handler's hourly completion rate, talk time and waiting time."""
+    store = scratch_store(spark)
+    monitors.start_handler_health(_record_feed(spark, data_dir), store).awaitTermination()
+    return store.read(monitors.HANDLER_HEALTH)
+
+
+def stream_sms_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten-minute windows in which a phone sent many messages to many numbers."""
+    store = scratch_store(spark)
+    monitors.start_sms_bursts(_record_feed(spark, data_dir), store).awaitTermination()
+    return store.read(monitors.SMS_BURSTS)
+
+
+def stream_leg_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The caller's and the receiver's record of each call, with the gap in their durations."""
+    table = scratch_folder(spark, "pairs")
+    monitors.start_leg_pairing(_record_feed(spark, data_dir), table).awaitTermination()
+    return spark.read.parquet(table)
+
+
+def stream_redial_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of three or more attempts by one phone to reach one number."""
+    store = scratch_store(spark)
+    monitors.start_redial_sessions(_record_feed(spark, data_dir), store).awaitTermination()
+    return monitors.redial_sessions(store)
+
+
+def _record_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return replay(ParquetSource(spark, data_dir), "cdr")
