@@ -1,6 +1,8 @@
 """Comparing Spark results with SQL run by DuckDB."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tollbook.schemas import TABLES
+from tollbook.statements import statement
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -21,14 +24,26 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_rows(folder: str, name: str) -> list[dict]:
+    """The rows of one of the library's SQL statements over a folder."""
+    return connect(folder).sql(statement(name)).to_arrow_table().to_pylist()
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The formatted physical plan of a DataFrame."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def tuples(frame: DataFrame) -> Counter:
     """The rows of a small DataFrame as a multiset of tuples."""
     return Counter(tuple(row) for row in frame.collect())
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
-    """Check that a DataFrame has the columns, types and rows of a SQL result, in any order."""
-    assert_same_table(frame.toArrow(), connect(folder).sql(sql).to_arrow_table())
+def assert_matches_sql(frame: DataFrame, folder: str, name: str) -> None:
+    """Check that a DataFrame has the columns, types and rows of a statement, in any order."""
+    assert_same_table(frame.toArrow(), connect(folder).sql(statement(name)).to_arrow_table())
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

@@ -15,8 +15,8 @@ _UPPER_HALF_AS_LATIN = _UPPER_HALF.encode(codes.FILE_ENCODING).decode(_BYTE_CODE
 
 def render_line() -> Column:
     """The fields of a billing line joined in order, nulls empty and nothing quoted."""
-    fields = [F.col(name).cast("string") for name in BILLED_RECORD]
-    return F.array_join(F.array(*fields), codes.FIELD_SEPARATOR, "")
+    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in BILLED_RECORD)
+    return F.concat_ws(codes.FIELD_SEPARATOR, *fields)
 
 
 def file_name(lowest_id: Column, records: Column) -> Column:

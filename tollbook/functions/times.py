@@ -76,5 +76,5 @@ def from_digits(text: Column) -> Column:
     """The local time that 14 digits spell, or null unless it is a real one from 1900 on."""
     spans = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
     parts = [F.substring(text, start, length).try_cast("int") for start, length in spans]
-    plausible = text.rlike(r"\A[0-9]{12}[0-5][0-9]\z") & (parts[0] >= 1900)
+    plausible = text.rlike(r"\A[0-9]{12}[0-5][0-9]\z") & (text >= "1900")
     return F.when(plausible, F.try_make_timestamp_ntz(*parts))

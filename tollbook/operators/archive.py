@@ -10,7 +10,14 @@ from tollbook.schemas import BILLED_RECORD
 
 LINE_KEY = ["file_name", "line_no"]
 
-_INTEGER = r"\A-?[0-9]+\z"
+_TEXTS = [name for name, kind in BILLED_RECORD.items() if kind == "string"]
+_INTEGERS = [name for name, kind in BILLED_RECORD.items() if kind.endswith("int")]
+
+# A whole line in which every integer field is empty or plain digits.
+_PLAIN_NUMBERS = codes.FIELD_SEPARATOR.join(
+    "(?:-?[0-9]++)?" if name in _INTEGERS else f"[^{codes.FIELD_SEPARATOR}]*+"
+    for name in BILLED_RECORD
+)
 
 
 def parse_lines(archive: DataFrame) -> DataFrame:
@@ -19,29 +26,31 @@ def parse_lines(archive: DataFrame) -> DataFrame:
     The files quote nothing, so a separator or a line break inside a value shows up here as a wrong
     number of fields. Repeated archive rows stay repeated.
     """
-    fields = F.col("fields")
-    values, bad_number = {}, F.get(fields, 0) == ""
-    for position, (name, kind) in enumerate(BILLED_RECORD.items()):
-        text = F.get(fields, position)
-        if kind == "string":
-            values[name] = blank_to_null(text)
-        elif kind == "timestamp_ntz":
-            values[name] = from_digits(text)
-        else:
-            values[name] = F.when(text.rlike(_INTEGER), text.try_cast(kind))
-            bad_number |= (text != "") & values[name].isNull()
+    text = {name: F.get("fields", position) for position, name in enumerate(BILLED_RECORD)}
+    given = {name: blank_to_null(field) for name, field in text.items()}
+    typed = F.struct(
+        *(given[name].try_cast(BILLED_RECORD[name]).alias(name) for name in _INTEGERS),
+        from_digits(text["starttime"]).alias("starttime"),
+    )
+    bad_number = ~F.col("line").rlike(rf"\A{_PLAIN_NUMBERS}\z") | F.isnull("id")
+    for name in _INTEGERS:
+        bad_number |= F.isnull(name) & (text[name] != "")
     problem = (
-        F.when(F.size(fields) != len(BILLED_RECORD), "field_count")
+        F.when(F.size("fields") != len(BILLED_RECORD), "field_count")
         .when(bad_number, "bad_number")
-        .when(values["starttime"].isNull(), "bad_time")
+        .when(F.isnull("starttime"), "bad_time")
     )
-    # Filters are not pushed through a generator, so each line is split only once.
-    split_once = F.explode(F.array(F.split("line", codes.FIELD_SEPARATOR)))
+    values = {name: given[name] if name in _TEXTS else F.col(name) for name in text}
+    # Filters are not pushed through a generator, so each line is split and converted only once.
     return (
-        archive.withColumn("fields", split_once)
+        archive.withColumn("fields", F.split("line", codes.FIELD_SEPARATOR))
+        .select("*", F.inline(F.array(typed)))
         .withColumn("problem", problem)
-        .withColumns({name: F.when(F.isnull("problem"), value) for name, value in values.items()})
-        .drop("fields")
+        .select(
+            *archive.columns,
+            "problem",
+            *(F.when(F.isnull("problem"), value).alias(name) for name, value in values.items()),
+        )
     )
 
 

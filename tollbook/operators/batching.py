@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.lines import file_name
 from tollbook.functions.records import line_count
 from tollbook.operators.running import Running, running
-from tollbook.operators.skew import MAX_CUTS, cuts_passed, lookup
+from tollbook.operators.skew import MAX_CUTS, lookup, with_cuts_passed
 
 
 def number_records(
@@ -69,14 +69,13 @@ def with_file_name(
     starts = manifest.select(*by, "min_id")
     cuts = sorted(starts.sample(min(1.0, MAX_CUTS / max(files, 1)), seed=0).collect())
 
-    def stretch(id_column: str) -> Column:
-        return cuts_passed(cuts, starts.schema, [*map(F.col, by), F.col(id_column)])
+    def stretched(table: DataFrame, id_column: str) -> DataFrame:
+        position = [F.col(name) for name in (*by, id_column)]
+        return with_cuts_passed(table, "stretch", position, cuts, starts.schema)
 
-    ranges = manifest.select(
-        *by, stretch("min_id").alias("stretch"), "min_id", "max_id", "file_name"
-    )
+    ranges = stretched(manifest.select(*by, "min_id", "max_id", "file_name"), "min_id")
     return (
-        lookup(rows.withColumn("stretch", stretch("id")), ranges, [*by, "stretch"], "inner")
+        lookup(stretched(rows, "id"), ranges, [*by, "stretch"], "inner")
         .where(F.col("id").between(F.col("min_id"), F.col("max_id")))
         .select(*rows.columns, "file_name")
     )

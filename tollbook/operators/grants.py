@@ -165,7 +165,8 @@ class _QuotaTrack:
         return self._measures(write_off=(F.max, F.when(self._is_credit, shortfall)))
 
     def balance(self) -> Column:
-        net = self._column("credited") - self._column("drawn")
+        drawn_before = self._column("drawn") - self._drawn
+        net = self._column("credited") - drawn_before
         return F.zeroifnull(net + self._column("write_off")["amount"])
 
     def codes(self) -> Column:

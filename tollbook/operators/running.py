@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tollbook.operators.skew import piece_number
+from tollbook.operators.skew import Pieces
 
 _PIECE = "_piece"
 _IS_ROW = "_is_row"
@@ -55,14 +55,11 @@ def running(
         levels.setdefault(measure.per, {})[name] = measure
 
     keys, sort = list(by), list(order)
-    piece = piece_number(rows if like is None else like, by, order)
-    if piece is not None:
-        ledger = ledger.withColumns({_PIECE: piece, _IS_ROW: F.lit(True)})
-        hot = ledger.where(F.col(_PIECE).isNotNull())
-        for per, level in levels.items():
-            combiners = {inputs[name]: measure.combine for name, measure in level.items()}
-            carried = _carried_over(hot, [*by, *per], combiners)
-            ledger = ledger.unionByName(carried, allowMissingColumns=True)
+    if pieces := Pieces(rows if like is None else like, by, order):
+        hot = pieces.number(ledger.where(pieces.is_cut()), _PIECE)
+        carried = _carried_over(hot, by, {inputs[name]: measures[name] for name in measures})
+        ledger = pieces.number(ledger, _PIECE).withColumn(_IS_ROW, F.lit(True))
+        ledger = ledger.unionByName(carried, allowMissingColumns=True)
         keys, sort = [*by, _PIECE], [_IS_ROW, *order]
 
     # The coarsest level comes first, so the finer ones find their rows already partitioned.
@@ -74,22 +71,25 @@ def running(
                 for name, measure in level.items()
             }
         )
-    if piece is not None:
+    if pieces:
         ledger = ledger.where(F.col(_IS_ROW))
     return ledger.select(*rows.columns, *measures)
 
 
-def _carried_over(
-    hot: DataFrame, keys: list[str], combiners: Mapping[str, Callable[[Column], Column]]
-) -> DataFrame:
-    """One row per key and piece, holding what all earlier pieces of the key add up to."""
-    totals = hot.groupBy(*keys, _PIECE).agg(
-        *(combine(F.col(name)).alias(name) for name, combine in combiners.items())
-    )
-    earlier = _so_far(Window.partitionBy(*keys).orderBy(_PIECE), before=True)
-    return totals.withColumns(
-        {name: combine(F.col(name)).over(earlier) for name, combine in combiners.items()}
+def _carried_over(hot: DataFrame, by: Sequence[str], inputs: Mapping[str, Running]) -> DataFrame:
+    """The rows that lead each piece, holding what the earlier pieces of its key add up to."""
+    finest = list(dict.fromkeys(column for measure in inputs.values() for column in measure.per))
+    totals = hot.groupBy(*by, *finest, _PIECE).agg(
+        *(measure.combine(F.col(name)).alias(name) for name, measure in inputs.items())
     )
+    carried = {}
+    for name, measure in inputs.items():
+        window = Window.partitionBy(*by, *measure.per).orderBy(_PIECE)
+        # A coarse measure has several rows per piece here, of which only the first may carry it.
+        opens_piece = ~F.lag(_PIECE).over(window).eqNullSafe(F.col(_PIECE))
+        earlier = measure.combine(F.col(name)).over(_so_far(window, before=True))
+        carried[name] = F.when(opens_piece, earlier)
+    return totals.withColumns(carried)
 
 
 def _so_far(window: WindowSpec, before: bool) -> WindowSpec:

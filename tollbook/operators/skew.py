@@ -18,7 +18,7 @@ from tollbook.sources.scratch import materialize
 PIECE_ROWS = "spark.tollbook.pieceRows"
 
 # Bounds on what is ever collected, whatever the size of the input.
-MAX_CUTS = 20_000
+MAX_CUTS = 8_000
 _MAX_HOT_KEYS = 1_000
 _SAMPLES_PER_PIECE = 20
 
@@ -117,46 +117,62 @@ class _Salting:
         return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
 
 
-def piece_number(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that cuts the ordered rows of each hot key into pieces of similar size.
+class Pieces:
+    """Cuts that split the ordered rows of each hot key into pieces of similar size.
 
-    Within a key the number never falls along `order`. It is null for keys that need no cutting,
-    and there is no expression at all if no key does. Without `by`, all rows are one hot key.
+    Without key columns, all rows count as one hot key. An instance is false if nothing needs
+    cutting.
+    """
+
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
+        self._key_hash = F.xxhash64(*by) if by else F.lit(0)
+        self._position = [self._key_hash.alias(_KEY_HASH), *map(F.col, order)]
+        positions = rows.select(*self._position)
+        self._layout = positions.schema
+        self._cuts: list[Row] = []
+
+        total, partitions = rows.count(), shuffle_partitions(rows.sparkSession)
+        least = _least_piece_rows(rows.sparkSession)
+        if not by:
+            least = min(least, total // partitions)
+        piece_rows = max(1, least, total // min(MAX_CUTS, _PIECES_PER_PARTITION * partitions))
+        if total < 2 * piece_rows:
+            return
+        stride = min(piece_rows, _SAMPLES_PER_PIECE)
+        sample = sorted(positions.sample(stride / piece_rows, _SEED).dropna().collect())
+        for _, group in groupby(sample, key=lambda row: row[_KEY_HASH]):
+            of_key = list(group)
+            self._cuts += of_key[stride : max(0, len(of_key) - stride + 1) : stride]
+
+    def __bool__(self) -> bool:
+        return bool(self._cuts)
+
+    def is_cut(self) -> Column:
+        """Holds for the rows of the keys that are cut."""
+        return self._key_hash.isin(sorted({cut[_KEY_HASH] for cut in self._cuts}))
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's piece. Within a key it never falls along the order."""
+        return with_cuts_passed(rows, name, self._position, self._cuts, self._layout)
+
+
+def with_cuts_passed(
+    rows: DataFrame, name: str, position: Sequence[Column], cuts: Sequence[Row], layout: StructType
+) -> DataFrame:
+    """Add how many of the sorted cuts lie at or before each row's position.
+
+    This is a binary search with one projection per step. A higher-order function would be shorter,
+    but Spark interprets those, at over ten times the cost.
     """
-    spark = rows.sparkSession
-    total = rows.count()
-    partitions = shuffle_partitions(spark)
-    least = _least_piece_rows(spark) if by else min(_least_piece_rows(spark), total // partitions)
-    piece_rows = max(1, least, total // min(MAX_CUTS, _PIECES_PER_PARTITION * partitions))
-    if total < 2 * piece_rows:
-        return None
-
-    key_hash = F.xxhash64(*by) if by else F.lit(0)
-    positions = rows.select(key_hash.alias(_KEY_HASH), *order)
-    fraction = min(1.0, _SAMPLES_PER_PIECE / piece_rows)
-    stride = min(piece_rows, _SAMPLES_PER_PIECE)
-    sample = sorted(positions.dropna().sample(fraction, _SEED).collect())
-    cuts = []
-    for _, group in groupby(sample, key=lambda row: row[_KEY_HASH]):
-        of_key = list(group)
-        cuts += of_key[stride : max(0, len(of_key) - stride + 1) : stride]
-    if not cuts:
-        return None
-    number = cuts_passed(cuts, positions.schema, [key_hash, *map(F.col, order)])
-    return F.when(key_hash.isin(sorted({cut[_KEY_HASH] for cut in cuts})), number)
-
-
-def cuts_passed(cuts: Sequence[Row], layout: StructType, position: Sequence[Column]) -> Column:
-    """How many of the sorted cuts lie at or before a row's position, found by binary search."""
     text = json.dumps([cut.asDict() for cut in cuts], default=str)
     table = F.from_json(F.lit(text), ArrayType(layout))
-    here = F.struct(*(value.alias(name) for value, name in zip(position, layout.names)))
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(len(cuts).bit_length() or 1))))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= here, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    here = F.struct(*(value.alias(field) for value, field in zip(position, layout.names)))
+    passed = F.lit(0)
+    for bit in reversed(range(max(1, len(cuts).bit_length()))):
+        step = 1 << bit
+        advance = F.when(F.get(table, passed + (step - 1)) <= here, step).otherwise(0)
+        rows, passed = rows.withColumn(name, passed + advance), F.col(name)
+    return rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -27,13 +27,11 @@ def with_reason(pool: DataFrame, quotas: DataFrame) -> DataFrame:
     A message is at fault if its payer's total quota or its group's quota is unusable. A quota that
     is merely missing is no fault.
     """
-    faults = unusable_keys(quotas.where(can_match())).select(
-        F.col("un").alias("payer"), F.col("group_id").alias("tag")
-    )
-    total_faults = faults.where(F.col("tag") == codes.TOTAL_GROUP).drop("tag")
+    faults = unusable_keys(quotas.where(can_match())).withColumnRenamed("un", "payer")
     marked = pool.withColumn("payer", F.when(is_sms(), paying_phone(F.col("bn"), F.col("un"))))
-    marked = lookup(marked, faults.withColumn("bad_group", F.lit(True)), ["payer", "tag"])
-    marked = lookup(marked, total_faults.withColumn("bad_total", F.lit(True)), ["payer"])
+    for flag, group in (("bad_group", F.col("tag")), ("bad_total", F.lit(codes.TOTAL_GROUP))):
+        keyed = marked.withColumn("group_id", F.when(is_sms(), group))
+        marked = lookup(keyed, faults.withColumn(flag, F.lit(True)), ["payer", "group_id"])
     reason = (
         F.when(F.isnull("type"), "null_type")
         .when(F.isnull("bn"), "null_bn")
@@ -63,4 +61,5 @@ def refuse_rejects(checked: DataFrame) -> None:
 
 def _has_line_break() -> Column:
     texts = [name for name, kind in BILLED_RECORD.items() if kind == "string"]
-    return F.concat_ws("", *texts).rlike(r"[\r\n]")
+    text = F.concat_ws("", *texts)
+    return text.contains("\r") | text.contains("\n")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tollbook import codes
@@ -18,7 +18,12 @@ from tollbook.operators.validation import is_rejected, refuse_rejects, with_reas
 from tollbook.plans.state import FILES, POOL, QUARANTINE, QUOTAS, is_queue, pool_partition
 from tollbook.session import run_together
 from tollbook.settings import DEFAULTS, Settings
-from tollbook.sources.billing_files import new_staging_folder, publish_files, stage_files
+from tollbook.sources.billing_files import (
+    new_staging_folder,
+    publish_files,
+    stage_empty_file,
+    stage_files,
+)
 from tollbook.sources.location import Location, NewFolder
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
@@ -94,7 +99,9 @@ class Export:
         if self.report.files:
             self.staging = new_staging_folder(self._output)
             named = with_file_name(lines, manifest, self.report.files, by)
-            stage_files(named, manifest, self.staging.location)
+            stage_files(named, self.report.files, self.staging.location)
+            for batch in manifest.where(F.col("lines") == 0).toLocalIterator():
+                stage_empty_file(batch["file_name"], self.staging.location)
             work.notes[_LAST_EXPORT] = {"staging": self.staging.path, "output": self._output.path}
 
     def save(self) -> None:
@@ -121,9 +128,11 @@ class Export:
 
     def _plan_files(self, records: DataFrame, by: Sequence[str]) -> DataFrame:
         batches = batch_manifest(number_records(records, by), self._settings.records_per_file, by)
-        manifest = self.work.append(FILES, batches.withColumn("as_of", self._as_of))
-        sums = (F.zeroifnull(F.sum(name)) for name in ("records", "lines"))
-        self.report = ExportReport(*manifest.agg(F.count("*"), *sums).first())
+        size = Observation()
+        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("records", "lines"))
+        counted = batches.observe(size, F.count("*").alias("files"), *sums)
+        manifest = self.work.append(FILES, counted.withColumn("as_of", self._as_of))
+        self.report = ExportReport(**size.get)
         return manifest
 
 

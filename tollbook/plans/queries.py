@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions.records import is_exported
+from tollbook.functions.times import at
 from tollbook.operators.archive import LINE_KEY
 from tollbook.operators.batching import with_file_name
 from tollbook.operators.grants import valid_grants, with_granted_balances
@@ -176,10 +177,12 @@ def billing_service_cycles(
     schedule = [as_of - ago * pause for ago in reversed(range(cycles))]
     run_service(source, store, output, schedule=schedule[:-1], attempts=1)
     run_service(source, Store(spark, store.root.path), output, schedule=schedule, attempts=1)
-    cycle_of_file = store.read(FILES).select("file_name", "as_of")
-    return lookup(read_billing_files(spark, output), cycle_of_file, ["file_name"]).select(
-        "as_of", *LINE_KEY, "line"
-    )
+    lines = read_billing_files(spark, output)
+    if store.begin().has(FILES):
+        lines = lookup(lines, store.read(FILES).select("file_name", "as_of"), ["file_name"])
+    else:
+        lines = lines.withColumn("as_of", at(as_of))
+    return lines.select("as_of", *LINE_KEY, "line")
 
 
 def source_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

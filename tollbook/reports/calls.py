@@ -17,7 +17,7 @@ from tollbook.functions.records import (
 from tollbook.functions.times import HOUR, floor_to, from_seconds, plus_seconds, to_seconds
 from tollbook.operators.cleaning import each_once
 from tollbook.operators.running import Running, running
-from tollbook.operators.skew import piece_number
+from tollbook.operators.skew import Pieces
 
 
 def hourly_load(records: DataFrame) -> DataFrame:
@@ -68,7 +68,6 @@ def sessions(records: DataFrame) -> DataFrame:
     whole is the text of its route.
     """
     in_session = records.where(filled("sid") & F.isnotnull("starttime"))
-    piece = piece_number(in_session, ["sid"], ["starttime", "id"])
     seconds = F.when(is_sms(), 0).otherwise(at_least_zero(F.col("duration")))
     legs = each_once(
         in_session,
@@ -95,8 +94,8 @@ def sessions(records: DataFrame) -> DataFrame:
         F.array_join(hops["route"], ">").alias("route"),
         F.bool_and("completed").alias("completed"),
     ]
-    if piece is not None:
-        legs = legs.withColumn("piece", piece).groupBy("sid", "piece").agg(*joined)
+    if pieces := Pieces(in_session, ["sid"], ["starttime", "id"]):
+        legs = pieces.number(legs, "piece").groupBy("sid", "piece").agg(*joined)
     phones = in_session.where(filled("un")).groupBy("sid").agg(F.count_distinct("un").alias("n"))
     return (
         legs.groupBy("sid")

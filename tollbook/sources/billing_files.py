@@ -14,6 +14,7 @@ from tollbook import codes
 from tollbook.functions.lines import decode_line, encode_line, render_line
 from tollbook.sources.location import Location, NewFolder
 
+_FILES_PER_TASK = 16
 _RENAME_THREADS = 16
 
 
@@ -22,16 +23,17 @@ def new_staging_folder(output: Location) -> NewFolder:
     return NewFolder(output, "_staging")
 
 
-def stage_files(lines: DataFrame, manifest: DataFrame, staging: Location) -> None:
-    """Write every file of a manifest, and its twin, from billing lines that carry a `file_name`.
+def stage_files(lines: DataFrame, files: int, staging: Location) -> None:
+    """Write a number of files, and their twins, from billing lines that carry a `file_name`.
 
     One task writes a file, which is bounded by the records per file. Spark's text writer passes
     the bytes of a string through unchecked, so they can be in the files' own encoding.
     """
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, files // _FILES_PER_TASK)
     (
         lines.select("file_name", "id", "segment", render_line().alias("line"))
         .withColumn("line", encode_line(F.col("line")))
-        .repartition("file_name")
+        .repartition(tasks, "file_name")
         .withColumn("twin", F.explode(F.array(F.lit(0), F.lit(1))))
         .sortWithinPartitions("twin", "file_name", "id", "segment")
         .select("twin", "file_name", F.col("line").cast("string"))
@@ -39,10 +41,12 @@ def stage_files(lines: DataFrame, manifest: DataFrame, staging: Location) -> Non
         .option("maxRecordsPerFile", 0)
         .text((staging / "files").path, compression="none", lineSep=codes.LINE_ENDING)
     )
-    # A batch of messages without segments has no line, but billing still expects its file.
-    for batch in manifest.where(F.col("lines") == 0).select("file_name").toLocalIterator():
-        for twin in (0, 1):
-            (_staged(staging, twin) / f"file_name={batch['file_name']}" / "empty").write_text("")
+
+
+def stage_empty_file(name: str, staging: Location) -> None:
+    """Write the file, and the twin, of a batch that has records but no line."""
+    for twin in (0, 1):
+        (_staged(staging, twin) / f"file_name={name}" / "empty").write_text("")
 
 
 def staged_names(staging: Location) -> Iterator[str]:
