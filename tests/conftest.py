@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
 from tollbook.operators.skew import PIECE_ROWS
-from tollbook.session import build_session
+from tollbook.session import build_session, session_options
 from tollbook.sources.store import Store
 
 
@@ -24,12 +24,8 @@ def spark() -> SparkSession:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Makes a few rows take the paths of huge tables: nothing is broadcast, most keys are hot."""
-    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", PIECE_ROWS: "5"}
-    for name, value in options.items():
-        spark.conf.set(name, value)
-    yield
-    for name in options:
-        spark.conf.unset(name)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", PIECE_ROWS: "5"}):
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ import pytest
 
 from tests.comparing import connect
 from tollbook.reports import queries
+from tollbook.reports.estimates import destination_fanout
 from tollbook.statements import statement
 
 
@@ -62,3 +63,11 @@ def test_duration_quantiles(spark, folder):
             assert value in talks
             assert sum(talk < value for talk in talks) / len(talks) <= quantile + 0.002
             assert sum(talk <= value for talk in talks) / len(talks) >= quantile - 0.002
+
+
+def test_neither_repeats_nor_order_change_an_estimate(spark):
+    records = spark.range(50_000, numPartitions=1).selectExpr(
+        "'100' AS un", "CAST(id AS STRING) AS bn", "1 AS dir", "7 AS type"
+    )
+    variants = (records, records.orderBy("bn").coalesce(1), records.union(records).repartition(5))
+    assert len({destination_fanout(rows).first() for rows in variants}) == 1

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import ago, record, write_tables
 from tests.comparing import assert_matches_sql, tuples
+from tollbook.operators.archive import parse_lines
 from tollbook.plans import landing
 from tollbook.reports.usage import store_daily_usage
+from tollbook.schemas import BILLED_RECORD
 from tollbook.settings import AS_OF, Settings
 from tollbook.sources.billing_files import read_billing_files
 from tollbook.sources.store import Store
@@ -107,3 +109,17 @@ def test_rebuilding_one_day_of_usage_leaves_the_others(spark, store, tmp_path):
     usage = store_daily_usage(source("after", 6), store, days=[AS_OF.date()])
     expected = [(AS_OF.date(), 3), (ago(days=1).date(), 1)]
     assert tuples(usage.select("usage_day", "records")) == Counter(expected)
+
+
+@pytest.mark.parametrize(("column", "bits"), [("dir", 16), ("subtype", 32), ("duration", 64)])
+def test_an_integer_field_must_fit_its_column(spark, column, bits):
+    bound = 2 ** (bits - 1)
+    offsets = [0, *(sign * 10**power for power in range(20) for sign in (1, -1))]
+    numbers = [0, *(sign * (bound + offset) for offset in offsets for sign in (1, -1))]
+    texts = [f"{number:0{width}d}" for number in numbers for width in (1, 30)]
+    fields = dict.fromkeys(BILLED_RECORD, "") | {"id": "1", "starttime": "20240101000000"}
+    lines = [(text, ";".join((fields | {column: text}).values())) for text in texts]
+    for row in parse_lines(spark.createDataFrame(lines, "text string, line string")).collect():
+        fits = -bound <= int(row.text) < bound
+        expected = (None, int(row.text)) if fits else ("bad_number", None)
+        assert (row.problem, row[column]) == expected

@@ -42,3 +42,9 @@ def test_a_report_reads_only_its_columns(spark, folder):
 def test_rating_shuffles_messages_once(spark, folder):
     plan = physical_plan(jobs.rate_sms_segments(spark, folder))
     assert len(re.findall(r"\) Exchange\nInput .*\bid#", plan)) == 1
+
+
+@pytest.mark.parametrize("query", [reports.top_accounts_by_region, reports.billing_audit_sample])
+def test_the_best_of_a_group_are_chosen_before_the_shuffle(spark, folder, query):
+    plan = physical_plan(query(spark, folder))
+    assert re.search(r"WindowGroupLimit\n.*\nArguments: .*Partial", plan)

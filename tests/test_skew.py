@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import physical_plan, tuples
 from tollbook.operators.running import Running, running
-from tollbook.operators.skew import Pieces, lookup
+from tollbook.operators.skew import Pieces, fits_broadcast, lookup, measured
+from tollbook.session import session_options
 
 ROWS = 12_000
 
@@ -72,14 +73,13 @@ def test_salted_lookup_equals_a_plain_join(spark, facts, as_if_large, how):
 def test_salted_lookup_spreads_the_hot_key(spark, facts, as_if_large):
     joined = lookup(facts, facts.groupBy("key").agg(F.count("*").alias("n")), ["key"])
     assert "Broadcast" not in physical_plan(joined)
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
         placed = joined.withColumn("task", F.spark_partition_id())
         assert largest_share(placed, "task", "key") < 0.2
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
 
 
 def test_a_table_is_broadcast_once_it_is_measured_small(spark, facts):
     hard_to_estimate = facts.join(facts.select("id"), "id").where("id < 3").select("id", "value")
-    assert "BroadcastHashJoin" in physical_plan(lookup(spark.range(9), hard_to_estimate, ["id"]))
+    assert not fits_broadcast(hard_to_estimate)
+    joined = lookup(spark.range(9), measured(hard_to_estimate), ["id"])
+    assert "BroadcastHashJoin" in physical_plan(joined)

@@ -75,6 +75,12 @@ def _export(source: Source, state: Store, output: str, settings: Settings, one_b
     return str(export.export_backlog(state, output, settings, one_batch))
 
 
+def _preview(source: Source, output: str, settings: Settings) -> str:
+    """Write the files that an export would publish, changing no flag or balance."""
+    export.preview_export(source, output, settings)
+    return f"written to {output}"
+
+
 def _purge(state: Store, as_of: datetime, settings: Settings) -> str:
     """Drop the exported pool rows that are older than the retention."""
     return f"purged {purge.purge(state, as_of, settings)} records"
@@ -178,6 +184,7 @@ _COMMANDS: tuple[Callable[..., str], ...] = (
     _backfill,
     _validate,
     _export,
+    _preview,
     _purge,
     _grants,
     _snapshot,

@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOUR = 3_600
-DAY = 24 * HOUR
 
 _EPOCH = datetime(1970, 1, 1)
 

@@ -1,6 +1,6 @@
 """Reading the lines of published billing files back into typed columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook import codes
@@ -10,46 +10,37 @@ from tollbook.schemas import BILLED_RECORD
 
 LINE_KEY = ["file_name", "line_no"]
 
-_TEXTS = [name for name, kind in BILLED_RECORD.items() if kind == "string"]
-_INTEGERS = [name for name, kind in BILLED_RECORD.items() if kind.endswith("int")]
-
-# A whole line in which every integer field is empty or plain digits.
-_PLAIN_NUMBERS = codes.FIELD_SEPARATOR.join(
-    "(?:-?[0-9]++)?" if name in _INTEGERS else f"[^{codes.FIELD_SEPARATOR}]*+"
-    for name in BILLED_RECORD
-)
+_INTEGER_BITS = {"smallint": 16, "int": 32, "bigint": 64}
 
 
 def parse_lines(archive: DataFrame) -> DataFrame:
     """Add the `problem` of each line, and its typed fields, which are null if it has a problem.
 
     The files quote nothing, so a separator or a line break inside a value shows up here as a wrong
-    number of fields. Repeated archive rows stay repeated.
+    number of fields. Repeated archive rows stay repeated. One pattern checks a whole line, so a
+    reader pays only for converting the fields that it uses.
     """
-    text = {name: F.get("fields", position) for position, name in enumerate(BILLED_RECORD)}
-    given = {name: blank_to_null(field) for name, field in text.items()}
-    typed = F.struct(
-        *(given[name].try_cast(BILLED_RECORD[name]).alias(name) for name in _INTEGERS),
-        from_digits(text["starttime"]).alias("starttime"),
-    )
-    bad_number = ~F.col("line").rlike(rf"\A{_PLAIN_NUMBERS}\z") | F.isnull("id")
-    for name in _INTEGERS:
-        bad_number |= F.isnull(name) & (text[name] != "")
+    separator, line = codes.FIELD_SEPARATOR, F.col("line")
+    up_to_start = F.substring_index(line, separator, list(BILLED_RECORD).index("starttime") + 1)
+    start = from_digits(F.substring_index(up_to_start, separator, -1))
     problem = (
-        F.when(F.size("fields") != len(BILLED_RECORD), "field_count")
-        .when(bad_number, "bad_number")
-        .when(F.isnull("starttime"), "bad_time")
+        F.when(line.rlike(_line_pattern()), F.when(start.isNull(), "bad_time"))
+        .when(F.size(F.split(line, separator)) != len(BILLED_RECORD), "field_count")
+        .otherwise("bad_number")
     )
-    values = {name: given[name] if name in _TEXTS else F.col(name) for name in text}
-    # Filters are not pushed through a generator, so each line is split and converted only once.
+
+    def value(position: int, kind: str) -> Column:
+        text = blank_to_null(F.get("fields", position))
+        return from_digits(text) if kind == "timestamp_ntz" else text.cast(kind)
+
+    # Filters are not pushed through a generator, which would copy the check into each of them.
     return (
-        archive.withColumn("fields", F.split("line", codes.FIELD_SEPARATOR))
-        .select("*", F.inline(F.array(typed)))
-        .withColumn("problem", problem)
+        archive.withColumn("problem", F.explode(F.array(problem)))
+        .withColumn("fields", F.when(F.isnull("problem"), F.split(line, separator)))
         .select(
             *archive.columns,
             "problem",
-            *(F.when(F.isnull("problem"), value).alias(name) for name, value in values.items()),
+            *(value(n, kind).alias(name) for n, (name, kind) in enumerate(BILLED_RECORD.items())),
         )
     )
 
@@ -62,3 +53,29 @@ def good_lines(archive: DataFrame) -> DataFrame:
 def distinct_good_lines(archive: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each good line, once even if its file was loaded twice."""
     return good_lines(archive).select(*LINE_KEY, *columns).distinct()
+
+
+def _line_pattern() -> str:
+    """Matches a line that has all its fields, with each integer empty or fitting its type."""
+    field_end = rf"(?={codes.FIELD_SEPARATOR}|\z)"
+    fields = []
+    for name, kind in BILLED_RECORD.items():
+        if kind in _INTEGER_BITS:
+            bound = 2 ** (_INTEGER_BITS[kind] - 1)
+            choices = [_digits_up_to(bound - 1), f"-{_digits_up_to(bound)}"]
+            choices += [] if name == "id" else [""]
+            fields.append(f"(?>(?:{'|'.join(choices)}){field_end})")
+        else:
+            fields.append(f"[^{codes.FIELD_SEPARATOR}]*+")
+    return rf"\A{codes.FIELD_SEPARATOR.join(fields)}\z"
+
+
+def _digits_up_to(limit: int) -> str:
+    """Matches the numbers up to a limit: shorter ones, and those that fall below it at a digit."""
+    digits = str(limit)
+    lower = [
+        f"{digits[:place]}[0-{int(digit) - 1}][0-9]{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return f"0*?(?:[0-9]{{1,{len(digits) - 1}}}+|{'|'.join(lower)}|{digits})"

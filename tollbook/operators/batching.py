@@ -24,12 +24,14 @@ def number_records(
     return running(narrow, by, ["id"], {"place": Running(F.sum, F.lit(1))}, like)
 
 
-def first_batch(records: DataFrame, records_per_file: int) -> DataFrame:
+def first_batch(
+    records: DataFrame, records_per_file: int, like: DataFrame | None = None
+) -> DataFrame:
     """The numbered records with the lowest ids, as many as fit into one file.
 
     A plain top-k would send that many rows from every input partition to a single task.
     """
-    return number_records(records).where(F.col("place") <= records_per_file)
+    return number_records(records, like=like).where(F.col("place") <= records_per_file)
 
 
 def with_batch_number(numbered: DataFrame, records_per_file: Column | int) -> DataFrame:
@@ -55,6 +57,12 @@ def batch_manifest(
     )
 
 
+def single_batch_manifest(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The `batch_manifest` of records that are known to fit into one file, and so need no sort."""
+    unnumbered = records.withColumns({"lines": line_count(), "place": F.lit(1)})
+    return batch_manifest(unnumbered, 1, by)
+
+
 def with_file_name(
     rows: DataFrame, manifest: DataFrame, files: int, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from tollbook.operators.quotas import (
 )
 from tollbook.operators.rating import draws, is_total_group
 from tollbook.operators.running import Running, running
-from tollbook.operators.skew import lookup
+from tollbook.operators.skew import lookup, measured
 from tollbook.sources.scratch import materialize
 
 ADD = "add"
@@ -34,7 +34,7 @@ def with_grant_fault(grants: DataFrame, quotas: DataFrame) -> DataFrame:
         .when(~F.col("grant_kind").isin(ADD, SET), "unknown_kind")
         .when(F.col("unusable"), "bad_quota")
     )
-    faults = unusable_keys(quotas).withColumn("unusable", F.lit(True))
+    faults = measured(unusable_keys(quotas)).withColumn("unusable", F.lit(True))
     return lookup(grants.distinct(), faults, QUOTA_KEY).select(
         *grants.columns, reason.alias("reason")
     )

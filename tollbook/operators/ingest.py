@@ -16,9 +16,11 @@ from tollbook.functions.records import (
     service_tag,
 )
 from tollbook.operators.cleaning import blanks_to_nulls
-from tollbook.operators.skew import lookup
+from tollbook.operators.skew import fits_broadcast, lookup, measured
 from tollbook.schemas import POOL_RECORD
 
+_ID_BLOCK_BITS = 12
+
 
 def enabled_handlers(handlers: DataFrame) -> DataFrame:
     """The `handlerid` of each handler whose traffic is billed."""
@@ -43,6 +45,22 @@ def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
     return records.join(seen.select("id"), "id", "anti")
 
 
+def near_unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """A cheap superset of the `unseen` records, for when nearly all have been seen.
+
+    Each cycle rereads the whole lookback to find the last few minutes in it. Ids rise roughly with
+    arrival, so the new ones fill few blocks of ids. Finding those blocks shuffles only ids, and
+    the records of all other blocks are then dropped as they are read.
+    """
+    if fits_broadcast(seen.select("id")):
+        return records
+    block = F.shiftright("id", _ID_BLOCK_BITS).alias("block")
+    blocks = measured(unseen(records.select("id").distinct(), seen).select(block).distinct())
+    if not fits_broadcast(blocks):
+        return records
+    return lookup(records.select("*", block), blocks, ["block"], "semi").drop("block")
+
+
 def phone_accounts(subscribers: DataFrame) -> DataFrame:
     """One `account` and `contract` per `phone`.
 

@@ -28,6 +28,7 @@ from tollbook.operators.cleaning import blanks_to_nulls, each_once
 from tollbook.operators.skew import lookup
 from tollbook.schemas import BILLED_RECORD
 from tollbook.settings import AS_OF, DEFAULTS
+from tollbook.sources.scratch import materialize
 from tollbook.sources.tables import read_table, read_tables
 
 
@@ -215,6 +216,12 @@ def rewritten_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("id", "segment", "type", "bn", "duration", "tag")
 
 
+def lookback_lines(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The billing lines that the raw records of the lookback would give with an empty pool."""
+    staged = materialize(staged_lookback(spark, data_dir, as_of), "staged")
+    return rating.backlog_lines(staged, read_table(spark, data_dir, "quotas"))
+
+
 def rendered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of each billing line of the backlog, before it is encoded."""
     lines = rating.backlog_lines(*_backlog(spark, data_dir))
@@ -223,7 +230,9 @@ def rendered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the next billing file would hold, with their place in it."""
-    return batching.first_batch(_accepted(spark, data_dir), DEFAULTS.records_per_file)
+    staged, balances = _backlog(spark, data_dir)
+    accepted = validation.accepted_records(staged, balances)
+    return batching.first_batch(accepted, DEFAULTS.records_per_file, like=pool.pending(staged))
 
 
 def record_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,17 +118,10 @@ def rate_segments(balanced: DataFrame) -> DataFrame:
     )
 
 
-def backlog_balances(
-    pool: DataFrame, quotas: DataFrame, order: Sequence[str] = ("id",)
-) -> DataFrame:
-    """The accepted pending messages of a pool, `with_balances`."""
-    messages = messages_of(accepted_records(pool, quotas))
-    return with_balances(messages, quotas, order, like=messages_of(pending(pool)))
-
-
-def rate_backlog(pool: DataFrame, quotas: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
+def rate_backlog(pool: DataFrame, quotas: DataFrame) -> DataFrame:
     """The rated segments of all accepted pending messages of a pool."""
-    return rate_segments(backlog_balances(pool, quotas, order))
+    messages = messages_of(accepted_records(pool, quotas))
+    return rate_segments(with_balances(messages, quotas, like=messages_of(pending(pool))))
 
 
 def to_billing_lines(records: DataFrame, rated: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tollbook.operators.skew import Pieces
 
 _PIECE = "_piece"
 _IS_ROW = "_is_row"
+_LEVEL = "_level"
 
 
 @dataclass(frozen=True)
@@ -77,19 +79,27 @@ def running(
 
 
 def _carried_over(hot: DataFrame, by: Sequence[str], inputs: Mapping[str, Running]) -> DataFrame:
-    """The rows that lead each piece, holding what the earlier pieces of its key add up to."""
-    finest = list(dict.fromkeys(column for measure in inputs.values() for column in measure.per))
-    totals = hot.groupBy(*by, *finest, _PIECE).agg(
-        *(measure.combine(F.col(name)).alias(name) for name, measure in inputs.items())
+    """The rows that lead each piece, holding what the earlier pieces of its key add up to.
+
+    One pass totals the pieces for all measures, each on rows of its own level of keys. The window
+    over those totals then sees one row per piece.
+    """
+    levels = list(dict.fromkeys(measure.per for measure in inputs.values()))
+    finer = list(dict.fromkeys(column for per in levels for column in per))
+
+    def total(name: str, measure: Running) -> Column:
+        own_level = F.lit(True)
+        for column in finer:
+            own_level &= F.grouping(column) == int(column not in measure.per)
+        return F.when(own_level, measure.combine(F.col(name))).alias(name)
+
+    totals = hot.groupingSets([[*by, *per, _PIECE] for per in levels], *by, *finer, _PIECE).agg(
+        F.grouping_id().alias(_LEVEL), *starmap(total, inputs.items())
     )
-    carried = {}
-    for name, measure in inputs.items():
-        window = Window.partitionBy(*by, *measure.per).orderBy(_PIECE)
-        # A coarse measure has several rows per piece here, of which only the first may carry it.
-        opens_piece = ~F.lag(_PIECE).over(window).eqNullSafe(F.col(_PIECE))
-        earlier = measure.combine(F.col(name)).over(_so_far(window, before=True))
-        carried[name] = F.when(opens_piece, earlier)
-    return totals.withColumns(carried)
+    earlier = _so_far(Window.partitionBy(*by, *finer, _LEVEL).orderBy(_PIECE), before=True)
+    return totals.withColumns(
+        {name: measure.combine(F.col(name)).over(earlier) for name, measure in inputs.items()}
+    ).drop(_LEVEL)
 
 
 def _so_far(window: WindowSpec, before: bool) -> WindowSpec:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tollbook.session import shuffle_partitions
 from tollbook.sources.scratch import materialize
 
 # The session setting for the fewest rows that are worth a task of their own.
@@ -35,18 +36,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """A table that is likely far smaller than estimated, written out if only that can show it."""
+    return table if fits_broadcast(table) else materialize(table, "measured")
+
+
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, whose keys may be hot, to a table.
 
-    The table is broadcast if its estimated size allows it, or failing that its size once written.
-    Otherwise both sides are shuffled, with the hot keys salted. Spark's own handling of skewed
-    joins is not relied on, as it is skipped whenever the table comes straight from an aggregation.
+    The table is broadcast if its size allows it. Otherwise both sides are shuffled, with the hot
+    keys salted. Spark's own handling of skewed joins is not relied on, as it is skipped whenever
+    the table comes straight from an aggregation.
 
     Args:
         how: A join type that never adds unmatched rows of `table`: inner, left, semi or anti.
     """
-    if not fits_broadcast(table):
-        table = materialize(table, "lookup")
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)
     salting = _Salting(facts, on)
@@ -175,10 +179,5 @@ def with_cuts_passed(
     return rows
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _least_piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PIECE_ROWS, str(_DEFAULT_PIECE_ROWS)))

@@ -8,7 +8,7 @@ from tollbook.functions.numbers import paying_phone
 from tollbook.functions.records import is_pending, is_sms
 from tollbook.operators.pool import pending
 from tollbook.operators.quotas import can_match, unusable_keys
-from tollbook.operators.skew import lookup
+from tollbook.operators.skew import fits_broadcast, lookup, measured
 from tollbook.schemas import BILLED_RECORD
 
 
@@ -27,11 +27,14 @@ def with_reason(pool: DataFrame, quotas: DataFrame) -> DataFrame:
     A message is at fault if its payer's total quota or its group's quota is unusable. A quota that
     is merely missing is no fault.
     """
-    faults = unusable_keys(quotas.where(can_match())).withColumnRenamed("un", "payer")
-    marked = pool.withColumn("payer", F.when(is_sms(), paying_phone(F.col("bn"), F.col("un"))))
-    for flag, group in (("bad_group", F.col("tag")), ("bad_total", F.lit(codes.TOTAL_GROUP))):
-        keyed = marked.withColumn("group_id", F.when(is_sms(), group))
-        marked = lookup(keyed, faults.withColumn(flag, F.lit(True)), ["payer", "group_id"])
+    faults = measured(unusable_keys(quotas.where(can_match())))
+    if fits_broadcast(faults):
+        marked = _with_quota_faults(pool, faults)
+    else:
+        # The lookups now shuffle their rows, which only messages need to undergo.
+        others = pool.where(~is_sms().eqNullSafe(True))
+        marked = _with_quota_faults(pool.where(is_sms()), faults)
+        marked = marked.unionByName(others, allowMissingColumns=True)
     reason = (
         F.when(F.isnull("type"), "null_type")
         .when(F.isnull("bn"), "null_bn")
@@ -59,6 +62,16 @@ def refuse_rejects(checked: DataFrame) -> None:
         raise RejectedRecordError(first["id"], first["reason"])
 
 
+def _with_quota_faults(rows: DataFrame, faults: DataFrame) -> DataFrame:
+    """Both lookups have keys of the same form, so they can share one broadcast."""
+    faults = faults.withColumnRenamed("un", "payer")
+    rows = rows.withColumn("payer", F.when(is_sms(), paying_phone(F.col("bn"), F.col("un"))))
+    for flag, group in (("bad_group", F.col("tag")), ("bad_total", F.lit(codes.TOTAL_GROUP))):
+        keyed = rows.withColumn("group_id", F.when(is_sms(), group))
+        rows = lookup(keyed, faults.withColumn(flag, F.lit(True)), ["payer", "group_id"])
+    return rows
+
+
 def _has_line_break() -> Column:
     texts = [name for name, kind in BILLED_RECORD.items() if kind == "string"]
     text = F.concat_ws("", *texts)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,11 +11,23 @@ from pyspark.sql import functions as F
 from tollbook import codes
 from tollbook.functions.records import is_exported
 from tollbook.functions.times import at
-from tollbook.operators.batching import batch_manifest, first_batch, number_records, with_file_name
+from tollbook.operators.batching import (
+    batch_manifest,
+    first_batch,
+    number_records,
+    single_batch_manifest,
+    with_file_name,
+)
 from tollbook.operators.pool import mark_exported, pending
 from tollbook.operators.quotas import settle
-from tollbook.operators.rating import messages_of, rate_segments, to_billing_lines, with_balances
-from tollbook.operators.validation import is_rejected, refuse_rejects, with_reason
+from tollbook.operators.rating import (
+    backlog_lines,
+    messages_of,
+    rate_segments,
+    to_billing_lines,
+    with_balances,
+)
+from tollbook.operators.validation import accepted_records, is_rejected, refuse_rejects, with_reason
 from tollbook.plans.state import FILES, POOL, QUARANTINE, QUOTAS, is_queue, pool_partition
 from tollbook.session import run_together
 from tollbook.settings import DEFAULTS, Settings
@@ -25,6 +38,7 @@ from tollbook.sources.billing_files import (
     stage_files,
 )
 from tollbook.sources.location import Location, NewFolder
+from tollbook.sources.scratch import materialize
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
 
@@ -81,27 +95,26 @@ class Export:
             lines_table: A stored table to which the typed billing lines are added.
         """
         work, quotas = self.work, self.work.read(QUOTAS)
-        queue = self._flag_queue(quotas, one_batch)
+        queue, flagged = self._flag_queue(quotas, one_batch)
         records = queue.where(is_exported())
         messages = messages_of(records)
-        manifest, balanced, _, _ = run_together(
-            work.spark,
-            lambda: self._plan_files(records, by),
-            lambda: with_balances(messages, quotas, [*by, "id"]),
-            lambda: work.replace(QUOTAS, settle(quotas, messages).select(*quotas.columns)),
-            lambda: work.replace(
-                QUARANTINE, with_reason(pending(queue), quotas).where(is_rejected())
-            ),
-        )
-        lines = to_billing_lines(records, rate_segments(balanced))
-        if lines_table:
-            lines = work.append(lines_table, lines)
-        if self.report.files:
-            self.staging = new_staging_folder(self._output)
-            named = with_file_name(lines, manifest, self.report.files, by)
-            stage_files(named, self.report.files, self.staging.location)
-            for batch in manifest.where(F.col("lines") == 0).toLocalIterator():
-                stage_empty_file(batch["file_name"], self.staging.location)
+
+        def rate() -> DataFrame:
+            balanced = with_balances(messages, quotas, [*by, "id"])
+            lines = to_billing_lines(records, rate_segments(balanced))
+            return work.append(lines_table, lines) if lines_table else lines
+
+        def charge() -> None:
+            if flagged:
+                work.replace(QUOTAS, settle(quotas, messages).select(*quotas.columns))
+
+        def quarantine() -> None:
+            work.replace(QUARANTINE, with_reason(pending(queue), quotas).where(is_rejected()))
+
+        plan = partial(self._plan_files, records, flagged, by)
+        manifest, lines, *_ = run_together(work.spark, plan, rate, charge, quarantine)
+        if flagged:
+            self.staging = _write_files(lines, manifest, self.report.files, self._output, by)
             work.notes[_LAST_EXPORT] = {"staging": self.staging.path, "output": self._output.path}
 
     def save(self) -> None:
@@ -114,25 +127,33 @@ class Export:
             publish_files(self.staging.location, self._output)
             self.staging.remove()
 
-    def _flag_queue(self, quotas: DataFrame, one_batch: bool) -> DataFrame:
-        """Rewrite the queue with its accepted rows flagged. All later steps read that copy."""
+    def _flag_queue(self, quotas: DataFrame, one_batch: bool) -> tuple[DataFrame, int]:
+        """Rewrite the queue with its accepted rows flagged; return it and the number flagged."""
         checked = with_reason(self.work.read(POOL, is_queue), quotas)
         if self._settings.strict:
             refuse_rejects(checked)
         chosen = ~is_rejected()
         if one_batch:
-            batch = first_batch(pending(checked).where(chosen), self._settings.records_per_file)
+            accepted, size = pending(checked).where(chosen), self._settings.records_per_file
+            batch = first_batch(accepted, size, like=self.work.read(POOL, is_queue))
             chosen &= F.col("id") <= F.lit(batch.agg(F.max("id")).first()[0])
-        flagged = mark_exported(checked, chosen).drop("reason")
-        return self.work.replace(POOL, flagged, pool_partition(), only=is_queue)
-
-    def _plan_files(self, records: DataFrame, by: Sequence[str]) -> DataFrame:
-        batches = batch_manifest(number_records(records, by), self._settings.records_per_file, by)
-        size = Observation()
+        count = Observation()
+        queue = mark_exported(checked, chosen).drop("reason")
+        queue = queue.observe(count, F.count_if(is_exported()).alias("flagged"))
+        return self.work.replace(POOL, queue, pool_partition(), only=is_queue), count.get["flagged"]
+
+    def _plan_files(self, records: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
+        """Store and return the manifest of the files, and take the report from it."""
+        size = self._settings.records_per_file
+        if count <= size:
+            batches = single_batch_manifest(records, by)
+        else:
+            batches = batch_manifest(number_records(records, by), size, by)
+        totals = Observation()
         sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("records", "lines"))
-        counted = batches.observe(size, F.count("*").alias("files"), *sums)
-        manifest = self.work.append(FILES, counted.withColumn("as_of", self._as_of))
-        self.report = ExportReport(**size.get)
+        batches = batches.observe(totals, F.count("*").alias("files"), *sums)
+        manifest = self.work.append(FILES, batches.withColumn("as_of", self._as_of))
+        self.report = ExportReport(**totals.get)
         return manifest
 
 
@@ -153,6 +174,17 @@ def export_backlog(
     return export.report
 
 
+def preview_export(source: Source, output: str, settings: Settings = DEFAULTS) -> None:
+    """Write the files that an export would publish, without flagging or charging anything."""
+    pool, quotas = source.read_all(POOL, QUOTAS)
+    numbered = number_records(accepted_records(pool, quotas), like=pending(pool))
+    manifest = materialize(batch_manifest(numbered, settings.records_per_file), "manifest")
+    folder = Location(source.spark, output)
+    staging = _write_files(backlog_lines(pool, quotas), manifest, manifest.count(), folder)
+    publish_files(staging.location, folder)
+    staging.remove()
+
+
 def validate_backlog(source: Source, store: Store, settings: Settings = DEFAULTS) -> DataFrame:
     """Quarantine the pending records that cannot be billed; return all with their `reason`.
 
@@ -166,3 +198,13 @@ def validate_backlog(source: Source, store: Store, settings: Settings = DEFAULTS
     with store.transaction() as work:
         work.replace(QUARANTINE, checked.where(is_rejected()))
     return checked
+
+
+def _write_files(
+    lines: DataFrame, manifest: DataFrame, files: int, output: Location, by: Sequence[str] = ()
+) -> NewFolder:
+    staging = new_staging_folder(output)
+    stage_files(with_file_name(lines, manifest, files, by), files, staging.location)
+    for batch in manifest.where(F.col("lines") == 0).toLocalIterator():
+        stage_empty_file(batch["file_name"], staging.location)
+    return staging

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from tollbook.functions.records import is_empty_sms
 from tollbook.functions.times import at
 from tollbook.operators.archive import good_lines
-from tollbook.operators.ingest import billable_records, to_pool_rows
+from tollbook.operators.ingest import billable_records, near_unseen, to_pool_rows
 from tollbook.operators.slices import slice_number, slice_periods
 from tollbook.plans.state import POOL, add_to_pool
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
 
+_LAST_INGEST = "last_ingest"
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -42,18 +44,16 @@ def ingest_within(
     work: Transaction, source: Source, as_of: datetime, settings: Settings
 ) -> IngestReport:
     """`ingest` as one step of a larger transaction."""
-    rows = add_to_pool(work, lookback_rows(source, as_of, settings, seen=work.read(POOL)))
-    counts = dict(rows.groupBy(slice_number(as_of)).count().collect())
-    return IngestReport(rows, [counts.get(n, 0) for n in range(settings.lookback_hours)])
-
-
-def lookback_rows(
-    source: Source, as_of: datetime, settings: Settings = DEFAULTS, seen: DataFrame | None = None
-) -> DataFrame:
-    """The billable records of the lookback as pool rows, without the ids in `seen`."""
     records = source.read_records(slice_periods(as_of, range(settings.lookback_hours)))
     handlers, subscribers = source.read_all("resourcehandlers", "un_data")
-    return to_pool_rows(billable_records(records, handlers), subscribers, seen)
+    billable, pool = billable_records(records, handlers), work.read(POOL)
+    previous = datetime.fromisoformat(work.notes.get(_LAST_INGEST, datetime.min.isoformat()))
+    if as_of - previous < timedelta(hours=settings.lookback_hours / 2):
+        billable = near_unseen(billable, pool)
+    rows = add_to_pool(work, to_pool_rows(billable, subscribers, seen=pool))
+    work.notes[_LAST_INGEST] = as_of.isoformat()
+    counts = dict(rows.groupBy(slice_number(as_of)).count().collect())
+    return IngestReport(rows, [counts.get(n, 0) for n in range(settings.lookback_hours)])
 
 
 def backfill(source: Source, store: Store, first: datetime, last: datetime) -> DataFrame:
@@ -72,6 +72,6 @@ def backfill(source: Source, store: Store, first: datetime, last: datetime) -> D
         "resourcehandlers", "un_data", "billing_archive"
     )
     with store.transaction() as work:
-        seen = work.read(POOL).select("id").union(good_lines(archive).select("id"))
+        seen = work.read(POOL).select("id").union(good_lines(archive).select("id").distinct())
         missed = to_pool_rows(billable_records(records, handlers), subscribers, seen)
         return add_to_pool(work, missed)

@@ -2,8 +2,10 @@
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from tollbook.operators.pool import is_expired, retention_cut
-from tollbook.plans.state import POOL, is_queue, pool_partition
+from tollbook.plans.state import POOL, is_queue
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.store import Store, Transaction
 
@@ -15,14 +17,19 @@ def purge(store: Store, as_of: datetime, settings: Settings = DEFAULTS) -> int:
 
 
 def purge_within(work: Transaction, as_of: datetime, settings: Settings) -> int:
-    """`purge` as one step of a larger transaction. Days after the cut are not even read."""
+    """`purge` as one step of a larger transaction.
+
+    Partitions after the cut are not even read. What remains of the day of the cut is laid out by
+    hour, so that the following purges rewrite an hour of rows at most.
+    """
     cut = retention_cut(as_of, settings.retention_hours)
 
-    def reaches_cut(partition: str) -> bool:
-        return not is_queue(partition) and partition <= cut.date().isoformat()
+    def begins_before_cut(partition: str) -> bool:
+        return not is_queue(partition) and partition <= cut.isoformat(sep=" ")
 
-    oldest = work.read(POOL, reaches_cut)
+    oldest = work.read(POOL, begins_before_cut)
     expired = oldest.where(is_expired(cut)).count()
     if expired:
-        work.replace(POOL, oldest.where(~is_expired(cut)), pool_partition(), only=reaches_cut)
+        day_and_hour = F.substring_index(F.col("starttime").cast("string"), ":", 1)
+        work.replace(POOL, oldest.where(~is_expired(cut)), day_and_hour, only=begins_before_cut)
     return expired

@@ -20,7 +20,7 @@ from tollbook.operators.rating import backlog_lines, messages_of, rate_backlog,
 from tollbook.operators.skew import lookup
 from tollbook.operators.validation import accepted_records
 from tollbook.plans.cycle import run_cycle, run_service
-from tollbook.plans.export import Export, export_backlog, validate_backlog
+from tollbook.plans.export import Export, export_backlog, preview_export, validate_backlog
 from tollbook.plans.ingest import backfill, ingest
 from tollbook.plans.landing import extract_slices, load_archive, take_snapshot
 from tollbook.plans.purge import purge
@@ -103,6 +103,13 @@ def export_billing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_billing_files(spark, output).drop("written_at")
 
 
+def previewed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the files that a dry run of the export writes, with no state stored."""
+    output = scratch_folder(spark, "billing")
+    preview_export(ParquetSource(spark, data_dir), output)
+    return read_billing_files(spark, output).drop("written_at")
+
+
 def published_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and digest of each file that an export publishes, and whether its twin is equal."""
     store, output = _billing_copy(ParquetSource(spark, data_dir))

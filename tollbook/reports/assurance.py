@@ -20,7 +20,7 @@ from tollbook.operators.archive import LINE_KEY, distinct_good_lines, good_lines
 from tollbook.operators.cleaning import each_once
 from tollbook.operators.ingest import to_pool_rows
 from tollbook.operators.running import Running, running
-from tollbook.operators.skew import lookup
+from tollbook.operators.skew import lookup, measured
 from tollbook.sources.scratch import materialize
 from tollbook.sources.store import Store
 
@@ -243,7 +243,7 @@ def twin_records(records: DataFrame, max_offset: int = 2) -> DataFrame:
         .select("call", "second", "original")
     )
     return (
-        lookup(calls, originals, ["call", "second"], "inner")
+        lookup(calls, measured(originals), ["call", "second"], "inner")
         .where(F.col("original.id") < F.col("id"))
         .select(
             "id",

@@ -1,11 +1,12 @@
 """Reports that relate calls to each other in time: load, sessions and calls back."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.numbers import dialled_number
 from tollbook.functions.records import (
     at_least_zero,
+    blank_to_null,
     filled,
     is_call,
     is_completed,
@@ -64,55 +65,33 @@ def hourly_load(records: DataFrame) -> DataFrame:
 def sessions(records: DataFrame) -> DataFrame:
     """One row per session of two or more legs, with its ends and its route through the handlers.
 
-    The legs of an oversized session are reduced piece by piece, so that the only thing ever held
-    whole is the text of its route.
+    An ordinary session is assembled in a single shuffle. The legs of an oversized one are reduced
+    piece by piece, so that the only thing ever held whole is the text of its route.
     """
-    in_session = records.where(filled("sid") & F.isnotnull("starttime"))
     seconds = F.when(is_sms(), 0).otherwise(at_least_zero(F.col("duration")))
-    legs = each_once(
-        in_session,
+    legs = records.where(filled("sid") & F.isnotnull("starttime")).select(
         "sid",
-        "starttime",
-        "an",
-        "bn",
-        F.coalesce(F.col("handlerid").cast("string"), F.lit("?")).alias("route"),
+        "id",
+        blank_to_null(F.col("un")).alias("phone"),
+        F.lit(1).alias("legs"),
+        F.col("an").alias("caller"),
+        F.col("bn").alias("final_number"),
+        F.col("starttime").alias("started"),
         plus_seconds(F.col("starttime"), seconds).alias("ended"),
+        F.coalesce(F.col("handlerid").cast("string"), F.lit("?")).alias("route"),
         is_completed().eqNullSafe(True).alias("completed"),
-    ).withColumns(
-        {
-            "legs": F.lit(1),
-            "first": F.struct("starttime", "id", "an"),
-            "last": F.struct("starttime", "id", "bn"),
-        }
     )
-    hops = F.sort_array(F.collect_list(F.struct("first.starttime", "first.id", "route")))
-    joined = [
-        F.sum("legs").alias("legs"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.max("ended").alias("ended"),
-        F.array_join(hops["route"], ">").alias("route"),
-        F.bool_and("completed").alias("completed"),
-    ]
-    if pieces := Pieces(in_session, ["sid"], ["starttime", "id"]):
-        legs = pieces.number(legs, "piece").groupBy("sid", "piece").agg(*joined)
-    phones = in_session.where(filled("un")).groupBy("sid").agg(F.count_distinct("un").alias("n"))
-    return (
-        legs.groupBy("sid")
-        .agg(*joined)
-        .where(F.col("legs") >= 2)
-        .join(phones, "sid", "left")
-        .select(
-            "sid",
-            "legs",
-            F.zeroifnull("n").alias("phones"),
-            F.col("first.an").alias("caller"),
-            F.col("last.bn").alias("final_number"),
-            F.col("first.starttime").alias("started"),
-            "ended",
-            "route",
-            "completed",
-        )
+    pieces = Pieces(legs, ["sid"], ["started", "id"])
+    ordinary = legs.where(~pieces.is_cut()).repartition("sid").distinct()
+    assembled = _chain_legs(ordinary, ["sid"], F.size(F.collect_set("phone")).alias("phones"))
+    if pieces:
+        oversized = legs.where(pieces.is_cut())
+        parts = _chain_legs(pieces.number(oversized.distinct(), "piece"), ["sid", "piece"])
+        phones = oversized.groupBy("sid").agg(F.count_distinct("phone").alias("phones"))
+        assembled = assembled.unionByName(_chain_legs(parts, ["sid"]).join(phones, "sid"))
+    ends = ["caller", "final_number", "started", "ended"]
+    return assembled.where(F.col("legs") >= 2).select(
+        "sid", "legs", F.col("phones").cast("bigint"), *ends, "route", "completed"
     )
 
 
@@ -150,6 +129,27 @@ def calls_back(records: DataFrame, within_seconds: int = HOUR) -> DataFrame:
     )
 
 
+def _chain_legs(legs: DataFrame, by: list[str], *more: Column) -> DataFrame:
+    """Join legs, or stretches of legs, in their order into one stretch with the same columns."""
+    hop = F.struct("started", "id", "caller", "final_number", "route")
+    first, last = F.element_at("hops", 1), F.element_at("hops", -1)
+    return (
+        legs.groupBy(*by)
+        .agg(
+            F.sort_array(F.collect_list(hop)).alias("hops"),
+            F.sum("legs").alias("legs"),
+            F.max("ended").alias("ended"),
+            F.bool_and("completed").alias("completed"),
+            *more,
+        )
+        .withColumns(
+            {name: first[name] for name in ("started", "id", "caller")}
+            | {"final_number": last["final_number"], "route": F.array_join("hops.route", ">")}
+        )
+        .drop("hops")
+    )
+
+
 def _swept_hours(records: DataFrame) -> DataFrame:
     """Per handler and hour with events, what they add to an hour that begins with no call."""
     carried = is_call() & F.isnotnull("handlerid") & F.isnotnull("starttime")

@@ -1,6 +1,6 @@
 """Traffic figures from summaries of bounded size, where an exact answer is not worth its cost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.numbers import dialled_number
@@ -41,7 +41,7 @@ def active_phones(sketches: DataFrame) -> DataFrame:
         sketches.cube("handlerid", "start_day")
         .agg(
             F.get(grains, F.grouping_id().cast("int")).alias("grain"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("phones"),
+            _estimate(F.hll_union_agg("sketch")).alias("phones"),
         )
         .select("grain", "handlerid", "start_day", "phones")
     )
@@ -57,7 +57,7 @@ def destination_fanout(records: DataFrame) -> DataFrame:
         .groupBy("un")
         .agg(
             *(
-                F.hll_sketch_estimate(F.hll_sketch_agg(numbers, _SKETCH_BITS)).alias(name)
+                _estimate(F.hll_sketch_agg(numbers, _SKETCH_BITS)).alias(name)
                 for name, numbers in targets.items()
             )
         )
@@ -93,3 +93,8 @@ def heavy_destinations(records: DataFrame, one_in: int = 1_000) -> DataFrame:
     )
     total = counts.agg(F.sum("records")).scalar()
     return counts.where(F.col("records") * one_in >= total).withColumn("total_records", total)
+
+
+def _estimate(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from the order in which it saw its values.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -8,15 +8,19 @@ from tollbook.functions.numbers import dialled_number
 from tollbook.functions.records import at_least_zero, blank_to_null, filled, is_outgoing, is_sms
 from tollbook.operators.cleaning import each_once
 from tollbook.operators.number_plan import with_plan_entry
-from tollbook.operators.rating import rate_backlog
+from tollbook.operators.rating import messages_of, rate_segments, with_balances
+from tollbook.operators.validation import accepted_records
+from tollbook.sources.scratch import materialize
 
 
 def order_corrections(pool: DataFrame, quotas: DataFrame) -> DataFrame:
     """The segments whose code would differ if quotas were drawn in time order, not in id order."""
-    billed = rate_backlog(pool, quotas).select(
+    needed = ["id", "un", "starttime", "payer", "tag", "segments"]
+    messages = materialize(messages_of(accepted_records(pool, quotas)).select(*needed), "messages")
+    billed = rate_segments(with_balances(messages, quotas)).select(
         "id", "segment", "un", "payer", F.col("code").alias("billed_code")
     )
-    fair = rate_backlog(pool, quotas, order=["starttime", "id"]).select(
+    fair = rate_segments(with_balances(messages, quotas, order=["starttime", "id"])).select(
         "id", "segment", F.col("code").alias("fair_code")
     )
     differs = ~F.col("billed_code").eqNullSafe(F.col("fair_code"))

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tollbook.session import is_local
 from tollbook.sources.location import Location, NewFolder
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
@@ -63,7 +64,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tollbook-"))
     return context.getCheckpointDir()

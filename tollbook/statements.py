@@ -3,7 +3,7 @@
 The statements lie in the `sql` folder beside each package's queries and are written for DuckDB,
 over views named like the input tables. They favour the obvious over the fast, and the tests hold
 the Spark jobs against them. A first line `-- uses: a, b` makes other statements available to one
-as tables.
+as tables; `a as cdr_pool` puts `a` in the place of that input table for all that follow it.
 """
 
 from functools import cache
@@ -19,9 +19,11 @@ def statement(name: str) -> str:
     def include(part: str) -> None:
         text = _files()[part].read_text(encoding="utf-8")
         header = text.partition("\n")[0]
-        if header.startswith(_USES):
-            for used in header.removeprefix(_USES).split(","):
-                include(used.strip())
+        for entry in header.removeprefix(_USES).split(",") if header.startswith(_USES) else ():
+            used, _, alias = entry.strip().partition(" as ")
+            include(used)
+            if alias:
+                parts.setdefault(alias, f"SELECT * FROM {used}\n")
         parts.setdefault(part, text)
 
     include(name)

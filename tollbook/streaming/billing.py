@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollbook.functions.times import HOUR, at, ceil_to, from_seconds, plus_seconds, to_seconds
-from tollbook.operators.ingest import billable_records, to_pool_rows
+from tollbook.operators.ingest import billable_records, to_pool_rows, unseen
 from tollbook.plans.export import Export, publish_saved
 from tollbook.plans.purge import purge_within
 from tollbook.plans.state import POOL, QUEUE, add_to_pool
@@ -35,7 +35,7 @@ def start_export(
 
     def export_portion(portion: DataFrame, work: Transaction) -> None:
         export = Export(work, output, settings)
-        add_to_pool(work, portion)
+        add_to_pool(work, unseen(portion, work.read(POOL)) if work.has(POOL) else portion)
         export.stage()
         export.save()
         export.publish()

@@ -7,18 +7,22 @@ kept next to its output, so starting it again on the same place resumes it.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tollbook.session import is_local, session_options, shuffle_partitions
 from tollbook.sources.scratch import materialize, scratch_scope
 from tollbook.sources.store import Store, Transaction
 
+_STATE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_appending(rows: DataFrame, folder: str, every: int | None) -> StreamingQuery:
     """Append a stream to a Parquet table."""
     writer = rows.writeStream.format("parquet").option("path", folder)
-    return _start(writer, f"{folder}/_progress", every)
+    return _start(rows.sparkSession, writer, f"{folder}/_progress", every)
 
 
 def start_portions(
@@ -47,7 +51,7 @@ def start_portions(
             handle(portion, work)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_portion)
-    return _start(writer, (store.root / "progress" / name).path, every)
+    return _start(rows.sparkSession, writer, (store.root / "progress" / name).path, every)
 
 
 def start_upserting(
@@ -69,6 +73,24 @@ def start_upserting(
     return start_portions(table, totals, store, upsert, every, output_mode="update")
 
 
-def _start(writer: DataStreamWriter, progress: str, every: int | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, every: int | None
+) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    # A stream copies the session's options as it starts, so they are needed only for that moment.
+    with session_options(spark, _stream_options(spark)):
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+
+
+def _stream_options(spark: SparkSession) -> dict[str, str]:
+    # No output waits for a watermark, so a portion without rows would only cost a commit.
+    options = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if is_local(spark):
+        # State is saved per partition and portion, and is never coalesced as a batch shuffle is.
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        options["spark.sql.shuffle.partitions"] = str(partitions)
+    elif spark.conf.get(f"{_STATE}.providerClass", None) is None:
+        # The ids of a whole lookback do not fit on the heaps of a cluster.
+        options[f"{_STATE}.providerClass"] = _STATE_ON_DISK
+        options[f"{_STATE}.rocksdb.changelogCheckpointing.enabled"] = "true"
+    return options
