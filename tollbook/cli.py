@@ -129,6 +129,11 @@ def _usage(source: Source, state: Store, days=()) -> str:
     return f"the usage table holds {store_daily_usage(source, state, days).count()} rows"
 
 
+def _unused(state: Store) -> str:
+    """List the folders of a store that no table uses any more."""
+    return "\n".join(state.unused_folders())
+
+
 def _stream(
     job: str,
     feed: str,
@@ -191,6 +196,7 @@ _COMMANDS: tuple[Callable[..., str], ...] = (
     _extract,
     _load_files,
     _usage,
+    _unused,
     _stream,
     _query,
 )

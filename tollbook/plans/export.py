@@ -204,7 +204,11 @@ def _write_files(
     lines: DataFrame, manifest: DataFrame, files: int, output: Location, by: Sequence[str] = ()
 ) -> NewFolder:
     staging = new_staging_folder(output)
-    stage_files(with_file_name(lines, manifest, files, by), files, staging.location)
-    for batch in manifest.where(F.col("lines") == 0).toLocalIterator():
-        stage_empty_file(batch["file_name"], staging.location)
+    try:
+        stage_files(with_file_name(lines, manifest, files, by), files, staging.location)
+        for batch in manifest.where(F.col("lines") == 0).toLocalIterator():
+            stage_empty_file(batch["file_name"], staging.location)
+    except Exception:
+        staging.remove()
+        raise
     return staging

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.operators.archive import LINE_KEY, parse_lines
+from tollbook.operators.archive import LINE_KEY, good_lines, parse_lines
 from tollbook.operators.cleaning import blanks_to_nulls
 from tollbook.operators.slices import slice_number, slice_periods
 from tollbook.plans.state import store_table
@@ -93,18 +93,20 @@ def load_archive(archive: DataFrame, store: Store) -> DataFrame:
     Returns:
         All lines loaded so far, good and bad.
     """
+
+    def add(table: str, lines: DataFrame) -> None:
+        lines = lines.distinct()
+        if work.has(table):
+            lines = lines.join(work.read(table), LINE_KEY, "anti")
+        work.append(table, lines)
+
+    malformed = parse_lines(archive).where(F.isnotnull("problem"))
     with store.transaction() as work:
-        lines = archive.dropDuplicates(LINE_KEY)
-        if work.has(ARCHIVE_LINES):
-            for table in (ARCHIVE_LINES, ARCHIVE_QUARANTINE):
-                lines = lines.join(work.read(table), LINE_KEY, "anti")
-        parsed = parse_lines(lines).persist()
-        try:
-            good, bad = parsed.where(F.isnull("problem")), parsed.where(F.isnotnull("problem"))
-            work.append(ARCHIVE_LINES, good.drop("line", "problem"))
-            work.append(ARCHIVE_QUARANTINE, bad.select(*archive.columns, "problem"))
-        finally:
-            parsed.unpersist()
+        run_together(
+            store.spark,
+            partial(add, ARCHIVE_LINES, good_lines(archive).drop("line")),
+            partial(add, ARCHIVE_QUARANTINE, malformed.select(*archive.columns, "problem")),
+        )
     good, bad = store.read_all(ARCHIVE_LINES, ARCHIVE_QUARANTINE)
     return good.unionByName(bad, allowMissingColumns=True)
 

@@ -38,8 +38,11 @@ def slice_counts(
         billable=F.col("is_billable"),
         inserted=F.col("is_billable") & F.isnull("staged"),
     )
-    # There is one row per hour of the lookback, so a window over all of them is small.
-    return counts.withColumn("inserted_total", F.sum("inserted").over(Window.partitionBy()))
+    # There is one row per hour of the lookback, so they can be gathered to take their total.
+    return counts.agg(
+        F.collect_list(F.struct(*counts.columns)).alias("slices"),
+        F.sum("inserted").alias("inserted_total"),
+    ).select(F.inline("slices"), "inserted_total")
 
 
 def batch_plan(pool: DataFrame, quotas: DataFrame, file_sizes: Sequence[int]) -> DataFrame:

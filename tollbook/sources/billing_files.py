@@ -4,7 +4,7 @@ Executors write each file and its twin into a staging folder. Publishing only re
 partial file ever carries a final name, and it can be repeated after a stop.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,11 +49,6 @@ def stage_empty_file(name: str, staging: Location) -> None:
         (_staged(staging, twin) / f"file_name={name}" / "empty").write_text("")
 
 
-def staged_names(staging: Location) -> Iterator[str]:
-    """The names of the files that were staged in a folder, published since or not."""
-    return (folder.name.partition("=")[2] for folder in _staged(staging, 0).children())
-
-
 def publish_files(staging: Location, output: Location, names: Iterable[str] | None = None) -> None:
     """Give staged files their final names, twin first, in the place of any same-named file.
 
@@ -68,12 +63,17 @@ def publish_files(staging: Location, output: Location, names: Iterable[str] | No
             for file in (_staged(staging, twin) / f"file_name={name}").children():
                 file.move_to(folder / name, replace=True)
 
+    if names is None:
+        names = (folder.name.partition("=")[2] for folder in _staged(staging, 0).children())
     with ThreadPoolExecutor(_RENAME_THREADS) as threads:
-        list(threads.map(publish, staged_names(staging) if names is None else names))
+        list(threads.map(publish, names))
 
 
 def read_billing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files directly in a folder, laid out like the `billing_archive` table."""
+    """The lines of the files directly in a folder, laid out like the `billing_archive` table.
+
+    `written_at` is the time of a file's last change, in the session's time zone.
+    """
     raw = spark.read.text(folder, lineSep=codes.LINE_ENDING).select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
