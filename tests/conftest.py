@@ -14,7 +14,8 @@ from tollbook.sources.store import Store
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    options = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     # No result may depend on the session's zone, so the tests run in an unusual one.
     session.conf.set("spark.sql.session.timeZone", "Australia/Adelaide")

@@ -80,6 +80,20 @@ def test_a_cycle_that_adds_nothing_exports_nothing_but_purges(seeded, store, out
     assert tuples(store.read(POOL).select("id", "exp")) == Counter([(1, 0)])
 
 
+def test_a_later_cycle_admits_late_records_and_a_newly_billed_handler(seeded, store, output):
+    records = [
+        record(5, starttime=ago(hours=2)),
+        record(4, starttime=ago(hours=2), handlerid=2),
+        record(3, starttime=ago(hours=23), loaded_at=AS_OF),
+        record(2, starttime=ago(hours=25), loaded_at=AS_OF),
+    ]
+    source = seeded(cdr=records)
+    run_service(source, store, output, schedule=[ago(hours=1)], attempts=1)
+    seeded(cdr=records, resourcehandlers=[{"id": id, "export_flag": 1} for id in (1, 2)])
+    run_service(source, store, output, schedule=[ago(hours=1), AS_OF], attempts=1)
+    assert set(published(output)) == {"cdr_5_1.txt", "cdr_3_2.txt"}
+
+
 def test_retention_must_outlast_the_lookback():
     with pytest.raises(ValueError, match="retention"):
         Settings(lookback_hours=32, retention_hours=32)

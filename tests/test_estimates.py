@@ -65,6 +65,17 @@ def test_duration_quantiles(spark, folder):
             assert sum(talk <= value for talk in talks) / len(talks) >= quantile - 0.002
 
 
+def test_heavy_destinations(spark, folder):
+    sql = "SELECT dialled, count(*) FROM r WHERE dir = 1 AND bn <> '' GROUP BY dialled"
+    counts = dict(exact(folder, sql))
+    total, found = sum(counts.values()), queries.approx_heavy_destinations(spark, folder).collect()
+    heavy = {number for number, records in counts.items() if records * 1_000 >= total}
+    assert heavy and heavy <= {row.dialled for row in found}
+    for row in found:
+        assert row.total_records == total and row.records * 1_000 >= total
+        assert 0 <= row.records - counts[row.dialled] <= total / 5_000
+
+
 def test_neither_repeats_nor_order_change_an_estimate(spark):
     records = spark.range(50_000, numPartitions=1).selectExpr(
         "'100' AS un", "CAST(id AS STRING) AS bn", "1 AS dir", "7 AS type"

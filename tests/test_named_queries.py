@@ -1,8 +1,10 @@
 """Every named query against its SQL statement, where it has one."""
 
+import re
+
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 from tollbook.catalog import named_queries
 from tollbook.statements import has_statement
 
@@ -15,7 +17,9 @@ JOBS = [name for name, query in QUERIES.items() if "operators" not in query.__mo
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, supplied, name):
     folder = str(supplied / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, name)
+    result = QUERIES[name](spark, folder)
+    assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", physical_plan(result))
+    assert_matches_sql(result, folder, name)
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name in STATED])

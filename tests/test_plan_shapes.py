@@ -5,29 +5,16 @@ import re
 import pytest
 
 from tests.comparing import physical_plan
-from tollbook.catalog import named_queries
 from tollbook.operators import queries as steps
 from tollbook.plans import queries as jobs
 from tollbook.reports import queries as reports
 
-DECLARATIVE = {
-    name: query
-    for name, query in named_queries().items()
-    if query.__module__ in (steps.__name__, reports.__name__)
-}
-
 
 @pytest.fixture
 def folder(supplied) -> str:
     return str(supplied / "sf0.001")
 
 
-@pytest.mark.parametrize("name", DECLARATIVE)
-def test_no_python_and_no_all_pairs_join(spark, folder, name):
-    plan = physical_plan(DECLARATIVE[name](spark, folder))
-    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
-
-
 def test_the_lookback_reaches_the_scan_and_logs_are_never_shuffled(spark, folder):
     plan = physical_plan(steps.staged_lookback(spark, folder))
     assert re.search(r"PushedFilters: .*GreaterThan\(starttime.*LessThanOrEqual\(starttime", plan)

@@ -2,11 +2,13 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.failing import Crash
+from tollbook.sources.location import Location
 from tollbook.sources.scratch import materialize, scratch_folder, scratch_scope
 
 
@@ -59,6 +61,16 @@ def test_partitions_are_read_and_replaced_alone(spark, store):
     assert empty_write.startswith("a-") and replaced == "part=high"
 
 
+def test_replacing_a_file_where_a_plain_rename_refuses(spark, tmp_path):
+    (tmp_path / "new").write_text("new")
+    (tmp_path / "old").write_text("old")
+    folder = Location(spark, str(tmp_path))
+    new = folder / "new"
+    new._system = Mock(wraps=new._system, rename=lambda source, target: False)
+    new.move_to(folder / "old", replace=True)
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"old": "new"}
+
+
 def test_a_scope_removes_its_own_scratch_folders_only(spark):
     def stored_file() -> Path:
         return Path(materialize(spark.range(1), "test").inputFiles()[0].removeprefix("file://"))

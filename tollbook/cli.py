@@ -94,8 +94,7 @@ def _cycle(source: Source, state: Store, output: str, as_of: datetime, settings:
 
 def _service(source: Source, state: Store, output: str, settings: Settings) -> str:
     """Run billing cycles until SIGTERM, which lets the current cycle finish."""
-    stop = Event()
-    signal.signal(signal.SIGTERM, lambda *_: stop.set())
+    stop = _set_on_sigterm()
     cycle.run_service(source, seed_state(state, source, POOL, QUOTAS), output, settings, stop=stop)
     return "stopped"
 
@@ -144,7 +143,7 @@ def _stream(
     files_per_portion=None,
     every=None,
 ) -> str:
-    """Start or resume a stream over a folder of arriving files."""
+    """Start or resume a stream over a folder of arriving files; SIGTERM stops it."""
     if job in ("export", "billing") and not output:
         raise SystemExit(f"the {job} stream needs --output")
     if job in (*_POOL_STREAMS, "billing", "ingest"):
@@ -165,7 +164,10 @@ def _stream(
         "pairing": lambda: monitors.start_leg_pairing(rows, state.root.path, settings, every),
         "redials": lambda: monitors.start_redial_sessions(rows, state, settings, every),
     }
-    starters[job]().awaitTermination()
+    stop, stream = _set_on_sigterm(), starters[job]()
+    while not stream.awaitTermination(1):
+        if stop.is_set():
+            stream.stop()
     return "stopped"
 
 
@@ -253,6 +255,12 @@ def _add_settings(options: argparse.ArgumentParser) -> None:
         )
 
 
+def _set_on_sigterm() -> Event:
+    stop = Event()
+    signal.signal(signal.SIGTERM, lambda *_: stop.set())
+    return stop
+
+
 def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tollbook import codes
 from tollbook.functions.numbers import staged_number
 from tollbook.functions.records import (
+    blank_to_null,
     contract_region,
     endpoints,
     is_billable,
@@ -82,10 +83,18 @@ def phone_accounts(subscribers: DataFrame) -> DataFrame:
     )
 
 
-def with_account(records: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """Add the `account` and `contract` of each record's phone; service records get neither."""
-    keyed = records.withColumn("phone", F.when(F.col("type") != codes.SERVICE, F.col("un")))
-    return lookup(keyed, phone_accounts(subscribers), ["phone"]).drop("phone")
+def with_account(
+    records: DataFrame, subscribers: DataFrame, raw: DataFrame | None = None
+) -> DataFrame:
+    """Add the `account` and `contract` of each record's phone; service records get neither.
+
+    Args:
+        raw: The scan from which `records` were derived, where busy phones are cheaper to find.
+    """
+    phone = F.when(F.col("type") != codes.SERVICE, F.col("un"))
+    keyed = records.withColumn("phone", phone)
+    like = keyed if raw is None else raw.withColumn("phone", blank_to_null(phone))
+    return lookup(keyed, phone_accounts(subscribers), ["phone"], like=like).drop("phone")
 
 
 def to_pool_rows(
@@ -109,7 +118,7 @@ def to_pool_rows(
         fresh = unseen(fresh, seen)
     phone, account = F.col("un"), F.col("account")
     return (
-        with_account(fresh, subscribers)
+        with_account(fresh, subscribers, raw=records)
         .withColumns(
             {
                 "un": F.coalesce(account, phone),

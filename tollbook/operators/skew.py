@@ -41,7 +41,13 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table, "measured")
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+) -> DataFrame:
     """Join facts, whose keys may be hot, to a table.
 
     The table is broadcast if its size allows it. Otherwise both sides are shuffled, with the hot
@@ -50,10 +56,11 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
 
     Args:
         how: A join type that never adds unmatched rows of `table`: inner, left, semi or anti.
+        like: A cheaper table with about the keys of `facts`, in which to look for hot keys.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)
-    salting = _Salting(facts, on)
+    salting = _Salting(facts if like is None else like, on)
     return salting.spread(facts).join(salting.replicate(table), salting.keys, how).drop(_SALT)
 
 

@@ -21,6 +21,8 @@ PHONE_SKETCHES = "phone_sketches"
 _SKETCH_BITS = 15
 # The inverse of the rank error of a quantile.
 _QUANTILE_ACCURACY = 10_000
+# The counters of a frequent-items sketch for each number that can reach the threshold.
+_COUNTERS_PER_HEAVY = 20
 
 
 def store_phone_sketches(records: DataFrame, store: Store) -> DataFrame:
@@ -80,19 +82,21 @@ def talk_time_quantiles(records: DataFrame) -> DataFrame:
 
 
 def heavy_destinations(records: DataFrame, one_in: int = 1_000) -> DataFrame:
-    """The numbers that at least one in `one_in` outgoing records dials, with their counts.
+    """The numbers that at least about one in `one_in` outgoing records dials, with their counts.
 
-    Dropping repeated rows takes a shuffle anyway. Counting what it leaves is cheaper than a second
-    pass to confirm the candidates of a sketch, so the counts happen to be exact.
+    Each task keeps a frequent-items sketch, so the long tail of numbers is never shuffled by
+    number. The sketch can only overestimate, and by less than a fifth of the threshold.
     """
     outgoing = records.where(is_outgoing() & filled("bn"))
-    counts = (
+    most_dialled = F.call_function(
+        "approx_top_k", F.col("dialled"), F.lit(2 * one_in), F.lit(_COUNTERS_PER_HEAVY * one_in)
+    )
+    return (
         each_once(outgoing, dialled_number(F.col("bn")).alias("dialled"))
-        .groupBy("dialled")
-        .agg(F.count("*").alias("records"))
+        .agg(most_dialled.alias("top"), F.count("*").alias("total_records"))
+        .select(F.inline("top").alias("dialled", "records"), "total_records")
+        .where(F.col("records") * one_in >= F.col("total_records"))
     )
-    total = counts.agg(F.sum("records")).scalar()
-    return counts.where(F.col("records") * one_in >= total).withColumn("total_records", total)
 
 
 def _estimate(sketch: Column) -> Column:

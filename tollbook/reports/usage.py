@@ -39,7 +39,7 @@ def daily_usage(records: DataFrame, handlers: DataFrame, subscribers: DataFrame)
         at_least_zero(net_duration()).alias("amount"),
     )
     return (
-        with_account(billable, subscribers)
+        with_account(billable, subscribers, raw=records)
         .groupBy(F.coalesce("account", "un").alias("account"), "usage_day")
         .agg(
             F.count("*").alias("records"),
