@@ -7,9 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tollbook.operators.skew import PIECE_ROWS
 from tollbook.schemas import TABLES, ddl
 from tollbook.settings import AS_OF
 
+# Makes a few rows take the paths of huge tables: nothing is broadcast, and many keys are hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", PIECE_ROWS: "5"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

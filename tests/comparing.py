@@ -1,8 +1,6 @@
 """Comparing Spark results with SQL run by DuckDB."""
 
 from collections import Counter
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -31,9 +29,9 @@ def stated_rows(folder: str, name: str) -> list[dict]:
 
 def physical_plan(frame: DataFrame) -> str:
     """The formatted physical plan of a DataFrame."""
-    with redirect_stdout(StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    # What `explain` prints; capturing its output would not work from several threads.
+    helpers = frame.sparkSession._jvm.PythonSQLUtils
+    return helpers.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def tuples(frame: DataFrame) -> Counter:

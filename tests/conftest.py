@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.builders import write_tables
-from tollbook.operators.skew import PIECE_ROWS
+from tests.builders import AS_IF_LARGE, write_tables
 from tollbook.session import build_session, session_options
 from tollbook.sources.store import Store
 
@@ -24,8 +23,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Makes a few rows take the paths of huge tables: nothing is broadcast, most keys are hot."""
-    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", PIECE_ROWS: "5"}):
+    with session_options(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,11 +1,15 @@
 """Every named query against its SQL statement, where it has one."""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from tests.builders import AS_IF_LARGE
 from tests.comparing import assert_matches_sql, physical_plan
 from tollbook.catalog import named_queries
+from tollbook.session import session_options
 from tollbook.statements import has_statement
 
 QUERIES = named_queries()
@@ -14,23 +18,59 @@ STATED = [name for name in QUERIES if has_statement(name)]
 JOBS = [name for name, query in QUERIES.items() if "operators" not in query.__module__]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, supplied, name):
-    folder = str(supplied / "sf0.001")
-    result = QUERIES[name](spark, folder)
-    assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", physical_plan(result))
-    assert_matches_sql(result, folder, name)
+@pytest.fixture(scope="class")
+def checks(request, spark, folder) -> Iterator[dict[str, Future]]:
+    """Checks the selected queries of a class a few at a time, as each leaves most cores idle."""
 
+    def check(name: str) -> None:
+        result = QUERIES[name](spark, folder)
+        assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", physical_plan(result))
+        if name in STATED:
+            assert_matches_sql(result, folder, name)
+        else:
+            assert result.collect() == []
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name in STATED])
-def test_on_awkward_tables_treated_as_large(spark, awkward, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), awkward, name)
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    with session_options(spark, request.cls.options), ThreadPoolExecutor(4) as threads:
+        yield {name: threads.submit(check, name) for name in names}
+        threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
-    result = QUERIES[name](spark, empty)
-    if name in STATED:
-        assert_matches_sql(result, empty, name)
-    else:
-        assert result.collect() == []
+class TestSampleTables:
+    options = {}
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(supplied) -> str:
+        return str(supplied / "sf0.001")
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_query(self, checks, name):
+        checks[name].result()
+
+
+class TestAwkwardTablesTreatedAsLarge:
+    options = AS_IF_LARGE
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(awkward) -> str:
+        return awkward
+
+    @pytest.mark.parametrize("name", [name for name in JOBS if name in STATED])
+    def test_query(self, checks, name):
+        checks[name].result()
+
+
+class TestEmptyTables:
+    options = {}
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def folder(empty) -> str:
+        return empty
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_query(self, checks, name):
+        checks[name].result()

@@ -6,6 +6,7 @@ kept next to its output, so starting it again on the same place resumes it.
 """
 
 from collections.abc import Callable, Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from tollbook.sources.store import Store, Transaction
 _STATE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = Lock()
+
 
 def start_appending(rows: DataFrame, folder: str, every: int | None) -> StreamingQuery:
     """Append a stream to a Parquet table."""
@@ -78,7 +81,7 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
     # A stream copies the session's options as it starts, so they are needed only for that moment.
-    with session_options(spark, _stream_options(spark)):
+    with _starting, session_options(spark, _stream_options(spark)):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
