@@ -45,6 +45,11 @@ def test_a_stream_and_a_query(run, spark, tmp_path):
     assert "10.0.0.2" in run("query --name endpoint_traffic_matrix --data {dir}/tables")
 
 
+def test_a_store_without_a_pool_is_reported_plainly(run):
+    with pytest.raises(SystemExit, match="no table cdr_pool"):
+        run("purge --state {dir}/s")
+
+
 def test_a_short_retention_is_refused(run, capsys):
     with pytest.raises(SystemExit):
         run("purge --state {dir}/s --retention-hours 24")

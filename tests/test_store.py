@@ -48,6 +48,13 @@ def test_the_second_of_two_competing_jobs_fails(spark, store):
     assert ids(store.read("a")) == [0]
 
 
+def test_rows_with_other_columns_cannot_be_appended(spark, store):
+    work = store.begin()
+    work.append("a", spark.range(1))
+    with pytest.raises(ValueError, match="columns"):
+        work.append("a", spark.range(1).toDF("other"))
+
+
 def test_partitions_are_read_and_replaced_alone(spark, store):
     label = F.when(F.col("id") < 2, "low: a/b").otherwise("high")
     with store.transaction() as work:

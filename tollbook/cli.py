@@ -14,6 +14,7 @@ from threading import Event
 from pyspark.sql import SparkSession
 
 from tollbook.catalog import named_queries
+from tollbook.operators.validation import RejectedRecordError
 from tollbook.plans import cycle, export, ingest, landing, purge, quotas
 from tollbook.plans.state import POOL, QUARANTINE, QUOTAS, seed_state
 from tollbook.reports.usage import store_daily_usage
@@ -21,8 +22,8 @@ from tollbook.session import build_session
 from tollbook.settings import Settings
 from tollbook.sources.billing_files import read_billing_files
 from tollbook.sources.feed import read_feed
-from tollbook.sources.store import Store
-from tollbook.sources.tables import JdbcSource, ParquetSource, Source
+from tollbook.sources.store import MissingTableError, Store
+from tollbook.sources.tables import JdbcSource, MissingColumnError, ParquetSource, Source
 from tollbook.streaming import billing, intake, monitors, rating
 
 _RECORD_STREAMS = ("dedup", "ingest", "billing", "health", "bursts", "pairing", "redials")
@@ -224,7 +225,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         given["source"] = _open_source(spark, given["source"])
     if "state" in wanted:
         given["state"] = Store(spark, given["state"])
-    print(command(**{name: given[name] for name in wanted}))
+    try:
+        print(command(**{name: given[name] for name in wanted}))
+    except (RejectedRecordError, MissingColumnError, MissingTableError) as error:
+        raise SystemExit(f"tollbook: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

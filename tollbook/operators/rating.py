@@ -112,8 +112,8 @@ def rate_segments(balanced: DataFrame) -> DataFrame:
             "within_total": within_total,
             "within_group": within_group,
             "code": F.when(group_decides, group_code).otherwise(F.col("total_quota.off_limit")),
-            "total_left": remaining(total, draws(segment)).cast("int"),
-            "group_left": remaining(group, draws(segment)).cast("int"),
+            "total_left": remaining(total, draws(segment)),
+            "group_left": remaining(group, draws(segment)),
         }
     )
 

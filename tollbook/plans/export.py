@@ -1,5 +1,6 @@
 """Turning the pending rows of the stored pool into published billing files."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -44,6 +45,8 @@ from tollbook.sources.tables import Source
 
 _LAST_EXPORT = "last_export"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ExportReport:
@@ -160,7 +163,10 @@ class Export:
 def publish_saved(state: Transaction) -> None:
     """Publish whatever the last export saved but did not get to publish."""
     if last := state.notes.pop(_LAST_EXPORT, None):
-        publish_files(Location(state.spark, last["staging"]), Location(state.spark, last["output"]))
+        staging = Location(state.spark, last["staging"])
+        if staging.exists():
+            logger.info("publishing the files that a stopped export left in %s", staging.path)
+            publish_files(staging, Location(state.spark, last["output"]))
 
 
 def export_backlog(

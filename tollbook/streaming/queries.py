@@ -42,7 +42,8 @@ def stream_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     source = ParquetSource(spark, data_dir)
     store = seed_state(scratch_store(spark), source, QUOTAS)
     rating.start_rating(replay(source, POOL), store).awaitTermination()
-    return store.read(rating.RATED_SEGMENTS)
+    balances = {name: F.col(name).cast("int") for name in ("total_left", "group_left")}
+    return store.read(rating.RATED_SEGMENTS).withColumns(balances)
 
 
 def stream_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
