@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from tollbook.catalog import named_queries
 from tollbook.operators.validation import RejectedRecordError
 from tollbook.plans import cycle, export, ingest, landing, purge, quotas
+from tollbook.plans.ingest import PurgedPeriodError
 from tollbook.plans.state import POOL, QUARANTINE, QUOTAS, seed_state
 from tollbook.reports.usage import store_daily_usage
 from tollbook.session import build_session
@@ -29,6 +30,8 @@ from tollbook.streaming import billing, intake, monitors, rating
 _RECORD_STREAMS = ("dedup", "ingest", "billing", "health", "bursts", "pairing", "redials")
 _POOL_STREAMS = ("rating", "alerts", "export")
 
+_USER_ERRORS = (RejectedRecordError, MissingColumnError, MissingTableError, PurgedPeriodError)
+
 _OPTIONS = {
     "source": {
         "help": "a folder of Parquet tables, store:FOLDER, or jdbc:FILE naming a JSON file with "
@@ -227,7 +230,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         given["state"] = Store(spark, given["state"])
     try:
         print(command(**{name: given[name] for name in wanted}))
-    except (RejectedRecordError, MissingColumnError, MissingTableError) as error:
+    except _USER_ERRORS as error:
         raise SystemExit(f"tollbook: {error}") from error
 
 

@@ -28,6 +28,9 @@ class CycleReport:
     exported: ExportReport
     purged: int
 
+    def __str__(self) -> str:
+        return f"cycle at {self.as_of}: added {self.added}, {self.exported}, purged {self.purged}"
+
 
 def run_cycle(
     source: Source, store: Store, output: str, as_of: datetime, settings: Settings = DEFAULTS
@@ -43,10 +46,12 @@ def run_cycle(
         if added:
             export.stage()
         purged = purge_within(export.work, as_of, settings)
-        export.work.notes[_LAST_CYCLE] = as_of.isoformat()
+        export.work.advance(_LAST_CYCLE, as_of)
         export.save()
         export.publish()
-    return CycleReport(as_of, added, export.report, purged)
+    report = CycleReport(as_of, added, export.report, purged)
+    logger.info("%s", report)
+    return report
 
 
 def run_service(
@@ -71,12 +76,12 @@ def run_service(
     stop = stop or Event()
     saved = store.begin()
     publish_saved(saved)
-    last = datetime.fromisoformat(saved.notes.get(_LAST_CYCLE, datetime.min.isoformat()))
+    last = saved.moment(_LAST_CYCLE)
     for as_of in _clock(stop, settings) if schedule is None else schedule:
         failures = 0
         while as_of > last and not stop.is_set():
             try:
-                report = run_cycle(ArrivedBy(source, as_of), store, output, as_of, settings)
+                run_cycle(ArrivedBy(source, as_of), store, output, as_of, settings)
             except Exception:
                 failures += 1
                 if failures == attempts:
@@ -84,7 +89,6 @@ def run_service(
                 logger.exception("the cycle at %s failed and will be retried", as_of)
                 stop.wait(settings.retry_seconds)
             else:
-                logger.info("%s", report)
                 last = as_of
         if stop.is_set():
             return

@@ -56,6 +56,9 @@ class ExportReport:
     records: int = 0
     lines: int = 0
 
+    def __str__(self) -> str:
+        return f"exported {self.records} records as {self.lines} lines in {self.files} files"
+
 
 class Export:
     """One export in three steps: `stage`, `save` and `publish`.
@@ -177,6 +180,7 @@ def export_backlog(
     export.stage(one_batch=one_batch)
     export.save()
     export.publish()
+    logger.info("%s", export.report)
     return export.report
 
 

@@ -1,5 +1,6 @@
 """Adding billable call records to the stored pool. Rows that are there already never change."""
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -11,13 +12,19 @@ from tollbook.functions.times import at
 from tollbook.operators.archive import good_lines
 from tollbook.operators.ingest import billable_records, near_unseen, to_pool_rows
 from tollbook.operators.slices import slice_number, slice_periods
-from tollbook.plans.state import POOL, add_to_pool
+from tollbook.plans.state import POOL, PURGED_BEFORE, add_to_pool
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
 
 _LAST_INGEST = "last_ingest"
 
+logger = logging.getLogger(__name__)
+
+
+class PurgedPeriodError(ValueError):
+    """The lookback reaches into a period whose exported records the pool has forgotten."""
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -37,21 +44,28 @@ def ingest(
 ) -> IngestReport:
     """Stage the unseen billable records of the lookback, all or none."""
     with store.transaction() as work:
-        return ingest_within(work, source, as_of, settings)
+        report = ingest_within(work, source, as_of, settings)
+    logger.info("added %d records; per slice, newest first: %s", report.added, report.per_slice)
+    return report
 
 
 def ingest_within(
     work: Transaction, source: Source, as_of: datetime, settings: Settings
 ) -> IngestReport:
     """`ingest` as one step of a larger transaction."""
+    lookback = timedelta(hours=settings.lookback_hours)
+    if as_of - lookback < work.moment(PURGED_BEFORE):
+        raise PurgedPeriodError(
+            f"records from before {work.moment(PURGED_BEFORE)} have been purged and would be "
+            "billed again; use a backfill to reach that far"
+        )
     records = source.read_records(slice_periods(as_of, range(settings.lookback_hours)))
     handlers, subscribers = source.read_all("resourcehandlers", "un_data")
     billable, pool = billable_records(records, handlers), work.read(POOL)
-    previous = datetime.fromisoformat(work.notes.get(_LAST_INGEST, datetime.min.isoformat()))
-    if as_of - previous < timedelta(hours=settings.lookback_hours / 2):
+    if as_of - work.moment(_LAST_INGEST) < lookback / 2:
         billable = near_unseen(billable, pool)
     rows = add_to_pool(work, to_pool_rows(billable, subscribers, seen=pool))
-    work.notes[_LAST_INGEST] = as_of.isoformat()
+    work.advance(_LAST_INGEST, as_of)
     counts = dict(rows.groupBy(slice_number(as_of)).count().collect())
     return IngestReport(rows, [counts.get(n, 0) for n in range(settings.lookback_hours)])
 

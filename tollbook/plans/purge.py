@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tollbook.operators.pool import is_expired, retention_cut
-from tollbook.plans.state import POOL, is_queue
+from tollbook.plans.state import POOL, PURGED_BEFORE, is_queue
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.store import Store, Transaction
 
@@ -32,4 +32,5 @@ def purge_within(work: Transaction, as_of: datetime, settings: Settings) -> int:
     if expired:
         day_and_hour = F.substring_index(F.col("starttime").cast("string"), ":", 1)
         work.replace(POOL, oldest.where(~is_expired(cut)), day_and_hour, only=begins_before_cut)
+        work.advance(PURGED_BEFORE, cut)
     return expired

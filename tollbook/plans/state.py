@@ -18,6 +18,9 @@ FILES = "billing_files"
 # The partition of the pool that holds all rows not yet exported.
 QUEUE = "queue"
 
+# The note of the start time before which the pool has forgotten exported records.
+PURGED_BEFORE = "purged_before"
+
 
 def pool_partition() -> Column:
     """Exported rows lie by day, apart from the queue.

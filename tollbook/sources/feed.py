@@ -11,6 +11,8 @@ from tollbook.sources.tables import Source
 # The order in which the rows of each streamed table arrive.
 ARRIVAL_ORDER = {"cdr": ("loaded_at", "id"), "cdr_pool": ("id",)}
 
+_WAVES_PER_PORTION = 4
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_portion: int | None = None
@@ -22,14 +24,19 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def replay(source: Source, table: str, portions: int = 3) -> DataFrame:
-    """All rows of a table, unchanged, as a stream of a few portions in their order of arrival."""
+def replay(source: Source, table: str, min_portions: int = 3) -> DataFrame:
+    """All rows of a table, unchanged, as a stream in their order of arrival.
+
+    A portion is a few waves of tasks at most, so a larger table gives more portions.
+    """
     spark, rows = source.spark, source.read(table)
-    files_per_portion = max(1, rows.rdd.getNumPartitions())
+    splits = max(1, rows.rdd.getNumPartitions())
+    files_per_portion = min(splits, _WAVES_PER_PORTION * spark.sparkContext.defaultParallelism)
+    files = max(splits, min_portions * files_per_portion)
     feed = Location(spark, scratch_folder(spark, "feed")) / table
     (
         rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(portions * files_per_portion, *ARRIVAL_ORDER[table], "origin")
+        .repartitionByRange(files, *ARRIVAL_ORDER[table], "origin")
         .drop("origin")
         .write.parquet(feed.path)
     )

@@ -42,10 +42,13 @@ class ParquetSource(Source):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._checked: set[str] = set()
 
     def read(self, table: str) -> DataFrame:
         path = f"{self.folder}/{table}.parquet"
-        _require_columns(table, self.spark.read.parquet(path).columns)
+        if table not in self._checked:
+            _require_columns(table, self.spark.read.parquet(path).columns)
+            self._checked.add(table)
         return self.spark.read.schema(ddl(TABLES[table])).parquet(path)
 
 
