@@ -1,8 +1,8 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Edges are rows of `src` and `dst`. No step gathers the neighbours of a node, so a hub costs no more
-than its edges, and every iteration is written to shared storage, so a lost executor repeats at
-most one of them.
+than its edges, and every iteration over a large graph is written to shared storage, so a lost
+executor repeats at most one of them.
 """
 
 from functools import reduce
@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.operators.skew import RepeatedLookup, lookup
+from tollbook.operators.skew import RepeatedLookup, fits_broadcast, lookup
 from tollbook.sources.scratch import materialize, materialize_measured
 
 _LABEL_STEPS_PER_WRITE = 5
@@ -171,7 +171,9 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> Dat
                 .groupBy(F.col("dst").alias("src"))
                 .agg(F.min(F.struct("rank", "label"))["label"].alias("label"))
             )
-            if step % _LABEL_STEPS_PER_WRITE == 0 or step == iterations:
+            # Steps are chained without a write only while they are cheap to repeat.
+            chained = fits_broadcast(stored) and step % _LABEL_STEPS_PER_WRITE != 0
+            if not chained or step == iterations:
                 labels = stored = materialize(labels, "labels")
     return labels.withColumnRenamed("src", "node")
 
