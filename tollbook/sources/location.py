@@ -64,9 +64,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small UTF-8 file, failing if it exists."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, failing if it exists."""
         stream = self._system.create(self._java_path(), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -18,12 +18,17 @@ _scope: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that lasts until the end of the enclosing `scratch_scope`, or of the session."""
-    folder = NewFolder(Location(spark, _shared_folder(spark)), f"tollbook-{label}")
     made = _scope.get()
     if made is None:
-        folder.remove_at_exit()
-    else:
-        made.append(folder)
+        return session_folder(spark, label)
+    made.append(folder := _new_folder(spark, label))
+    return folder.path
+
+
+def session_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that lasts until the end of the session."""
+    folder = _new_folder(spark, label)
+    folder.remove_at_exit()
     return folder.path
 
 
@@ -59,6 +64,10 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def _new_folder(spark: SparkSession, label: str) -> NewFolder:
+    return NewFolder(Location(spark, _shared_folder(spark)), f"tollbook-{label}")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER, None) or context.getCheckpointDir()
