@@ -3,11 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook.llm.chats import format_reply_trees, read_loss_texts, read_turns
+from tollbook.llm.columns import words_of
 from tollbook.llm.decontamination import flag_contaminated
 from tollbook.llm.exact_duplicates import content_sha256, group_exact_duplicates
 from tollbook.llm.language import identify_languages, train_identifier
+from tollbook.llm.minhash import Similarity
 from tollbook.llm.mixing import mix_sources, repetition_rates
+from tollbook.llm.near_duplicates import group_near_duplicates
 from tollbook.llm.personal_data import KINDS, find_personal_data
+from tollbook.llm.quality import labelled_texts, score_quality, train_quality
+from tollbook.llm.reply_trees import chain_turns
+from tollbook.llm.substrings import remove_repeated_passages
+from tollbook.llm.urls import ALLOW, BLOCK, ListRule, apply_list, judge_urls, mine_rules
+from tollbook.operators.skew import lookup
+
+URL_LIST = (
+    ListRule(ALLOW, "com", "/"),
+    ListRule(BLOCK, "example.com", "/en/"),
+    ListRule(ALLOW, "www.example.com", "/en/"),
+    ListRule(BLOCK, "net", "/es/"),
+    ListRule(BLOCK, "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,6 +46,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed: by `URL_LIST`, or else by rules mined from labelled pages.
+
+    A page is labelled by the list if that has a rule for it. Otherwise it takes the review of the
+    document whose number is in its path, and counts as blocked if that is toxic or of low quality.
+    """
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    reviews = read_table(spark, folder, "labels").select(
+        "doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("unwanted")
+    )
+    number = F.regexp_extract("path", "/([0-9]+)", 1).try_cast("bigint")
+    reviewed = lookup(apply_list(pages, URL_LIST).withColumn("doc_id", number), reviews, ["doc_id"])
+    examples = reviewed.withColumn("blocked", F.coalesce(F.col("verdict") == BLOCK, "unwanted"))
+    judged = judge_urls(pages, URL_LIST, mine_rules(examples))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the count by kind and a digest of the identifiers that are in plain view.
 
@@ -54,6 +88,38 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its group of texts linked by 85% similarity of their 5-word shingles."""
+    return group_near_duplicates(read_table(spark, folder, "documents"), Similarity(percent=85))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, how many words repeat an earlier run of 20, and a digest of the others."""
+    cut = remove_repeated_passages(read_table(spark, folder, "documents"))
+    digest = F.sha2(F.array_join(words_of(F.col("text")), " "), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def transcript_digests(turns: DataFrame) -> DataFrame:
+    """Format transcripts, and report for each what can be read back from its text and loss mask."""
+    text = F.col("text")
+    read = format_reply_trees(chain_turns(turns)).withColumns(
+        {
+            "turns": read_turns(text),
+            "loss": F.array_join(read_loss_texts(text, F.col("loss_spans")), ""),
+        }
+    )
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("bigint").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(text).cast("bigint").alias("formatted_chars"),
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its group of equal texts and the digest of its normalised text.
 
@@ -70,6 +136,15 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(docs, repetition_rates(docs))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, by a model learned from the labels that are not `held_out`."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    model = train_quality(labelled_texts(docs, labels.withColumn("label", F.col("quality"))))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, whether 11 of 13 tokens in a row agree with an item of the benchmark."""
     return flag_contaminated(
