@@ -136,8 +136,8 @@ def _permutations(length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _parity(shingles: np.ndarray) -> bytes:
-    """One or two bits per shingle, each set if an odd number of the shingles hash to it."""
-    bits = min(max(_LEAST_PARITY_BITS, 1 << len(shingles).bit_length()), _MOST_PARITY_BITS)
+    """Two to four bits per shingle, each set if an odd number of the shingles hash to it."""
+    bits = min(max(_LEAST_PARITY_BITS, 2 << len(shingles).bit_length()), _MOST_PARITY_BITS)
     counts = np.bincount(((shingles >> 32) % bits).astype(np.intp), minlength=bits)
     return np.packbits(counts & 1).tobytes()
 

@@ -1,37 +1,13 @@
 """Running array code on the executors."""
 
-import io
-import zipfile
 from collections.abc import Callable
-from pathlib import Path
-from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.llm.arrays import bounded_slices
-from tollbook.sources.location import Location
-from tollbook.sources.scratch import session_folder
-
-_PACKAGE = Path(__file__).parents[1]
-
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make tollbook importable on the executors, unless it came as an archive of `--py-files`."""
-    if spark.sparkContext in _supplied or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.write(module, module.relative_to(_PACKAGE.parent))
-    target = Location(spark, session_folder(spark, "library")) / "tollbook-modules.zip"
-    target.write_bytes(content.getvalue())
-    spark.sparkContext.addPyFile(target.path)
-    _supplied.add(spark.sparkContext)
+from tollbook.sources.shipping import ship_library
 
 
 def text_udf(
