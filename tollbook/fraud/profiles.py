@@ -26,17 +26,18 @@ def similar_profiles(
     larger = _as_side(dials.where(rank / size >= min_jaccard), "b")
     pair = ["un_a", "un_b", "size_a", "size_b"]
     sizes = F.col("size_a"), F.col("size_b")
-    candidates = (
+    candidates = materialize(
         lookup(larger, smaller, ["dialled"], "inner")
         .where(F.struct("size_a", "un_a") < F.struct("size_b", "un_b"))
         .where(_jaccard(F.least("rank_a", "rank_b"), *sizes) >= min_jaccard)
         .select(*pair)
-        .distinct()
+        .distinct(),
+        "candidates",
     )
     dialled_by_a = lookup(candidates, dials.select(F.col("un").alias("un_a"), "dialled"), ["un_a"])
     dials_of_b = dials.select(F.col("un").alias("un_b"), "dialled")
     return (
-        lookup(dialled_by_a, dials_of_b, ["un_b", "dialled"], "semi")
+        dialled_by_a.join(dials_of_b, ["un_b", "dialled"], "semi")
         .groupBy(*pair)
         .agg(F.count("*").alias("shared"))
         .select(

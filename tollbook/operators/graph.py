@@ -1,20 +1,18 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Edges are rows of `src` and `dst`. No step gathers the neighbours of a node, so a hub costs no more
-than its edges, and every iteration over a large graph is written to shared storage, so a lost
-executor repeats at most one of them.
+than its edges, and every iteration is written to shared storage, so a lost executor
+repeats at most one of them.
 """
 
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tollbook.operators.skew import RepeatedLookup, fits_broadcast, lookup
-from tollbook.sources.scratch import materialize, materialize_measured
-
-_LABEL_STEPS_PER_WRITE = 5
+from tollbook.operators.skew import RepeatedLookup, lookup
+from tollbook.sources.scratch import materialize, materialize_measured, scratch_folder
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -97,27 +95,48 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each reachable `node`, its `hops` to the closest source and the least such `source`.
 
     Edges count in both directions. A node's neighbours are then at most one level back, so each
-    step compares with two levels rather than with all that has been visited.
+    step compares with two levels rather than with all that has been visited. Whenever half of the
+    edges have been walked, those into settled nodes are dropped, so the long thin tail of a
+    search does not scan the whole graph.
     """
-    links = materialize(both_ways(edges).distinct(), "links")
+    spark, folder = edges.sparkSession, scratch_folder(edges.sparkSession, "levels")
     start = sources.select(F.col("node").alias("src"), F.col("node").alias("source"))
-    levels = [materialize(start.withColumn("hops", F.lit(0)), "level")]
-    with RepeatedLookup(links, ["src"]) as neighbours:
-        for hops in count(1):
-            offers = neighbours.join(levels[-1]).select(
-                F.col("dst").alias("src"), "source", (F.col("hops") + 1).alias("hops")
-            )
-            reached = (
-                reduce(DataFrame.union, levels[-2:], offers)
-                .groupBy("src")
-                .agg(F.min("source").alias("source"), F.min("hops").alias("hops"))
-                .where(F.col("hops") == hops)
+    start = start.withColumn("hops", F.lit(0))
+    start.write.parquet(f"{folder}/0")
+    levels = spark.read.schema(start.schema).option("recursiveFileLookup", "true").parquet
+
+    def advance(neighbours: RepeatedLookup, hops: int) -> dict[str, int]:
+        """Write one more level; count its `new` nodes and the edges `walked` to find them."""
+        is_new, progress = F.col("hops") == hops, Observation()
+        recent = levels(*(f"{folder}/{level}" for level in range(max(hops - 2, 0), hops)))
+        offers = neighbours.join(levels(f"{folder}/{hops - 1}"))
+        (
+            recent.union(offers.select("dst", "source", F.lit(hops)))
+            .groupBy("src")
+            .agg(
+                F.min("source").alias("source"),
+                F.min("hops").alias("hops"),
+                F.count_if(is_new).alias("offers"),
             )
-            level, size = materialize_measured(reached, "level", F.count("*"))
-            if not size:
-                break
-            levels.append(level)
-    return reduce(DataFrame.union, levels).withColumnRenamed("src", "node")
+            .observe(progress, F.count_if(is_new).alias("new"), F.sum("offers").alias("walked"))
+            .where(is_new)
+            .drop("offers")
+            .write.parquet(f"{folder}/{hops}")
+        )
+        return progress.get
+
+    links, hops = both_ways(edges).distinct(), 0
+    while True:
+        links, total = materialize_measured(links, "links", F.count("*"))
+        with RepeatedLookup(links, ["src"]) as neighbours:
+            walked = 0
+            while 2 * walked <= total:
+                hops += 1
+                level = advance(neighbours, hops)
+                if not level["new"]:
+                    return levels(folder).withColumnRenamed("src", "node")
+                walked += level["walked"]
+        links = lookup(links, levels(folder).select(F.col("src").alias("dst")), ["dst"], "anti")
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -161,20 +180,17 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> Dat
         .agg(F.col("src").alias("dst"), F.max("weight").alias("weight"))
     )
     votes = materialize(ties.union(own_votes), "votes")
-    labels = stored = nodes.select(F.col("node").alias("src"), F.col("node").alias("label"))
+    labels = nodes.select(F.col("node").alias("src"), F.col("node").alias("label"))
     with RepeatedLookup(votes, ["src"]) as voters:
-        for step in range(1, iterations + 1):
-            labels = (
-                voters.join(labels, sized_like=stored)
+        for _ in range(iterations):
+            winners = (
+                voters.join(labels)
                 .groupBy("dst", "label")
                 .agg((-F.sum("weight")).alias("rank"))
                 .groupBy(F.col("dst").alias("src"))
                 .agg(F.min(F.struct("rank", "label"))["label"].alias("label"))
             )
-            # Steps are chained without a write only while they are cheap to repeat.
-            chained = fits_broadcast(stored) and step % _LABEL_STEPS_PER_WRITE != 0
-            if not chained or step == iterations:
-                labels = stored = materialize(labels, "labels")
+            labels = materialize(winners, "labels")
     return labels.withColumnRenamed("src", "node")
 
 

@@ -30,10 +30,15 @@ _SALT = "_salt"
 _SEED = 7
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of the size of a table."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of a table is within the session's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -84,9 +89,9 @@ class RepeatedLookup:
         if self._placed is not None:
             self._placed.unpersist()
 
-    def join(self, table: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-        """Join the facts to a table, whose size may be vouched for by a stored one like it."""
-        if fits_broadcast(table if sized_like is None else sized_like):
+    def join(self, table: DataFrame) -> DataFrame:
+        """Join the facts to a table."""
+        if fits_broadcast(table):
             return self._facts.join(F.broadcast(table), self._on)
         if self._salting is None:
             self._salting = _Salting(self._facts, self._on)
