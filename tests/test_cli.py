@@ -3,7 +3,7 @@
 import pytest
 
 from tests import worked_example as example
-from tests.builders import published, write_rows, write_tables
+from tests.builders import ago, published, record, write_rows, write_tables
 from tollbook.cli import main
 
 
@@ -35,6 +35,12 @@ def test_the_steps_one_by_one(run, tmp_path):
     assert "purged 5" in run("purge --state {dir}/s --as-of 2024-01-02T18:00:01")
     assert "added 1" in run(f"backfill {places} --first 2024-01-01 --last 2024-01-01T09:00")
     assert "holds 1 " in run(f"extract {places} --as-of {{as_of}} --slices 0 1")
+    assert "added 0, mended 0" in run(f"quotas {places}")
+    assert "made 0" not in run(f"write-back {places} --target {{dir}}/t")
+    assert "made 0" in run(f"write-back {places} --target {{dir}}/t")
+    assert "hold 0 " in run(f"statements {places}")
+    with pytest.raises(SystemExit, match="has billed"):
+        run(f"snapshot {places}")
     assert "holds 1 " in run(f"usage {places} --days 2024-01-02")
 
 
@@ -45,6 +51,19 @@ def test_a_stream_and_a_query(run, spark, tmp_path):
     assert "10.0.0.2" in run("query --name endpoint_traffic_matrix --data {dir}/tables")
 
 
+def test_the_billing_stream_publishes_all_of_a_feed_that_goes_quiet(run, tmp_path):
+    def stream(name: str, *ids: int, options: str = "") -> set[str]:
+        rows = [record(id, starttime=ago(hours=id)) for id in ids]
+        write_rows(tmp_path / "feed" / f"{name}.parquet", "cdr", rows)
+        places = "--feed {dir}/feed --source {dir}/tables --state {dir}/s --output {dir}/out"
+        run(f"stream --job billing {places} {options}")
+        return set(published(tmp_path / "out"))
+
+    assert stream("a", 1, 2, options=f"--until {ago(hours=2).isoformat()}") == {"cdr_2_1.txt"}
+    assert stream("b") == {"cdr_1_1.txt", "cdr_2_1.txt"}
+    assert stream("c", 1, 2, 3) == {"cdr_1_1.txt", "cdr_2_1.txt", "cdr_3_1.txt"}
+
+
 def test_a_store_without_a_pool_is_reported_plainly(run):
     with pytest.raises(SystemExit, match="no table cdr_pool"):
         run("purge --state {dir}/s")

@@ -5,19 +5,20 @@ from hashlib import sha256
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PythonException
 
-from tests.builders import message, published, quota, read_rows, staged, write_tables
+from tests.builders import frame, message, published, quota, read_rows, staged, write_tables
 from tests.by_hand import Books, numbered_lines
 from tests.comparing import tuples
 from tests.failing import Crash, crash_in
-from tollbook.operators import batching
 from tollbook.operators.validation import RejectedRecordError
 from tollbook.plans import queries
 from tollbook.plans.export import Export, ExportReport, export_backlog, validate_backlog
-from tollbook.plans.state import POOL, QUARANTINE, QUOTAS, seed_state
+from tollbook.plans.state import FILES, POOL, QUARANTINE, QUOTAS, add_to_pool, seed_state
 from tollbook.settings import Settings
-from tollbook.sources.billing_files import read_billing_files
+from tollbook.sources.billing_files import fingerprint_files, read_billing_files
 from tollbook.sources.location import Location
+from tollbook.sources.store import Store
 from tollbook.sources.tables import ParquetSource
 
 
@@ -37,8 +38,7 @@ def assert_exported_as_by_hand(folder: str, store, output: str, records_per_file
     assert tuples(store.read(POOL)) == Counter(tuple(row.values()) for row in pool)
 
 
-def test_many_files_from_a_large_backlog(spark, awkward, store, output, as_if_large, monkeypatch):
-    monkeypatch.setattr(batching, "MAX_CUTS", 4)
+def test_many_files_from_a_large_backlog(spark, awkward, store, output, as_if_large):
     seed_state(store, ParquetSource(spark, awkward), POOL, QUOTAS)
     export_backlog(store, output, Settings(records_per_file=9))
     assert export_backlog(store, output) == ExportReport()
@@ -53,9 +53,7 @@ def test_batch_by_batch_equals_all_at_once(spark, awkward, store, output):
     assert_exported_as_by_hand(awkward, store, output, records_per_file=120)
 
 
-@pytest.mark.parametrize(
-    "crash", [(Export, "save"), (Export, "publish"), (Location, "move_to", 4)], ids=lambda c: c[1]
-)
+@pytest.mark.parametrize("crash", [(Export, "save"), (Export, "publish")], ids=lambda c: c[1])
 def test_restart_after_a_crash(spark, awkward, store, output, crash):
     settings = Settings(records_per_file=60)
     seed_state(store, ParquetSource(spark, awkward), POOL, QUOTAS)
@@ -67,6 +65,57 @@ def test_restart_after_a_crash(spark, awkward, store, output, crash):
         assert published(output) == {}
     export_backlog(store, output, settings)
     assert_exported_as_by_hand(awkward, store, output, settings.records_per_file)
+    assert [path.name for path in Path(output).iterdir() if path.is_dir()] == ["copy"]
+
+
+def test_another_run_finishes_what_the_tasks_published_in_part(spark, awkward, store, output):
+    settings = Settings(records_per_file=60)
+    seed_state(store, ParquetSource(spark, awkward), POOL, QUOTAS)
+    names = list(Books(read_rows(awkward, QUOTAS)).export(read_rows(awkward, POOL), 60))
+    obstacle = Path(output) / names[2]
+    obstacle.mkdir(parents=True)
+    with pytest.raises(PythonException, match=names[2]):
+        export_backlog(store, output, settings)
+    assert (Path(output) / "copy" / names[2]).is_file()
+    obstacle.rmdir()
+    export_backlog(Store(spark, store.root.path), output, settings)
+    assert_exported_as_by_hand(awkward, store, output, settings.records_per_file)
+
+
+def test_publishing_where_only_hadoop_reaches_the_files(spark, seed, store, output):
+    Path(output).mkdir()
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.tests.link./billing", Path(output).as_uri())
+    seed([staged(1), message(2, segments=0), staged(3)])
+    settings = Settings(records_per_file=1)
+    with crash_in(Location, "move_to", 4), pytest.raises(Crash):
+        export_backlog(store, "viewfs://tests/billing", settings)
+    export_backlog(store, "viewfs://tests/billing", settings)
+    visible = {name for name in published(output) if not name.endswith(".crc")}
+    assert visible == {"cdr_1_1.txt", "cdr_2_1.txt", "cdr_3_1.txt"}
+
+
+def test_one_batch_leaves_the_higher_ranges_of_the_queue_alone(spark, seed, store, output):
+    def next_file() -> set[str]:
+        export_backlog(store, output, Settings(records_per_file=5), one_batch=True)
+        return {folder for folder in store.begin().folders() if "from" in folder}
+
+    seed([staged(id) for id in range(100, 140)] + [staged(120_000, bn=None)])
+    ranges = next_file()
+    assert len(ranges) == 3 and len(next_file() & ranges) == 2
+    with store.transaction() as work:
+        add_to_pool(work, frame(spark, POOL, [staged(7), staged(8), staged(900)]))
+    assert len(next_file() & ranges) == 1
+    next_file()
+    assert set(published(output)) == {f"cdr_{id}_5.txt" for id in (100, 105, 7, 113)}
+    assert tuples(store.read(QUARANTINE).select("id")) == Counter([(120_000,)])
+
+
+def test_a_message_too_long_to_number_does_not_stop_the_others(seed, store, output):
+    seed([message(1, segments=2**31), message(2)])
+    export_backlog(store, output)
+    assert set(published(output)) == {"cdr_2_1.txt"}
+    assert store.read(QUARANTINE).select("id", "reason").collect() == [(1, "too_many_segments")]
 
 
 def test_fields_are_written_raw_and_read_back(spark, seed, store, output):
@@ -126,6 +175,28 @@ def test_fingerprints_of_published_files(spark, awkward, query):
     assert tuples(query(spark, awkward)) == Counter([(*expected, True)])
 
 
+def test_the_batch_queries_across_several_files(spark, awkward):
+    settings, pool = Settings(records_per_file=70), read_rows(awkward, POOL)
+    books = Books(read_rows(awkward, QUOTAS))
+    first = sorted(row["id"] for row in pool if books.accepts(row))[:70]
+    files = books.export(pool, 70)
+    drilled = queries.export_resume_after_stop(spark, awkward, settings).collect()
+    digests = {name: sha256(content).hexdigest() for name, content in files.items()}
+    assert len(files) > 2 and {row.file_name: row.sha256 for row in drilled} == digests
+    batch = queries.export_next_batch(spark, awkward, settings).where("file_name IS NOT NULL")
+    assert tuples(batch) == Counter((id, 1, f"cdr_{first[0]}_70.txt") for id in first)
+
+
+def test_a_stray_file_shows_among_the_fingerprints(seed, store, output):
+    seed([staged(1)])
+    export_backlog(store, output)
+    (Path(output) / "stray.txt").write_bytes(b"x\r\n")
+    found = fingerprint_files(store.read(FILES), output).select(
+        "file_name", "records", "twin_equal"
+    )
+    assert tuples(found) == Counter([("cdr_1_1.txt", 1, True), ("stray.txt", None, False)])
+
+
 def test_fingerprint_of_an_empty_file(spark, tmp_path):
     folder = write_tables(tmp_path, cdr_pool=[message(5, segments=-1)])
     expected = ("cdr_5_1.txt", 1, 0, 0, sha256().hexdigest(), True)

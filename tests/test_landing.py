@@ -15,6 +15,8 @@ from tollbook.operators.archive import parse_lines
 from tollbook.plans import landing
 from tollbook.reports.usage import store_daily_usage
 from tollbook.schemas import BILLED_RECORD
+from tollbook.plans.ingest import ingest
+from tollbook.plans.state import POOL, seed_state
 from tollbook.settings import AS_OF, Settings
 from tollbook.sources.billing_files import read_billing_files
 from tollbook.sources.store import Store
@@ -61,6 +63,21 @@ def test_database_slices_have_no_gap_or_overlap(spark, awkward, store, monkeypat
     assert_matches_sql(extract, awkward, "sliced_source_extract")
 
 
+def test_an_ingest_fetches_each_row_once(spark, awkward, store, as_if_large, monkeypatch):
+    """Tables without statistics stand in for the database, and count the rows that they yield."""
+    fetched = spark.sparkContext.accumulator(0)
+
+    def jdbc(reader, url, relation, predicates, properties):
+        table = spark.read.parquet(f"{awkward}/{relation}.parquet")
+        return table.rdd.map(lambda row: fetched.add(1) or row).toDF(table.schema)
+
+    files = ParquetSource(spark, awkward)
+    monkeypatch.setattr(DataFrameReader, "jdbc", jdbc)
+    ingest(JdbcSource(spark, "jdbc:made-up"), seed_state(store, files, POOL), AS_OF)
+    tables = files.read_all("cdr", "resourcehandlers", "un_data")
+    assert fetched.value == sum(table.count() for table in tables)
+
+
 def test_a_failed_slice_fails_the_job_and_is_redone_alone(spark, store, tmp_path):
     class DamagedSource(ParquetSource):
         def read_records(self, periods):

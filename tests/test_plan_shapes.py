@@ -4,10 +4,14 @@ import re
 
 import pytest
 
+from tests.builders import frame, record, staged
 from tests.comparing import physical_plan
 from tollbook.operators import queries as steps
+from tollbook.operators.ingest import billable_records
 from tollbook.plans import queries as jobs
+from tollbook.plans.state import POOL, add_to_pool, known_ids
 from tollbook.reports import queries as reports
+from tollbook.sources.tables import read_table
 
 
 @pytest.fixture
@@ -21,6 +25,19 @@ def test_the_lookback_reaches_the_scan_and_logs_are_never_shuffled(spark, folder
     assert not re.search(r"Exchange\nInput .*\blog#", plan)
 
 
+def test_handlers_without_statistics_are_measured_and_broadcast(spark, folder):
+    handlers = frame(spark, "resourcehandlers", [{"id": 1, "export_flag": 1}])
+    plan = physical_plan(billable_records(read_table(spark, folder, "cdr"), handlers))
+    assert "BroadcastHashJoin" in plan and not re.search(r"\) Exchange\n", plan)
+
+
+def test_the_ids_of_a_portion_bound_the_scan_of_the_pool(spark, store):
+    work = store.begin()
+    add_to_pool(work, frame(spark, POOL, [staged(id) for id in range(9)]))
+    known = known_ids(work, frame(spark, "cdr", [record(5), record(7)]))
+    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,7)" in physical_plan(known)
+
+
 def test_a_report_reads_only_its_columns(spark, folder):
     plan = physical_plan(reports.approx_destination_fanout(spark, folder))
     assert "ReadSchema: struct<un:string,bn:string,dir:smallint,type:smallint>" in plan

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.failing import Crash
+from tollbook.sources import store as stores
 from tollbook.sources.location import Location
 from tollbook.sources.scratch import materialize, scratch_folder, scratch_scope
 
@@ -48,6 +49,34 @@ def test_the_second_of_two_competing_jobs_fails(spark, store):
     assert ids(store.read("a")) == [0]
 
 
+def test_a_stale_job_fails_even_after_old_commits_are_gone(spark, tmp_path):
+    store = stores.Store(spark, str(tmp_path), grace_seconds=0)
+    stale = store.begin()
+    for _ in range(3):
+        store.begin().commit()
+    assert not store.old_commits()
+    with pytest.raises(FileExistsError):
+        stale.commit()
+
+
+def test_replaced_rows_stay_readable_for_the_grace_period(spark, store):
+    with store.transaction() as work:
+        old = work.replace("a", spark.range(2))
+    with store.transaction() as work:
+        work.replace("a", spark.range(0))
+    assert ids(old) == [0, 1]
+
+
+def test_appended_folders_are_merged_within_their_partition(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MERGED_FOLDERS", 3)
+    store = stores.Store(spark, str(tmp_path), grace_seconds=0)
+    for number in range(10):
+        with store.transaction() as work:
+            work.append("a", spark.range(2 * number, 2 * number + 2, 1, 1), F.col("id") % 2)
+    assert ids(store.read("a", "1".__eq__)) == list(range(1, 20, 2))
+    assert len(store.begin().folders()) == 4 and not store.unused_folders()
+
+
 def test_rows_with_other_columns_cannot_be_appended(spark, store):
     work = store.begin()
     work.append("a", spark.range(1))

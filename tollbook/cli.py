@@ -17,7 +17,10 @@ from tollbook.catalog import named_queries
 from tollbook.operators.validation import RejectedRecordError
 from tollbook.plans import cycle, export, ingest, landing, purge, quotas
 from tollbook.plans.ingest import PurgedPeriodError
+from tollbook.plans.landing import BilledStoreError
 from tollbook.plans.state import POOL, QUARANTINE, QUOTAS, seed_state
+from tollbook.plans.writeback import BalanceConflictError, write_back_state
+from tollbook.reports.itemised import store_statements
 from tollbook.reports.usage import store_daily_usage
 from tollbook.session import build_session
 from tollbook.settings import Settings
@@ -26,11 +29,20 @@ from tollbook.sources.feed import read_feed
 from tollbook.sources.store import MissingTableError, Store
 from tollbook.sources.tables import JdbcSource, MissingColumnError, ParquetSource, Source
 from tollbook.streaming import billing, intake, monitors, rating
+from tollbook.streaming.runner import LateRowsError
 
 _RECORD_STREAMS = ("dedup", "ingest", "billing", "health", "bursts", "pairing", "redials")
 _POOL_STREAMS = ("rating", "alerts", "export")
 
-_USER_ERRORS = (RejectedRecordError, MissingColumnError, MissingTableError, PurgedPeriodError)
+_USER_ERRORS = (
+    BalanceConflictError,
+    BilledStoreError,
+    LateRowsError,
+    MissingColumnError,
+    MissingTableError,
+    PurgedPeriodError,
+    RejectedRecordError,
+)
 
 _OPTIONS = {
     "source": {
@@ -38,6 +50,7 @@ _OPTIONS = {
         "the arguments of JdbcSource",
     },
     "state": {"required": True, "help": "the folder of the stored tables"},
+    "target": {"help": "the store of operational tables to update; copied from the source if new"},
     "output": {"help": "the folder to write to"},
     "as_of": {"type": datetime.fromisoformat, "help": "the local time of the run; default now"},
     "first": {"type": datetime.fromisoformat, "help": "the start of the period"},
@@ -50,6 +63,8 @@ _OPTIONS = {
     "feed": {"help": "the folder in which the Parquet files of the stream arrive"},
     "files_per_portion": {"type": int, "help": "the most files in one portion of the stream"},
     "every": {"type": int, "help": "keep running, with a portion every so many seconds"},
+    "until": {"type": datetime.fromisoformat, "help": "end the billing stream with this cycle"},
+    "grace_seconds": {"type": int, "help": "how long a cycle of the stream waits for its records"},
     "name": {"help": "the named query"},
     "data": {"help": "a folder of Parquet tables"},
 }
@@ -109,6 +124,18 @@ def _grants(source: Source, state: Store) -> str:
     return f"changed {granted.where('grants > 0').count()} quotas"
 
 
+def _quotas(source: Source, state: Store) -> str:
+    """Take in the source's new, mended and recoded quotas, keeping drawn balances."""
+    changes = quotas.refresh_quotas(source.read(QUOTAS), seed_state(state, source, QUOTAS))
+    return ", ".join(f"{change} {count}" for change, count in changes.items())
+
+
+def _write_back(source: Source, state: Store, target: str) -> str:
+    """Save new pool rows, flags, purges and balances to the operational tables."""
+    tables = seed_state(Store(state.spark, target), source, POOL, QUOTAS)
+    return f"made {write_back_state(state, tables, source.read(QUOTAS)).count()} changes"
+
+
 def _snapshot(source: Source, state: Store) -> str:
     """Land the operational tables in a store."""
     sizes = landing.take_snapshot(source, state).select("table_name", "rows_stored").distinct()
@@ -132,9 +159,15 @@ def _usage(source: Source, state: Store, days=()) -> str:
     return f"the usage table holds {store_daily_usage(source, state, days).count()} rows"
 
 
+def _statements(source: Source, state: Store) -> str:
+    """Build the monthly itemised statements from the archive of published lines."""
+    items = store_statements(source.read("billing_archive"), state)
+    return f"the statements hold {items.count()} items"
+
+
 def _unused(state: Store) -> str:
-    """List the folders of a store that no table uses any more."""
-    return "\n".join(state.unused_folders())
+    """List the folders and commit files that earlier runs have left and no table uses."""
+    return "\n".join(state.unused_folders() + state.old_commits())
 
 
 def _stream(
@@ -146,6 +179,8 @@ def _stream(
     output=None,
     files_per_portion=None,
     every=None,
+    until=datetime.max,
+    grace_seconds=billing.GRACE_SECONDS,
 ) -> str:
     """Start or resume a stream over a folder of arriving files; SIGTERM stops it."""
     if job in ("export", "billing") and not output:
@@ -155,20 +190,23 @@ def _stream(
             raise SystemExit(f"the {job} stream needs --source")
         seed_state(state, source, POOL if job == "ingest" else QUOTAS)
     rows = read_feed(state.spark, feed, POOL if job in _POOL_STREAMS else "cdr", files_per_portion)
-    service = billing.BillingStream(source, state, output, settings)
+    stop = _set_on_sigterm()
+    if job == "billing":
+        service = billing.BillingStream(source, state, output, settings)
+        service.run(rows, every, until, grace_seconds, stop)
+        return "stopped"
     starters = {
         "dedup": lambda: intake.start_dedup(rows, state.root.path, settings, every),
         "ingest": lambda: intake.start_ingest(rows, source, state, settings, every),
         "rating": lambda: rating.start_rating(rows, state, settings, every),
         "alerts": lambda: rating.start_quota_alerts(rows, state, settings, every),
         "export": lambda: billing.start_export(rows, state, output, settings, every),
-        "billing": lambda: service.start(rows, every),
         "health": lambda: monitors.start_handler_health(rows, state, settings, every),
         "bursts": lambda: monitors.start_sms_bursts(rows, state, settings, every),
         "pairing": lambda: monitors.start_leg_pairing(rows, state.root.path, settings, every),
         "redials": lambda: monitors.start_redial_sessions(rows, state, settings, every),
     }
-    stop, stream = _set_on_sigterm(), starters[job]()
+    stream = starters[job]()
     while not stream.awaitTermination(1):
         if stop.is_set():
             stream.stop()
@@ -198,10 +236,13 @@ _COMMANDS: tuple[Callable[..., str], ...] = (
     _preview,
     _purge,
     _grants,
+    _quotas,
+    _write_back,
     _snapshot,
     _extract,
     _load_files,
     _usage,
+    _statements,
     _unused,
     _stream,
     _query,

@@ -2,26 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.functions.lines import file_name
 from tollbook.functions.records import line_count
 from tollbook.operators.running import Running, running
-from tollbook.operators.skew import MAX_CUTS, lookup, with_cuts_passed
 
 
-def number_records(
-    records: DataFrame, by: Sequence[str] = (), like: DataFrame | None = None
-) -> DataFrame:
-    """Each record's `id`, its number of `lines` and its `place` in id order, counted from 1.
+def with_place(rows: DataFrame, by: Sequence[str] = (), like: DataFrame | None = None) -> DataFrame:
+    """Add each row's `place` in id order, counted from 1.
 
     Args:
         by: Columns for each value of which the count starts anew, such as the billing cycle.
         like: A cheaper table with about the same ids, from which to choose the ranges to sort.
     """
-    narrow = records.select(*by, "id", line_count().alias("lines"))
-    return running(narrow, by, ["id"], {"place": Running(F.sum, F.lit(1))}, like)
+    return running(rows, by, ["id"], {"place": Running(F.sum, F.lit(1))}, like)
+
+
+def number_records(
+    records: DataFrame, by: Sequence[str] = (), like: DataFrame | None = None
+) -> DataFrame:
+    """Each record's `id`, its number of `lines` and its `place`, as `with_place` counts it."""
+    return with_place(records.select(*by, "id", line_count().alias("lines")), by, like)
 
 
 def first_batch(
@@ -57,33 +60,19 @@ def batch_manifest(
     )
 
 
-def single_batch_manifest(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The `batch_manifest` of records that are known to fit into one file, and so need no sort."""
-    unnumbered = records.withColumns({"lines": line_count(), "place": F.lit(1)})
-    return batch_manifest(unnumbered, 1, by)
-
-
-def with_file_name(
-    rows: DataFrame, manifest: DataFrame, files: int, by: Sequence[str] = ()
-) -> DataFrame:
-    """Add the `file_name` of the batch in whose range of ids each row lies.
-
-    A bounded number of batch starts cut the ids into stretches that no batch crosses. Joining on
-    the stretch turns the range lookup into an equi-join, and spares the rows a shuffle by id.
-
-    Args:
-        files: The number of rows of the manifest.
-    """
-    starts = manifest.select(*by, "min_id")
-    cuts = sorted(starts.sample(min(1.0, MAX_CUTS / max(files, 1)), seed=0).collect())
+def batch_key(by: Sequence[str] = ()) -> Column:
+    """A name for the batch of a row that has `batch_no`, fit to be part of a path."""
+    digits = (F.regexp_replace(F.col(name).cast("string"), "[^0-9]", "") for name in by)
+    return F.concat_ws("-", *digits, "batch_no").alias("batch")
 
-    def stretched(table: DataFrame, id_column: str) -> DataFrame:
-        position = [F.col(name) for name in (*by, id_column)]
-        return with_cuts_passed(table, "stretch", position, cuts, starts.schema)
 
-    ranges = stretched(manifest.select(*by, "min_id", "max_id", "file_name"), "min_id")
+def ledger_entries(batched: DataFrame, lines: DataFrame) -> DataFrame:
+    """For each record with a `batch`, its `lines`, its `first_line_no` there and its `last_tag`."""
+    in_file = Window.partitionBy("batch").orderBy("id")
+    first_line = F.sum("lines").over(in_file) - F.col("lines") + 1
+    last_tags = lines.groupBy("id").agg(F.max_by("tag", "segment").alias("last_tag"))
     return (
-        lookup(stretched(rows, "id"), ranges, [*by, "stretch"], "inner")
-        .where(F.col("id").between(F.col("min_id"), F.col("max_id")))
-        .select(*rows.columns, "file_name")
+        batched.select("id", "batch", line_count().alias("lines"))
+        .withColumn("first_line_no", F.when(F.col("lines") > 0, first_line))
+        .join(last_tags, "id", "left")
     )

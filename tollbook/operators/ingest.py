@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook import codes
@@ -26,7 +26,7 @@ _ID_BLOCK_BITS = 12
 def enabled_handlers(handlers: DataFrame) -> DataFrame:
     """The `handlerid` of each handler whose traffic is billed."""
     enabled = handlers.where(F.col("export_flag") == codes.HANDLER_ENABLED)
-    return enabled.select(F.col("id").alias("handlerid"))
+    return measured(enabled.select(F.col("id").alias("handlerid")))
 
 
 def from_enabled_handlers(records: DataFrame, handlers: DataFrame) -> DataFrame:
@@ -46,6 +46,15 @@ def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
     return records.join(seen.select("id"), "id", "anti")
 
 
+def in_id_range(records: DataFrame) -> Column:
+    """Holds for the ids from the least to the greatest of some records.
+
+    Ids rise roughly with arrival, so as a filter on a stored table this skips the files from other
+    times unread. Going by the start time would not be safe, as the source may correct that.
+    """
+    return F.col("id").between(*map(F.lit, records.agg(F.min("id"), F.max("id")).first()))
+
+
 def near_unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
     """A cheap superset of the `unseen` records, for when nearly all have been seen.
 

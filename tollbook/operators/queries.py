@@ -49,8 +49,9 @@ def record_slices(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 
 def billable_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records whose result lets them be billed."""
-    return each_once(read_table(spark, data_dir, "cdr").where(is_billable()), "handlerid", "result")
+    """The raw records that name a handler and whose result lets them be billed."""
+    billable = read_table(spark, data_dir, "cdr").where(F.isnotnull("handlerid") & is_billable())
+    return each_once(billable, "handlerid", "result")
 
 
 def enabled_handler_records(spark: SparkSession, data_dir: str) -> DataFrame:

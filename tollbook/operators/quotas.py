@@ -68,3 +68,26 @@ def settle(quotas: DataFrame, messages: DataFrame) -> DataFrame:
             "balance": remaining(F.col("balance"), used).cast(balance_type),
         }
     )
+
+
+def refreshed_quotas(stored: DataFrame, source: DataFrame) -> DataFrame:
+    """The stored quotas with the usable keys of their source taken in, and what `change` each saw.
+
+    A key that was missing is `added` and an unusable one `mended`, with the source's row. Any other
+    keeps its balance, which rating may have drawn on, and is `recoded` if its codes differ. Keys
+    that the source lacks or has unusable stay as they are. Doing it again changes nothing.
+    """
+    offered = quota_keys(source.where(can_match())).where("usable").drop("usable")
+    held = quota_keys(stored).select(*QUOTA_KEY, F.struct(*QUOTA_TERMS, "usable").alias("held"))
+    change = (
+        F.when(F.isnull("held"), "added")
+        .when(~F.col("held.usable"), "mended")
+        .when(F.col("on_limit") != F.col("held.on_limit"), "recoded")
+        .when(F.col("off_limit") != F.col("held.off_limit"), "recoded")
+    )
+    balance = F.when(F.col("held.usable"), F.col("held.balance")).otherwise(F.col("balance"))
+    taken = offered.join(held, QUOTA_KEY, "left").withColumns(
+        {"balance": balance, "change": change}
+    )
+    others = lookup(stored, offered.select(*QUOTA_KEY), QUOTA_KEY, "anti")
+    return taken.drop("held").unionByName(others, allowMissingColumns=True)

@@ -13,6 +13,7 @@ SELECT
             SELECT 1 FROM unusable_quotas q
             WHERE q.un = p.payer AND q.group_id IN ('TOTAL', nullif(p.tag, ''))
         ) THEN 'bad_quota'
+        WHEN type = 7 AND duration > 2147483647 THEN 'too_many_segments'
     END AS reason
 FROM (
     SELECT *, nullif(if(contains(bn, ':::'), string_split(bn, ':')[-1], un), '') AS payer

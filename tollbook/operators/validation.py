@@ -11,6 +11,9 @@ from tollbook.operators.quotas import can_match, unusable_keys
 from tollbook.operators.skew import fits_broadcast, lookup, measured
 from tollbook.schemas import BILLED_RECORD
 
+# Segments are numbered in 32 bits.
+_MAX_SEGMENTS = 2**31 - 1
+
 
 class RejectedRecordError(ValueError):
     """In strict mode, a pending record cannot be billed."""
@@ -21,13 +24,21 @@ class RejectedRecordError(ValueError):
         self.reason = reason
 
 
-def with_reason(pool: DataFrame, quotas: DataFrame) -> DataFrame:
+def quota_faults(quotas: DataFrame) -> DataFrame:
+    """The keys that a message may draw on but that cannot be used."""
+    return unusable_keys(quotas.where(can_match()))
+
+
+def with_reason(pool: DataFrame, quotas: DataFrame, faults: DataFrame | None = None) -> DataFrame:
     """Add `reason`: the first fault of a pending row, else null.
 
     A message is at fault if its payer's total quota or its group's quota is unusable. A quota that
     is merely missing is no fault.
+
+    Args:
+        faults: The `quota_faults`, if they have been stored already.
     """
-    faults = measured(unusable_keys(quotas.where(can_match())))
+    faults = measured(quota_faults(quotas)) if faults is None else faults
     if fits_broadcast(faults):
         marked = _with_quota_faults(pool, faults)
     else:
@@ -41,6 +52,7 @@ def with_reason(pool: DataFrame, quotas: DataFrame) -> DataFrame:
         .when(is_sms() & F.isnull("duration"), "null_duration")
         .when(_has_line_break(), "line_break")
         .when(F.col("bad_group") | F.col("bad_total"), "bad_quota")
+        .when(is_sms() & (F.col("duration") > _MAX_SEGMENTS), "too_many_segments")
     )
     return marked.select(*pool.columns, F.when(is_pending(), reason).alias("reason"))
 
@@ -65,11 +77,13 @@ def refuse_rejects(checked: DataFrame) -> None:
 def _with_quota_faults(rows: DataFrame, faults: DataFrame) -> DataFrame:
     """Both lookups have keys of the same form, so they can share one broadcast."""
     faults = faults.withColumnRenamed("un", "payer")
-    rows = rows.withColumn("payer", F.when(is_sms(), paying_phone(F.col("bn"), F.col("un"))))
+    payer = F.when(is_sms(), paying_phone(F.col("bn"), F.col("un")))
+    marked = rows
     for flag, group in (("bad_group", F.col("tag")), ("bad_total", F.lit(codes.TOTAL_GROUP))):
-        keyed = rows.withColumn("group_id", F.when(is_sms(), group))
-        rows = lookup(keyed, faults.withColumn(flag, F.lit(True)), ["payer", "group_id"])
-    return rows
+        key = {"payer": payer, "group_id": F.when(is_sms(), group)}
+        flagged = faults.withColumn(flag, F.lit(True))
+        marked = lookup(marked.withColumns(key), flagged, list(key), like=rows.withColumns(key))
+    return marked
 
 
 def _has_line_break() -> Column:

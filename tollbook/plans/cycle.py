@@ -6,10 +6,17 @@ from dataclasses import dataclass
 from datetime import datetime
 from threading import Event
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tollbook.operators.skew import lookup
 from tollbook.plans.export import Export, ExportReport, publish_saved
 from tollbook.plans.ingest import ingest_within
 from tollbook.plans.purge import purge_within
+from tollbook.plans.quotas import refresh_within
+from tollbook.plans.state import FILES, QUOTAS
 from tollbook.settings import DEFAULTS, Settings
+from tollbook.sources.billing_files import read_billing_files
 from tollbook.sources.scratch import scratch_scope
 from tollbook.sources.store import Store
 from tollbook.sources.tables import ArrivedBy, Source
@@ -42,6 +49,8 @@ def run_cycle(
     """
     with scratch_scope():
         export = Export(store.begin(), output, settings, as_of)
+        if settings.follow_quotas:
+            refresh_within(export.work, source.read(QUOTAS))
         added = ingest_within(export.work, source, as_of, settings).added
         if added:
             export.stage()
@@ -94,6 +103,16 @@ def run_service(
             return
 
 
+def published_lines(store: Store, output: str) -> DataFrame:
+    """The lines of the files in the output folder, each with the `as_of` of its cycle."""
+    lines = read_billing_files(store.spark, output)
+    if store.begin().has(FILES):
+        lines = lookup(lines, store.read(FILES).select("file_name", "as_of"), ["file_name"])
+    else:
+        lines = lines.withColumn("as_of", F.lit(None).cast("timestamp_ntz"))
+    return lines.select("as_of", "file_name", "line_no", "line")
+
+
 def _clock(stop: Event, settings: Settings) -> Iterator[datetime]:
     while not stop.is_set():
         yield datetime.now().replace(microsecond=0)

@@ -10,40 +10,43 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tollbook import codes
-from tollbook.functions.records import is_exported
+from tollbook.functions.records import is_exported, line_count
 from tollbook.functions.times import at
 from tollbook.operators.batching import (
+    batch_key,
     batch_manifest,
-    first_batch,
-    number_records,
-    single_batch_manifest,
-    with_file_name,
+    ledger_entries,
+    with_batch_number,
+    with_place,
 )
-from tollbook.operators.pool import mark_exported, pending
+from tollbook.operators.pool import pending
 from tollbook.operators.quotas import settle
-from tollbook.operators.rating import (
-    backlog_lines,
-    messages_of,
-    rate_segments,
-    to_billing_lines,
-    with_balances,
+from tollbook.operators.rating import messages_of, rate_segments, to_billing_lines, with_balances
+from tollbook.operators.skew import lookup, measured
+from tollbook.operators.validation import (
+    accepted_records,
+    is_rejected,
+    quota_faults,
+    refuse_rejects,
+    with_reason,
 )
-from tollbook.operators.validation import accepted_records, is_rejected, refuse_rejects, with_reason
-from tollbook.plans.state import FILES, POOL, QUARANTINE, QUOTAS, is_queue, pool_partition
+from tollbook.plans.queue import Queue
+from tollbook.plans.state import FILES, HAS_BILLED, LEDGER, POOL, QUARANTINE, QUOTAS
 from tollbook.session import run_together
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.billing_files import (
     new_staging_folder,
     publish_files,
-    stage_empty_file,
+    stage_empty_files,
     stage_files,
 )
-from tollbook.sources.location import Location, NewFolder
+from tollbook.sources.location import Location
 from tollbook.sources.scratch import materialize
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
 
-_LAST_EXPORT = "last_export"
+_UNPUBLISHED = "unpublished"
+_EXPORTS = "exports"
 
 logger = logging.getLogger(__name__)
 
@@ -82,46 +85,56 @@ class Export:
     ) -> None:
         """Begin an export. `as_of` is the cycle under which its files are listed, if any."""
         self.work = work
-        self.staging: NewFolder | None = None
+        self.staging: Location | None = None
         self.report = ExportReport()
         self._output = Location(work.spark, output)
         self._settings = settings
-        self._as_of = at(as_of) if as_of else F.lit(None).cast("timestamp_ntz")
         (self._output / codes.TWIN_FOLDER).make_folder()
-        publish_saved(self.work)
+        publish_saved(work)
+        work.notes[_EXPORTS] = work.notes.get(_EXPORTS, 0) + 1
+        self._labels = {
+            "as_of": at(as_of) if as_of else F.lit(None).cast("timestamp_ntz"),
+            "export_no": F.lit(work.notes[_EXPORTS]),
+        }
 
     def stage(
         self, by: Sequence[str] = (), one_batch: bool = False, lines_table: str | None = None
-    ) -> None:
+    ) -> DataFrame:
         """Write the files out of sight, along with the new flags, balances and quarantine.
 
+        Records are numbered once and carry their batch through the rating into the writer.
+
         Args:
             by: Pool columns that order the records ahead of their id, and that no file mixes.
             one_batch: Take only the lowest ids, as many as fit into one file.
             lines_table: A stored table to which the typed billing lines are added.
+
+        Returns:
+            The manifest of the files.
         """
         work, quotas = self.work, self.work.read(QUOTAS)
-        queue, flagged = self._flag_queue(quotas, one_batch)
-        records = queue.where(is_exported())
-        messages = messages_of(records)
-
-        def rate() -> DataFrame:
-            balanced = with_balances(messages, quotas, [*by, "id"])
-            lines = to_billing_lines(records, rate_segments(balanced))
-            return work.append(lines_table, lines) if lines_table else lines
+        faults = measured(quota_faults(quotas))
+        queue = Queue(work, faults, self._settings)
+        rewritten, flagged = queue.flag_next_batch() if one_batch else queue.flag_all()
+        records = rewritten.where(is_exported())
+        if flagged:
+            work.housekeeping.staging.append(new_staging_folder(self._output))
+            self.staging = work.housekeeping.staging[-1].location
 
         def charge() -> None:
             if flagged:
-                work.replace(QUOTAS, settle(quotas, messages).select(*quotas.columns))
+                work.replace(QUOTAS, settle(quotas, messages_of(records)).select(*quotas.columns))
 
         def quarantine() -> None:
-            work.replace(QUARANTINE, with_reason(pending(queue), quotas).where(is_rejected()))
+            checked = with_reason(pending(rewritten), quotas, faults)
+            work.replace(QUARANTINE, checked.where(is_rejected()))
 
-        plan = partial(self._plan_files, records, flagged, by)
-        manifest, lines, *_ = run_together(work.spark, plan, rate, charge, quarantine)
-        if flagged:
-            self.staging = _write_files(lines, manifest, self.report.files, self._output, by)
-            work.notes[_LAST_EXPORT] = {"staging": self.staging.path, "output": self._output.path}
+        write = partial(self._write, records, flagged, quotas, by, lines_table)
+        manifest, *_ = run_together(work.spark, write, charge, quarantine)
+        if self.staging:
+            places = {"staging": self.staging.path, "output": self._output.path}
+            work.notes |= {HAS_BILLED: True, _UNPUBLISHED: places | {"files": self.report.files}}
+        return manifest
 
     def save(self) -> None:
         """Commit flags and balances together, with a note of where their files wait."""
@@ -129,47 +142,52 @@ class Export:
 
     def publish(self) -> None:
         """Give the saved files their final names."""
-        if self.staging:
-            publish_files(self.staging.location, self._output)
-            self.staging.remove()
-
-    def _flag_queue(self, quotas: DataFrame, one_batch: bool) -> tuple[DataFrame, int]:
-        """Rewrite the queue with its accepted rows flagged; return it and the number flagged."""
-        checked = with_reason(self.work.read(POOL, is_queue), quotas)
-        if self._settings.strict:
-            refuse_rejects(checked)
-        chosen = ~is_rejected()
-        if one_batch:
-            accepted, size = pending(checked).where(chosen), self._settings.records_per_file
-            batch = first_batch(accepted, size, like=self.work.read(POOL, is_queue))
-            chosen &= F.col("id") <= F.lit(batch.agg(F.max("id")).first()[0])
-        count = Observation()
-        queue = mark_exported(checked, chosen).drop("reason")
-        queue = queue.observe(count, F.count_if(is_exported()).alias("flagged"))
-        return self.work.replace(POOL, queue, pool_partition(), only=is_queue), count.get["flagged"]
-
-    def _plan_files(self, records: DataFrame, count: int, by: Sequence[str]) -> DataFrame:
-        """Store and return the manifest of the files, and take the report from it."""
-        size = self._settings.records_per_file
-        if count <= size:
-            batches = single_batch_manifest(records, by)
-        else:
-            batches = batch_manifest(number_records(records, by), size, by)
-        totals = Observation()
-        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("records", "lines"))
-        batches = batches.observe(totals, F.count("*").alias("files"), *sums)
-        manifest = self.work.append(FILES, batches.withColumn("as_of", self._as_of))
-        self.report = ExportReport(**totals.get)
+        publish_saved(self.work)
+
+    def _write(
+        self,
+        records: DataFrame,
+        count: int,
+        quotas: DataFrame,
+        by: Sequence[str],
+        lines_table: str | None,
+    ) -> DataFrame:
+        work, size = self.work, self._settings.records_per_file
+        batched = _in_batches(records, size, by)
+
+        def write_lines() -> DataFrame:
+            lines = _lines(batched, quotas, by)
+            if lines_table:
+                lines = work.append(lines_table, lines)
+            elif self._settings.ledger:
+                lines = materialize(lines, "lines")
+            if self.staging:
+                stage_files(lines, count // size, self.staging)
+            return lines
+
+        def write_manifest() -> tuple[DataFrame, dict[str, int]]:
+            batches, totals = _observed_manifest(batched, size, by)
+            return work.append(FILES, batches.withColumns(self._labels)), totals.get
+
+        lines, (manifest, totals) = run_together(work.spark, write_lines, write_manifest)
+        self.report = ExportReport(totals["files"], totals["records"], totals["lines"])
+        if totals["empty"]:
+            stage_empty_files(manifest, totals["empty"], self.staging)
+        if self._settings.ledger:
+            names = manifest.select("batch", "export_no", "file_name")
+            entries = lookup(ledger_entries(batched, lines), names, ["batch"], like=batched)
+            work.append(LEDGER, entries.drop("batch"))
         return manifest
 
 
 def publish_saved(state: Transaction) -> None:
-    """Publish whatever the last export saved but did not get to publish."""
-    if last := state.notes.pop(_LAST_EXPORT, None):
-        staging = Location(state.spark, last["staging"])
+    """Publish whatever the last export saved and has not published yet."""
+    if last := state.notes.pop(_UNPUBLISHED, None):
+        staging, output = (Location(state.spark, last[place]) for place in ("staging", "output"))
         if staging.exists():
-            logger.info("publishing the files that a stopped export left in %s", staging.path)
-            publish_files(staging, Location(state.spark, last["output"]))
+            manifest = state.read(FILES).where(F.col("export_no") == state.notes[_EXPORTS])
+            publish_files(manifest, last["files"], staging, output)
+    state.housekeeping.clear_staging()
 
 
 def export_backlog(
@@ -187,12 +205,17 @@ def export_backlog(
 def preview_export(source: Source, output: str, settings: Settings = DEFAULTS) -> None:
     """Write the files that an export would publish, without flagging or charging anything."""
     pool, quotas = source.read_all(POOL, QUOTAS)
-    numbered = number_records(accepted_records(pool, quotas), like=pending(pool))
-    manifest = materialize(batch_manifest(numbered, settings.records_per_file), "manifest")
-    folder = Location(source.spark, output)
-    staging = _write_files(backlog_lines(pool, quotas), manifest, manifest.count(), folder)
-    publish_files(staging.location, folder)
-    staging.remove()
+    size, folder = settings.records_per_file, Location(source.spark, output)
+    batched = _in_batches(accepted_records(pool, quotas), size, like=pending(pool))
+    batches, totals = _observed_manifest(batched, size)
+    manifest, staging = materialize(batches, "manifest"), new_staging_folder(folder)
+    try:
+        stage_files(_lines(batched, quotas), totals.get["files"], staging.location)
+        if totals.get["empty"]:
+            stage_empty_files(manifest, totals.get["empty"], staging.location)
+        publish_files(manifest, totals.get["files"], staging.location, folder)
+    finally:
+        staging.remove()
 
 
 def validate_backlog(source: Source, store: Store, settings: Settings = DEFAULTS) -> DataFrame:
@@ -210,15 +233,29 @@ def validate_backlog(source: Source, store: Store, settings: Settings = DEFAULTS
     return checked
 
 
-def _write_files(
-    lines: DataFrame, manifest: DataFrame, files: int, output: Location, by: Sequence[str] = ()
-) -> NewFolder:
-    staging = new_staging_folder(output)
-    try:
-        stage_files(with_file_name(lines, manifest, files, by), files, staging.location)
-        for batch in manifest.where(F.col("lines") == 0).toLocalIterator():
-            stage_empty_file(batch["file_name"], staging.location)
-    except Exception:
-        staging.remove()
-        raise
-    return staging
+def _in_batches(
+    records: DataFrame, size: int, by: Sequence[str] = (), like: DataFrame | None = None
+) -> DataFrame:
+    """The records with their `place` and `batch`, stored so that they are sorted only once."""
+    numbered = with_batch_number(with_place(records, by, like), size)
+    return materialize(numbered.select("*", batch_key(by)).drop("batch_no"), "batches")
+
+
+def _lines(batched: DataFrame, quotas: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    records = batched.drop("place")
+    balanced = with_balances(messages_of(records), quotas, [*by, "id"])
+    return to_billing_lines(records, rate_segments(balanced))
+
+
+def _observed_manifest(
+    batched: DataFrame, size: int, by: Sequence[str] = ()
+) -> tuple[DataFrame, Observation]:
+    """The manifest, and its `files`, `empty` files, `records` and `lines` once it is written."""
+    totals = Observation()
+    manifest = batch_manifest(batched.withColumn("lines", line_count()), size, by).observe(
+        totals,
+        F.count("*").alias("files"),
+        F.count_if(F.col("lines") == 0).alias("empty"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("records", "lines")),
+    )
+    return manifest.select("*", batch_key(by)), totals

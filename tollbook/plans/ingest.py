@@ -12,7 +12,7 @@ from tollbook.functions.times import at
 from tollbook.operators.archive import good_lines
 from tollbook.operators.ingest import billable_records, near_unseen, to_pool_rows
 from tollbook.operators.slices import slice_number, slice_periods
-from tollbook.plans.state import POOL, PURGED_BEFORE, add_to_pool
+from tollbook.plans.state import PURGED_BEFORE, add_to_pool, known_ids
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
@@ -56,15 +56,15 @@ def ingest_within(
     lookback = timedelta(hours=settings.lookback_hours)
     if as_of - lookback < work.moment(PURGED_BEFORE):
         raise PurgedPeriodError(
-            f"records from before {work.moment(PURGED_BEFORE)} have been purged and would be "
-            "billed again; use a backfill to reach that far"
+            f"records from before {work.moment(PURGED_BEFORE)} have been purged, and only a "
+            "backfill checks them against the billing archive as well"
         )
     records = source.read_records(slice_periods(as_of, range(settings.lookback_hours)))
     handlers, subscribers = source.read_all("resourcehandlers", "un_data")
-    billable, pool = billable_records(records, handlers), work.read(POOL)
+    billable, seen = billable_records(records, handlers), known_ids(work, records)
     if as_of - work.moment(_LAST_INGEST) < lookback / 2:
-        billable = near_unseen(billable, pool)
-    rows = add_to_pool(work, to_pool_rows(billable, subscribers, seen=pool))
+        billable = near_unseen(billable, seen)
+    rows = add_to_pool(work, to_pool_rows(billable, subscribers, seen))
     work.advance(_LAST_INGEST, as_of)
     counts = dict(rows.groupBy(slice_number(as_of)).count().collect())
     return IngestReport(rows, [counts.get(n, 0) for n in range(settings.lookback_hours)])
@@ -73,8 +73,9 @@ def ingest_within(
 def backfill(source: Source, store: Store, first: datetime, last: datetime) -> DataFrame:
     """Stage the billable records from `first` to `last` that were never billed, and return them.
 
-    The pool has forgotten what was exported that long ago, so the archive of published lines
-    serves as the memory. A message without segments leaves no trace there and is not recovered.
+    The store knows every id that its pool ever held. For the time before it, the archive of
+    published lines serves as the memory. A message without segments leaves no trace there and is
+    not recovered.
     """
     if first > last:
         raise ValueError("the period to recover ends before it begins")
@@ -86,6 +87,6 @@ def backfill(source: Source, store: Store, first: datetime, last: datetime) -> D
         "resourcehandlers", "un_data", "billing_archive"
     )
     with store.transaction() as work:
-        seen = work.read(POOL).select("id").union(good_lines(archive).select("id").distinct())
+        seen = known_ids(work, records).union(good_lines(archive).select("id").distinct())
         missed = to_pool_rows(billable_records(records, handlers), subscribers, seen)
         return add_to_pool(work, missed)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tollbook.operators.archive import LINE_KEY, good_lines, parse_lines
 from tollbook.operators.cleaning import blanks_to_nulls
 from tollbook.operators.slices import slice_number, slice_periods
-from tollbook.plans.state import store_table
+from tollbook.plans.state import HAS_BILLED, store_table
 from tollbook.session import run_together
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.store import Store
@@ -27,6 +27,10 @@ _EXTRACT_WINDOW = "extract_window"
 _JOB_ERRORS = (PySparkException, Py4JJavaError)
 
 
+class BilledStoreError(ValueError):
+    """A snapshot would undo the export flags and the balances that a store has saved."""
+
+
 class SliceError(RuntimeError):
     """Some slices of an extract could not be read. The others have been stored."""
 
@@ -39,7 +43,8 @@ def take_snapshot(source: Source, store: Store) -> DataFrame:
     """Replace the store's copy of the operational tables, all at once, and profile what it holds.
 
     Empty strings become null and equal rows are kept once. The store is itself a source, so any
-    job can then run on the snapshot. Returns one row per table and column.
+    job can then run on the snapshot. Returns one row per table and column. A store that has
+    billed anything is refused.
     """
 
     def land(table: str) -> DataFrame:
@@ -47,6 +52,11 @@ def take_snapshot(source: Source, store: Store) -> DataFrame:
         return _profile(table, rows, store_table(work, table, blanks_to_nulls(rows).distinct()))
 
     with store.transaction() as work:
+        if work.notes.get(HAS_BILLED):
+            raise BilledStoreError(
+                f"{store.root.path} has billed records, which a snapshot would make pending again; "
+                "take it into a folder of its own"
+            )
         profiles = run_together(store.spark, *(partial(land, name) for name in OPERATIONAL_TABLES))
     return reduce(DataFrame.union, profiles)
 

@@ -1,11 +1,13 @@
 """Forgetting exported records that can no longer come back within the lookback."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from tollbook.operators.pool import is_expired, retention_cut
-from tollbook.plans.state import POOL, PURGED_BEFORE, is_queue
+from tollbook.plans.state import POOL, PURGED_BEFORE, PURGED_IDS, is_queue
+from tollbook.session import run_together
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.store import Store, Transaction
 
@@ -20,17 +22,25 @@ def purge_within(work: Transaction, as_of: datetime, settings: Settings) -> int:
     """`purge` as one step of a larger transaction.
 
     Partitions after the cut are not even read. What remains of the day of the cut is laid out by
-    hour, so that the following purges rewrite an hour of rows at most.
+    hour, so that the following purges rewrite an hour of rows at most. Of a purged row only the id
+    is kept, so that no later ingest or backfill bills it again.
     """
     cut = retention_cut(as_of, settings.retention_hours)
-
-    def begins_before_cut(partition: str) -> bool:
-        return not is_queue(partition) and partition <= cut.isoformat(sep=" ")
-
+    begins_before_cut = partial(holds_rows_before, cut)
     oldest = work.read(POOL, begins_before_cut)
     expired = oldest.where(is_expired(cut)).count()
     if expired:
         day_and_hour = F.substring_index(F.col("starttime").cast("string"), ":", 1)
-        work.replace(POOL, oldest.where(~is_expired(cut)), day_and_hour, only=begins_before_cut)
+        staying = oldest.where(~is_expired(cut))
+        run_together(
+            work.spark,
+            lambda: work.replace(POOL, staying, day_and_hour, only=begins_before_cut),
+            lambda: work.append(PURGED_IDS, oldest.where(is_expired(cut)).select("id")),
+        )
         work.advance(PURGED_BEFORE, cut)
     return expired
+
+
+def holds_rows_before(cut: datetime, partition: str) -> bool:
+    """Whether a partition of the pool is a day or an hour of exported rows that begins by a cut."""
+    return not is_queue(partition) and partition <= cut.isoformat(sep=" ")

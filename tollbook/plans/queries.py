@@ -10,24 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions.records import is_exported
-from tollbook.functions.times import at
 from tollbook.operators.archive import LINE_KEY
-from tollbook.operators.batching import with_file_name
 from tollbook.operators.grants import valid_grants, with_granted_balances
 from tollbook.operators.pool import pending
 from tollbook.operators.quotas import QUOTA_KEY
 from tollbook.operators.rating import backlog_lines, messages_of, rate_backlog, rate_segments
-from tollbook.operators.skew import lookup
 from tollbook.operators.validation import accepted_records
-from tollbook.plans.cycle import run_cycle, run_service
+from tollbook.plans.cycle import published_lines, run_cycle, run_service
 from tollbook.plans.export import Export, export_backlog, preview_export, validate_backlog
 from tollbook.plans.ingest import backfill, ingest
 from tollbook.plans.landing import extract_slices, load_archive, take_snapshot
 from tollbook.plans.purge import purge
 from tollbook.plans.quotas import apply_grants, write_back
-from tollbook.plans.state import FILES, POOL, QUOTAS, seed_state
+from tollbook.plans.state import FILES, LEDGER, POOL, QUOTAS, seed_state
+from tollbook.plans.writeback import write_back_state
 from tollbook.schemas import BILLED_RECORD
-from tollbook.settings import AS_OF, DEFAULTS, PERIOD_START
+from tollbook.settings import AS_OF, DEFAULTS, PERIOD_START, Settings
 from tollbook.sources.billing_files import fingerprint_files, publish_files, read_billing_files
 from tollbook.sources.location import Location
 from tollbook.sources.scratch import scratch_folder
@@ -117,37 +115,41 @@ def published_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprint_files(store.read(FILES), output)
 
 
-def export_next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_next_batch(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each pool id with its flag after one batch is exported, and the file if it went into it."""
     store, output = _billing_copy(ParquetSource(spark, data_dir))
-    waiting = pending(store.read(POOL)).select("id")
-    report = export_backlog(store, output, one_batch=True)
-    in_range = with_file_name(waiting, store.read(FILES), report.files)
+    waiting = pending(store.read(POOL)).select("id", F.lit(True).alias("waited"))
+    export_backlog(store, output, settings, one_batch=True)
+    name = store.read(FILES).agg(F.max("file_name")).scalar()
     return (
         store.read(POOL)
-        .join(in_range, "id", "left")
-        .select("id", "exp", F.when(is_exported(), F.col("file_name")).alias("file_name"))
+        .join(waiting, "id", "left")
+        .select("id", "exp", F.when(F.col("waited") & is_exported(), name).alias("file_name"))
     )
 
 
-def export_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_resume_after_stop(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A recovery drill: the published files of an export that was stopped twice on its way.
 
     It first stops with a batch written but nothing saved, and then with everything saved but the
     last file not yet published.
     """
     store, output = _billing_copy(ParquetSource(spark, data_dir))
-    Export(store.begin(), output).stage(one_batch=True)
+    Export(store.begin(), output, settings).stage(one_batch=True)
 
-    second = Export(store.begin(), output)
-    second.stage()
+    second = Export(store.begin(), output, settings)
+    manifest = second.stage()
     second.save()
     if second.staging:
-        earlier = store.read(FILES).where(F.col("batch_no") < second.report.files - 1)
-        names = (batch["file_name"] for batch in earlier.toLocalIterator())
-        publish_files(second.staging.location, Location(spark, output), names)
+        files = second.report.files - 1
+        earlier = manifest.where(F.col("batch_no") < files)
+        publish_files(earlier, files, second.staging, Location(spark, output))
 
-    export_backlog(store, output)
+    export_backlog(store, output, settings)
     return fingerprint_files(store.read(FILES), output)
 
 
@@ -184,12 +186,37 @@ def billing_service_cycles(
     schedule = [as_of - ago * pause for ago in reversed(range(cycles))]
     run_service(source, store, output, schedule=schedule[:-1], attempts=1)
     run_service(source, Store(spark, store.root.path), output, schedule=schedule, attempts=1)
-    lines = read_billing_files(spark, output)
-    if store.begin().has(FILES):
-        lines = lookup(lines, store.read(FILES).select("file_name", "as_of"), ["file_name"])
-    else:
-        lines = lines.withColumn("as_of", at(as_of))
-    return lines.select("as_of", *LINE_KEY, "line")
+    return published_lines(store, output)
+
+
+def cycle_source_writeback(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The inserts, updates and deletes that save one cycle to a copy of the operational tables."""
+    source = ParquetSource(spark, data_dir)
+    store, output = _billing_copy(source)
+    run_cycle(source, store, output, as_of)
+    changes = write_back_state(store, _copy_of(source, POOL, QUOTAS), source.read(QUOTAS))
+    return changes.select("table_name", "id", *QUOTA_KEY, "action", "old_value", "new_value")
+
+
+def billing_ledger(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, since: datetime = PERIOD_START
+) -> DataFrame:
+    """Where each record was billed by a cycle (run 1) and by two recoveries on the same store.
+
+    A recovery is a backfill of the days before the lookback, an export and a purge. No id is
+    billed twice, so the second one finds nothing.
+    """
+    source, settings = ParquetSource(spark, data_dir), Settings(ledger=True)
+    store, output = _billing_copy(source)
+    run_cycle(source, store, output, as_of, settings)
+    for _ in range(2):
+        backfill(source, store, since, as_of - timedelta(hours=settings.lookback_hours))
+        export_backlog(store, output, settings)
+        purge(store, as_of, settings)
+    ledger = store.read(LEDGER).withColumnRenamed("export_no", "run_no")
+    return ledger.select("id", "run_no", "file_name", "lines", "first_line_no", "last_tag")
 
 
 def source_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,23 @@
-"""Changing the stored quotas: drawing them down, and topping them up."""
+"""Changing the stored quotas: drawing them down, topping them up and following their source."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tollbook.operators.grants import granted_quotas, upserted_quotas, with_grant_fault
-from tollbook.operators.quotas import settle
+from tollbook.operators.quotas import refreshed_quotas, settle
 from tollbook.operators.rating import messages_of
 from tollbook.operators.validation import accepted_records, is_rejected
-from tollbook.plans.state import QUOTAS
+from tollbook.plans.state import HAS_BILLED, QUOTAS
 from tollbook.session import run_together
-from tollbook.sources.store import Store
+from tollbook.sources.store import Store, Transaction
 
 LAST_SETTLEMENT = "last_settlement"
 LAST_GRANTING = "last_granting"
 APPLIED_GRANTS = "applied_grants"
 GRANT_QUARANTINE = "grant_quarantine"
 
+_CHANGES = ("added", "mended", "recoded")
+
 
 def write_back(pool: DataFrame, store: Store) -> DataFrame:
     """Charge the accepted pending messages of a pool to the stored quotas, all or none.
@@ -28,9 +30,25 @@ def write_back(pool: DataFrame, store: Store) -> DataFrame:
         messages = messages_of(accepted_records(pool, quotas))
         settled = work.replace(LAST_SETTLEMENT, settle(quotas, messages))
         work.replace(QUOTAS, settled.select(*quotas.columns))
+        work.notes[HAS_BILLED] = True
     return settled
 
 
+def refresh_quotas(quotas: DataFrame, store: Store) -> dict[str, int]:
+    """Take the source's quotas into a store; count the keys `added`, `mended` and `recoded`."""
+    with store.transaction() as work:
+        return refresh_within(work, quotas)
+
+
+def refresh_within(work: Transaction, quotas: DataFrame) -> dict[str, int]:
+    """`refresh_quotas` as one step of a larger transaction."""
+    changes = Observation()
+    counts = (F.count_if(F.col("change") == kind).alias(kind) for kind in _CHANGES)
+    refreshed = refreshed_quotas(work.read(QUOTAS), quotas).observe(changes, *counts)
+    work.replace(QUOTAS, refreshed.drop("change"))
+    return changes.get
+
+
 def apply_grants(grants: DataFrame, store: Store) -> DataFrame:
     """Upsert the grants not applied before into the stored quotas; return the usable keys.
 

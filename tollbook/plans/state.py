@@ -1,11 +1,12 @@
 """The tables that the billing jobs keep in their store."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.records import is_exported
+from tollbook.operators.ingest import in_id_range
 from tollbook.session import run_together
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
@@ -14,12 +15,17 @@ POOL = "cdr_pool"
 QUOTAS = "quotas"
 QUARANTINE = "quarantine"
 FILES = "billing_files"
+LEDGER = "billing_ledger"
+# The ids of the exported records that have left the pool.
+PURGED_IDS = "purged_ids"
 
-# The partition of the pool that holds all rows not yet exported.
+# The partition of the pool for rows not yet exported. Its ranges of ids have names that begin so.
 QUEUE = "queue"
 
 # The note of the start time before which the pool has forgotten exported records.
 PURGED_BEFORE = "purged_before"
+# The note that flags or balances have moved on from those of the source.
+HAS_BILLED = "has_billed"
 
 
 def pool_partition() -> Column:
@@ -32,7 +38,15 @@ def pool_partition() -> Column:
 
 def is_queue(partition: str) -> bool:
     """Selects the queue among the partitions of the pool."""
-    return partition == QUEUE
+    return partition.startswith(QUEUE)
+
+
+def known_ids(work: Transaction, records: DataFrame) -> DataFrame:
+    """The ids that the pool has or ever had, as far as they can be those of some records."""
+    stored = [work.read(table).select("id") for table in (POOL, PURGED_IDS) if work.has(table)]
+    if not stored:
+        return records.select("id").limit(0)
+    return reduce(DataFrame.union, stored).where(in_id_range(records))
 
 
 def add_to_pool(work: Transaction, rows: DataFrame) -> DataFrame:

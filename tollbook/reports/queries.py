@@ -8,6 +8,7 @@ from tollbook.operators.quotas import settle
 from tollbook.operators.rating import messages_of, rate_backlog
 from tollbook.operators.validation import accepted_records
 from tollbook.reports import assurance, calls, estimates, master_data, operations, tariffs, usage
+from tollbook.reports.itemised import store_statements
 from tollbook.settings import AS_OF, DEFAULTS, PERIOD_START
 from tollbook.sources.store import scratch_store
 from tollbook.sources.tables import ParquetSource, read_table, read_tables
@@ -19,6 +20,11 @@ def ingest_slice_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS
     return operations.slice_counts(*tables, as_of, DEFAULTS.lookback_hours)
 
 
+def itemised_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's monthly statement: every published record once, with running totals."""
+    return store_statements(read_table(spark, data_dir, "billing_archive"), scratch_store(spark))
+
+
 def export_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that the backlog would become with 500, 5,000 or 50,000 records each."""
     tables = read_tables(spark, data_dir, "cdr_pool", "quotas")

@@ -19,6 +19,8 @@ class Settings:
         strict: Fail on a record that cannot be billed, instead of quarantining it.
         cycle_seconds: The time between two billing cycles.
         retry_seconds: The pause before a failed cycle is tried again.
+        follow_quotas: Take the source's new, mended and recoded quotas in before each cycle.
+        ledger: Keep, for good, the file and the lines in which each record was billed.
     """
 
     lookback_hours: int = 24
@@ -27,6 +29,8 @@ class Settings:
     strict: bool = False
     cycle_seconds: int = 600
     retry_seconds: int = 180
+    follow_quotas: bool = False
+    ledger: bool = False
 
     def __post_init__(self) -> None:
         for name in ("lookback_hours", "records_per_file", "cycle_seconds"):

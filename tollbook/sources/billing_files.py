@@ -1,21 +1,25 @@
 """Writing, publishing and reading billing files.
 
-Executors write each file and its twin into a staging folder. Publishing only renames them, so no
-partial file ever carries a final name, and it can be repeated after a stop.
+Executors write each file and its twin into a staging folder, under the key of its batch. To
+publish, they only rename them, so no partial file ever carries a final name, and it can be repeated
+after a stop.
 """
 
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollbook import codes
 from tollbook.functions.lines import decode_line, encode_line, render_line
-from tollbook.sources.location import Location, NewFolder
+from tollbook.sources.location import Location, NewFolder, TaskLocation
+from tollbook.sources.shipping import ship_library
+
+Folder = Location | TaskLocation
 
 _FILES_PER_TASK = 16
-_RENAME_THREADS = 16
+_RENAMES_PER_TASK = 200
 
 
 def new_staging_folder(output: Location) -> NewFolder:
@@ -24,49 +28,37 @@ def new_staging_folder(output: Location) -> NewFolder:
 
 
 def stage_files(lines: DataFrame, files: int, staging: Location) -> None:
-    """Write a number of files, and their twins, from billing lines that carry a `file_name`.
+    """Write about a number of files, and their twins, from billing lines that carry a `batch`.
 
     One task writes a file, which is bounded by the records per file. Spark's text writer passes
     the bytes of a string through unchecked, so they can be in the files' own encoding.
     """
     tasks = max(lines.sparkSession.sparkContext.defaultParallelism, files // _FILES_PER_TASK)
     (
-        lines.select("file_name", "id", "segment", render_line().alias("line"))
+        lines.select("batch", "id", "segment", render_line().alias("line"))
         .withColumn("line", encode_line(F.col("line")))
-        .repartition(tasks, "file_name")
+        .repartition(tasks, "batch")
         .withColumn("twin", F.explode(F.array(F.lit(0), F.lit(1))))
-        .sortWithinPartitions("twin", "file_name", "id", "segment")
-        .select("twin", "file_name", F.col("line").cast("string"))
-        .write.partitionBy("twin", "file_name")
+        .sortWithinPartitions("twin", "batch", "id", "segment")
+        .select("twin", "batch", F.col("line").cast("string"))
+        .write.partitionBy("twin", "batch")
         .option("maxRecordsPerFile", 0)
         .text((staging / "files").path, compression="none", lineSep=codes.LINE_ENDING)
     )
 
 
-def stage_empty_file(name: str, staging: Location) -> None:
-    """Write the file, and the twin, of a batch that has records but no line."""
-    for twin in (0, 1):
-        (_staged(staging, twin) / f"file_name={name}" / "empty").write_text("")
+def stage_empty_files(manifest: DataFrame, files: int, staging: Location) -> None:
+    """Write the files, and the twins, of that many batches that have records but no line."""
+    _for_each_file(manifest.where(F.col("lines") == 0), files, _stage_empty, staging)
 
 
-def publish_files(staging: Location, output: Location, names: Iterable[str] | None = None) -> None:
-    """Give staged files their final names, twin first, in the place of any same-named file.
+def publish_files(manifest: DataFrame, files: int, staging: Location, output: Location) -> None:
+    """Give a manifest's staged files their names, twin first, in the place of same-named files.
 
-    Args:
-        names: The files to publish; by default all that are still in the staging folder.
+    Files that have left the staging folder are skipped. `files` is about how many there are.
     """
-    twins = output / codes.TWIN_FOLDER
-    twins.make_folder()
-
-    def publish(name: str) -> None:
-        for twin, folder in ((1, twins), (0, output)):
-            for file in (_staged(staging, twin) / f"file_name={name}").children():
-                file.move_to(folder / name, replace=True)
-
-    if names is None:
-        names = (folder.name.partition("=")[2] for folder in _staged(staging, 0).children())
-    with ThreadPoolExecutor(_RENAME_THREADS) as threads:
-        list(threads.map(publish, names))
+    (output / codes.TWIN_FOLDER).make_folder()
+    _for_each_file(manifest, files, _publish, staging, output)
 
 
 def read_billing_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,13 +78,16 @@ def read_billing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprint_files(manifest: DataFrame, folder: str) -> DataFrame:
-    """Measure the published files of a manifest: lines, bytes, SHA-256 and an equal twin."""
+    """Measure each file in a folder: lines, bytes, SHA-256 and an equal twin.
+
+    `records` comes from the manifest, and is null for a file that is not in it.
+    """
     spark = manifest.sparkSession
     output = Location(spark, folder)
     files = _fingerprints(spark, output)
     twins = _fingerprints(spark, output / codes.TWIN_FOLDER)
     return (
-        files.join(manifest.select("file_name", "records"), "file_name")
+        files.join(manifest.select("file_name", "records"), "file_name", "left")
         .join(twins.select("file_name", F.col("sha256").alias("twin")), "file_name", "left")
         .select(
             "file_name",
@@ -123,5 +118,43 @@ def _fingerprints(spark: SparkSession, folder: Location) -> DataFrame:
     )
 
 
-def _staged(staging: Location, twin: int) -> Location:
-    return staging / "files" / f"twin={twin}"
+def _for_each_file(
+    manifest: DataFrame, files: int, step: Callable[..., None], *folders: Location
+) -> None:
+    """Call a step that may be repeated with each `batch`, its `file_name` and the folders.
+
+    Tasks do this. Only on a file system that Hadoop alone can reach does it fall to this process.
+    """
+    paths, names = [folder.path for folder in folders], manifest.select("batch", "file_name")
+
+    def in_task(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            opened = [TaskLocation(path) for path in paths]
+        except (OSError, ValueError):
+            yield pa.record_batch({"unreached": [sum(map(len, parts))]})
+            return
+        for part in parts:
+            for row in part.to_pylist():
+                step(*row.values(), *opened)
+
+    ship_library(manifest.sparkSession)
+    tasks = names.repartition(files // _RENAMES_PER_TASK + 1, "batch")
+    if tasks.mapInArrow(in_task, "unreached long").collect():
+        for row in names.toLocalIterator():
+            step(*row, *folders)
+
+
+def _stage_empty(batch: str, file_name: str, staging: Folder) -> None:
+    for twin in (0, 1):
+        if not any(_staged(staging, twin, batch).children()):
+            (_staged(staging, twin, batch) / file_name).write_bytes(b"")
+
+
+def _publish(batch: str, file_name: str, staging: Folder, output: Folder) -> None:
+    for twin, folder in ((1, output / codes.TWIN_FOLDER), (0, output)):
+        for file in _staged(staging, twin, batch).children():
+            file.move_to(folder / file_name, replace=True)
+
+
+def _staged(staging: Folder, twin: int, batch: str) -> Folder:
+    return staging / "files" / f"twin={twin}" / f"batch={batch}"

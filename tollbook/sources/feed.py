@@ -1,9 +1,14 @@
 """Tables as streams: a folder into which files keep arriving, or the replay of stored history."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tollbook.schemas import TABLES, ddl
+from tollbook.session import session_options
 from tollbook.sources.location import Location
 from tollbook.sources.scratch import scratch_folder
 from tollbook.sources.tables import Source
@@ -12,35 +17,51 @@ from tollbook.sources.tables import Source
 ARRIVAL_ORDER = {"cdr": ("loaded_at", "id"), "cdr_pool": ("id",)}
 
 _WAVES_PER_PORTION = 4
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_portion: int | None = None
 ) -> DataFrame:
-    """The Parquet files arriving in a folder as a stream with a table's declared schema."""
-    reader = spark.readStream.schema(ddl(TABLES[table]))
+    """The Parquet files arriving in or below a folder as a stream with a table's schema."""
+    reader = spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", "true")
     if files_per_portion:
         reader = reader.option("maxFilesPerTrigger", files_per_portion)
     return reader.parquet(folder)
 
 
-def replay(source: Source, table: str, min_portions: int = 3) -> DataFrame:
-    """All rows of a table, unchanged, as a stream in their order of arrival.
+def replay(
+    source: Source, table: str, start: Callable[[DataFrame], StreamingQuery], min_portions: int = 3
+) -> None:
+    """Feed all rows of a table, unchanged and in their order of arrival, to a stream.
+
+    A portion is put into the feed only once the stream has worked off the one before, so the order
+    rests on nothing that a file system may or may not keep. A portion is a few waves of tasks at
+    most, so a larger table gives more portions.
 
-    A portion is a few waves of tasks at most, so a larger table gives more portions.
+    Args:
+        start: Starts or resumes the stream over the feed, to end when it has caught up.
     """
     spark, rows = source.spark, source.read(table)
     splits = max(1, rows.rdd.getNumPartitions())
-    files_per_portion = min(splits, _WAVES_PER_PORTION * spark.sparkContext.defaultParallelism)
-    files = max(splits, min_portions * files_per_portion)
-    feed = Location(spark, scratch_folder(spark, "feed")) / table
+    files = min(splits, _WAVES_PER_PORTION * spark.sparkContext.defaultParallelism)
+    portions = max(min_portions, math.ceil(splits / files))
+    folder = Location(spark, scratch_folder(spark, "replay"))
+    waiting, feed = folder / "waiting", folder / "feed"
     (
-        rows.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(files, *ARRIVAL_ORDER[table], "origin")
-        .drop("origin")
-        .write.parquet(feed.path)
+        rows.withColumn("portion", F.spark_partition_id())
+        .repartitionByRange(portions * files, *ARRIVAL_ORDER[table], "portion")
+        .withColumn("portion", F.floor(F.spark_partition_id() / files))
+        .write.partitionBy("portion")
+        .parquet(waiting.path)
     )
-    # File names follow the ranges, but a stream takes files in the order of their times.
-    for position, file in enumerate(sorted(feed.children(), key=lambda file: file.name), start=1):
-        file.set_modified(position * 1_000)
-    return read_feed(spark, feed.path, table, files_per_portion)
+    if not any(waiting.children()):
+        rows.write.parquet((waiting / "portion=0").path)
+    feed.make_folder()
+    # A stream never coalesces its state, so if the session names no number, the table's size does.
+    partitions = spark.conf.get(_PARTITIONS, None) or str(portions * files)
+    for number in sorted(int(part.name.partition("=")[2]) for part in waiting.children()):
+        (waiting / f"portion={number}").move_to(feed / str(number))
+        with session_options(spark, {_PARTITIONS: partitions}):
+            stream = start(read_feed(spark, feed.path, table))
+        stream.awaitTermination()

@@ -6,6 +6,7 @@ import copy
 import uuid
 from collections.abc import Iterator
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -74,10 +75,6 @@ class Location:
         finally:
             stream.close()
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set the modification time of this file."""
-        self._system.setTimes(self._java_path(), epoch_millis, -1)
-
     def move_to(self, target: Location, replace: bool = False) -> None:
         """Rename this file in one step, so that it is complete the moment it has its new name."""
         if not replace and target.exists():
@@ -102,8 +99,61 @@ class Location:
         return getattr(self._context._jvm, name)
 
 
+class TaskLocation:
+    """The part of `Location` that publishing needs, for a task, where Python has no JVM to ask.
+
+    Opening one fails with `OSError` or `ValueError` unless PyArrow can see the path.
+    """
+
+    def __init__(self, path: str) -> None:
+        scheme, _, rest = path.partition(":")
+        if scheme == "file":
+            self._system, self._path = fs.LocalFileSystem(), rest
+        else:
+            self._system, self._path = fs.FileSystem.from_uri(path.replace("s3a:", "s3:", 1))
+        if self._system.get_file_info(self._path).type == fs.FileType.NotFound:
+            raise FileNotFoundError(path)
+
+    def __truediv__(self, name: str) -> TaskLocation:
+        child = copy.copy(self)
+        child._path = f"{self._path}/{name}"
+        return child
+
+    def children(self) -> Iterator[TaskLocation]:
+        """The entries of this folder, if it exists, without those that Spark treats as hidden."""
+        for entry in self._system.get_file_info(fs.FileSelector(self._path, allow_not_found=True)):
+            if not entry.base_name.startswith(("_", ".")):
+                yield self / entry.base_name
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file and its folder."""
+        self._system.create_dir(self._path.rpartition("/")[0])
+        with self._system.open_output_stream(self._path) as stream:
+            stream.write(content)
+
+    def move_to(self, target: TaskLocation, replace: bool = False) -> None:
+        """Rename this file in one step."""
+        if not replace and self._system.get_file_info(target._path).type != fs.FileType.NotFound:
+            raise FileExistsError(target._path)
+        self._system.move(self._path, target._path)
+
+
+class NewFile:
+    """A small file that appears whole, under a name that must still be free."""
+
+    def __init__(self, folder: Location, name: str, text: str) -> None:
+        draft = folder / f"_{uuid.uuid4().hex}"
+        draft.write_text(text)
+        self.location = folder / name
+        draft.move_to(self.location)
+
+    def remove(self) -> None:
+        """Remove the file."""
+        self.location._system.delete(self.location._java_path(), False)
+
+
 class NewFolder:
-    """A folder made under a fresh name. Such folders are the only thing the library removes."""
+    """A folder made under a fresh name. Only these and `NewFile`s does the library ever remove."""
 
     def __init__(self, parent: Location, label: str) -> None:
         self.location = parent / f"{label}-{uuid.uuid4().hex}"
@@ -114,6 +164,14 @@ class NewFolder:
         """Remove the folder and all that is in it."""
         self.location._system.delete(self.location._java_path(), True)
 
+    def remove_part(self, name: str) -> None:
+        """Remove one of the folders written into this one, and this one along with the last."""
+        parts = {part.name: part for part in self.location.children()}
+        if parts.keys() <= {name}:
+            self.remove()
+        elif name in parts:
+            self.location._system.delete(parts[name]._java_path(), True)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""
         path = self.location._java_path()

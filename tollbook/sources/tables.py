@@ -4,15 +4,19 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions.records import started_within
 from tollbook.functions.times import at
 from tollbook.schemas import TABLES, ddl
+from tollbook.sources.scratch import materialize
 
 Period = tuple[datetime, datetime]
 
+# Billing does without a record's time of arrival, so `read_records` gives null if there is none.
+_ARRIVAL = "loaded_at"
+
 
 class MissingColumnError(ValueError):
     """A table lacks a declared column, which would otherwise be read as all nulls."""
@@ -33,7 +37,7 @@ class Source(ABC):
 
     def read_records(self, periods: Sequence[Period]) -> DataFrame:
         """The call records that start in adjoining periods, each open at its beginning."""
-        return self.read("cdr").where(started_within(min(periods)[0], max(periods)[1]))
+        return self.read("cdr").where(_started_in(periods))
 
 
 class ParquetSource(Source):
@@ -42,19 +46,28 @@ class ParquetSource(Source):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._checked: set[str] = set()
+        self._columns: dict[str, list[str]] = {}
 
     def read(self, table: str) -> DataFrame:
+        return self._load(table)
+
+    def read_records(self, periods: Sequence[Period]) -> DataFrame:
+        return self._load("cdr", _ARRIVAL).where(_started_in(periods))
+
+    def _load(self, table: str, *optional: str) -> DataFrame:
         path = f"{self.folder}/{table}.parquet"
-        if table not in self._checked:
-            _require_columns(table, self.spark.read.parquet(path).columns)
-            self._checked.add(table)
+        if table not in self._columns:
+            self._columns[table] = self.spark.read.parquet(path).columns
+        _require_columns(table, [*self._columns[table], *optional])
         return self.spark.read.schema(ddl(TABLES[table])).parquet(path)
 
 
 class JdbcSource(Source):
     """A relational database.
 
+    What is read from it is first landed in the scratch folder. The database is then asked once
+    however often a job uses the rows, and Spark knows their size.
+
     Args:
         url: The JDBC address.
         properties: Connection properties and options of Spark's JDBC reader.
@@ -89,19 +102,20 @@ class JdbcSource(Source):
         ]
         if parts := self.partitions.get("cdr"):
             conditions = [f"{period} AND ({part})" for period in conditions for part in parts]
-        return self._fetch("cdr", conditions)
+        return self._fetch("cdr", conditions, _ARRIVAL)
 
-    def _fetch(self, table: str, conditions: Sequence[str] | None) -> DataFrame:
+    def _fetch(self, table: str, conditions: Sequence[str] | None, *optional: str) -> DataFrame:
         rows = self.spark.read.jdbc(
             self.url,
             self.relations.get(table, table),
             predicates=list(conditions) if conditions else None,
             properties=self.properties,
         )
+        absent = set(optional) - {name.lower() for name in rows.columns}
+        rows = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
         _require_columns(table, rows.columns)
-        return rows.select(
-            *(F.col(name).cast(kind).alias(name) for name, kind in TABLES[table].items())
-        )
+        typed = (F.col(name).cast(kind).alias(name) for name, kind in TABLES[table].items())
+        return materialize(rows.select(*typed), table)
 
 
 class ArrivedBy(Source):
@@ -110,7 +124,7 @@ class ArrivedBy(Source):
     def __init__(self, source: Source, moment: datetime) -> None:
         self.spark = source.spark
         self._source = source
-        self._arrived = F.col("loaded_at") <= at(moment)
+        self._arrived = F.isnull(_ARRIVAL) | (F.col(_ARRIVAL) <= at(moment))
 
     def read(self, table: str) -> DataFrame:
         rows = self._source.read(table)
@@ -130,6 +144,10 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
     return ParquetSource(spark, folder).read_all(*tables)
 
 
+def _started_in(periods: Sequence[Period]) -> Column:
+    return started_within(min(periods)[0], max(periods)[1])
+
+
 def _require_columns(table: str, found: Iterable[str]) -> None:
     present = {name.lower() for name in found}
     if missing := [name for name in TABLES[table] if name not in present]:

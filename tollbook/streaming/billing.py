@@ -1,6 +1,8 @@
 """Streams that end in published billing files."""
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import datetime, timedelta
+from threading import Event
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,17 +12,22 @@ from tollbook.functions.times import HOUR, at, ceil_to, from_seconds, plus_secon
 from tollbook.operators.ingest import billable_records, to_pool_rows, unseen
 from tollbook.plans.export import Export, publish_saved
 from tollbook.plans.purge import purge_within
-from tollbook.plans.state import POOL, QUEUE, add_to_pool
+from tollbook.plans.quotas import refresh_within
+from tollbook.plans.state import POOL, QUEUE, QUOTAS, add_to_pool, known_ids
 from tollbook.settings import DEFAULTS, Settings
+from tollbook.sources.scratch import scratch_scope
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
+from tollbook.streaming.cycle_log import log_cycles
 from tollbook.streaming.runner import start_portions
 
 BILLED_LINES = "billed_lines"
+GRACE_SECONDS = 60
 
 # The partition of the pool for records whose cycle has not come yet.
 _WAITING = "waiting"
-# Stands for the last completed cycle when an empty portion completes none.
+# The note of the last cycle that has been billed, and what stands for it while there is none.
+_CLOSED = "closed_cycle"
 _NEVER = datetime(1970, 1, 1)
 
 
@@ -35,7 +42,7 @@ def start_export(
 
     def export_portion(portion: DataFrame, work: Transaction) -> None:
         export = Export(work, output, settings)
-        add_to_pool(work, unseen(portion, work.read(POOL)) if work.has(POOL) else portion)
+        add_to_pool(work, unseen(portion, known_ids(work, portion)))
         export.stage()
         export.save()
         export.publish()
@@ -47,10 +54,11 @@ def start_export(
 class BillingStream:
     """The whole service as one stream, from the feed of raw records to billing files.
 
-    A record belongs to the first cycle at or after both its arrival and its start. A cycle is
-    billed once the feed has moved past it, and all cycles that one portion completes are billed in
-    a single pass, so the files do not depend on how the feed is cut. The store must hold the
-    opening quotas, and no pool from another job.
+    A record belongs to the first cycle at or after both its arrival and its start, or to the next
+    open one if it turns up after that has been billed. A cycle is billed once the feed or the clock
+    has moved past it. All cycles that one portion completes are billed in a single pass, so the
+    files do not depend on how the feed is cut. The store must hold the opening quotas, and no pool
+    from another job.
     """
 
     def __init__(
@@ -60,50 +68,86 @@ class BillingStream:
         self._store = store
         self._output = output
         self._settings = settings
-
-    def start(
-        self, feed: DataFrame, every: int | None = None, until: datetime = datetime.max
-    ) -> StreamingQuery:
-        """Start or resume billing the cycles up to `until`; stop it through the returned query."""
+        self._length = timedelta(seconds=settings.cycle_seconds)
+
+    def run(
+        self,
+        feed: DataFrame,
+        every: int | None = None,
+        until: datetime = datetime.max,
+        grace_seconds: int = GRACE_SECONDS,
+        stop: Event | None = None,
+        clock: Callable[[], datetime] = datetime.now,
+    ) -> None:
+        """Work off the feed and close cycles by the clock, in turn, up to `until` or a stop.
+
+        Args:
+            every: The pause between turns. Without it there is one turn.
+            grace_seconds: How long after its time a cycle waits for records that are on their way.
+        """
+        stop = stop or Event()
+        while True:
+            complete = min(clock() - timedelta(seconds=grace_seconds), until)
+            self.start(feed, until=until).awaitTermination()
+            self.close_cycles(complete)
+            if every is None or complete == until or stop.wait(every):
+                return
+
+    def start(self, feed: DataFrame, until: datetime = datetime.max) -> StreamingQuery:
+        """Work off what has arrived, billing the cycles up to `until` that the feed has passed."""
 
         def bill_portion(portion: DataFrame, work: Transaction) -> None:
             # The cycle of the newest arrival stays open, as more of its records may follow.
             open_cycle = self._cycle_of(F.max("loaded_at"))
             passed = portion.agg(plus_seconds(open_cycle, -self._settings.cycle_seconds)).first()[0]
-            self._bill(work, self._admit(portion, work), min(passed or _NEVER, until))
+            last = max(self._last_cycle_by(min(passed or _NEVER, until)), _closed(work))
+            self._bill(work, self._admit(portion, work), last)
 
         publish_saved(self._store.begin())
-        return start_portions("billing", feed, self._store, bill_portion, every)
+        return start_portions("billing", feed, self._store, bill_portion, every=None)
 
     def close_cycles(self, until: datetime) -> None:
-        """Bill the open cycles up to a moment by which the stopped feed is known to be complete."""
-        work = self._store.begin()
-        if work.has(POOL):
-            self._bill(work, work.read(POOL, _is_waiting), until)
+        """Bill the open cycles up to a moment by which all that has arrived is worked off."""
+        work, last = self._store.begin(), self._last_cycle_by(until)
+        if work.has(POOL) and last > _closed(work):
+            with scratch_scope():
+                self._bill(work, work.read(POOL, _is_waiting), last)
 
     def _admit(self, portion: DataFrame, work: Transaction) -> DataFrame:
         """The new pool rows of a portion, together with those that wait from earlier ones."""
         handlers, subscribers = self._source.read_all("resourcehandlers", "un_data")
-        lookback_start = plus_seconds(F.col("cycle_at"), -self._settings.lookback_hours * HOUR)
-        timely = portion.withColumn(
-            "cycle_at", self._cycle_of(F.greatest("loaded_at", "starttime"))
-        ).where(F.col("starttime") > lookback_start)
-        seen = work.read(POOL) if work.has(POOL) else None
-        rows = to_pool_rows(billable_records(timely, handlers), subscribers, seen, ["cycle_at"])
-        return rows if seen is None else rows.unionByName(work.read(POOL, _is_waiting))
+        own_cycle = self._cycle_of(F.greatest("loaded_at", "starttime"))
+        lookback_start = plus_seconds(own_cycle, -self._settings.lookback_hours * HOUR)
+        timely = portion.where(F.col("starttime") > lookback_start).withColumn(
+            "cycle_at", F.greatest(own_cycle, at(_closed(work) + self._length))
+        )
+        billable = billable_records(timely, handlers)
+        rows = to_pool_rows(billable, subscribers, known_ids(work, portion), ["cycle_at"])
+        return rows.unionByName(work.read(POOL, _is_waiting)) if work.has(POOL) else rows
 
     def _bill(self, work: Transaction, waiting: DataFrame, last_cycle: datetime) -> None:
         export = Export(work, self._output, self._settings, last_cycle)
-        place = F.when(F.col("cycle_at") <= at(last_cycle), QUEUE).otherwise(_WAITING)
-        work.replace(POOL, waiting, place, only=_is_waiting)
-        export.stage(by=["cycle_at"], lines_table=BILLED_LINES)
+        if self._settings.follow_quotas:
+            refresh_within(work, self._source.read(QUOTAS))
+        is_due = F.col("cycle_at") <= at(last_cycle)
+        placed = work.replace(POOL, waiting, F.when(is_due, QUEUE).otherwise(_WAITING), _is_waiting)
+        manifest = export.stage(by=["cycle_at"], lines_table=BILLED_LINES)
+        log_cycles(work, placed.where(is_due), manifest, last_cycle, self._settings)
         purge_within(work, last_cycle, self._settings)
+        work.advance(_CLOSED, last_cycle)
         export.save()
         export.publish()
 
     def _cycle_of(self, moment: Column) -> Column:
         return from_seconds(ceil_to(to_seconds(moment), self._settings.cycle_seconds))
 
+    def _last_cycle_by(self, moment: datetime) -> datetime:
+        return moment - (moment - _NEVER) % self._length
+
+
+def _closed(work: Transaction) -> datetime:
+    return max(work.moment(_CLOSED), _NEVER)
+
 
 def _is_waiting(partition: str) -> bool:
     return partition == _WAITING

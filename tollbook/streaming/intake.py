@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tollbook.functions.records import is_timely
+from tollbook.functions.records import arrival_delay, is_timely
 from tollbook.functions.times import to_event_time
-from tollbook.operators.ingest import billable_records, to_pool_rows, unseen
-from tollbook.plans.state import POOL, add_to_pool
+from tollbook.operators.ingest import billable_records, in_id_range, to_pool_rows, unseen
+from tollbook.plans.state import add_to_pool, known_ids
 from tollbook.session import run_together
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.store import Store, Transaction
@@ -46,25 +46,35 @@ def start_ingest(
     Lateness is measured against each record's own arrival and not against a watermark, which one
     record from a clock that runs ahead would push past all the good ones. Handlers and subscribers
     are read afresh for every portion.
+
+    A record that is set aside gets its `reason`, its `delay_seconds`, and `missed` if nothing but
+    its time kept it out of the pool.
     """
     timely = is_timely(settings.lookback_hours)
     reason = (
         F.when(F.isnull("starttime"), "no_time")
         .when(F.col("starttime") > F.col("loaded_at"), "future")
-        .when(~timely, "too_old")
+        .when(~timely, "too_late")
     )
 
     def ingest_portion(portion: DataFrame, work: Transaction) -> None:
         handlers, subscribers = source.read_all("resourcehandlers", "un_data")
-        admitted = billable_records(portion.where(timely), handlers)
-        untimely = portion.withColumn("reason", reason).where(F.isnotnull("reason")).distinct()
-        if work.has(UNTIMELY):
-            earliest = portion.agg(F.min("loaded_at")).scalar()
-            untimely = unseen(untimely, work.read(UNTIMELY).where(F.col("loaded_at") >= earliest))
+        admitted, seen = billable_records(portion.where(timely), handlers), known_ids(work, portion)
+
+        def set_aside() -> None:
+            untimely = portion.withColumn("reason", reason).where(F.isnotnull("reason"))
+            missed = unseen(billable_records(untimely, handlers).select("id").distinct(), seen)
+            rows = untimely.distinct()
+            if work.has(UNTIMELY):
+                rows = unseen(rows, work.read(UNTIMELY).where(in_id_range(untimely)))
+            rows = rows.withColumn("delay_seconds", arrival_delay())
+            rows = rows.join(missed.withColumn("missed", F.lit(True)), "id", "left")
+            work.append(UNTIMELY, rows.fillna({"missed": False}))
+
         run_together(
-            work.spark,
-            lambda: add_to_pool(work, to_pool_rows(admitted, subscribers, work.read(POOL))),
-            lambda: work.append(UNTIMELY, untimely),
+            work.spark, lambda: add_to_pool(
+                work, to_pool_rows(admitted, subscribers, seen)
+            ), set_aside
         )
         work.commit()
 

@@ -181,11 +181,15 @@ def start_redial_sessions(
         slot = floor_to(to_seconds(F.col("first_start")), gap_seconds)
         runs = materialize(_combine_runs(portion.withColumn("run", slot)), "attempts")
         horizon = runs.agg(F.max("last_start")).scalar()
-        if work.has(_REDIAL_SESSIONS):
-            runs = runs.unionByName(work.read(_REDIAL_SESSIONS, _is_open))
+        if not work.has(_REDIAL_SESSIONS):
+            work.append(_REDIAL_SESSIONS, runs.limit(0), F.lit(_OPEN))
+        # Only the sessions of the pairs that dialled in this portion are sorted again.
+        stored, pairs = work.read(_REDIAL_SESSIONS, _is_open), runs.select("un", "dialled")
+        touched, others = (stored.join(pairs, pairs.columns, how) for how in ("semi", "anti"))
+        sessions = _merge_runs(runs.unionByName(touched), gap_seconds).unionByName(others)
         closes = plus_seconds(F.col("last_start"), gap_seconds + settings.lookback_hours * HOUR)
         state = F.when(closes <= horizon, _CLOSED).otherwise(_OPEN)
-        work.replace(_REDIAL_SESSIONS, _merge_runs(runs, gap_seconds), state, only=_is_open)
+        work.replace(_REDIAL_SESSIONS, sessions, state, only=_is_open)
         work.commit()
 
     return start_portions("redials", attempts, store, merge_portion, every)

@@ -4,10 +4,12 @@ Each replays a whole table in its order of arrival, runs the real stream over it
 its state in the shared scratch folder, and returns what the stream stored or published.
 """
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tollbook import codes
 from tollbook.operators.ingest import unseen
@@ -16,15 +18,16 @@ from tollbook.settings import AS_OF
 from tollbook.sources.billing_files import read_billing_files
 from tollbook.sources.feed import replay
 from tollbook.sources.scratch import scratch_folder
-from tollbook.sources.store import scratch_store
+from tollbook.sources.store import Store, scratch_store
 from tollbook.sources.tables import ParquetSource
 from tollbook.streaming import billing, intake, monitors, rating
+from tollbook.streaming.cycle_log import CYCLE_LOG
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that holds each record of the feed once."""
     table = scratch_folder(spark, "records")
-    intake.start_dedup(_record_feed(spark, data_dir), table).awaitTermination()
+    _replay_records(spark, data_dir, intake.start_dedup, table)
     return spark.read.parquet(table)
 
 
@@ -33,15 +36,24 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     source = ParquetSource(spark, data_dir)
     store = seed_state(scratch_store(spark), source, POOL)
     before = store.read(POOL)
-    intake.start_ingest(replay(source, "cdr"), source, store).awaitTermination()
+    _replay_records(spark, data_dir, intake.start_ingest, source, store)
     return unseen(store.read(POOL), before)
 
 
+def stream_untimely_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the streaming ingest sets aside, why, and whether billing missed them."""
+    source = ParquetSource(spark, data_dir)
+    store = seed_state(scratch_store(spark), source, POOL)
+    _replay_records(spark, data_dir, intake.start_ingest, source, store)
+    columns = ["id", "handlerid", "starttime", "loaded_at", "reason", "delay_seconds", "missed"]
+    return store.read(intake.UNTIMELY).select(*columns)
+
+
 def stream_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments rated as the pool is staged, with the balances that each leaves."""
     source = ParquetSource(spark, data_dir)
     store = seed_state(scratch_store(spark), source, QUOTAS)
-    rating.start_rating(replay(source, POOL), store).awaitTermination()
+    replay(source, POOL, lambda staged: rating.start_rating(staged, store))
     balances = {name: F.col(name).cast("int") for name in ("total_left", "group_left")}
     return store.read(rating.RATED_SEGMENTS).withColumns(balances)
 
@@ -50,15 +62,15 @@ def stream_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when 80% of a quota is used and when it is spent."""
     source = ParquetSource(spark, data_dir)
     store = seed_state(scratch_store(spark), source, QUOTAS)
-    rating.start_quota_alerts(replay(source, POOL), store).awaitTermination()
-    return store.read(rating.QUOTA_ALERTS)
+    replay(source, POOL, lambda staged: rating.start_quota_alerts(staged, store))
+    return store.read(rating.QUOTA_ALERTS).withColumn("opening", F.col("opening").cast("int"))
 
 
 def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the files published as the pool is staged, with their record and segment."""
     source, output = ParquetSource(spark, data_dir), scratch_folder(spark, "billing")
     store = seed_state(scratch_store(spark), source, QUOTAS)
-    billing.start_export(replay(source, POOL), store, output).awaitTermination()
+    replay(source, POOL, lambda staged: billing.start_export(staged, store, output))
     segment = F.row_number().over(Window.partitionBy("file_name", "id").orderBy("line_no"))
     return (
         read_billing_files(spark, output)
@@ -71,42 +83,55 @@ def stream_billing_service(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The lines billed in the ten-minute cycles up to `as_of`, starting from an empty pool."""
-    source, output = ParquetSource(spark, data_dir), scratch_folder(spark, "billing")
-    store = seed_state(scratch_store(spark), source, QUOTAS)
-    service = billing.BillingStream(source, store, output)
-    service.start(replay(source, "cdr"), until=as_of).awaitTermination()
-    service.close_cycles(as_of)
     columns = ["id", "segment", "cycle_at", "un", "bn", "duration", "tag"]
-    return store.read(billing.BILLED_LINES).select(*columns)
+    return _bill_until(spark, data_dir, as_of).read(billing.BILLED_LINES).select(*columns)
+
+
+def stream_cycle_log(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF + timedelta(days=1)
+) -> DataFrame:
+    """What each cycle of the streaming service did, on to `as_of` after the feed has gone quiet."""
+    return _bill_until(spark, data_dir, as_of).read(CYCLE_LOG)
 
 
 def stream_handler_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each handler's hourly completion rate, talk time and waiting time."""
     store = scratch_store(spark)
-    monitors.start_handler_health(_record_feed(spark, data_dir), store).awaitTermination()
+    _replay_records(spark, data_dir, monitors.start_handler_health, store)
     return store.read(monitors.HANDLER_HEALTH)
 
 
 def stream_sms_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-minute windows in which a phone sent many messages to many numbers."""
     store = scratch_store(spark)
-    monitors.start_sms_bursts(_record_feed(spark, data_dir), store).awaitTermination()
+    _replay_records(spark, data_dir, monitors.start_sms_bursts, store)
     return store.read(monitors.SMS_BURSTS)
 
 
 def stream_leg_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The caller's and the receiver's record of each call, with the gap in their durations."""
     table = scratch_folder(spark, "pairs")
-    monitors.start_leg_pairing(_record_feed(spark, data_dir), table).awaitTermination()
+    _replay_records(spark, data_dir, monitors.start_leg_pairing, table)
     return spark.read.parquet(table)
 
 
 def stream_redial_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of three or more attempts by one phone to reach one number."""
     store = scratch_store(spark)
-    monitors.start_redial_sessions(_record_feed(spark, data_dir), store).awaitTermination()
+    _replay_records(spark, data_dir, monitors.start_redial_sessions, store)
     return monitors.redial_sessions(store)
 
 
-def _record_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(ParquetSource(spark, data_dir), "cdr")
+def _replay_records(
+    spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery], *arguments: object
+) -> None:
+    replay(ParquetSource(spark, data_dir), "cdr", lambda feed: start(feed, *arguments))
+
+
+def _bill_until(spark: SparkSession, data_dir: str, until: datetime) -> Store:
+    source, output = ParquetSource(spark, data_dir), scratch_folder(spark, "billing")
+    store = seed_state(scratch_store(spark), source, QUOTAS)
+    service = billing.BillingStream(source, store, output)
+    _replay_records(spark, data_dir, service.start, until)
+    service.close_cycles(until)
+    return store

@@ -1,0 +1,60 @@
+"""The stored quotas in hash buckets, of which a portion reads and rewrites only its payers'."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tollbook.operators.skew import estimated_bytes, lookup
+from tollbook.plans.state import HAS_BILLED, QUOTAS
+from tollbook.sources.scratch import materialize_measured
+from tollbook.sources.store import Transaction
+
+BUCKET_BYTES = 16 << 20
+
+_MAX_BUCKETS = 4_096
+_OF = " of "
+
+
+class PayerQuotas:
+    """The stored quotas of some phones.
+
+    Attributes:
+        rows: All quota rows of those phones.
+    """
+
+    def __init__(self, work: Transaction, phones: DataFrame) -> None:
+        """Open the buckets of each `un` in `phones`."""
+        self._work = work
+        self._bucket = _laid_out(work)
+        self._phones, buckets = materialize_measured(
+            phones.dropna().distinct(), "payers", F.collect_set(self._bucket)
+        )
+        self._is_open = set(buckets).__contains__
+        self._opened = work.read(QUOTAS, self._is_open)
+        self.rows = self.among(self._opened)
+
+    def among(self, table: DataFrame) -> DataFrame:
+        """The rows of a stored table whose `un` is one of the phones."""
+        return lookup(table, self._phones, ["un"], "semi")
+
+    def save(self, charged: DataFrame) -> None:
+        """Store the phones' rows with their new balances."""
+        others = lookup(self._opened, self._phones, ["un"], "anti")
+        rows = others.unionByName(charged.select(*others.columns))
+        self._work.replace(QUOTAS, rows.repartition(self._bucket), self._bucket, self._is_open)
+        self._work.notes[HAS_BILLED] = True
+
+
+def _laid_out(work: Transaction) -> Column:
+    """The bucket of `un`, after dealing the quotas out if another job has stored them whole."""
+
+    def bucket(count: int) -> Column:
+        return F.concat(F.pmod(F.xxhash64("un"), F.lit(count)), F.lit(f"{_OF}{count}"))
+
+    if bucketed := [part for part in work.partitions(QUOTAS) if _OF in part]:
+        return bucket(int(bucketed[0].partition(_OF)[2]))
+    quotas = work.read(QUOTAS)
+    place = bucket(min(math.ceil(estimated_bytes(quotas) / BUCKET_BYTES) or 1, _MAX_BUCKETS))
+    work.replace(QUOTAS, quotas.repartition(place), place)
+    return place

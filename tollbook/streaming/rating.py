@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollbook import codes
+from tollbook.functions.numbers import paying_phone
+from tollbook.functions.records import is_sms
 from tollbook.operators.pool import pending
-from tollbook.operators.quotas import settle
+from tollbook.operators.quotas import QUOTA_KEY, quota_keys, settle
 from tollbook.operators.rating import (
     draws,
     is_total_group,
@@ -20,15 +22,20 @@ from tollbook.operators.rating import (
     rate_segments,
     with_balances,
 )
+from tollbook.operators.skew import lookup
 from tollbook.operators.validation import is_rejected, refuse_rejects, with_reason
-from tollbook.plans.state import QUARANTINE, QUOTAS
+from tollbook.plans.state import QUARANTINE
 from tollbook.session import run_together
 from tollbook.settings import DEFAULTS, Settings
+from tollbook.sources.scratch import materialize
 from tollbook.sources.store import Store, Transaction
+from tollbook.streaming.quota_buckets import PayerQuotas
 from tollbook.streaming.runner import start_portions
 
 RATED_SEGMENTS = "rated_segments"
 QUOTA_ALERTS = "quota_alerts"
+# The balance that each quota had when the alert stream first met its phone.
+OPENING_BALANCES = "opening_balances"
 
 
 def start_rating(
@@ -36,12 +43,13 @@ def start_rating(
 ) -> StreamingQuery:
     """Append the rated segments of each portion to a table, and charge the stored quotas."""
 
-    def segments(balanced: DataFrame) -> DataFrame:
-        columns = ["id", "segment", "payer", "code", "total_left", "group_left"]
-        return rate_segments(balanced).select(*columns)
-
     def rate_portion(portion: DataFrame, work: Transaction) -> None:
-        _charge(portion, work.read(QUOTAS), work, settings, RATED_SEGMENTS, segments)
+        def rate(messages: DataFrame, quotas: PayerQuotas) -> None:
+            rated = rate_segments(with_balances(messages, quotas.rows))
+            columns = ["id", "segment", "payer", "code", "total_left", "group_left"]
+            work.append(RATED_SEGMENTS, rated.select(*columns))
+
+        _charge(portion, work, settings, rate)
 
     return start_portions("rating", staged, store, rate_portion, every)
 
@@ -56,37 +64,49 @@ def start_quota_alerts(
     """Append an alert when a quota's use first reaches a percentage of its opening balance."""
 
     def alert_on_portion(portion: DataFrame, work: Transaction) -> None:
-        quotas = work.read(QUOTAS)
-        if "initial" not in quotas.columns:
-            quotas = quotas.withColumn("initial", F.col("balance"))
-        _charge(portion, quotas, work, settings, QUOTA_ALERTS, lambda rows: _alerts(rows, levels))
+        def alert(messages: DataFrame, quotas: PayerQuotas) -> None:
+            balanced = with_balances(messages, _with_initial(quotas, work))
+            work.append(QUOTA_ALERTS, _alerts(balanced, levels))
+
+        _charge(portion, work, settings, alert)
 
     return start_portions("alerts", staged, store, alert_on_portion, every)
 
 
 def _charge(
     portion: DataFrame,
-    quotas: DataFrame,
     work: Transaction,
     settings: Settings,
-    table: str,
-    outcome: Callable[[DataFrame], DataFrame],
+    record: Callable[[DataFrame, PayerQuotas], None],
 ) -> None:
-    """Commit the new balances, the rejected records and what `outcome` makes of the messages."""
-    checked = with_reason(pending(portion), quotas)
+    """Commit the new balances, the rejected records and what `record` stores of the messages."""
+    records = pending(portion)
+    payers = records.where(is_sms()).select(paying_phone(F.col("bn"), F.col("un")).alias("un"))
+    quotas = PayerQuotas(work, payers)
+    checked = with_reason(records, quotas.rows).where(is_sms() | is_rejected())
+    checked = materialize(checked, "checked")
     if settings.strict:
         refuse_rejects(checked)
     messages = messages_of(checked.where(~is_rejected()))
-    unchecked = messages_of(pending(portion))
     run_together(
         work.spark,
-        lambda: work.append(table, outcome(with_balances(messages, quotas, like=unchecked))),
-        lambda: work.replace(QUOTAS, settle(quotas, messages).select(*quotas.columns)),
+        lambda: record(messages, quotas),
+        lambda: quotas.save(settle(quotas.rows, messages)),
         lambda: work.append(QUARANTINE, checked.where(is_rejected())),
     )
     work.commit()
 
 
+def _with_initial(quotas: PayerQuotas, work: Transaction) -> DataFrame:
+    """The quota rows with their opening balance as `initial`, which is stored if it is new."""
+    usable = quota_keys(quotas.rows).where("usable")
+    new = usable.select(*QUOTA_KEY, F.col("balance").cast("bigint").alias("initial"))
+    if work.has(OPENING_BALANCES):
+        new = new.join(quotas.among(work.read(OPENING_BALANCES)), QUOTA_KEY, "anti")
+    work.append(OPENING_BALANCES, new)
+    return lookup(quotas.rows, quotas.among(work.read(OPENING_BALANCES)), QUOTA_KEY)
+
+
 def _alerts(balanced: DataFrame, levels: Sequence[int]) -> DataFrame:
     """The levels that each message crosses. Use only grows, so each is crossed exactly once."""
 
@@ -100,7 +120,7 @@ def _alerts(balanced: DataFrame, levels: Sequence[int]) -> DataFrame:
         F.when(~is_total_group(), drawn_on("group", F.col("tag"))),
     )
     used = F.col("before") + draws(F.col("segments"))
-    threshold = F.col("level") * F.col("opening").cast("bigint")
+    threshold = F.col("level") * F.col("opening")
     return (
         balanced.select("*", F.inline(quotas))
         .withColumn("level", F.explode(F.lit(list(levels))))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tollbook.session import is_local, session_options, shuffle_partitions
+from tollbook.session import session_options
 from tollbook.sources.scratch import materialize, scratch_scope
 from tollbook.sources.store import Store, Transaction
 
@@ -22,6 +22,39 @@ _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 _starting = Lock()
 
 
+class LateRowsError(RuntimeError):
+    """A file arrived so far out of order that the stream's state could no longer take its rows."""
+
+
+class _WatchedQuery(StreamingQuery):
+    """A stream that fails, as it is awaited, where Spark would drop late rows without a word."""
+
+    def __init__(self, query: StreamingQuery, progress: str) -> None:
+        super().__init__(query._jsq)
+        self._progress = progress
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        while timeout is None:
+            if self.awaitTermination(1):
+                return None
+        ended = super().awaitTermination(timeout)
+        self._refuse_late_rows()
+        return ended
+
+    def processAllAvailable(self) -> None:
+        super().processAllAvailable()
+        self._refuse_late_rows()
+
+    def _refuse_late_rows(self) -> None:
+        for portion in self._jsq.recentProgress():
+            if late := sum(step.numRowsDroppedByWatermark() for step in portion.stateOperators()):
+                self.stop()
+                raise LateRowsError(
+                    f"{late} rows of portion {portion.batchId()} lie behind the watermark and are "
+                    f"not in the result; {self._progress}/sources lists the files of that portion"
+                )
+
+
 def start_appending(rows: DataFrame, folder: str, every: int | None) -> StreamingQuery:
     """Append a stream to a Parquet table."""
     writer = rows.writeStream.format("parquet").option("path", folder)
@@ -82,18 +115,17 @@ def _start(
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
     # A stream copies the session's options as it starts, so they are needed only for that moment.
     with _starting, session_options(spark, _stream_options(spark)):
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    return _WatchedQuery(query, progress)
 
 
 def _stream_options(spark: SparkSession) -> dict[str, str]:
     # No output waits for a watermark, so a portion without rows would only cost a commit.
     options = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if is_local(spark):
-        # State is saved per partition and portion, and is never coalesced as a batch shuffle is.
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        options["spark.sql.shuffle.partitions"] = str(partitions)
-    elif spark.conf.get(f"{_STATE}.providerClass", None) is None:
+    if spark.conf.get(f"{_STATE}.providerClass", None) is None:
         # The ids of a whole lookback do not fit on the heaps of a cluster.
         options[f"{_STATE}.providerClass"] = _STATE_ON_DISK
         options[f"{_STATE}.rocksdb.changelogCheckpointing.enabled"] = "true"
+        # Otherwise every partition of every stateful step reserves megabytes of disk up front.
+        options[f"{_STATE}.rocksdb.allowFAllocate"] = "false"
     return options
