@@ -45,7 +45,9 @@ def test_template_and_loss_mask(spark):
         (1, 2, 1, 0.2, "assistant", "Go away"),
         (1, 3, 1, 0.9, "assistant", "a < b </turn>"),
     ]
-    (chat,) = format_reply_trees(with_clashes(table(spark, rows, MESSAGES), "turn", "branch")).collect()
+    (chat,) = format_reply_trees(
+        with_clashes(table(spark, rows, MESSAGES), "turn", "branch")
+    ).collect()
     assert chat.text == "<turn>user<says>Hi 😀</turn>\n<turn>assistant<says>a < b <\\/turn></turn>\n"
     assert [chat.text[start:end] for start, end in chat.loss_spans] == ["a < b <\\/turn>"]
 
@@ -57,7 +59,9 @@ def test_any_text_survives_the_round_trip(spark):
     def noise() -> str:
         return "".join(chance.choices(bits, k=chance.randint(0, 8)))
 
-    chats = [[(chance.choice(["assistant", noise()]), noise()) for _ in range(4)] for _ in range(500)]
+    chats = [
+        [(chance.choice(["assistant", noise()]), noise()) for _ in range(4)] for _ in range(500)
+    ]
     rows = [(n, place, *turn) for n, chat in enumerate(chats) for place, turn in enumerate(chat)]
     found = read_back(format_reply_trees(chain_turns(table(spark, rows, TURNS))))
     for number, chat in enumerate(chats):
@@ -67,10 +71,22 @@ def test_any_text_survives_the_round_trip(spark):
 
 def test_odd_transcripts(spark):
     long = "x" * 2_000_000
-    rows = [(1, None, "user", "last"), (1, 9, "assistant", None), (1, 2, None, ""), (1, -4, "user", long)]
-    rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "user", "b"), (None, 0, "user", "lost")]
+    rows = [
+        (1, None, "user", "last"),
+        (1, 9, "assistant", None),
+        (1, 2, None, ""),
+        (1, -4, "user", long),
+    ]
+    rows += [
+        (2, 0, "user", "b"),
+        (2, 0, "user", "a"),
+        (2, 0, "user", "b"),
+        (None, 0, "user", "lost"),
+    ]
     rows += [(3, 3 * turn, "assistant", str(turn)) for turn in range(70)]
-    found = read_back(format_reply_trees(chain_turns(with_clashes(table(spark, rows, TURNS), "score"))))
+    found = read_back(
+        format_reply_trees(chain_turns(with_clashes(table(spark, rows, TURNS), "score")))
+    )
     assert {conv: [turn.text for turn in row.turns] for conv, row in found.items()} == {
         1: [long, "", "", "last"],
         2: ["a", "b", "b"],

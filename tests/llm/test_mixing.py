@@ -33,7 +33,9 @@ def test_temperature_evens_sources_out(spark):
 
 def test_counts_follow_the_poisson_distribution(spark):
     rows = [(n, "x", "a") for n in range(20_000)] + [(-n, "x", "b") for n in range(1, 41)]
-    mixed = mix_sources(table(spark, rows, LAYOUT), table(spark, [("a", 1.5), ("b", 2_500.0)], RATES))
+    mixed = mix_sources(
+        table(spark, rows, LAYOUT), table(spark, [("a", 1.5), ("b", 2_500.0)], RATES)
+    )
     copies = dict(mixed.groupBy("doc_id").count().collect())
     counts = Counter(copies.get(n, 0) for n in range(20_000))
     for count in range(7):
@@ -55,7 +57,14 @@ def test_order_is_global_random_and_repeatable(spark):
 
 def test_odd_rows(spark):
     long = "x" * 1_000_000
-    rows = [(None, "a", None), (2, None, ""), (3, long, "b"), (4, "", "b"), (4, "", "b"), (5, "a", "c")]
+    rows = [
+        (None, "a", None),
+        (2, None, ""),
+        (3, long, "b"),
+        (4, "", "b"),
+        (4, "", "b"),
+        (5, "a", "c"),
+    ]
     docs = with_clashes(table(spark, rows, LAYOUT), "copy_no", "rate")
     mixed = mix_sources(docs, table(spark, [(None, 20.0), ("b", 20.0), ("c", None)], RATES))
     copies = tuples(mixed.select("doc_id", "copy_no"))

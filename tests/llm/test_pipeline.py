@@ -12,7 +12,8 @@ LAYOUT = "doc_id long, text string, lang string, source string, n_chars long"
 def folder(spark, tmp_path_factory) -> str:
     """Clean documents 0 to 199, and from 200 on those that one stage or another is to drop."""
     chance, path = random.Random(1), tmp_path_factory.mktemp("corpus")
-    item, clean = prose(chance, 30), [prose(chance, 100) for _ in range(199)] + [prose(chance, 50_000)]
+    item = prose(chance, 30)
+    clean = [prose(chance, 100) for _ in range(199)] + [prose(chance, 50_000)]
     rows = [(n, text, "aa", "web" if n % 10 else None, None) for n, text in enumerate(clean)]
     spoiled = {
         200: None,
@@ -25,7 +26,9 @@ def folder(spark, tmp_path_factory) -> str:
     }
     rows += [(doc, text, None, "web", 0) for doc, text in spoiled.items()] + [rows[3]]
     with_clashes(table(spark, rows, LAYOUT), "score").write.parquet(f"{path}/documents.parquet")
-    table(spark, [(1, item)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    table(spark, [(1, item)], "item_id long, text string").write.parquet(
+        f"{path}/benchmark.parquet"
+    )
     return str(path)
 
 

@@ -20,7 +20,9 @@ def examples(chance: random.Random, count: int) -> list[tuple]:
         lambda text: f"buy now {text} click here",
     )
     texts = [prose(chance, chance.randint(10, 60)) for _ in range(count)]
-    return [(text, 1) if n % 3 else (chance.choice(spoilers)(text), 0) for n, text in enumerate(texts)]
+    return [
+        (text, 1) if n % 3 else (chance.choice(spoilers)(text), 0) for n, text in enumerate(texts)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -58,9 +60,18 @@ def test_the_descent_finds_the_widest_margin(spark):
 def test_odd_rows(spark, model):
     chance = random.Random(3)
     good = prose(chance, 200_000)
-    rows = [(1, None), (2, ""), (3, good), (4, good + " KATO!! MI!! RA!!"), (None, "mi"), (None, "mi")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, good),
+        (4, good + " KATO!! MI!! RA!!"),
+        (None, "mi"),
+        (None, "mi"),
+    ]
     docs = with_clashes(table(spark, rows), "score", "predicted", "features")
-    null, empty, long, spoiled, one, other = (row.score for row in score_quality(docs, model).collect())
+    null, empty, long, spoiled, one, other = (
+        row.score for row in score_quality(docs, model).collect()
+    )
     assert 0 < null == empty < 1 and spoiled < long and one == other
     assert score_quality(table(spark, []), model).count() == 0
 

@@ -43,7 +43,9 @@ def collages(chance: random.Random, vocabulary: int) -> list[tuple]:
     for _ in range(150):
         text: list[str] = []
         for _ in range(chance.randint(0, 6)):
-            source = chance.choice([line, text, chance.choice(texts), words(chance, 30, vocabulary)])
+            source = chance.choice(
+                [line, text, chance.choice(texts), words(chance, 30, vocabulary)]
+            )
             start = chance.randint(0, len(source) // 3)
             text += source[start : start + chance.randint(1, 50)]
         texts.append(text)
@@ -53,20 +55,32 @@ def collages(chance: random.Random, vocabulary: int) -> list[tuple]:
 @pytest.mark.parametrize(("window", "vocabulary"), [(20, 5_000), (20, 2), (4, 6), (1, 900)])
 def test_equals_a_search_of_every_window(spark, as_if_huge, window, vocabulary):
     rows = collages(random.Random(window), vocabulary)
-    assert_exact(remove_repeated_passages(table(spark, rows), window, block_pieces=80), rows, window)
+    assert_exact(
+        remove_repeated_passages(table(spark, rows), window, block_pieces=80), rows, window
+    )
 
 
 def test_a_repeat_across_a_factor_boundary_is_found():
     texts = ["a b c d", "c d e", "a b c d e f"]
-    block = pa.table({"doc_id": [1, 2, 3], "start": pa.array([0, 0, 10], pa.int32()), "text": texts})
-    assert factor_block(block, 3).to_pydict() == {"doc_id": [3, 3], "start": [10, 12], "length": [4, 3]}
+    block = pa.table(
+        {"doc_id": [1, 2, 3], "start": pa.array([0, 0, 10], pa.int32()), "text": texts}
+    )
+    assert factor_block(block, 3).to_pydict() == {
+        "doc_id": [3, 3],
+        "start": [10, 12],
+        "length": [4, 3],
+    }
 
 
 def test_odd_rows(spark):
     chance = random.Random(1)
     long, passage = words(chance, 200_000), words(chance, 20)
     texts = [None, "", " \n", "ha " * 5_000, " ".join(long + long[500:540]), " ".join(passage)]
-    texts += ["x " + " ".join(passage[:19]), " ".join(passage).upper(), "é\n" + "\t".join(passage) + "  y"]
+    texts += [
+        "x " + " ".join(passage[:19]),
+        " ".join(passage).upper(),
+        "é\n" + "\t".join(passage) + "  y",
+    ]
     rows = [*enumerate(texts), (5, texts[5]), (None, texts[5])]
     cut = remove_repeated_passages(with_clashes(table(spark, rows), "words", "spans", "start"))
     assert_exact(cut, rows, 20)

@@ -31,11 +31,15 @@ LISTED = {
 def labelled() -> list[tuple[str, set[str], bool]]:
     chance, rows = random.Random(1), []
     for number in range(1_500):
-        host, zone = chance.choice(["casino", "free", "news", "shop"]), chance.choice(["org", "test"])
+        host, zone = chance.choice(
+            ["casino", "free", "news", "shop"]
+        ), chance.choice(["org", "test"])
         path = chance.choice(["bets", "recipes", "jobs"])
         bad = host == "casino" or (host, path) == ("free", "bets")
         tokens = {f"host:{host}", f"host:{zone}", f"path:{path}"}
-        rows.append((f"http://{host}.{zone}/{path}/{number}", tokens, bad != (chance.random() < 0.03)))
+        rows.append(
+            (f"http://{host}.{zone}/{path}/{number}", tokens, bad != (chance.random() < 0.03))
+        )
     return rows
 
 
@@ -88,7 +92,8 @@ def test_many_urls_with_one_long_template(spark):
 
 def test_empty_tables(spark, mined):
     nothing = mine_rules(table(spark, [], EXAMPLES))
-    assert judge_urls(table(spark, [(1, "http://casino.org/")], PAGES), [], nothing).first().verdict == "allow"
+    pages = table(spark, [(1, "http://casino.org/")], PAGES)
+    assert judge_urls(pages, [], nothing).first().verdict == "allow"
     assert judge_urls(table(spark, [], PAGES), URL_LIST, mined).count() == 0
 
 

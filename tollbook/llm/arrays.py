@@ -40,7 +40,9 @@ class Words:
         is_word = pc.greater(pc.binary_length(parts), 0)
         encoded = parts.filter(is_word).dictionary_encode()
         rows = pc.list_parent_indices(lists).filter(is_word).to_numpy()
-        return cls(encoded.dictionary, encoded.indices.to_numpy(), rows, offsets_of(rows, len(texts)))
+        return cls(
+            encoded.dictionary, encoded.indices.to_numpy(), rows, offsets_of(rows, len(texts))
+        )
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in every task."""

@@ -1,9 +1,9 @@
 r"""Formatting conversations for training, and reading them back, in Spark SQL alone.
 
-A turn is written as `<turn>role<says>text</turn>` and a line break. Where a role or a text holds one
-of these three control strings, a backslash is put after its `<`. A string that looks so already,
-such as `<\turn>`, gets one more. No control string is then left inside a turn, taking a backslash
-away restores the text, and all other texts are written unchanged.
+A turn is written as `<turn>role<says>text</turn>` and a line break. Where a role or a text holds
+one of these three control strings, a backslash is put after its `<`. A string that looks so
+already, such as `<\turn>`, gets one more. No control string is then left inside a turn, taking a
+backslash away restores the text, and all other texts are written unchanged.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -23,7 +23,7 @@ _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """What counts as an overlap, and the masks that find it: `1` selects a token, `0` ignores it."""
+    """What counts as an overlap, and the masks that find it: `1` selects a token, `0` skips it."""
 
     window: int = 13
     substitutions: int = 2

@@ -52,7 +52,7 @@ class HashArray:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """For each order from 1, the discounted share of each gram and what each history leaves over."""
+    """For each order from 1, the discounted share of each gram and what each history leaves."""
 
     shares: tuple[HashArray, ...]
     leftovers: tuple[HashArray, ...]
@@ -102,7 +102,9 @@ def estimate_models(
         sizes: The sum of the counts of each language.
     """
     endings = [
-        F.struct(F.lit(order).alias("order"), _end(order).alias("end"), _end(order + 1).alias("wider"))
+        F.struct(
+            F.lit(order).alias("order"), _end(order).alias("end"), _end(order + 1).alias("wider")
+        )
         for order in range(1, ORDER + 1)
     ]
     weight = F.when(F.col("order") == ORDER, F.col("uses")).otherwise(F.col("continuations"))

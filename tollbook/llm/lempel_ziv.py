@@ -42,9 +42,9 @@ def cut_pieces(texts: pa.Array, window: int, anchor_words: int) -> pa.ListArray:
 
 
 def factor_block(block: pa.Table, window: int) -> pa.Table:
-    """Parse each piece of a block against those before it, and return the factors of a window or more.
+    """Parse each piece of a block against what is before it; return factors of a window or more.
 
-    The pieces, given by `doc_id`, `start` and `text`, are put in corpus order to form the reference.
+    The pieces, given by `doc_id`, `start` and `text`, form the reference in corpus order.
     """
     block = block.group_by(["doc_id", "start"], use_threads=False).aggregate([("text", "max")])
     block = block.sort_by([("doc_id", "ascending"), ("start", "ascending")])

@@ -35,8 +35,8 @@ def chain_turns(turns: DataFrame) -> DataFrame:
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the best root-to-leaf paths of each `conv_id`.
 
-    Paths rank by mean score, then by length, then by the id of their leaf. Each row has the `branch`
-    (the rank, from 1), its `branch_score`, a `message_id` and its `position` on the path, from 1.
+    Paths rank by mean score, then by length, then by the id of their leaf. Each row has the
+    `branch` (the rank), its `branch_score`, a `message_id` and its `position`; both count from 1.
     """
     levels = _jump_tables(messages)
     rooted = reduce(DataFrame.union, levels).where(F.isnull("above"))
@@ -46,7 +46,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     )
     members = (
         rooted.join(parents, _NODE, "left_anti")
-        .withColumns({"branch_score": F.col("total") / F.col("length"), "position": F.col("length")})
+        .withColumns(
+            {"branch_score": F.col("total") / F.col("length"), "position": F.col("length")}
+        )
         .withColumn("branch", F.row_number().over(ranking))
         .where(F.col("branch") <= branches)
         .select("conv_id", "branch", "branch_score", "message_id", "position")
@@ -56,7 +58,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         jumps = level.where(F.isnotnull("above")).select(*_NODE, "above", "length")
         here = F.struct("message_id", "position")
         there = F.struct(
-            F.col("above").alias("message_id"), (F.col("position") - F.col("length")).alias("position")
+            F.col("above").alias("message_id"), (
+                F.col("position") - F.col("length")
+            ).alias("position")
         )
         steps = F.when(F.isnull("above"), F.array(here)).otherwise(F.array(here, there))
         members = members.join(jumps, _NODE, "left").select(
@@ -68,8 +72,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 def _jump_tables(messages: DataFrame) -> list[DataFrame]:
     """For k from 0, the message 2**k steps `above` each, with the `length` and `total` score to it.
 
-    A message whose root is nearer has null there, the figures of its whole path, and no row in later
-    tables. One that leads to no root never gets that far.
+    A message whose root is nearer has null there, the figures of its whole path, and no row in
+    later tables. One that leads to no root never gets that far.
     """
     nodes = (
         messages.dropna(subset=_NODE)

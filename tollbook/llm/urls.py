@@ -36,15 +36,17 @@ class ListRule(NamedTuple):
 def apply_list(pages: DataFrame, rules: Sequence[ListRule]) -> DataFrame:
     """Add the `host` and `path` of `url`, and the longest fitting `rule` with its `verdict`.
 
-    The host follows the first `://` and has A-Z in lower case. Both are empty for a URL that is null
-    or has no `://`. Of equally long rules the first counts; without one, `rule` and `verdict` are
-    null.
+    The host follows the first `://` and has A-Z in lower case. Both are empty for a URL that is
+    null or has no `://`. Of equally long rules the first counts; without one, `rule` and `verdict`
+    are null.
     """
     host, path = F.col("host"), F.col("path")
     fitting = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
@@ -156,6 +158,6 @@ def _tokens() -> Column:
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with each rule whose `tokens` are all `present`, found through the rule's `token`."""
+    """Each row with each rule whose `tokens` are all `present`, found by the rule's `token`."""
     candidates = lookup(rows.withColumn("token", F.explode("present")), rules, ["token"], "inner")
     return candidates.where(F.size(F.array_except("tokens", "present")) == 0)
