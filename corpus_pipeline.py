@@ -27,7 +27,7 @@ def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by 80% similarity of their 5-word shingles, keep the one with the least id."""
+    """Of texts linked by 80% similarity of their 5-word shingles, keep that with the least id."""
     return drop_near_duplicates(docs)
 
 
