@@ -70,24 +70,30 @@ def test_loose_groups_and_chains(spark, as_if_huge):
     for _ in range(60):
         chain.append(edited(chance, chain[-1], chance.randint(1, 2)))
     rows = numbered(chance, [*loose, *chain, *[loose[0]] * 50, *(words(chance, 30) for _ in chain)])
-    assert_exact(group_near_duplicates(table(spark, rows), Similarity(85), tile_side=20), rows, 85)
+    assert_exact(
+        group_near_duplicates(table(spark, rows), Similarity(85), block_texts=20), rows, 85
+    )
 
 
 def test_dense_groups_whose_pivots_link_to_none_of_them(spark):
-    # With one row per band every bucket is crowded, and led by a text from outside the small groups.
+    # With one row per band every bucket is crowded, and led by a text of the one large group.
     chance = random.Random(4)
     original = words(chance, 400)
     centres = [original] * 10 + [edited(chance, original, 4) for _ in range(5)]
     texts = [[*centre, f"end{chance.random()}"] for centre in centres for _ in range(25)]
     rows = numbered(chance, texts)
-    assert_exact(group_near_duplicates(table(spark, rows), Similarity(95, band_rows=1)), rows, 95)
+    assert_exact(
+        group_near_duplicates(table(spark, rows), Similarity(95, band_rows=1), 30), rows, 95
+    )
 
 
 def test_odd_rows_and_the_threshold(spark):
     chance = random.Random(5)
     long, short = words(chance, 200_000), words(chance, 24)
     texts = [None, "", " \t", "A b", "a\nB ", "a b c", "É", "é", "a\N{NO-BREAK SPACE}b"]
-    texts += map(" ".join, [long, edited(chance, long, 900), long[:100_000] + words(chance, 100_000)])
+    texts += map(
+        " ".join, [long, edited(chance, long, 900), long[:100_000] + words(chance, 100_000)]
+    )
     texts += map(" ".join, [short, short[:20], short[5:], ["ha"] * 6, ["ha"] * 60])
     rows = [*enumerate(texts), (3, "A b"), (None, "a b")]
     docs = with_clashes(table(spark, rows), "n_shingles", "buckets", "kept")

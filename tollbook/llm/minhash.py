@@ -7,7 +7,7 @@ circularly by k, so a shingle's values for all coordinates are one contiguous st
 
 import math
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,13 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_128_digest
 
-from tollbook.llm.arrays import Words, as_bytes, distinct, gram_hashes, mix, struct_array
+from tollbook.llm.arrays import Words, distinct, gram_hashes, mix, struct_array
 
 SKETCH = "n_shingles long, set_hash binary, buckets array<long>, parity binary"
 
 _UNIVERSE = 1 << 20
 _SHINGLES_AT_ONCE = 1024
+_SETS_AT_HAND = 16
 _LEAST_PARITY_BITS = 512
 _MOST_PARITY_BITS = 1 << 16
 
@@ -68,14 +69,28 @@ class Similarity:
             parity=pa.array([_parity(one) for one in sets]),
         )
 
-    def links(self, texts: pa.Array, others: pa.Array) -> pa.Array:
-        """Whether each pair of texts is linked, on their full sets of real words."""
-        verdicts = []
-        for text, other in zip(as_bytes(texts), as_bytes(others)):
-            left, right = self._word_set(text), self._word_set(other)
-            common = len(left & right)
-            verdicts.append(100 * common >= self.percent * (len(left) + len(right) - common) > 0)
-        return pa.array(verdicts, pa.bool_())
+    def connect(self, members: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The least `label` that each member reaches over links from a left one to a right one.
+
+        A pair is verified, on the full sets of the words of its `text`s, only if `n_shingles` and
+        `parity` allow a link and the two are not connected yet.
+        """
+        labels, texts = members["label"].to_numpy().copy(), members["text"].cast(pa.large_binary())
+        sizes, rows = members["n_shingles"].to_numpy(), np.flatnonzero(left)
+        bounds = similarity_bounds(sizes, members["parity"].to_pylist(), rows)
+        shingles = lru_cache(_SETS_AT_HAND)(lambda member: self._word_set(texts[member].as_py()))
+        waiting = right.copy()
+        for row, possible in zip(rows.tolist(), bounds >= self.percent / 100):
+            waiting[row] = False
+            for other in np.flatnonzero(possible & waiting & (labels != labels[row])).tolist():
+                low, high = sorted((labels[row], labels[other]))
+                if low != high and self._links(shingles(row), shingles(other)):
+                    labels[labels == high] = low
+        return labels
+
+    def _links(self, one: set, other: set) -> bool:
+        common = len(one & other)
+        return 100 * common >= self.percent * (len(one) + len(other) - common) > 0
 
     def _word_set(self, text: bytes) -> set[tuple[bytes, ...]]:
         # On bytes, both methods know ASCII only.

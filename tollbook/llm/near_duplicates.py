@@ -3,39 +3,38 @@
 A bucket may hold a third of the corpus, so its pairs are never listed. None is lost either:
 
 1. Texts with equal shingle sets are represented by one of them.
-2. Each member of a bucket is verified against the bucket's *pivot*, the member that shares buckets
-   with the most others. In a group of copies that is the original or one close to it, so this
-   links the group with about one comparison per copy.
-3. A bucket is settled if its other members are now all connected. The rest are cut into tiles of
-   bounded size, in which unconnected members are compared by a bound that never rules out a link.
-   Each member names its few closest partners, which are verified. If any had more to name, the
-   step is repeated on what is still unconnected.
+2. The *pivot* of a bucket is the member that shares buckets with the most others; in a group of
+   copies, the original or one close to it. The buckets of one pivot form a *circle*, so that a text
+   travels once for all the bands in which it meets the same company.
+3. A task links the members of a circle on their full sets and returns one label for each. A large
+   circle is split into blocks that each get the pivot, which connects its copies across them.
+4. Only the members that this leaves unconnected to the pivot are compared with the other blocks,
+   one *tile* of two blocks at a time.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollbook.llm.columns import texts_by_id, with_fields
-from tollbook.llm.minhash import SKETCH, Similarity, similarity_bounds
+from tollbook.llm.minhash import SKETCH, Similarity
 from tollbook.llm.sieve import Sieve, without_documents
 from tollbook.llm.workers import text_udf
 from tollbook.operators.graph import connected_components
 from tollbook.operators.skew import lookup
-from tollbook.session import run_together
 from tollbook.sources.scratch import materialize, materialize_measured
 
-TILE_SIDE = 500
+BLOCK_TEXTS = 500
 
-_FIRST_PARTNERS = 8
-_PARTNER_GROWTH = 4
+_BLOCK_BYTES = 8 << 20
+_LABELS = (
+    "pivot long, doc_id long, weight double, before long, label long, company long, inner boolean"
+)
 
 
 def group_near_duplicates(
-    docs: DataFrame, similarity: Similarity | None = None, tile_side: int = TILE_SIDE
+    docs: DataFrame, similarity: Similarity | None = None, block_texts: int = BLOCK_TEXTS
 ) -> DataFrame:
     """For each `doc_id`, its `n_shingles`, the least id linked to it (`component_id`) and `kept`.
 
@@ -45,25 +44,23 @@ def group_near_duplicates(
     an id are left out, other columns are ignored, and an empty table gives an empty report.
 
     Args:
-        tile_side: About how many members of a bucket one task compares with as many others.
+        block_texts: About how many texts make a block, unless fewer come to eight megabytes.
     """
     similarity = similarity or Similarity()
     texts = texts_by_id(docs)
     sketch = text_udf(docs.sparkSession, similarity.sketch, SKETCH)
-    sketches = materialize(with_fields(texts, sketch("text")).drop("text"), "sketches")
+    share_of_block = F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / block_texts))
+    sketches = with_fields(texts, sketch("text")).withColumn("weight", share_of_block)
+    sketches = materialize(sketches.drop("text"), "sketches")
+    same_for_all = (F.any_value(name).alias(name) for name in ("buckets", "parity"))
     sets = materialize(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("set_hash", "n_shingles")
-        .agg(F.min("doc_id").alias("doc_id"), *_any_of("buckets", "parity")),
+        .agg(F.min("doc_id").alias("doc_id"), F.max("weight").alias("weight"), *same_for_all),
         "sets",
     )
-    labels = _label_connected(sets, texts, similarity, tile_side)
-    least = labels.groupBy("label").agg(F.min("doc_id").alias("least"))
-    components = sets.join(lookup(labels, least, ["label"]), "doc_id", "left").select(
-        "set_hash", F.coalesce("least", "doc_id").alias("least")
-    )
     return (
-        lookup(sketches, components, ["set_hash"])
+        lookup(sketches, _components(sets, texts, similarity), ["set_hash"])
         .groupBy("doc_id")
         .agg(
             F.max("n_shingles").alias("n_shingles"),
@@ -78,152 +75,107 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
     return without_documents(docs, group_near_duplicates(docs, similarity).where(~F.col("kept")))
 
 
-def _label_connected(
-    sets: DataFrame, texts: DataFrame, similarity: Similarity, tile_side: int
-) -> DataFrame:
-    """A `label` for each `doc_id` that shares a bucket, equal exactly for the connected ones."""
-    members = _bucket_members(sets)
-    candidates, followers = run_together(
-        sets.sparkSession, partial(_candidates, members, sets, texts), partial(_followers, members)
+def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `least` id that each `set_hash` is connected to."""
+    circles = _circles(sets)
+    needed = F.ceil(F.sum("weight")).alias("blocks")
+    split, count = materialize_measured(
+        circles.groupBy("pivot").agg(needed).where(F.col("blocks") > 1), "split", F.count("*")
     )
-    stars = materialize(followers.select("doc_id", "other", "other_standing").distinct(), "stars")
-    links = materialize(_verified(stars, candidates, similarity), "links")
-    best_pivots = links.groupBy("doc_id").agg(F.max_by("other", "other_standing").alias("label"))
-    labels = materialize(
-        candidates.join(best_pivots, "doc_id", "left").select(
-            "doc_id", F.coalesce("label", "doc_id").alias("label"), "n_shingles", "parity"
-        ),
-        "labels",
-    )
-    links, partners = links.select("doc_id", "other"), _FIRST_PARTNERS
-    while True:
-        pairs, withheld = materialize_measured(
-            _open_pairs(followers, labels, similarity, tile_side, partners),
-            "pairs",
-            F.max("withheld"),
-        )
-        if withheld is not None:
-            links = links.union(_verified(pairs, candidates, similarity).select(*links.columns))
-        labels = _merged(labels, links)
-        if not withheld:
-            return labels
-        links, partners = links.limit(0), partners * _PARTNER_GROWTH
-
 
-def _bucket_members(sets: DataFrame) -> DataFrame:
-    """Each `doc_id` in each `bucket` of several, with a `standing` that grows with its company."""
-    banded = sets.select("doc_id", F.explode("buckets").alias("bucket"))
-    sizes = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
-    members = lookup(Sieve(sizes, ["bucket"]).keep(banded), sizes, ["bucket"], "inner", like=banded)
-    company = F.sum("count").over(Window.partitionBy("doc_id")).alias("company")
-    return materialize(
-        members.select("bucket", "doc_id", F.struct(company, "doc_id").alias("standing")), "members"
+    def linked(tiles: DataFrame) -> DataFrame:
+        sieve = Sieve(circles, ["doc_id"])
+        sketches = sieve.keep(sets.select("doc_id", "n_shingles", "parity"))
+        full = tiles.join(sketches.join(sieve.keep(texts), "doc_id").distinct(), "doc_id")
+        grouped = full.groupBy("pivot", "low", "high")
+        return grouped.applyInArrow(lambda tile: _link_tile(tile, similarity), _LABELS)
+
+    local = materialize(linked(_blocks(circles, split)), "labels")
+    # A text in several circles or blocks has a label in each, and so connects those labels.
+    labels = (
+        local.where(F.col("company") > 1)
+        .groupBy("doc_id")
+        .agg(F.min("label").alias("label"), F.collect_set("label").alias("labels"))
     )
-
-
-def _candidates(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The size, parity bits and text of every member. No other text is shuffled."""
-    ids = members.select("doc_id").distinct()
-    sieve = Sieve(members, ["doc_id"])
-    sketches = sets.select("doc_id", "n_shingles", "parity")
-    joined = ids.join(sieve.keep(sketches), "doc_id").join(sieve.keep(texts), "doc_id")
-    return materialize(joined.distinct(), "candidates")
-
-
-def _followers(members: DataFrame) -> DataFrame:
-    """The members but for the pivots, each with the pivot of its bucket as `other`."""
-    pivots = members.groupBy("bucket").agg(F.max("standing").alias("other_standing"))
-    followers = lookup(members, pivots, ["bucket"], "inner").withColumn(
-        "other", F.col("other_standing.doc_id")
+    edges = labels.select(F.col("label").alias("src"), F.explode("labels").alias("dst"))
+    if count:
+        edges = edges.union(linked(_tiles(local, split)).select("label", "before"))
+    merged = connected_components(edges.where(F.col("src") != F.col("dst")))
+    least = merged.groupBy("component").agg(F.min("node").alias("least"))
+    merged = lookup(merged, least, ["component"]).select(F.col("node").alias("label"), "least")
+
+    labelled = sets.join(labels, "doc_id", "left").withColumn(
+        "label", F.coalesce("label", "doc_id")
     )
-    return materialize(followers.where(F.col("doc_id") != F.col("other")), "followers")
+    resolved = lookup(labelled, materialize(merged, "components"), ["label"], like=local)
+    return resolved.select("set_hash", F.coalesce("least", "label").alias("least"))
 
 
-def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The stored pairs of `doc_id` and `other` that are links."""
-    texts = candidates.select("doc_id", "text")
-    both = lookup(
-        pairs.join(texts, "doc_id"), texts.toDF("other", "other_text"), ["other"], "inner", pairs
+def _circles(sets: DataFrame) -> DataFrame:
+    """Each `doc_id`, with its `weight`, under the `pivot` of each bucket that it shares."""
+    banded = sets.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
+    sizes = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
+    # Both sides come straight from a shuffle, so Spark splits the task of a crowded bucket.
+    members = Sieve(sizes, ["bucket"]).keep(banded).join(sizes, "bucket")
+    company = F.sum("count").over(Window.partitionBy("doc_id"))
+    members = materialize(members.withColumn("count", company), "members")
+    pivots = members.groupBy("bucket").agg(
+        F.max_by("doc_id", F.struct("count", "doc_id")).alias("pivot")
+    )
+    circles = lookup(members, pivots, ["bucket"], "inner").select("pivot", "doc_id", "weight")
+    return materialize(circles.distinct(), "circles")
+
+
+def _blocks(circles: DataFrame, split: DataFrame) -> DataFrame:
+    """Each member in one block of its circle and the pivot in all, each block facing itself."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    own, every = F.array(_spread_over(blocks)), F.sequence(F.lit(0), blocks - 1)
+    block = F.explode(F.when(F.col("doc_id") == F.col("pivot"), every).otherwise(own))
+    placed = lookup(circles, split, ["pivot"]).select(*circles.columns, block.alias("block"))
+    return placed.withColumns(
+        {"label": F.col("doc_id"), "low": F.col("block"), "high": F.col("block")}
     )
-    links = text_udf(pairs.sparkSession, similarity.links, "boolean")
-    return both.where(links("text", "other_text")).select(*pairs.columns)
 
 
-def _open_pairs(
-    followers: DataFrame, labels: DataFrame, similarity: Similarity, tile_side: int, partners: int
-) -> DataFrame:
-    """Pairs within a bucket that have different labels and may be links, and if more are `withheld`.
+def _tiles(local: DataFrame, split: DataFrame) -> DataFrame:
+    """The tiles in which the members of split circles have yet to meet.
 
-    The members with the label that leads a bucket need no comparing among themselves. The others
-    fill the first blocks, and a tile is one of those with any block from there on.
+    The `inner` members, which are connected to the pivot, need no comparing among themselves. The
+    others fill the first blocks, and a tile is one of those with any block from there on.
     """
-    labelled = materialize(
-        followers.join(labels, "doc_id").select("bucket", "doc_id", "label"), "labelled"
+    members = lookup(local.where(F.col("doc_id") != F.col("pivot")), split, ["pivot"], "semi")
+    is_inner, inner, outer = F.col("inner"), F.col("inner_blocks"), F.col("outer_blocks")
+    layouts = members.groupBy("pivot").agg(
+        F.min(F.when(is_inner, F.col("label"))).alias("inner_label"),
+        F.ceil(F.sum(F.when(is_inner, F.col("weight")).otherwise(0))).alias("inner_blocks"),
+        F.ceil(F.sum(F.when(~is_inner, F.col("weight")))).alias("outer_blocks"),
     )
-    layouts = (
-        labelled.groupBy("bucket", "label")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "label"))["label"].alias("leading"),
-            F.ceil(F.max("count") / tile_side).alias("inner_blocks"),
-            F.ceil((F.sum("count") - F.max("count")) / tile_side).alias("outer_blocks"),
-        )
-        .where(F.col("outer_blocks") > 0)
-    )
-    inner, outer, spread = F.col("inner_blocks"), F.col("outer_blocks"), F.xxhash64("doc_id")
-    leads = F.col("label") == F.col("leading")
-    block = F.when(leads, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer))
-    facing = F.sequence(F.lit(0), F.when(leads, outer).otherwise(outer + inner) - 1)
+    block = F.when(is_inner, outer + _spread_over(inner)).otherwise(_spread_over(outer))
+    facing = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     return (
-        lookup(labelled, layouts, ["bucket"], "inner")
-        .join(labels.drop("label"), "doc_id")
-        .withColumn("block", block)
-        .withColumn("facing", F.explode(facing))
-        .withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
-        .select("bucket", "low", "high", "block", "doc_id", "label", "n_shingles", "parity")
-        .groupBy("bucket", "low", "high")
-        .applyInArrow(
-            lambda tile: _closest_partners(tile, similarity.percent, partners),
-            "doc_id long, other long, withheld boolean",
-        )
-        .groupBy("doc_id", "other")
-        .agg(F.max("withheld").alias("withheld"))
+        lookup(members, layouts.where(outer > 0), ["pivot"], "inner", like=local)
+        .withColumn("label", F.when(is_inner, F.col("inner_label")).otherwise(F.col("label")))
+        .select("pivot", "doc_id", "weight", "label", block.alias("block"), F.explode(facing))
+        .withColumns({"low": F.least("block", "col"), "high": F.greatest("block", "col")})
     )
 
 
-def _closest_partners(tile: pa.Table, percent: int, partners: int) -> pa.Table:
-    ids, labels, blocks, sizes = (
-        tile[name].to_numpy() for name in ("doc_id", "label", "block", "n_shingles")
-    )
-    rows = np.flatnonzero(blocks == tile["low"][0].as_py())
-    bounds = similarity_bounds(sizes, tile["parity"].to_pylist(), rows)
-    faced = blocks == tile["high"][0].as_py()
-    possible = (bounds >= percent / 100) & faced & (labels[rows, None] != labels)
-    closest = np.argsort(-bounds * possible, axis=1, kind="stable")[:, :partners]
-    row, rank = np.nonzero(np.take_along_axis(possible, closest, axis=1))
-    pairs = np.sort([ids[rows[row]], ids[closest[row, rank]]], axis=0)
-    withheld = possible.sum(axis=1)[row] > partners
-    return pa.table({"doc_id": pairs[0], "other": pairs[1], "withheld": withheld})
-
-
-def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """The labels once those that a link connects are made equal."""
-    ends = labels.select("doc_id", "label")
-    edges, count = materialize_measured(
-        links.join(ends.toDF("doc_id", "src"), "doc_id")
-        .join(ends.toDF("other", "dst"), "other")
-        .where(F.col("src") != F.col("dst"))
-        .select("src", "dst"),
-        "edges",
-        F.count("*"),
+def _spread_over(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks)
+
+
+def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """The members' labels once the block `low` is linked with the block `high`, or with itself."""
+    ids, blocks = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
+    low, high, pivot = (tile[name][0].as_py() for name in ("low", "high", "pivot"))
+    labels = similarity.connect(tile, blocks == low, blocks == high)
+    _, kinds, counts = np.unique(labels, return_inverse=True, return_counts=True)
+    return pa.table(
+        {
+            **{name: tile[name] for name in ("pivot", "doc_id", "weight")},
+            "before": tile["label"],
+            "label": labels,
+            "company": counts[kinds],
+            "inner": np.isin(labels, labels[ids == pivot]),
+        }
     )
-    if not count:
-        return labels
-    renamed = lookup(labels, connected_components(edges).toDF("label", "component"), ["label"])
-    renamed = renamed.withColumn("label", F.coalesce("component", "label"))
-    return materialize(renamed.select(*labels.columns), "labels")
-
-
-def _any_of(*names: str) -> list[Column]:
-    return [F.any_value(name).alias(name) for name in names]
