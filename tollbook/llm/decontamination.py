@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tollbook.llm.columns import or_empty, texts_by_id
 from tollbook.llm.sieve import Sieve, without_documents
 from tollbook.operators.skew import lookup
-from tollbook.sources.scratch import materialize
+from tollbook.sources.scratch import materialize, materialize_measured
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
@@ -61,7 +61,7 @@ def find_overlaps(
     """
     seeds = seeds or SpacedSeeds()
     items = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
-    test = materialize(
+    test, count = materialize_measured(
         _seeded(items, seeds).select(
             "seed",
             "item_id",
@@ -70,8 +70,9 @@ def find_overlaps(
             F.least("length", F.lit(seeds.window - seeds.substitutions)).alias("needed"),
         ),
         "test-seeds",
+        F.count("*"),
     )
-    training = Sieve(test, ["seed"]).keep(_seeded(texts_by_id(docs), seeds))
+    training = Sieve(test, ["seed"], count).keep(_seeded(texts_by_id(docs), seeds))
     training = materialize(
         training.select("seed", "doc_id", "position", _context(seeds).alias("context")),
         "training-seeds",

@@ -29,7 +29,8 @@ BLOCK_TEXTS = 500
 
 _BLOCK_BYTES = 8 << 20
 _LABELS = (
-    "pivot long, doc_id long, weight double, before long, label long, company long, inner boolean"
+    "pivot long, block long, doc_id long, weight double, "
+    "before long, label long, company long, inner boolean"
 )
 
 
@@ -91,14 +92,18 @@ def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         return grouped.applyInArrow(lambda tile: _link_tile(tile, similarity), _LABELS)
 
     local = materialize(linked(_blocks(circles, split)), "labels")
-    # A text in several circles or blocks has a label in each, and so connects those labels.
+    # A text in several circles has a label in each, and so connects those labels. A pivot may visit
+    # any number of blocks, so its labels there become edges without being gathered.
+    visits = (F.col("doc_id") == F.col("pivot")) & (F.col("block") > 0)
     labels = (
         local.where(F.col("company") > 1)
+        .withColumn("label", F.when(visits, F.col("pivot")).otherwise(F.col("label")))
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.collect_set("label").alias("labels"))
     )
     edges = labels.select(F.col("label").alias("src"), F.explode("labels").alias("dst"))
     if count:
+        edges = edges.union(local.where(visits).select("pivot", "label"))
         edges = edges.union(linked(_tiles(local, split)).select("label", "before"))
     merged = connected_components(edges.where(F.col("src") != F.col("dst")))
     least = merged.groupBy("component").agg(F.min("node").alias("least"))
@@ -172,7 +177,7 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     _, kinds, counts = np.unique(labels, return_inverse=True, return_counts=True)
     return pa.table(
         {
-            **{name: tile[name] for name in ("pivot", "doc_id", "weight")},
+            **{name: tile[name] for name in ("pivot", "block", "doc_id", "weight")},
             "before": tile["label"],
             "label": labels,
             "company": counts[kinds],

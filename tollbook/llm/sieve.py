@@ -1,7 +1,7 @@
 """Telling, without a shuffle, which rows may have a key of another table.
 
 Most joins of a corpus to a list of ids concern few of its documents. A sieve in front of such a
-join keeps the other texts out of the shuffle. It is a blocked Bloom filter of fixed size, so it
+join keeps the other texts out of the shuffle. It is a blocked Bloom filter of bounded size, so it
 may be broadcast however many keys there are: too many only let more rows through to the exact step
 that follows, and never change a result.
 """
@@ -15,18 +15,25 @@ from pyspark.sql import functions as F
 from tollbook.llm.columns import identified, unused_name
 from tollbook.sources.scratch import materialize
 
-# The session setting for the most 64-bit words of a sieve. A word serves about eight keys well.
+# The session setting for the 64-bit words of a sieve. A word serves about eight keys well.
 SIEVE_WORDS = "spark.tollbook.sieveWords"
 
 _DEFAULT_WORDS = 1 << 19
+_MOST_GROWTH = 32
 _BITS_PER_KEY = 4
 
 
 class Sieve:
-    """The values that a table has in some columns, which the sifted rows have under equal names."""
+    """The values that a table has in some columns, which the sifted rows have under equal names.
 
-    def __init__(self, keys: DataFrame, on: Sequence[str]) -> None:
-        words = int(keys.sparkSession.conf.get(SIEVE_WORDS, str(_DEFAULT_WORDS)))
+    Args:
+        count: The number of keys, to be given where a row that passes wrongly is costly. The sieve
+            then grows with it, up to 32 times its usual size.
+    """
+
+    def __init__(self, keys: DataFrame, on: Sequence[str], count: int = 0) -> None:
+        usual = int(keys.sparkSession.conf.get(SIEVE_WORDS, str(_DEFAULT_WORDS)))
+        words = min(max(usual, count // 2), _MOST_GROWTH * usual)
         hashed = F.xxhash64(*(F.col(name).cast(keys.schema[name].dataType) for name in on))
         self._word = F.pmod(hashed, F.lit(words))
         self._mask = reduce(Column.bitwiseOR, (_bit(hashed, n) for n in range(_BITS_PER_KEY)))
