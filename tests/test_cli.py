@@ -1,5 +1,7 @@
 """The command line, run in the tests' own session."""
 
+from datetime import datetime
+
 import pytest
 
 from tests import worked_example as example
@@ -52,15 +54,16 @@ def test_a_stream_and_a_query(run, spark, tmp_path):
 
 
 def test_the_billing_stream_publishes_all_of_a_feed_that_goes_quiet(run, tmp_path):
-    def stream(name: str, *ids: int, options: str = "") -> set[str]:
+    def stream(name: str, *ids: int, until: datetime | None = None) -> set[str]:
+        options = f"--until {until.isoformat()}" if until else ""
         rows = [record(id, starttime=ago(hours=id)) for id in ids]
         write_rows(tmp_path / "feed" / f"{name}.parquet", "cdr", rows)
         places = "--feed {dir}/feed --source {dir}/tables --state {dir}/s --output {dir}/out"
         run(f"stream --job billing {places} {options}")
         return set(published(tmp_path / "out"))
 
-    assert stream("a", 1, 2, options=f"--until {ago(hours=2).isoformat()}") == {"cdr_2_1.txt"}
-    assert stream("b") == {"cdr_1_1.txt", "cdr_2_1.txt"}
+    assert stream("a", 1, 2, until=ago(hours=2)) == {"cdr_2_1.txt"}
+    assert stream("b", until=ago(days=-3)) == {"cdr_1_1.txt", "cdr_2_1.txt"}
     assert stream("c", 1, 2, 3) == {"cdr_1_1.txt", "cdr_2_1.txt", "cdr_3_1.txt"}
 
 

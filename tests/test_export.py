@@ -11,6 +11,7 @@ from tests.builders import frame, message, published, quota, read_rows, staged,
 from tests.by_hand import Books, numbered_lines
 from tests.comparing import tuples
 from tests.failing import Crash, crash_in
+from tollbook.operators import queries as views
 from tollbook.operators.validation import RejectedRecordError
 from tollbook.plans import queries
 from tollbook.plans.export import Export, ExportReport, export_backlog, validate_backlog
@@ -187,6 +188,18 @@ def test_the_batch_queries_across_several_files(spark, awkward):
     assert tuples(batch) == Counter((id, 1, f"cdr_{first[0]}_70.txt") for id in first)
 
 
+def test_the_batch_views_across_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(views, "DEFAULTS", Settings(records_per_file=2))
+    pool = [staged(9), message(7, segments=3), staged(5, bn=None), staged(3)]
+    folder = write_tables(tmp_path, cdr_pool=pool)
+    assert sorted(views.next_batch(spark, folder).collect()) == [(3, 1, 1), (7, 3, 2)]
+    assert sorted(views.record_batches(spark, folder).collect()) == [(3, 0), (7, 0), (9, 1)]
+    assert sorted(views.backlog_manifest(spark, folder).collect()) == [
+        (0, 3, 7, 2, 4, "cdr_3_2.txt"),
+        (1, 9, 9, 1, 1, "cdr_9_1.txt"),
+    ]
+
+
 def test_a_stray_file_shows_among_the_fingerprints(seed, store, output):
     seed([staged(1)])
     export_backlog(store, output)

@@ -7,7 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tests.builders import AS_IF_LARGE
-from tests.comparing import assert_matches_sql, physical_plan
+from tests.comparing import assert_matches_sql, physical_plan, stated_rows
 from tollbook.catalog import named_queries
 from tollbook.session import session_options
 from tollbook.statements import has_statement
@@ -37,6 +37,14 @@ def checks(request, spark, folder) -> Iterator[dict[str, Future]]:
         threads.shutdown(cancel_futures=True)
 
 
+def test_no_query_is_only_ever_compared_with_nothing(supplied, awkward):
+    def has_rows(name: str) -> bool:
+        folders = [str(supplied / "sf0.001"), *([awkward] if name in JOBS else [])]
+        return any(stated_rows(folder, name) for folder in folders)
+
+    assert [name for name in STATED if not has_rows(name)] == []
+
+
 class TestSampleTables:
     options = {}
 

@@ -3,15 +3,19 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import frame, record, staged
 from tests.comparing import physical_plan
 from tollbook.operators import queries as steps
 from tollbook.operators.ingest import billable_records
 from tollbook.plans import queries as jobs
-from tollbook.plans.state import POOL, add_to_pool, known_ids
+from tollbook.plans.cycle import run_cycle
+from tollbook.plans.state import POOL, QUOTAS, add_to_pool, known_ids, seed_state
 from tollbook.reports import queries as reports
-from tollbook.sources.tables import read_table
+from tollbook.session import session_options
+from tollbook.settings import AS_OF
+from tollbook.sources.tables import ParquetSource, read_table
 
 
 @pytest.fixture
@@ -25,6 +29,27 @@ def test_the_lookback_reaches_the_scan_and_logs_are_never_shuffled(spark, folder
     assert not re.search(r"Exchange\nInput .*\blog#", plan)
 
 
+def test_the_plans_that_a_large_cycle_writes(spark, folder, store, output, monkeypatch):
+    plans = []
+
+    def noting(write):
+        def noted(writer, *arguments, **options):
+            plans.append(physical_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return noted
+
+    for name in ("parquet", "text"):
+        monkeypatch.setattr(DataFrameWriter, name, noting(getattr(DataFrameWriter, name)))
+    source = ParquetSource(spark, folder)
+    # Of the input tables, only the handlers fit this.
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        run_cycle(source, seed_state(store, source, POOL, QUOTAS), output, AS_OF)
+    unwanted = r"Python|InPandas|InArrow|Cartesian|NestedLoop|Exchange\nInput .*\blog#"
+    assert not any(re.search(unwanted, plan) for plan in plans)
+    assert sum("total_quota" in plan for plan in plans) == 1
+
+
 def test_handlers_without_statistics_are_measured_and_broadcast(spark, folder):
     handlers = frame(spark, "resourcehandlers", [{"id": 1, "export_flag": 1}])
     plan = physical_plan(billable_records(read_table(spark, folder, "cdr"), handlers))

@@ -70,11 +70,11 @@ def test_replaced_rows_stay_readable_for_the_grace_period(spark, store):
 def test_appended_folders_are_merged_within_their_partition(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "MERGED_FOLDERS", 3)
     store = stores.Store(spark, str(tmp_path), grace_seconds=0)
-    for number in range(10):
+    for number in range(11):
         with store.transaction() as work:
             work.append("a", spark.range(2 * number, 2 * number + 2, 1, 1), F.col("id") % 2)
-    assert ids(store.read("a", "1".__eq__)) == list(range(1, 20, 2))
-    assert len(store.begin().folders()) == 4 and not store.unused_folders()
+    assert ids(store.read("a", "1".__eq__)) == list(range(1, 22, 2))
+    assert len(store.begin().folders()) == 6 and not store.unused_folders()
 
 
 def test_rows_with_other_columns_cannot_be_appended(spark, store):

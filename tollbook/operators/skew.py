@@ -5,6 +5,7 @@ spread their rows over many tasks. The sample only steers the balance; it never
 """
 
 import json
+import re
 from collections.abc import Sequence
 from itertools import groupby
 
@@ -28,6 +29,7 @@ _PIECES_PER_PARTITION = 4
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
 _SEED = 7
+_COSTLY_STEP = re.compile(r"^[ :+-]*(Join|Aggregate|Window) ", re.MULTILINE)
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -62,10 +64,15 @@ def lookup(
     Args:
         how: A join type that never adds unmatched rows of `table`: inner, left, semi or anti.
         like: A cheaper table with about the keys of `facts`, in which to look for hot keys.
+            Without one, facts that take more than a scan are stored first, so that the search does
+            not compute them a second time.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(on), how)
-    salting = _Salting(facts if like is None else like, on)
+    if like is None:
+        is_costly = _COSTLY_STEP.search(facts._jdf.queryExecution().optimizedPlan().toString())
+        facts = like = materialize(facts, "facts") if is_costly else facts
+    salting = _Salting(like, on)
     return salting.spread(facts).join(salting.replicate(table), salting.keys, how).drop(_SALT)
 
 

@@ -130,7 +130,11 @@ class Export:
             work.replace(QUARANTINE, checked.where(is_rejected()))
 
         write = partial(self._write, records, flagged, quotas, by, lines_table)
-        manifest, *_ = run_together(work.spark, write, charge, quarantine)
+        try:
+            manifest, *_ = run_together(work.spark, write, charge, quarantine)
+        except Exception:
+            work.housekeeping.clear_staging()
+            raise
         if self.staging:
             places = {"staging": self.staging.path, "output": self._output.path}
             work.notes |= {HAS_BILLED: True, _UNPUBLISHED: places | {"files": self.report.files}}

@@ -120,7 +120,7 @@ def export_next_batch(
 ) -> DataFrame:
     """Each pool id with its flag after one batch is exported, and the file if it went into it."""
     store, output = _billing_copy(ParquetSource(spark, data_dir))
-    waiting = pending(store.read(POOL)).select("id", F.lit(True).alias("waited"))
+    waiting = pending(read_table(spark, data_dir, POOL)).select("id", F.lit(True).alias("waited"))
     export_backlog(store, output, settings, one_batch=True)
     name = store.read(FILES).agg(F.max("file_name")).scalar()
     return (

@@ -100,8 +100,12 @@ class BillingStream:
             # The cycle of the newest arrival stays open, as more of its records may follow.
             open_cycle = self._cycle_of(F.max("loaded_at"))
             passed = portion.agg(plus_seconds(open_cycle, -self._settings.cycle_seconds)).first()[0]
-            last = max(self._last_cycle_by(min(passed or _NEVER, until)), _closed(work))
-            self._bill(work, self._admit(portion, work), last)
+            last = self._last_cycle_by(min(passed or _NEVER, until))
+            work.append(POOL, self._admit(portion, work), F.lit(_WAITING))
+            if last > _closed(work):
+                self._bill(work, last)
+            else:
+                work.commit()
 
         publish_saved(self._store.begin())
         return start_portions("billing", feed, self._store, bill_portion, every=None)
@@ -111,10 +115,10 @@ class BillingStream:
         work, last = self._store.begin(), self._last_cycle_by(until)
         if work.has(POOL) and last > _closed(work):
             with scratch_scope():
-                self._bill(work, work.read(POOL, _is_waiting), last)
+                self._bill(work, last)
 
     def _admit(self, portion: DataFrame, work: Transaction) -> DataFrame:
-        """The new pool rows of a portion, together with those that wait from earlier ones."""
+        """The new pool rows of a portion, each with its `cycle_at`."""
         handlers, subscribers = self._source.read_all("resourcehandlers", "un_data")
         own_cycle = self._cycle_of(F.greatest("loaded_at", "starttime"))
         lookback_start = plus_seconds(own_cycle, -self._settings.lookback_hours * HOUR)
@@ -122,14 +126,13 @@ class BillingStream:
             "cycle_at", F.greatest(own_cycle, at(_closed(work) + self._length))
         )
         billable = billable_records(timely, handlers)
-        rows = to_pool_rows(billable, subscribers, known_ids(work, portion), ["cycle_at"])
-        return rows.unionByName(work.read(POOL, _is_waiting)) if work.has(POOL) else rows
+        return to_pool_rows(billable, subscribers, known_ids(work, portion), ["cycle_at"])
 
-    def _bill(self, work: Transaction, waiting: DataFrame, last_cycle: datetime) -> None:
+    def _bill(self, work: Transaction, last_cycle: datetime) -> None:
         export = Export(work, self._output, self._settings, last_cycle)
         if self._settings.follow_quotas:
             refresh_within(work, self._source.read(QUOTAS))
-        is_due = F.col("cycle_at") <= at(last_cycle)
+        waiting, is_due = work.read(POOL, _is_waiting), F.col("cycle_at") <= at(last_cycle)
         placed = work.replace(POOL, waiting, F.when(is_due, QUEUE).otherwise(_WAITING), _is_waiting)
         manifest = export.stage(by=["cycle_at"], lines_table=BILLED_LINES)
         log_cycles(work, placed.where(is_due), manifest, last_cycle, self._settings)

@@ -35,9 +35,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the feed adds to the pool, each judged at the moment of its arrival."""
     source = ParquetSource(spark, data_dir)
     store = seed_state(scratch_store(spark), source, POOL)
-    before = store.read(POOL)
     _replay_records(spark, data_dir, intake.start_ingest, source, store)
-    return unseen(store.read(POOL), before)
+    return unseen(store.read(POOL), source.read(POOL))
 
 
 def stream_untimely_records(spark: SparkSession, data_dir: str) -> DataFrame:
