@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from tollbook.llm.arrays import Words, gram_hashes, offsets_of, run_starts, struct_array
+from tollbook.llm.arrays import Words, gram_hashes, mix, offsets_of, run_starts, struct_array
 
 PIECES = "array<struct<anchor: long, start: int, length: int, occurrences: int>>"
 FACTORS = "doc_id long, start int, length int"
@@ -41,6 +41,17 @@ def cut_pieces(texts: pa.Array, window: int, anchor_words: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(rows[firsts], len(texts)), pieces)
 
 
+def first_starts(texts: pa.Array, window: int) -> pa.ListArray:
+    """Where each text has each of its windows first. A text that repeats itself has few."""
+    words = Words.of(texts)
+    starts = words.starts(window)
+    keys = gram_hashes(words.hashes(), window)[starts] ^ mix(words.rows[starts].astype(np.uint64))
+    firsts = np.sort(starts[np.unique(keys, return_index=True)[1]])
+    rows = words.rows[firsts]
+    within = (firsts - words.offsets[rows]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets_of(rows, len(texts)), within)
+
+
 def factor_block(block: pa.Table, window: int) -> pa.Table:
     """Parse each piece of a block against what is before it; return factors of a window or more.
 

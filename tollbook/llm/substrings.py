@@ -6,8 +6,9 @@ equal anchors, and an anchor's pieces all go into one reference block. A piece i
 that block alone, since no other can hold a match for its windows, and a piece whose anchor occurs
 once is not even sent. The long factors are the duplicate spans.
 
-An anchor too common for a block is cut down to single windows. Such a piece is either one factor or
-none, which an aggregation decides without bringing the copies together.
+The pieces of an anchor too *crowded* for a block are taken as factors, but for the windows that
+occur in them first. Two aggregations find those without bringing copies together: one over equal
+pieces, and one over the distinct windows of each piece that is left.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tollbook.llm.arrays import as_bytes, struct_array
 from tollbook.llm.columns import texts_by_id, with_fields, words_of
-from tollbook.llm.lempel_ziv import FACTORS, PIECES, cut_pieces, factor_block
+from tollbook.llm.lempel_ziv import FACTORS, PIECES, cut_pieces, factor_block, first_starts
 from tollbook.llm.sieve import Sieve
 from tollbook.llm.workers import text_udf
 from tollbook.session import shuffle_partitions
@@ -56,26 +57,35 @@ def remove_repeated_passages(
         raise ValueError("a window must have a word")
     spark, texts = docs.sparkSession, texts_by_id(docs)
     shared, count = _shared_pieces(texts, window, _CROWDED_SHARE * block_pieces)
-    # Both joins below read the same shuffle of the texts.
-    worded = texts.join(shared, "doc_id").withColumn("words", words_of(F.col("text")))
     blocks = max(shuffle_partitions(spark), math.ceil(count / block_pieces))
     factors = (
-        worded.select("doc_id", "words", F.inline("pieces"))
-        .select("doc_id", "start", _passage(), F.pmod("anchor", F.lit(blocks)).alias("block"))
+        _with_wording(shared, texts, crowded=False)
+        .select("doc_id", "start", "text", F.pmod("anchor", F.lit(blocks)).alias("block"))
         .groupBy("block")
         .applyInArrow(lambda block: factor_block(block, window), FACTORS)
-        .unionByName(_repeated_windows(shared, worded, window))
+    )
+    novel = _first_windows(_with_wording(shared, texts, crowded=True), window)
+    factor = F.when(F.isnotnull("start"), F.struct("start", "length"))
+    found = (
+        factors.unionByName(novel, allowMissingColumns=True)
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "length")).alias("factors"))
+        .agg(F.collect_list(factor).alias("factors"), F.collect_list("novel").alias("novel"))
+    )
+    crowded = F.transform(
+        F.filter("pieces", lambda piece: piece["crowded"]),
+        lambda piece: piece.dropFields("anchor", "crowded"),
     )
-    cut = text_udf(spark, _cut_out, _CUT)("text", "factors")
-    return with_fields(texts.join(factors, "doc_id", "left"), cut).drop("factors")
+    repeats = F.flatten(F.array_compact(F.array("factors", crowded)))
+    cut = text_udf(spark, partial(_cut_out, window=window), _CUT)("text", repeats, "novel")
+    # All joins with the texts read the same shuffle of them.
+    joined = texts.join(found, "doc_id", "left").join(shared, "doc_id", "left")
+    return with_fields(joined, cut).drop("factors", "novel", "pieces")
 
 
 def _shared_pieces(texts: DataFrame, window: int, most: float) -> tuple[DataFrame, int]:
-    """For each `doc_id`, the `pieces` whose anchor repeats and apart from them the `crowded` ones.
+    """For each `doc_id`, the `pieces` whose anchor repeats; `crowded` if over `most` times.
 
-    Also returns how many of the former there are at most. No text is shuffled here.
+    Also returns how many are not crowded, at most. No text is shuffled here.
     """
     # Shorter anchors give fewer and longer pieces, but repeat by chance more often.
     cutter = partial(cut_pieces, window=window, anchor_words=math.ceil(window / 3))
@@ -86,50 +96,51 @@ def _shared_pieces(texts: DataFrame, window: int, most: float) -> tuple[DataFram
         "anchors",
         F.sum(F.when(total <= most, total)),
     )
-    piece = F.struct("anchor", "start", "length")
+    piece = F.struct("anchor", "start", "length", (total > most).alias("crowded"))
     shared = (
         # Both sides come straight from a shuffle, so Spark splits the task of a common anchor.
         Sieve(anchors, ["anchor"])
         .keep(pieces)
         .join(anchors, "anchor")
         .groupBy("doc_id")
-        .agg(
-            F.collect_list(F.when(total <= most, piece)).alias("pieces"),
-            F.collect_list(F.when(total > most, piece)).alias("crowded"),
-        )
+        .agg(F.collect_list(piece).alias("pieces"))
     )
     return materialize(shared, "pieces"), count or 0
 
 
-def _repeated_windows(shared: DataFrame, worded: DataFrame, window: int) -> DataFrame:
-    """The windows of crowded pieces, without the earliest one of each wording."""
+def _with_wording(shared: DataFrame, texts: DataFrame, crowded: bool) -> DataFrame:
+    """One row with its `text` for each of the crowded pieces, or for each of the others."""
+    concerned = shared.where(F.array_contains("pieces.crowded", crowded))
+    return (
+        texts.join(concerned, "doc_id")
+        .withColumn("words", words_of(F.col("text")))
+        .select("doc_id", "words", F.inline("pieces"))
+        .where(F.col("crowded") == crowded)
+        .select("doc_id", "anchor", "start", _passage())
+    )
 
-    def windows(rows: DataFrame) -> DataFrame:
-        starts = F.sequence("start", F.col("start") + F.col("length") - window)
-        pieces = rows.select("*", F.inline("crowded"))
-        return pieces.withColumn("start", F.explode(starts)).withColumn("length", F.lit(window))
 
-    earliest = (
-        windows(worded)
+def _first_windows(pieces: DataFrame, window: int) -> DataFrame:
+    """The `doc_id` and the start, as `novel`, of the earliest window of each wording."""
+    starts = text_udf(pieces.sparkSession, partial(first_starts, window=window), "array<int>")
+    place = F.struct("first.doc_id", (F.col("first.start") + F.col("start")).alias("novel"))
+    return (
+        pieces.groupBy("text")
+        .agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        .withColumns({"words": F.split("text", " "), "length": F.lit(window)})
+        .withColumn("start", F.explode(starts("text")))
         .groupBy(F.unhex(F.md5(_passage())))
-        .agg(F.min(F.struct("doc_id", "start")).alias("place"))
+        .agg(F.min(place).alias("place"))
         .select("place.*")
     )
-    everywhere = windows(shared).select("doc_id", "start", "length")
-    return everywhere.join(earliest, ["doc_id", "start"], "left_anti")
 
 
 def _passage() -> Column:
     return F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " ").alias("text")
 
 
-def _cut_out(texts: pa.Array, factors: pa.ListArray) -> pa.StructArray:
-    starts, lengths = (field.to_numpy() for field in factors.flatten().flatten())
-    bounds = np.append(0, factors.value_lengths().fill_null(0).to_numpy().cumsum()).tolist()
-    rows = [
-        _cut_text(text, starts[first:last], lengths[first:last])
-        for text, first, last in zip(as_bytes(texts), bounds, bounds[1:])
-    ]
+def _cut_out(texts: pa.Array, factors: pa.Array, novel: pa.Array, window: int) -> pa.StructArray:
+    rows = [_cut_text(*row, window) for row in zip(as_bytes(texts), factors, novel)]
     kept, words, spans = zip(*rows)
     return struct_array(
         text=pa.array(kept, pa.binary()).view(pa.string()),
@@ -140,19 +151,27 @@ def _cut_out(texts: pa.Array, factors: pa.ListArray) -> pa.StructArray:
 
 
 def _cut_text(
-    text: bytes, starts: np.ndarray, lengths: np.ndarray
+    text: bytes, factors: pa.ListScalar, novel: pa.ListScalar, window: int
 ) -> tuple[bytes, int, list[tuple[int, int]]]:
-    """What the factors leave of a text, its number of words, and the factors merged into spans."""
-    if not len(starts):
+    """What is left of a text, its number of words, and the spans that its repeats merge into."""
+    if not len(factors):
         return text, len(text.split()), []
     in_word = _IS_WORD_BYTE[np.frombuffer(text, np.uint8)]
     openings = np.append(np.flatnonzero(np.diff(in_word, prepend=False) & in_word), len(text))
     words = len(openings) - 1
-    begun, ended = (
-        np.bincount(places.clip(max=words), minlength=words + 1).cumsum()
-        for places in (starts, starts + lengths)
-    )
-    edges = np.flatnonzero(np.diff(begun > ended, prepend=False))
+
+    def covered(starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        begun, ended = (
+            np.bincount(places.clip(max=words), minlength=words + 1).cumsum()
+            for places in (starts, starts + lengths)
+        )
+        return begun > ended
+
+    starts, lengths = (field.to_numpy() for field in factors.values.flatten())
+    repeats = covered(starts, lengths - window + 1)
+    if novel.is_valid:
+        repeats &= ~covered(novel.values.to_numpy(), 1)
+    edges = np.flatnonzero(np.diff(covered(np.flatnonzero(repeats), window), prepend=False))
     cuts = [0, *openings[edges].tolist(), len(text)]
     kept = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
     return kept, words, list(zip(edges[::2].tolist(), edges[1::2].tolist()))
