@@ -95,6 +95,18 @@ def test_odd_transcripts(spark):
     assert (found[1].loss, found[2].loss) == ([""], [])
 
 
+def test_the_loss_mask_of_a_very_long_conversation_is_read_whole(spark):
+    chance = random.Random(3)
+    text = "".join(chance.choices("aé😀\n\u2028", k=4_096_000))
+    cuts = [0, 0, 256, 512, *sorted(chance.choices(range(512, len(text)), k=50_000))]
+    cuts += [len(text), len(text)]
+    spans = [{"start": start, "end": end} for start, end in zip(cuts, cuts[1:])]
+    layout = "text string, spans array<struct<start: long, end: long>>"
+    chat = spark.createDataFrame([(text, spans)], layout)
+    (found,) = chat.select(read_loss_texts(F.col("text"), F.col("spans"))).first()
+    assert found == [text[span["start"] : span["end"]] for span in spans]
+
+
 def test_replies_that_lead_to_no_root_are_left_out(spark):
     parents = {1: None, 2: 1, 3: 2, 4: 99, 5: 6, 6: 5, 7: 6, 8: 8, None: 1}
     rows = [(1, n, parent, float(n or 0), "user", str(n)) for n, parent in parents.items()]

@@ -16,6 +16,7 @@ ASSISTANT = "assistant"
 
 _OPEN, _SAYS, _CLOSE = "<turn>", "<says>", "</turn>\n"
 _CONTROL_TAIL = r"(\\*+(?:/?turn|says)>)"
+_PAGE_CHARS = 256
 
 
 def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -68,12 +69,24 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_loss_texts(formatted: Column, spans: Column) -> Column:
-    """The texts under a loss mask, unescaped."""
+    """The texts under a loss mask, unescaped.
 
-    def under(span: Column) -> Column:
-        return unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"]))
+    Spark finds a code point by counting from the start of its string, which for every span of a
+    long conversation would take quadratic time. So the text is cut into pages, once, and each span
+    is taken from the pages that it touches.
+    """
+
+    def under(pages: Column, span: Column) -> Column:
+        first, last = (F.floor(span[edge] / _PAGE_CHARS).cast("int") for edge in ("start", "end"))
+        touched = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+        start = span["start"] % _PAGE_CHARS
+        return unescape(touched.substr(start + 1, span["end"] - span["start"]))
+
+    def under_all(pages: Column) -> Column:
+        return F.transform(spans, lambda span: under(pages, span))
 
-    return F.transform(spans, under)
+    paged = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0)
+    return F.transform(F.array(paged), under_all)[0]
 
 
 def escape(text: Column) -> Column:
