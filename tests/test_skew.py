@@ -78,6 +78,14 @@ def test_salted_lookup_spreads_the_hot_key(spark, facts, as_if_large):
         assert largest_share(placed, "task", "key") < 0.2
 
 
+def test_salted_lookup_spreads_a_hot_key_that_lies_in_one_partition(spark, facts, as_if_large):
+    crammed = facts.coalesce(1).withColumnRenamed("id", "odd.`name")
+    joined = lookup(crammed, facts.groupBy("key").agg(F.count("*").alias("n")), ["key"])
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        placed = joined.withColumn("task", F.spark_partition_id())
+        assert largest_share(placed, "task", "key") < 0.2
+
+
 def test_a_table_is_broadcast_once_it_is_measured_small(spark, facts):
     hard_to_estimate = facts.join(facts.select("id"), "id").where("id < 3").select("id", "value")
     assert not fits_broadcast(hard_to_estimate)

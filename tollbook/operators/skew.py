@@ -11,7 +11,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tollbook.session import shuffle_partitions
 from tollbook.sources.scratch import materialize
@@ -132,8 +132,12 @@ class _Salting:
         self.keys = [*on, _SALT]
 
     def spread(self, facts: DataFrame) -> DataFrame:
-        """Salt each row by its partition, which parts even identical rows and survives a retry."""
-        return facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), self._salts))
+        """Salt each row by its partition and its ids, both of which survive a retry.
+
+        The partition parts identical rows, and the ids part a key that lies in few partitions.
+        """
+        mixed = F.xxhash64(F.spark_partition_id(), *_id_columns(facts))
+        return facts.withColumn(_SALT, F.pmod(mixed, self._salts).cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
@@ -198,5 +202,15 @@ def with_cuts_passed(
     return rows
 
 
+def _id_columns(rows: DataFrame) -> list[Column]:
+    """The 64-bit integer columns, which are cheap to read and mostly tell rows apart."""
+    names = [name.lower() for name in rows.columns]
+    return [
+        F.col(f"`{field.name.replace('`', '``')}`")
+        for field in rows.schema
+        if field.dataType == LongType() and names.count(field.name.lower()) == 1
+    ]
+
+
 def _least_piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PIECE_ROWS, str(_DEFAULT_PIECE_ROWS)))
