@@ -4,13 +4,14 @@ import random
 from collections import defaultdict
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import physical_plan, tuples
 from tests.llm.corpus import by_id, sample_rows, table, with_clashes
 from tollbook.llm.chats import format_reply_trees, read_loss_texts, read_turns
 from tollbook.llm.queries import read_table, transcript_digests
-from tollbook.llm.reply_trees import best_paths, chain_turns
+from tollbook.llm.reply_trees import best_paths, chain_turns, texts_on_paths
 
 MESSAGES = "conv_id long, message_id long, parent_id long, score double, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -39,6 +40,18 @@ def test_best_paths_equal_a_walk_from_every_leaf(spark, as_if_large):
     assert tuples(best_paths(table(spark, rows, MESSAGES), 3)) == dict.fromkeys(expected, 1)
 
 
+@pytest.mark.parametrize("small_tree_rows", [0, 10, 1_000])
+def test_texts_meet_their_paths_as_in_a_join(spark, as_if_large, small_tree_rows):
+    rows = [(1, n, 0 if n else None, float(n), "user", f"reply {n}") for n in range(200)]
+    rows += [(2, 0, None, 0.0, "user", "twice")] * 2 + [(2, 1, 0, 0.0, "assistant", "")]
+    messages = table(spark, rows, MESSAGES)
+    paths = best_paths(messages, 3)
+    found = texts_on_paths(messages, paths, small_tree_rows)
+    expected = tuples(paths.join(messages, ["conv_id", "message_id"]).select(*found.columns))
+    assert sum(expected.values()) == 9
+    assert tuples(found) == expected
+
+
 def test_template_and_loss_mask(spark):
     rows = [
         (1, 1, None, None, "user", "Hi 😀"),

@@ -9,8 +9,7 @@ backslash away restores the text, and all other texts are written unchanged.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollbook.llm.columns import or_empty
-from tollbook.llm.reply_trees import best_paths
+from tollbook.llm.reply_trees import best_paths, texts_on_paths
 
 ASSISTANT = "assistant"
 
@@ -30,9 +29,6 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     that share both ids are parts of one message, and are all written, by role and then by text.
     Texts are never cut, other columns are ignored, and an empty table gives no conversation.
     """
-    texts = messages.select(
-        "conv_id", "message_id", or_empty("role").alias("role"), or_empty("text").alias("text")
-    )
     body = escape(F.col("text"))
     turn = F.concat(F.lit(_OPEN), escape(F.col("role")), F.lit(_SAYS), "body", F.lit(_CLOSE))
     so_far = (
@@ -45,10 +41,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     turns = F.sort_array(F.collect_list(F.struct("written", "turn")))["turn"]
     spans = F.sort_array(F.collect_list(F.when(F.col("role") == ASSISTANT, span)))
     return (
-        best_paths(messages, branches)
-        .join(texts, ["conv_id", "message_id"])
-        # Shuffling before the turns are spelled out moves each text once rather than three times.
-        .repartition("conv_id", "branch")
+        texts_on_paths(messages, best_paths(messages, branches))
         .withColumn("body", body)
         .withColumn("turn", turn)
         .withColumn("written", F.sum(F.length("turn")).over(so_far))

@@ -11,8 +11,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollbook.llm.columns import or_empty
+from tollbook.llm.sieve import Sieve
 from tollbook.operators.skew import lookup
-from tollbook.sources.scratch import materialize_measured
+from tollbook.sources.scratch import materialize, materialize_measured
+
+SMALL_TREE_ROWS = 1_000
 
 _NODE = ["conv_id", "message_id"]
 _LAST_TURN = 2**63 - 1
@@ -57,11 +61,8 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     for level in reversed(levels[:-1]):
         jumps = level.where(F.isnotnull("above")).select(*_NODE, "above", "length")
         here = F.struct("message_id", "position")
-        there = F.struct(
-            F.col("above").alias("message_id"), (
-                F.col("position") - F.col("length")
-            ).alias("position")
-        )
+        higher = F.col("position") - F.col("length")
+        there = F.struct(F.col("above").alias("message_id"), higher.alias("position"))
         steps = F.when(F.isnull("above"), F.array(here)).otherwise(F.array(here, there))
         members = members.join(jumps, _NODE, "left").select(
             "conv_id", "branch", "branch_score", F.inline(steps)
@@ -69,6 +70,36 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     return members
 
 
+def texts_on_paths(
+    messages: DataFrame, paths: DataFrame, small_tree_rows: int = SMALL_TREE_ROWS
+) -> DataFrame:
+    """The rows of `best_paths` with their `role` and `text`, partitioned by `conv_id`.
+
+    A join would shuffle each text by its message, and writing the conversation would shuffle it
+    again. Here texts and paths are sorted into each other, so that one shuffle serves both.
+
+    Args:
+        small_tree_rows: A tree with more rows may be too much for one task. It is first cut down
+            to its chosen messages, by a join that spreads it over all tasks.
+    """
+    texts = messages.dropna(subset=_NODE).select(
+        *_NODE, or_empty("role").alias("role"), or_empty("text").alias("text")
+    )
+    on_branches = F.collect_list(F.struct("branch", "branch_score", "position")).alias("places")
+    places = materialize(paths.groupBy(*_NODE).agg(on_branches), "places")
+    large = texts.groupBy("conv_id").count().where(F.col("count") > small_tree_rows)
+    doubtful, small = Sieve(large, ["conv_id"]).split(texts)
+    of_message = F.first("places", ignorenulls=True).over(Window.partitionBy(*_NODE))
+    return (
+        small.unionByName(doubtful.join(places, _NODE, "left_semi"))
+        .unionByName(places, allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumn("places", of_message)
+        .where(F.isnotnull("text"))
+        .select(*texts.columns, F.inline("places"))
+    )
+
+
 def _jump_tables(messages: DataFrame) -> list[DataFrame]:
     """For k from 0, the message 2**k steps `above` each, with the `length` and `total` score to it.
 
