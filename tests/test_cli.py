@@ -1,5 +1,6 @@
 """The command line, run in the tests' own session."""
 
+import signal
 from datetime import datetime
 
 import pytest
@@ -27,6 +28,17 @@ def test_a_cycle_on_a_snapshot_and_loading_its_files(run, tmp_path):
     assert "20 lines" in run("load-files --files {dir}/out --state {dir}/archive")
 
 
+def test_a_service_stops_on_sigterm_and_hands_the_signal_back(run, monkeypatch):
+    def serve(*arguments, stop):
+        signal.raise_signal(signal.SIGTERM)
+        assert stop.is_set()
+
+    monkeypatch.setattr("tollbook.plans.cycle.run_service", serve)
+    before = signal.getsignal(signal.SIGTERM)
+    assert "stopped" in run("service --source {dir}/tables --state {dir}/s --output {dir}/out")
+    assert signal.getsignal(signal.SIGTERM) is before
+
+
 def test_the_steps_one_by_one(run, tmp_path):
     places = "--source {dir}/tables --state {dir}/s"
     assert "added 15" in run(f"ingest {places} --as-of {{as_of}}")

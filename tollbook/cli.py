@@ -269,10 +269,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         given["source"] = _open_source(spark, given["source"])
     if "state" in wanted:
         given["state"] = Store(spark, given["state"])
+    on_sigterm = signal.getsignal(signal.SIGTERM)
     try:
         print(command(**{name: given[name] for name in wanted}))
     except _USER_ERRORS as error:
         raise SystemExit(f"tollbook: {error}") from error
+    finally:
+        # A service takes the signal over; left so, the calling program could not be stopped.
+        if signal.getsignal(signal.SIGTERM) is not on_sigterm:
+            signal.signal(signal.SIGTERM, on_sigterm or signal.SIG_DFL)
 
 
 def _parser() -> argparse.ArgumentParser:
