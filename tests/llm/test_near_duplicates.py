@@ -87,6 +87,24 @@ def test_dense_groups_whose_pivots_link_to_none_of_them(spark):
     )
 
 
+def test_a_link_found_in_a_tile_joins_what_other_circles_found(spark):
+    # Text 2 meets 1 only in the circle of 1, and 3 only in a tile of the circle of 5.
+    chance = random.Random(6)
+    stream = words(chance, 120)
+    lists = [stream[:100], stream[10:110], stream[20:], *(words(chance, 50) for _ in range(3))]
+    rows = list(zip([1, 2, 3, 4, 5, 6], map(" ".join, lists)))
+    placed = [[1, 2, 3, 4], [1, 5], [5], [2, 3, 4], [5, 6, 7, 8], [6, 7, 8]]
+    buckets = {text: shared for (_, text), shared in zip(rows, placed)}
+
+    class Placed(Similarity):
+        def sketch(self, texts: pa.Array) -> pa.StructArray:
+            sketches = super().sketch(texts).to_pylist()
+            pairs = zip(sketches, texts.to_pylist())
+            return pa.array([{**sketch, "buckets": buckets[text]} for sketch, text in pairs])
+
+    assert_exact(group_near_duplicates(table(spark, rows), Placed(), block_texts=1), rows, 80)
+
+
 def test_odd_rows_and_the_threshold(spark):
     chance = random.Random(5)
     long, short = words(chance, 200_000), words(chance, 24)

@@ -104,16 +104,23 @@ def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     edges = labels.select(F.col("label").alias("src"), F.explode("labels").alias("dst"))
     if count:
         edges = edges.union(local.where(visits).select("pivot", "label"))
-        edges = edges.union(linked(_tiles(local, split)).select("label", "before"))
+        members = lookup(local.where(F.col("doc_id") != F.col("pivot")), split, ["pivot"], "semi")
+        members = _labelled(members.drop("label"), labels)
+        edges = edges.union(linked(_tiles(members, local)).select("label", "before"))
     merged = connected_components(edges.where(F.col("src") != F.col("dst")))
     least = merged.groupBy("component").agg(F.min("node").alias("least"))
     merged = lookup(merged, least, ["component"]).select(F.col("node").alias("label"), "least")
 
-    labelled = sets.join(labels, "doc_id", "left").withColumn(
+    merged = materialize(merged, "components")
+    resolved = lookup(_labelled(sets, labels), merged, ["label"], like=local)
+    return resolved.select("set_hash", F.coalesce("least", "label").alias("least"))
+
+
+def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the `label` that stands for each `doc_id` in the graph, whichever circle gave it."""
+    return rows.join(labels.drop("labels"), "doc_id", "left").withColumn(
         "label", F.coalesce("label", "doc_id")
     )
-    resolved = lookup(labelled, materialize(merged, "components"), ["label"], like=local)
-    return resolved.select("set_hash", F.coalesce("least", "label").alias("least"))
 
 
 def _circles(sets: DataFrame) -> DataFrame:
@@ -142,13 +149,12 @@ def _blocks(circles: DataFrame, split: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(local: DataFrame, split: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, local: DataFrame) -> DataFrame:
     """The tiles in which the members of split circles have yet to meet.
 
     The `inner` members, which are connected to the pivot, need no comparing among themselves. The
     others fill the first blocks, and a tile is one of those with any block from there on.
     """
-    members = lookup(local.where(F.col("doc_id") != F.col("pivot")), split, ["pivot"], "semi")
     is_inner, inner, outer = F.col("inner"), F.col("inner_blocks"), F.col("outer_blocks")
     layouts = members.groupBy("pivot").agg(
         F.min(F.when(is_inner, F.col("label"))).alias("inner_label"),
