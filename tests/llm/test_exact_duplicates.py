@@ -1,3 +1,5 @@
+from hashlib import sha256
+
 import pytest
 
 from tests.comparing import assert_same_table, tuples
@@ -42,6 +44,18 @@ def test_an_id_with_two_texts_keeps_the_one_that_it_wins(spark):
     assert sorted(tuples(kept)) == [(2, "a"), (3, "b")]
 
 
+def test_each_text_of_an_id_is_reported_with_its_own_digest(spark, tmp_path):
+    rows = [(1, "A"), (1, "other"), (2, "a"), (3, None)]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    a, other, nothing = (sha256(text).hexdigest() for text in (b"a", b"other", b""))
+    assert sorted(tuples(exact_duplicate_groups(spark, str(tmp_path))).elements()) == [
+        (1, 1, 1, True, other),
+        (1, 2, 2, False, a),
+        (2, 2, 2, True, a),
+        (3, 3, 1, True, nothing),
+    ]
+
+
 def test_one_large_group(spark, as_if_huge):
     rows = [(number, "same" if number % 3 else f"{number:04}") for number in range(3_000)]
     groups = group_exact_duplicates(table(spark, rows)).where("group_size > 1")

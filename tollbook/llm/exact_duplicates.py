@@ -22,17 +22,26 @@ def content_sha256() -> Column:
     return F.sha2(ascii_lower(or_empty("text")), 256)
 
 
-def group_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+def group_exact_duplicates(
+    docs: DataFrame, prefix_chars: int = PREFIX_CHARS, with_digests: bool = False
+) -> DataFrame:
     """For each `doc_id`, the largest id with its text (`keep_id`), `group_size` and `kept`.
 
     Null and empty texts form one group. Rows that repeat both id and text count once; an id with
     several texts has a row for each. Rows without an id are left out, other columns are ignored,
     and an empty table gives an empty report. Texts of any length are compared whole.
+
+    Args:
+        with_digests: Also report `text_sha256`. The second scan then hashes every text, though
+            still only the survivors of length and prefix are grouped by their hash.
     """
-    alone, hashed = _refine(texts_by_id(docs), prefix_chars)
+    alone, hashed = _refine(texts_by_id(docs), prefix_chars, with_digests)
     singles = alone.withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
     groups = _members(hashed).select(*singles.columns).union(singles)
-    return groups.withColumn("kept", F.col("doc_id") == F.col("keep_id"))
+    groups = groups.withColumn("kept", F.col("doc_id") == F.col("keep_id"))
+    if with_digests:
+        groups = groups.withColumn("text_sha256", ascii_lower(F.hex("digest")))
+    return groups.drop("digest")
 
 
 def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
@@ -51,7 +60,9 @@ def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) ->
     return clear.unionByName(staying.drop(digest))
 
 
-def _refine(texts: DataFrame, prefix_chars: int) -> tuple[DataFrame, DataFrame]:
+def _refine(
+    texts: DataFrame, prefix_chars: int, digest_all: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The ids that length or prefix prove unique, and the others with their full `digest`."""
     outlined = texts.withColumns(
         {
@@ -62,9 +73,10 @@ def _refine(texts: DataFrame, prefix_chars: int) -> tuple[DataFrame, DataFrame]:
     outlines = materialize(outlined.select("length", "prefix"), "outlines")
     same_length = _repeated(outlines, "length").keep(outlines)
     marked = _repeated(same_length, "length", "prefix").mark(outlined, "survives")
-    digest = F.when(F.col("survives"), F.unhex(content_sha256()))
-    digests = materialize(marked.select("doc_id", digest.alias("digest")), "digests")
-    return digests.where(F.isnull("digest")).drop("digest"), digests.where(F.isnotnull("digest"))
+    survives = F.col("survives")
+    digest = F.when(survives | F.lit(digest_all), F.unhex(content_sha256()))
+    digests = materialize(marked.select("doc_id", survives, digest.alias("digest")), "digests")
+    return digests.where(~survives).drop("survives"), digests.where(survives).drop("survives")
 
 
 def _repeated(rows: DataFrame, *key: str) -> Sieve:

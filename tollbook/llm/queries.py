@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tollbook.llm.chats import format_reply_trees, read_loss_texts, read_turns
 from tollbook.llm.columns import words_of
 from tollbook.llm.decontamination import flag_contaminated
-from tollbook.llm.exact_duplicates import content_sha256, group_exact_duplicates
+from tollbook.llm.exact_duplicates import group_exact_duplicates
 from tollbook.llm.language import identify_languages, train_identifier
 from tollbook.llm.minhash import Similarity
 from tollbook.llm.mixing import mix_sources, repetition_rates
@@ -121,13 +121,8 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """For each document, its group of equal texts and the digest of its normalised text.
-
-    Finding the groups hashes only the texts that need it, so the digests take a scan of their own.
-    """
-    docs = read_table(spark, folder, "documents")
-    digests = docs.select("doc_id", content_sha256().alias("text_sha256")).distinct()
-    return group_exact_duplicates(docs).join(digests, "doc_id")
+    """For each document, its group of equal texts and the digest of its normalised text."""
+    return group_exact_duplicates(read_table(spark, folder, "documents"), with_digests=True)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
