@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import by_id, sample_rows, split, table, with_clashes, words
+from tollbook.llm.boilerplate import linkable_members
 from tollbook.llm.minhash import Similarity, signature, similarity_bounds
 from tollbook.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tollbook.llm.queries import near_duplicate_groups
@@ -105,6 +106,19 @@ def test_a_link_found_in_a_tile_joins_what_other_circles_found(spark):
     assert_exact(group_near_duplicates(table(spark, rows), Placed(), block_texts=1), rows, 80)
 
 
+def test_pages_of_one_template_are_ruled_out_unless_they_may_be_linked(spark):
+    chance = random.Random(7)
+    template, known, unknown = words(chance, 100), words(chance, 40), words(chance, 40)
+    # 96 shingles are shared, so two pages with 12 words of their own are just at the threshold.
+    own = [words(chance, 12), words(chance, 12), unknown, [*unknown, "a"], known, [*known, "b"]]
+    own += [[f"p{page}x{n}" for n in range(chance.randint(13, 80))] for page in range(200)]
+    rows = [(doc, " ".join(template + ending)) for doc, ending in enumerate(own)]
+    members = [(-1, doc, 4 if doc == 5 else doc) for doc, _ in rows]
+    members = table(spark, members, "pivot long, doc_id long, label long")
+    linkable = linkable_members(members, table(spark, [*rows, rows[9]]), Similarity())
+    assert set(by_id(linkable)) == {0, 1, 2, 3}
+
+
 def test_odd_rows_and_the_threshold(spark):
     chance = random.Random(5)
     long, short = words(chance, 200_000), words(chance, 24)

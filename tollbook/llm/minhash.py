@@ -69,6 +69,12 @@ class Similarity:
             parity=pa.array([_parity(one) for one in sets]),
         )
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.ListArray:
+        """The hashes of the distinct shingles of each text."""
+        sets = self._hashed_sets(texts)
+        offsets = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+
     def connect(self, members: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The least `label` that each member reaches over links from a left one to a right one.
 

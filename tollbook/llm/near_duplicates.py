@@ -9,7 +9,8 @@ A bucket may hold a third of the corpus, so its pairs are never listed. None is
 3. A task links the members of a circle on their full sets and returns one label for each. A large
    circle is split into blocks that each get the pivot, which connects its copies across them.
 4. Only the members that this leaves unconnected to the pivot are compared with the other blocks,
-   one *tile* of two blocks at a time.
+   one *tile* of two blocks at a time. Where they fill more than a few blocks, those that share
+   too little for any link are first ruled out by counting.
 """
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollbook.llm.boilerplate import linkable_members
 from tollbook.llm.columns import texts_by_id, with_fields
 from tollbook.llm.minhash import SKETCH, Similarity
 from tollbook.llm.sieve import Sieve, without_documents
@@ -28,6 +30,8 @@ from tollbook.sources.scratch import materialize, materialize_measured
 BLOCK_TEXTS = 500
 
 _BLOCK_BYTES = 8 << 20
+# Sending a text to this many tiles costs about as much as counting its shingles.
+_FEW_BLOCKS = 4
 _LABELS = (
     "pivot long, block long, doc_id long, weight double, "
     "before long, label long, company long, inner boolean"
@@ -105,7 +109,7 @@ def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     if count:
         edges = edges.union(local.where(visits).select("pivot", "label"))
         members = lookup(local.where(F.col("doc_id") != F.col("pivot")), split, ["pivot"], "semi")
-        members = _labelled(members.drop("label"), labels)
+        members = _thinned(_labelled(members.drop("label"), labels), local, texts, similarity)
         edges = edges.union(linked(_tiles(members, local)).select("label", "before"))
     merged = connected_components(edges.where(F.col("src") != F.col("dst")))
     least = merged.groupBy("component").agg(F.min("node").alias("least"))
@@ -149,6 +153,21 @@ def _blocks(circles: DataFrame, split: DataFrame) -> DataFrame:
     )
 
 
+def _thinned(
+    members: DataFrame, local: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The members of split circles; of a circle with many outer ones, only the linkable."""
+    outer = F.sum(F.when(~F.col("inner"), F.col("weight"))).alias("outer")
+    loose, count = materialize_measured(
+        local.groupBy("pivot").agg(outer).where(F.col("outer") > _FEW_BLOCKS), "loose", F.count("*")
+    )
+    if not count:
+        return members
+    members = materialize(lookup(members, loose, ["pivot"], like=local), "members")
+    linkable = linkable_members(members.where(F.isnotnull("outer")), texts, similarity)
+    return materialize(members.where(F.isnull("outer")).unionByName(linkable), "linkable")
+
+
 def _tiles(members: DataFrame, local: DataFrame) -> DataFrame:
     """The tiles in which the members of split circles have yet to meet.
 
