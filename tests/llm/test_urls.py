@@ -87,7 +87,49 @@ def test_verdicts_and_odd_rows(spark, mined, as_if_large):
 def test_many_urls_with_one_long_template(spark):
     template = "/".join(f"part{chr(97 + n // 26)}{chr(97 + n % 26)}" for n in range(60))
     rows = [(f"http://spam.test/{template}/{number}", True) for number in range(50)]
-    assert mine_rules(table(spark, rows, EXAMPLES)).count() == 10
+    expected = {"host:spam", "host:test", *(f"path:{part}" for part in template.split("/"))}
+    rules = mine_rules(table(spark, rows, EXAMPLES)).collect()
+    assert sorted(row.tokens for row in rules) == [[token] for token in sorted(expected)]
+
+
+def with_paths(spark, examples: list[tuple[list[str], bool]]):
+    urls = [f"http:///{'/'.join(path)}/{number}" for number, (path, _) in enumerate(examples)]
+    return table(spark, zip(urls, (blocked for _, blocked in examples)), EXAMPLES)
+
+
+@pytest.mark.parametrize("letters", ["abcdefg", "abcdefghijklm"])
+def test_rules_of_short_and_long_urls_equal_a_count_of_all_combinations(spark, letters):
+    chance, examples = random.Random(2), []
+    for _ in range(410):
+        path = {letter for letter in letters if chance.random() < 0.7}
+        path |= {"x", "y"} if "a" in path else set()
+        bad = path >= set("ab") or path >= set("cdef")
+        examples.append((sorted(path), bad != (chance.random() < 0.03)))
+    expected, vocabulary = {}, letters + "xy"
+    for size in range(1, len(vocabulary) + 1):
+        for rule in map(frozenset, combinations(vocabulary, size)):
+            if any(shorter < rule for shorter in expected):
+                continue
+            fits = [blocked for path, blocked in examples if rule.issubset(path)]
+            if sum(fits) >= 0.12 * len(examples) and sum(fits) / len(fits) >= 0.9:
+                expected[rule] = (sum(fits) / len(fits), sum(fits) / len(examples))
+    rules = mine_rules(with_paths(spark, examples), min_support=0.12).collect()
+    assert sorted((row.tokens, row.confidence, row.support) for row in rules) == sorted(
+        ([f"path:{word}" for word in sorted(rule)], *shares) for rule, shares in expected.items()
+    )
+    assert all(row.token in row.tokens for row in rules)
+    assert set(map(frozenset, ("ab", "bx", "by", "cdef"))) <= set(expected)
+
+
+def test_the_most_harmless_tokens_of_long_urls_count(spark, as_if_large):
+    filler = list("abcdefghijkl")
+    examples = [([word], number < 8) for word in filler for number in range(10)] * 4
+    examples += [([*filler, "free", "bets"], True), (["offer"], True)] * 10
+    examples += [([*filler, word], False) for word in ("free", "bets", "offer")] * 20
+    rules = mine_rules(with_paths(spark, examples))
+    pages = table(spark, [(1, "http://a.test/free/bets"), (2, "http://a.test/offer")], PAGES)
+    judged = judge_urls(pages, [], rules).select("page_id", "verdict", "mined_rule")
+    assert set(tuples(judged)) == {(1, "block", "path:bets & path:free"), (2, "allow", None)}
 
 
 def test_empty_tables(spark, mined):

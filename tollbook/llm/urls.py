@@ -3,9 +3,14 @@
 A URL is a set of tokens such as `host:casino` or `path:en`. FP-growth finds the combinations of
 tokens that are frequent among labelled URLs, and those that go with blocking reliably enough become
 rules. Each rule is indexed under its rarest token, so a URL meets only the rules that it may fit.
+
+The combinations of n tokens number 2 to the n. Tokens that always occur together are therefore
+mined as one. If a URL is long even then, the same rules are found level by level, which extends
+only the combinations that can still become a rule.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -23,6 +28,8 @@ _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _PART_NAMES = ("host", "path", "query")
 _WORD = r"[\p{L}\p{N}]+"
 _NUMBER = r"^\p{N}+$"
+# The longest basket whose combinations FP-growth may list. It picks a method, never a result.
+_SHORT_BASKET = 10
 
 
 class ListRule(NamedTuple):
@@ -60,20 +67,17 @@ def mine_rules(
     min_confidence: float = 0.9,
     min_support: float = 0.002,
     min_examples: int = 10,
-    tokens_per_example: int = 10,
 ) -> DataFrame:
     """Rules that predict `blocked` from `url`: their `tokens`, `confidence` and `support`.
 
     Each distinct URL is one example, blocked if any of its rows says so; rows with a null label are
-    ignored. A rule that only adds tokens to another is pruned. Without examples there are no rules.
+    ignored. All its tokens count, however many. A rule that only adds tokens to another is pruned.
+    Without examples there are no rules.
 
     Args:
         min_confidence: The least share of blocked examples among those that a rule fits.
         min_support: The least share of all examples that fit a rule and are blocked.
         min_examples: The least number of those, which matters while examples are few.
-        tokens_per_example: An example with more frequent tokens than this is mined by those that
-            are most often blocked. The combinations of n tokens number 2 to the n, so fitting
-            needs this bound. Matching always uses all tokens.
     """
     urls = examples.where(F.isnotnull("blocked")).groupBy(or_empty("url").alias("url"))
     urls, total = materialize_measured(
@@ -81,45 +85,25 @@ def mine_rules(
     )
     least = max(min_examples, min_support * total, 1)
     tokens = urls.select("url", "blocked", F.explode(_tokens()).alias("token"))
-    frequent = materialize(
-        tokens.groupBy("token")
-        .agg(F.count("*").alias("uses"), F.sum("blocked").alias("blocks"))
-        .where(F.col("blocks") >= least),
-        "tokens",
-    )
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("blocks") / F.col("uses"), "token")))
-    outcome = F.array_repeat(F.lit(BLOCK), F.col("blocked"))
-    baskets = (
-        lookup(tokens, frequent, ["token"], "inner")
+    frequent = materialize(_frequent_groups(tokens, least), "tokens")
+    baskets, longest = materialize_measured(
+        lookup(tokens, frequent.select("token"), ["token"], "inner")
         .groupBy("url", "blocked")
-        .agg(F.concat(F.slice(ranked["token"], 1, tokens_per_example), outcome).alias("items"))
+        .agg(F.sort_array(F.collect_list("token")).alias("items"))
+        .drop("url"),
+        "baskets",
+        F.max(F.size("items")),
     )
-    baskets, count = materialize_measured(baskets.select("items"), "baskets", F.count("*"))
-    if not count:
+    if not longest:
         layout = "tokens array<string>, confidence double, support double, token string"
         return examples.sparkSession.createDataFrame([], layout)
 
-    growth = FPGrowth(
-        minSupport=(least - 0.5) / count,
-        minConfidence=min_confidence,
-        numPartitions=shuffle_partitions(examples.sparkSession),
-    )
-    found = growth.fit(baskets).associationRules.where(F.col("consequent")[0] == BLOCK)
-    rules = materialize(
-        found.select(
-            F.sort_array("antecedent").alias("tokens"),
-            "confidence",
-            (F.col("support") * count / total).alias("support"),
-            F.explode("antecedent").alias("token"),
-        )
-        .join(frequent, "token")
-        .groupBy("tokens", "confidence", "support")
-        .agg(F.min(F.struct("uses", "token"))["token"].alias("token")),
-        "rules",
-    )
-    covered = _matches(rules.select(F.col("tokens").alias("present")), rules)
-    longer = covered.where(F.size("tokens") < F.size("present")).select("present").toDF("tokens")
-    return materialize(rules.join(longer, "tokens", "left_anti"), "rules")
+    if longest <= _SHORT_BASKET:
+        rules = _rules_by_growth(baskets, least, min_confidence)
+    else:
+        rules = _rules_by_level(baskets, least, min_confidence)
+    rules = rules.select("tokens", "confidence", (F.col("blocks") / total).alias("support"))
+    return materialize(_for_all_members(rules, frequent), "rules")
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListRule], mined: DataFrame) -> DataFrame:
@@ -157,6 +141,119 @@ def _tokens() -> Column:
     return F.array_distinct(F.concat(*map(of_part, _PART_NAMES)))
 
 
+def _frequent_groups(tokens: DataFrame, least: float) -> DataFrame:
+    """The often blocked tokens, as the `members` of groups that occur in the very same URLs.
+
+    A set of URLs is known by its size and a hash of 128 bits. The least `token` stands for a group.
+    """
+    hashes = {f"hash{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "url")) for seed in range(2)}
+    return (
+        tokens.groupBy("token")
+        .agg(
+            F.count("*").alias("uses"),
+            F.sum("blocked").alias("blocks"),
+            *(hashed.alias(name) for name, hashed in hashes.items()),
+        )
+        .where(F.col("blocks") >= least)
+        .groupBy("uses", *hashes)
+        .agg(F.min("token").alias("token"), F.collect_list("token").alias("members"))
+        .drop(*hashes)
+    )
+
+
+def _rules_by_growth(baskets: DataFrame, least: float, min_confidence: float) -> DataFrame:
+    """The `tokens`, `confidence` and `blocks` of the rules that contain no other rule."""
+    count = baskets.count()
+    growth = FPGrowth(
+        minSupport=(least - 0.5) / count,
+        minConfidence=min_confidence,
+        numPartitions=shuffle_partitions(baskets.sparkSession),
+    )
+    outcome = F.array_repeat(F.lit(BLOCK), F.col("blocked"))
+    model = growth.fit(baskets.select(F.concat("items", outcome).alias("items")))
+    found = model.associationRules.where(F.col("consequent")[0] == BLOCK).select(
+        F.sort_array("antecedent").alias("tokens"),
+        "confidence",
+        F.round(F.col("support") * count).alias("blocks"),
+        # FP-growth lists the rarest item first.
+        F.col("antecedent")[0].alias("token"),
+    )
+    rules = materialize(found.where(F.col("blocks") >= least), "rules")
+    covered = _matches(rules.select(F.col("tokens").alias("present")), rules)
+    longer = covered.where(F.size("tokens") < F.size("present")).select("present").toDF("tokens")
+    return rules.join(longer, "tokens", "left_anti")
+
+
+def _rules_by_level(baskets: DataFrame, least: float, min_confidence: float) -> DataFrame:
+    """The rules of `_rules_by_growth`, from a count of single tokens, then of pairs, and so on."""
+    distinct = baskets.groupBy("items").agg(
+        F.count("*").alias("uses"), F.sum("blocked").alias("blocks")
+    )
+    # Few baskets can hold much work, so their size must not decide the number of tasks.
+    distinct = distinct.repartition(shuffle_partitions(baskets.sparkSession), "items")
+    growing = materialize(distinct, "baskets").withColumn("tokens", F.array().cast("array<string>"))
+    confidence = F.col("blocks") / F.col("uses")
+    reliable = confidence >= min_confidence
+    rules, unreliable = [], None
+    while True:
+        growing = growing.select("*", F.posexplode("items").alias("place", "token")).select(
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
+            "uses",
+            "blocks",
+        )
+        level = (
+            growing.groupBy("tokens")
+            .agg(F.sum("uses").alias("uses"), F.sum("blocks").alias("blocks"))
+            .where(F.col("blocks") >= least)
+        )
+        if unreliable is not None:
+            level = _needing_every_token(level, unreliable)
+        level, unsettled = materialize_measured(level, "combinations", F.count_if(~reliable))
+        rules.append(level.where(reliable))
+        if not unsettled:
+            return reduce(DataFrame.unionByName, rules).withColumn("confidence", confidence)
+        unreliable = level.where(~reliable)
+        growing = lookup(growing, unreliable.select("tokens"), ["tokens"], "left_semi")
+
+
+def _needing_every_token(combinations: DataFrame, unreliable: DataFrame) -> DataFrame:
+    """The combinations that, less any one token, are `unreliable` and fit more allowed examples.
+
+    A token that keeps out no allowed example keeps out none in a longer combination either. Any
+    rule that grew from there would still be a rule without that token, and so be pruned.
+    """
+    allowed = F.col("uses") - F.col("blocks")
+    parts = F.transform("tokens", lambda token: F.array_except("tokens", F.array(token)))
+    shorter = unreliable.select(F.col("tokens").alias("part"), allowed.alias("allowed_by_part"))
+    return (
+        combinations.withColumn("part", F.explode(parts))
+        .join(shorter, "part")
+        .where(F.col("allowed_by_part") > allowed)
+        .groupBy(*combinations.columns)
+        .count()
+        .where(F.col("count") == F.size("tokens"))
+        .drop("count")
+    )
+
+
+def _for_all_members(rules: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each rule once for every choice of one member from its groups, with its rarest `token`."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "token", "members")))
+    rules, longest = materialize_measured(
+        lookup(rules.withColumn("token", F.explode("tokens")), groups, ["token"], "inner")
+        .groupBy("tokens", "confidence", "support")
+        .agg(rarest_first["members"].alias("choices")),
+        "choices",
+        F.max(F.size("choices")),
+    )
+    chosen = [f"member{place}" for place in range(longest or 1)]
+    for place, name in enumerate(chosen):
+        rules = rules.withColumn(name, F.explode_outer(F.get("choices", place)))
+    tokens = F.sort_array(F.array_compact(F.array(*chosen))).alias("tokens")
+    return rules.select(tokens, "confidence", "support", F.col(chosen[0]).alias("token"))
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose `tokens` are all `present`, found by the rule's `token`."""
     candidates = lookup(rows.withColumn("token", F.explode("present")), rules, ["token"], "inner")
