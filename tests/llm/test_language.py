@@ -52,6 +52,19 @@ def test_probabilities_follow_the_textbook(spark):
     assert model.probabilities(grams_of("Barbara, 12 ZAB!한국")) == pytest.approx(expected, rel=1e-5)
 
 
+def test_every_gram_of_a_large_alphabet_is_kept(spark):
+    # Random Chinese characters, made up for the test.
+    text = "".join(map(chr, random.Random(6).choices(range(0x4E00, 0x6000), k=180_000)))
+    padded = " " * (ORDER - 1) + text + " "
+    longest = {padded[n : n + ORDER] for n in range(len(padded) - ORDER + 1)}
+    expected = [len({gram[-order:] for gram in longest}) for order in range(1, ORDER + 1)]
+    model = train_identifier(table(spark, [(1, text, "zh")], LAYOUT)).models["zh"]
+    assert [len(level.hashes) for level in model.shares] == expected and sum(expected) > 500_000
+    rare = max(gram for gram in longest if " " not in gram)
+    probability = model.probabilities(grams_of(rare))[ORDER - 1]
+    assert probability == pytest.approx(textbook_probability([text], rare), rel=1e-5)
+
+
 def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
     docs = table(spark, labelled(random.Random(2), 40), LAYOUT)
     models = train_identifier(docs, max_grams=90).models.values()

@@ -90,13 +90,13 @@ def opens_text(gram: Column) -> Column:
 
 
 def estimate_models(
-    counts: DataFrame, sizes: Mapping[str, int], max_grams: int
+    counts: DataFrame, sizes: Mapping[str, int], max_grams: int | None
 ) -> dict[str, CharacterModel]:
     """A model for each `lang` from the `count` of each of its longest `gram`s.
 
-    Continuation counts and the totals of the histories are taken over all grams. Only then are the
-    models pruned to the `max_grams` that are most frequent within their language, which bounds
-    what is collected. The share of a pruned gram goes to the lower orders.
+    Continuation counts and the totals of the histories are taken over all grams. The models keep
+    them all, unless `max_grams` asks for only so many of those that are most frequent within their
+    language. The share of a pruned gram goes to the lower orders.
 
     Args:
         sizes: The sum of the counts of each language.
@@ -109,17 +109,18 @@ def estimate_models(
     ]
     weight = F.when(F.col("order") == ORDER, F.col("uses")).otherwise(F.col("continuations"))
     history = Window.partitionBy("lang", "order", F.shiftrightunsigned("end", SYMBOL_BITS))
-    size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")]
     kept = (
         counts.select("lang", "count", F.inline(F.array(*endings)))
         .groupBy("lang", "order", "end")
         .agg(F.sum("count").alias("uses"), F.count_distinct("wider").alias("continuations"))
         .withColumn("weight", weight)
         .withColumn("total", F.sum("weight").over(history))
-        .orderBy(F.desc(F.col("uses") / size), "order", "lang", "end")
-        .select("lang", "order", "end", "weight", "total")
-        .limit(max_grams)
     )
+    if max_grams is not None:
+        size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))
+        frequency = F.col("uses") / size[F.col("lang")]
+        kept = kept.orderBy(F.desc(frequency), "order", "lang", "end").limit(max_grams)
+    kept = kept.select("lang", "order", "end", "weight", "total")
     grams = kept.toArrow().to_pandas(strings_to_categorical=True)
     return {lang: _model(grams[grams["lang"] == lang]) for lang in sorted(sizes)}
 
@@ -132,7 +133,8 @@ def _end(order: int) -> Column:
 def _model(grams: pd.DataFrame) -> CharacterModel:
     shares, leftovers = [], []
     for order in range(1, ORDER + 1):
-        level = grams[grams["order"] == order]
+        # Sorted, so that the sums do not depend on the order in which the grams arrived.
+        level = grams[grams["order"] == order].sort_values("end")
         ends = level["end"].to_numpy().astype(np.uint64)
         share = ((level["weight"] - DISCOUNT) / level["total"]).to_numpy()
         histories, members = np.unique(ends >> SYMBOL_BITS, return_inverse=True)
