@@ -5,8 +5,12 @@ window of aligned tokens agrees but for a few substitutions. A *seed* is the has
 a mask selects at some position. The masks are such that any placing of the substitutions spares
 one seed in the window, so joining the seeds of both sides misses no overlap. Each seed carries the
 tokens around it, and a hit is verified on those without going back to either text.
+
+In scripts that put no spaces between words, each character with its marks is a token. An item
+shorter than every mask has the hash of all its tokens as its seed.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -18,7 +22,13 @@ from tollbook.llm.sieve import Sieve, without_documents
 from tollbook.operators.skew import lookup
 from tollbook.sources.scratch import materialize, materialize_measured
 
-_TOKEN = r"[\p{L}\p{M}\p{N}]+"
+_LETTERS = r"\p{L}\p{M}\p{N}"
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"  # Thai, Lao, Myanmar and Khmer
+    r"\x{3005}-\x{312F}\x{31F0}-\x{31FF}\x{FF66}-\x{FF9F}"  # Kana and Bopomofo
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"  # Han
+)
+_TOKEN = rf"[{_LETTERS}&&[^{_UNSPACED}]]+|[{_LETTERS}]\p{{M}}*"
 
 
 @dataclass(frozen=True)
@@ -54,15 +64,16 @@ def find_overlaps(
 
     `doc_start` and `item_start` are the first agreeing tokens, from 0, and `n_tokens` reaches to
     the last. Tokens that a window has beyond the end of either text count as substitutions, except
-    that an item too short to pass that way is found if it occurs whole. An item shorter than every
-    mask is no evidence and, like a null or empty text, overlaps nothing. Repeated rows count once.
+    that an item too short to pass that way is found if it occurs whole, be it a single token. A
+    null text, or one without a token, overlaps nothing. Repeated rows count once.
     Documents without an id are left out; items without one are reported under null. Other columns
     are ignored, and either table may be empty.
     """
     seeds = seeds or SpacedSeeds()
     items = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
+    short = _short_masks(items, seeds)
     test, count = materialize_measured(
-        _seeded(items, seeds).select(
+        _seeded(items, seeds, short, whole=True).select(
             "seed",
             "item_id",
             F.col("position").alias("item_position"),
@@ -72,7 +83,7 @@ def find_overlaps(
         "test-seeds",
         F.count("*"),
     )
-    training = Sieve(test, ["seed"], count).keep(_seeded(texts_by_id(docs), seeds))
+    training = Sieve(test, ["seed"], count).keep(_seeded(texts_by_id(docs), seeds, short))
     training = materialize(
         training.select("seed", "doc_id", "position", _context(seeds).alias("context")),
         "training-seeds",
@@ -127,26 +138,46 @@ def _selected(mask: str) -> list[int]:
     return [offset for offset, flag in enumerate(mask) if flag == "1"]
 
 
-def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
+
+
+def _short_masks(items: DataFrame, seeds: SpacedSeeds) -> list[str]:
+    """A mask without gaps for each length of item that none of the spaced masks fits."""
+    lengths = items.select(F.size(_words()).alias("length"))
+    short = lengths.where(F.col("length").between(1, min(map(len, seeds.masks)) - 1))
+    return sorted("1" * row.length for row in short.distinct().collect())
+
+
+def _seeded(
+    texts: DataFrame, seeds: SpacedSeeds, short: Sequence[str], whole: bool = False
+) -> DataFrame:
     """A row with a `seed` for each mask at each `position` of each text.
 
     The rows refer to the hashed `tokens` of their text, which are padded with nulls at both ends.
     Generated code passes that array on without copying it, so callers cut it down to a `_context`
     before the rows are stored or shuffled.
+
+    Args:
+        short: Masks to apply besides those of `seeds`.
+        whole: Whether those apply only where they cover a whole text.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
     padding = F.array_repeat(F.lit(None).cast("bigint"), seeds.window)
-    tokens = F.concat(padding, F.transform(words, lambda word: F.xxhash64(word)), padding)
+    tokens = F.concat(padding, F.transform(_words(), lambda word: F.xxhash64(word)), padding)
     length, position = F.size("tokens") - 2 * seeds.window, F.col("position")
 
     def seed(number: int, mask: str) -> Column:
         chosen = [F.get("tokens", position + (seeds.window + offset)) for offset in _selected(mask)]
-        return F.when(position + len(mask) <= length, F.xxhash64(F.lit(number), *chosen))
+        fits = position + len(mask) <= length
+        if whole and mask in short:
+            fits &= length == len(mask)
+        return F.when(fits, F.xxhash64(F.lit(number), *chosen))
 
+    masks = [*seeds.masks, *short]
     return (
         texts.withColumn("tokens", tokens)
         .withColumn("position", F.explode(F.sequence(F.lit(0), length)))
-        .withColumn("seed", F.explode(F.array(*(seed(*mask) for mask in enumerate(seeds.masks)))))
+        .withColumn("seed", F.explode(F.array(*(seed(*mask) for mask in enumerate(masks)))))
         .where(F.isnotnull("seed"))
         .withColumn("length", length)
     )
