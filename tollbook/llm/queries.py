@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollbook.llm import whitening
 from tollbook.llm.chats import format_reply_trees, read_loss_texts, read_turns
 from tollbook.llm.columns import words_of
 from tollbook.llm.decontamination import flag_contaminated
@@ -11,10 +12,12 @@ from tollbook.llm.language import identify_languages, train_identifier
 from tollbook.llm.minhash import Similarity
 from tollbook.llm.mixing import mix_sources, repetition_rates
 from tollbook.llm.near_duplicates import group_near_duplicates
+from tollbook.llm.periodic_runs import collapse_periodic_runs, most_repeated
 from tollbook.llm.personal_data import KINDS, find_personal_data
 from tollbook.llm.quality import labelled_texts, score_quality, train_quality
 from tollbook.llm.reply_trees import chain_turns
 from tollbook.llm.substrings import remove_repeated_passages
+from tollbook.llm.toxicity import score_toxicity, train_toxicity
 from tollbook.llm.urls import ALLOW, BLOCK, ListRule, apply_list, judge_urls, mine_rules
 from tollbook.operators.skew import lookup
 
@@ -28,7 +31,7 @@ URL_LIST = (
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables `documents`, `labels`, `pages`, `benchmark` and `conversations`."""
+    """One of `documents`, `labels`, `pages`, `benchmark`, `conversations` and `embeddings`."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -145,3 +148,66 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return flag_contaminated(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """For each document, its most repeated run, and digests of its runs and of the words left."""
+    found = collapse_periodic_runs(docs).withColumn("top", most_repeated(F.col("runs")))
+    listed = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", run.start, run.length, run.period)
+    )
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2(F.array_join(words_of(F.col("collapsed")), " "), 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_components(vectors: DataFrame, components: int = 16) -> DataFrame:
+    """One row for each `vec_id` with an integer `embedding` and each of its leading components.
+
+    The fit counts each distinct vector once: `n` of them, with sums S. `deviation` is the exact
+    squared length of n x - S, or null beyond 64 bits. `explained` is the component's share of the
+    variance, and `identity_error` is measured on the whitened vectors.
+    """
+    groups = whitening.group_vectors(vectors)
+    model = whitening.fit_whitening(groups, components)
+    whitened = whitening.whiten_groups(groups, model)
+    n = F.lit(model.moments.weight).cast("bigint")
+    entries = groups.select(F.posexplode("vector")).groupBy("pos")
+    sums = [total for _, total in sorted(entries.agg(F.try_sum("col")).collect())]
+    gaps = F.zip_with(
+        "embedding",
+        F.lit(sums).cast("array<bigint>"),
+        lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total),
+    )
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    measured = vectors.select("vec_id", "embedding", deviation.alias("deviation"))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        whitening.join_back(measured, whitened)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, F.col("place")).alias("explained"),
+            F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+        )
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of each document, by a model learned from the labels that are not `held_out`."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").where(~held_out())
+    model = train_toxicity(labelled_texts(docs, labels.withColumn("label", F.col("toxic"))))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
