@@ -1,4 +1,4 @@
-"""Texts as lower-case words together with their character trigrams, for models that read both."""
+"""Texts as lower-case words together with their character n-grams, for models that read both."""
 
 from dataclasses import dataclass
 from functools import cache
@@ -35,6 +35,8 @@ class Spelling:
         hashes: A signed 64-bit hash of each word.
         trigrams: For each character of each word, a number below `TRIGRAMS` that is a hash of it
             and its neighbours.
+        fragments: For each character of each word, a signed 64-bit hash of the three trigrams that
+            begin with its own, or 0 if the word ends sooner.
     """
 
     text: str
@@ -44,6 +46,7 @@ class Spelling:
     offsets: np.ndarray
     hashes: np.ndarray
     trigrams: np.ndarray
+    fragments: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Spelling":
@@ -61,9 +64,17 @@ class Spelling:
         letters = (points * in_word).astype(np.uint64)
         around = (letters[:-2] << _CODE_POINT_BITS | letters[1:-1]) << _CODE_POINT_BITS
         grams = mix((around | letters[2:])[in_word[1:-1]])
-        hashes = np.diff(grams.cumsum().view(np.int64)[lengths.cumsum() - 1], prepend=0)
+        lasts = lengths.cumsum() - 1
+        hashes = np.diff(grams.cumsum().view(np.int64)[lasts], prepend=0)
         trigrams = (grams >> 64 - _TRIGRAM_BITS).view(np.int64)
-        return cls(text, starts, lengths, rows, offsets_of(rows, len(texts)), hashes, trigrams)
+        fragments = (3 * grams + np.roll(grams, -2)).view(np.int64)
+        fragments[lasts] = fragments[lasts - 1] = 0
+        offsets = offsets_of(rows, len(texts))
+        return cls(text, starts, lengths, rows, offsets, hashes, trigrams, fragments)
+
+    def greatest(self, values: np.ndarray) -> np.ndarray:
+        """For each word, the greatest of the values of its characters."""
+        return np.maximum.reduceat(values, self.lengths.cumsum() - self.lengths)
 
     def summed(self, vectors: np.ndarray) -> np.ndarray:
         """For each word, the sum of the vectors of its trigrams."""

@@ -1,154 +1,45 @@
 """A toxicity classifier: a bidirectional GRU with attention, over overlapping windows of words.
 
-A word enters the network through its characters, as the sum of the vectors of its hashed trigrams,
-and as a whole, with a vector of its own and its counts among the toxic and the clean examples. A
-text is as toxic as its worst window.
-
 Labels are given for whole texts, in which a few words may be all that is toxic. So training
-alternates: Spark finds the worst window of every example, and the network learns from those. Only
-windows reach the submitting process, never texts.
+alternates: Spark finds the worst windows of every example, and the network learns from those. Only
+windows and a vocabulary of fixed size reach the submitting process, never texts.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.llm.arrays import distinct, offsets_of, run_starts, struct_array
+from tollbook.llm.arrays import bounded_slices, distinct
 from tollbook.llm.columns import or_empty, with_fields
-from tollbook.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
-from tollbook.llm.spelling import TRIGRAMS, Spelling
+from tollbook.llm.recurrent import Adam
+from tollbook.llm.spelling import Spelling
+from tollbook.llm.toxicity_model import VECTORS, ToxicityModel, Vocabulary
 from tollbook.llm.workers import text_udf
 from tollbook.sources.scratch import materialize_measured
+from tollbook.sources.shipping import ship_library
 
-_CHARACTER_WIDTH = 12
-_WORD_WIDTH = 8
-# The two vectors, the two features of a word's counts, and a constant.
-_INPUTS = _CHARACTER_WIDTH + _WORD_WIDTH + 3
-_UNITS = 16
-
-_WINDOWS_PER_PASS = 512
-_WINDOWS_PER_CLASS = 24
-_LEAST_TEXTS_PER_WORD = 3
-# Every word is taken to have been seen in so many more texts, of the two classes in proportion.
-_PRIOR_TEXTS = 10
+_FRAGMENTS_PER_WORD = 4
+_LEAST_EXAMPLES_PER_ENTRY = 3
+_BATCH_PER_CLASS = 16
 _RATE, _VECTOR_RATE, _DECAY = 0.01, 0.002, 0.05
-# With fewer examples of a class than this, vectors move more slowly, or they would learn them by
-# heart.
+# Vectors would learn a few examples by heart, so they move at full rate only from this many on.
 _AMPLE_EXAMPLES = 1_000
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The words that the network knows as a whole. Number 0 stands for all others.
-
-    Attributes:
-        hashes: The hashes of the words from number 1 on, in order.
-        counts: By label and number, the examples that have the word.
-        sizes: By label, all examples.
-    """
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    sizes: np.ndarray
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """The number of each word."""
-        return pc.index_in(hashes, pa.array(self.hashes)).fill_null(-1).to_numpy() + 1
-
-    def evidence(self, numbers: np.ndarray, labels: np.ndarray | None) -> np.ndarray:
-        """For each word, its log-odds ratio towards toxic texts and its commonness in clean ones.
-
-        Args:
-            labels: For the words of examples, the label under which their own text was counted.
-                That count is left out, so that they look to the network as unseen texts will.
-        """
-        clean, toxic = self.counts[:, numbers]
-        if labels is not None:
-            clean, toxic = np.maximum(clean - (1 - labels), 0), np.maximum(toxic - labels, 0)
-        clean_prior, toxic_prior = _PRIOR_TEXTS * (self.sizes + 1) / (self.sizes.sum() + 2)
-        leaning = np.log1p(toxic / toxic_prior) - np.log1p(clean / clean_prior)
-        return np.stack([leaning, np.log1p(clean) / np.log(self.sizes[0] + 2)], axis=1)
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    """A vocabulary, a network, and its windows: `window` words long and `stride` words apart."""
-
-    vocabulary: Vocabulary
-    weights: Weights
-    window: int
-    stride: int
-
-    def worst_windows(
-        self, texts: pa.Array, labels: pa.Array | None = None, by_counts: bool = False
-    ) -> pa.StructArray:
-        """The `score` and the words (`worst_window`) of the first highest window of each text.
-
-        Args:
-            labels: Those of the texts, if they are examples.
-            by_counts: Rank windows by their most suspect word, as an untrained network cannot.
-        """
-        words = Spelling.of(texts)
-        inputs, _ = self._inputs(words, None if labels is None else labels.to_numpy())
-        rows, places = words.windows(self.window, self.stride)
-        if by_counts:
-            logits = inputs[places, _CHARACTER_WIDTH + _WORD_WIDTH].max(axis=0)
-        else:
-            parts = np.array_split(places, len(rows) // _WINDOWS_PER_PASS + 1, axis=1)
-            logits = np.concatenate([self._run(inputs, part).logits for part in parts])
-        worst = np.lexsort((-logits, rows))[run_starts(rows)]
-        return struct_array(
-            score=sigmoid(logits[worst].astype(float)), worst_window=words.quote(places[:, worst])
-        )
-
-    def gradients(self, windows: pa.Array, labels: np.ndarray) -> Weights:
-        """The gradients of the mean cross-entropy of texts that are one window each."""
-        words = Spelling.of(windows)
-        inputs, numbers = self._inputs(words, labels)
-        _, places = words.windows(self.window, self.stride)
-        run = self._run(inputs, places)
-        errors = (sigmoid(run.logits) - labels).astype(inputs.dtype) / len(labels)
-        of_weights, of_steps = run.gradients(errors)
-        of_words = of_steps.transpose(2, 0, 1)[places.T >= 0]
-        of_trigrams = (of_words[:, :_CHARACTER_WIDTH] * words.scales()).repeat(words.lengths, 0)
-        of_vectors = of_words[:, _CHARACTER_WIDTH : _CHARACTER_WIDTH + _WORD_WIDTH]
-        return of_weights | {
-            "trigrams": _scattered(of_trigrams, words.trigrams, self.weights["trigrams"]),
-            "words": _scattered(of_vectors, numbers, self.weights["words"]),
-        }
-
-    def _inputs(self, words: Spelling, labels: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """The input of each word, followed by a row of zeros for padding, and the words' numbers."""
-        numbers = self.vocabulary.numbers(words.hashes)
-        inputs = np.zeros((len(numbers) + 1, _INPUTS), self.weights["words"].dtype)
-        inputs[:-1, :_CHARACTER_WIDTH] = words.summed(self.weights["trigrams"]) * words.scales()
-        inputs[:-1, _CHARACTER_WIDTH:-3] = self.weights["words"].take(numbers, axis=0)
-        own = None if labels is None else labels[words.rows]
-        inputs[:-1, -3:-1] = self.vocabulary.evidence(numbers, own)
-        inputs[:-1, -1] = 1
-        return inputs, numbers
-
-    def _run(self, inputs: np.ndarray, places: np.ndarray) -> Pass:
-        return Pass(self.weights, inputs.take(places, axis=0).transpose(0, 2, 1), places >= 0)
-
-
 def train_toxicity(
     examples: DataFrame,
     max_examples: int = 3_000,
     vocabulary_size: int = 30_000,
     window: int = 32,
     stride: int = 24,
-    searches: int = 4,
-    steps: int = 120,
+    searches: int = 3,
+    steps: int = 80,
 ) -> ToxicityModel:
     """Learn from the whole `text` of the rows whose `label` is 1 (toxic) or 0 (clean).
 
     Rows with any other label, or none, are ignored, a null text is empty, and repeated rows count
-    once. With one class only, the model predicts it; without examples, every text scores 0.5.
+    once. With one class only, the model predicts it; without examples, no text is toxic.
 
     Args:
         max_examples: About the most distinct texts of each class to learn from, chosen by a hash.
@@ -162,44 +53,36 @@ def train_toxicity(
     if not 0 < stride < window:
         raise ValueError("windows must advance, and overlap")
     sample, sizes = _sample(examples, max_examples)
-    vocabulary, chance = _count_words(sample, sizes, vocabulary_size), np.random.default_rng(0)
-    vectors = {
-        "trigrams": np.zeros((TRIGRAMS, _CHARACTER_WIDTH), np.float32),
-        "words": np.zeros((len(vocabulary.hashes) + 1, _WORD_WIDTH), np.float32),
-    }
-    weights = initial_weights(_INPUTS, _UNITS, chance) | vectors
-    model = ToxicityModel(vocabulary, weights, window, stride)
+    words = _vocabulary(sample, sizes, vocabulary_size)
+    fragments = _vocabulary(sample, sizes, _FRAGMENTS_PER_WORD * vocabulary_size, of_fragments=True)
+    model = ToxicityModel.untrained(words, fragments, window, stride)
     vector_rate = _VECTOR_RATE * min(1.0, min(sizes) / _AMPLE_EXAMPLES)
-    rates = dict.fromkeys(weights, _RATE) | dict.fromkeys(vectors, vector_rate)
-    optimiser, clean = Adam(weights, rates, _DECAY), []
+    rates = dict.fromkeys(model.weights, _RATE) | dict.fromkeys(VECTORS, vector_rate)
+    optimiser, chance, clean = Adam(model.weights, rates, _DECAY), np.random.default_rng(0), []
     for search in range(searches if any(sizes) else 0):
         # Every window of a clean text is clean, so those of earlier searches remain examples.
-        more_clean, toxic = _search(sample, model, by_counts=search == 0)
+        more_clean, toxic = _search(sample, model, by_leaning=search == 0)
         clean += more_clean
-        classes = [(label, texts) for label, texts in enumerate((clean, toxic)) if texts]
-        labels = np.repeat([label for label, _ in classes], _WINDOWS_PER_CLASS)
+        classes = {label: found for label, found in enumerate((clean, toxic)) if found}
+        labels = np.repeat(list(classes), _BATCH_PER_CLASS)
         for _ in range(steps):
-            batch = [
-                texts[place]
-                for _, texts in classes
-                for place in chance.integers(len(texts), size=_WINDOWS_PER_CLASS)
-            ]
+            batch = [classes[label][chance.integers(len(classes[label]))] for label in labels]
             optimiser.step(model.gradients(pa.array(batch), labels))
     return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """Add the `score` of the `worst_window` of each text, its words, and `predicted`.
+    """Add `score`, from 0 to 1, the words of the `worst_windows` that give it, and `predicted`.
 
-    The score lies between 0 and 1, and `predicted` is 1 from the threshold on. Only `text` is read,
-    all of it however long; of equally bad windows the first counts. A null text, or one without a
-    word, scores as an empty window. Every row is judged on its own, repeated or not, columns of the
-    three names are replaced, and an empty table stays empty.
+    `predicted` is 1 from the threshold on. Only `text` is read, every window of it however long it
+    is; of equally bad windows the first count. A null text, or one without a word, scores as one
+    empty window. Every row is judged on its own, repeated or not, columns of the three names are
+    replaced, and an empty table stays empty.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    fields = "struct<score: double, worst_window: string>"
-    judge = text_udf(spark, lambda texts: shared.value.worst_windows(texts), fields)
+    fields = "struct<score: double, worst_windows: array<string>>"
+    judge = text_udf(spark, lambda texts: shared.value.judge(texts), fields)
     scored = with_fields(docs, judge(or_empty("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -210,51 +93,57 @@ def _sample(examples: DataFrame, most: int) -> tuple[DataFrame, list[int]]:
     labelled = examples.where(label.isin(0, 1)).select(
         label.cast("int"), or_empty("text").alias("text")
     )
-    sizes = dict(labelled.groupBy(label).agg(F.approx_count_distinct(draw, 0.02)).collect())
+    sizes = dict(labelled.groupBy(label).agg(F.count_distinct(draw)).collect())
     shares = F.array(*(F.lit(most / sizes.get(value, 1)) for value in (0, 1)))
-    chosen = labelled.where(draw / 2.0**64 + 0.5 <= shares[label]).distinct()
+    chosen = labelled.where(draw / 2.0**64 + 0.5 <= F.get(shares, label)).distinct()
     # The sample is small but costly to search, so its size must not decide the number of tasks.
     spread = chosen.repartition(examples.sparkSession.sparkContext.defaultParallelism, draw)
     counts = F.array(*(F.count_if(label == value) for value in (0, 1)))
     return materialize_measured(spread, "examples", counts)
 
 
-def _count_words(sample: DataFrame, sizes: list[int], most: int) -> Vocabulary:
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        words = Spelling.of(texts)
-        hashes, codes = np.unique(words.hashes, return_inverse=True)
-        rows, codes = np.divmod(distinct(words.rows * len(hashes) + codes), len(hashes) or 1)
-        return pa.ListArray.from_arrays(offsets_of(rows, len(texts)), hashes[codes])
+def _vocabulary(
+    sample: DataFrame, sizes: list[int], size: int, of_fragments: bool = False
+) -> Vocabulary:
+    """The words, or the fragments of words, that the most examples have."""
 
-    words = text_udf(sample.sparkSession, distinct_words, "array<long>")
-    counted = (
-        sample.select("label", F.explode(words("text")).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-        .where(F.col("texts") >= _LEAST_TEXTS_PER_WORD)
-        .orderBy(F.desc("texts"), "word")
-        .limit(most)
+    def count(texts: pa.Array, labels: np.ndarray) -> pa.RecordBatch:
+        words = Spelling.of(texts)
+        rows = words.rows.repeat(words.lengths) if of_fragments else words.rows
+        entries = pa.array(words.fragments if of_fragments else words.hashes).dictionary_encode()
+        pairs = distinct(entries.indices.to_numpy().astype(np.int64) * len(texts) + rows)
+        codes, rows = np.divmod(pairs, len(texts))
+        counts = np.bincount(codes), np.bincount(codes, labels[rows]).astype(np.int64)
+        return pa.record_batch([entries.dictionary, *counts], ["hash", "examples", "toxic"])
+
+    def in_slices(batches):
+        for texts, labels in (batch.columns for batch in batches):
+            for part in bounded_slices(texts):
+                yield count(texts[part], labels[part].to_numpy())
+
+    ship_library(sample.sparkSession)
+    commonest = (
+        sample.select("text", "label")
+        .mapInArrow(in_slices, "hash long, examples long, toxic long")
+        .groupBy("hash")
+        .agg(*(F.sum(name).alias(name) for name in ("examples", "toxic")))
+        .where((F.col("hash") != 0) & (F.col("examples") >= _LEAST_EXAMPLES_PER_ENTRY))
+        .orderBy(F.desc("examples"), "hash")
+        .limit(size)
     )
-    hashes, texts, toxic = (column.to_numpy() for column in counted.toArrow().sort_by("word"))
-    counts = np.pad([texts - toxic, toxic], ((0, 0), (1, 0)))
-    return Vocabulary(hashes, counts.astype(np.float32), np.float32(sizes))
+    hashes, examples, toxic = (column.to_numpy() for column in commonest.toArrow().sort_by("hash"))
+    return Vocabulary(hashes, np.array([examples - toxic, toxic]), sizes)
 
 
-def _search(sample: DataFrame, model: ToxicityModel, by_counts: bool) -> list[list[str]]:
-    """By label, the worst window of each example, in an order that no partitioning changes."""
+def _search(sample: DataFrame, model: ToxicityModel, by_leaning: bool) -> list[list[list[str]]]:
+    """By label, the worst windows of each example, in an order that no partitioning changes."""
     spark = sample.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
     def worst(texts: pa.Array, labels: pa.Array) -> pa.Array:
-        return shared.value.worst_windows(texts, labels, by_counts).field("worst_window")
+        return shared.value.judge(texts, labels, by_leaning).field("worst_windows")
 
-    found = sample.select("label", text_udf(spark, worst, "string")("text", "label")).collect()
+    search = text_udf(spark, worst, "array<string>")
+    found = sample.select("label", search("text", "label")).collect()
     shared.unpersist()
-    return [sorted(text for label, text in found if label == value) for value in (0, 1)]
-
-
-def _scattered(rows: np.ndarray, numbers: np.ndarray, like: np.ndarray) -> np.ndarray:
-    """A table shaped like another, to whose row of each number the given rows are added."""
-    cells = numbers[:, None] * like.shape[1] + np.arange(like.shape[1])
-    sums = np.bincount(cells.ravel(), rows.ravel(), like.size)
-    return sums.reshape(like.shape).astype(like.dtype)
+    return [sorted(windows for label, windows in found if label == value) for value in (0, 1)]
