@@ -208,6 +208,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of each document, by a model learned from the labels that are not `held_out`."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(~held_out())
-    model = train_toxicity(labelled_texts(docs, labels.withColumn("label", F.col("toxic"))))
+    model = train_toxicity(docs, labels.withColumn("label", F.col("toxic")))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")

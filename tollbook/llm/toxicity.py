@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tollbook.llm.arrays import bounded_slices, distinct
 from tollbook.llm.columns import or_empty, with_fields
+from tollbook.llm.quality import labelled_texts
 from tollbook.llm.recurrent import Adam
 from tollbook.llm.spelling import Spelling
 from tollbook.llm.toxicity_model import VECTORS, ToxicityModel, Vocabulary
 from tollbook.llm.workers import text_udf
-from tollbook.sources.scratch import materialize_measured
+from tollbook.sources.scratch import materialize, materialize_measured
 from tollbook.sources.shipping import ship_library
 
 _FRAGMENTS_PER_WORD = 4
@@ -28,7 +29,8 @@ _AMPLE_EXAMPLES = 1_000
 
 
 def train_toxicity(
-    examples: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     max_examples: int = 3_000,
     vocabulary_size: int = 30_000,
     window: int = 32,
@@ -36,13 +38,14 @@ def train_toxicity(
     searches: int = 3,
     steps: int = 80,
 ) -> ToxicityModel:
-    """Learn from the whole `text` of the rows whose `label` is 1 (toxic) or 0 (clean).
+    """Learn from the whole `text` of documents whose `doc_id` has `label` 1 (toxic) or 0 (clean).
 
-    Rows with any other label, or none, are ignored, a null text is empty, and repeated rows count
-    once. With one class only, the model predicts it; without examples, no text is toxic.
+    Any other label, or none, is ignored, a null text is empty, and copies count once. With one
+    class only, the model predicts it; without examples, no text is toxic.
 
     Args:
-        max_examples: About the most distinct texts of each class to learn from, chosen by a hash.
+        max_examples: About the most documents of each class to learn from. They are chosen by a
+            hash of their id, so no other text is shuffled.
         vocabulary_size: How many of their commonest words get a vector. The rest are read by their
             characters alone.
         window: The words that the network sees at a time.
@@ -52,7 +55,7 @@ def train_toxicity(
     """
     if not 0 < stride < window:
         raise ValueError("windows must advance, and overlap")
-    sample, sizes = _sample(examples, max_examples)
+    sample, sizes = _sample(docs, labels, max_examples)
     words = _vocabulary(sample, sizes, vocabulary_size)
     fragments = _vocabulary(sample, sizes, _FRAGMENTS_PER_WORD * vocabulary_size, of_fragments=True)
     model = ToxicityModel.untrained(words, fragments, window, stride)
@@ -87,17 +90,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _sample(examples: DataFrame, most: int) -> tuple[DataFrame, list[int]]:
-    """About so many distinct examples of each label, stored, and their number by label."""
-    label, draw = F.col("label"), F.xxhash64("text")
-    labelled = examples.where(label.isin(0, 1)).select(
-        label.cast("int"), or_empty("text").alias("text")
-    )
-    sizes = dict(labelled.groupBy(label).agg(F.count_distinct(draw)).collect())
+def _sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[DataFrame, list[int]]:
+    """The distinct texts of about so many documents of each label, and their number by label."""
+    label = F.col("label")
+    known = labels.where(label.isin(0, 1)).select("doc_id", label.cast("int")).dropna()
+    sizes = dict(known.groupBy(label).agg(F.count_distinct("doc_id")).collect())
     shares = F.array(*(F.lit(most / sizes.get(value, 1)) for value in (0, 1)))
-    chosen = labelled.where(draw / 2.0**64 + 0.5 <= F.get(shares, label)).distinct()
+    chosen = known.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= F.get(shares, label))
+    texts = labelled_texts(docs, materialize(chosen, "labels")).select("label", "text").distinct()
     # The sample is small but costly to search, so its size must not decide the number of tasks.
-    spread = chosen.repartition(examples.sparkSession.sparkContext.defaultParallelism, draw)
+    spread = texts.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text")
     counts = F.array(*(F.count_if(label == value) for value in (0, 1)))
     return materialize_measured(spread, "examples", counts)
 
