@@ -6,10 +6,15 @@ a mask selects at some position. The masks are such that any placing of the subs
 one seed in the window, so joining the seeds of both sides misses no overlap. Each seed carries the
 tokens around it, and a hit is verified on those without going back to either text.
 
+Thousands of items and documents may share a prompt, so hits are never verified pair by pair. Each
+side hashes the tokens of every *pattern* of agreement that a window around the seed allows. The
+items are combined by that signature, and a document then meets at most one row for each of its own.
+
 In scripts that put no spaces between words, each character with its marks is a token. An item
 shorter than every mask has the hash of all its tokens as its seed.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tollbook.llm.columns import or_empty, texts_by_id
 from tollbook.llm.sieve import Sieve, without_documents
-from tollbook.operators.skew import lookup
+from tollbook.operators.skew import lookup, measured
 from tollbook.sources.scratch import materialize, materialize_measured
 
 _LETTERS = r"\p{L}\p{M}\p{N}"
@@ -33,15 +38,21 @@ _TOKEN = rf"[{_LETTERS}&&[^{_UNSPACED}]]+|[{_LETTERS}]\p{{M}}*"
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """What counts as an overlap, and the masks that find it: `1` selects a token, `0` skips it."""
+    """What counts as an overlap, and the masks that find it: `1` selects a token, `0` skips it.
+
+    Attributes:
+        min_item_tokens: A shorter item may occur by chance. It is reported, but contaminates
+            nothing.
+    """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "110100111")
+    min_item_tokens: int = 8
 
     def __post_init__(self) -> None:
-        if not all("1" in mask and len(mask) <= self.window for mask in self.masks):
-            raise ValueError("a mask must select a token and fit into the window")
+        if not all(len(m) <= self.window and m[:1] == m[-1:] == "1" for m in self.masks):
+            raise ValueError("a mask must select its first and last token and fit into the window")
         seeds = [
             {start + offset for offset in _selected(mask)}
             for mask in self.masks
@@ -56,6 +67,30 @@ class SpacedSeeds:
         """How many tokens before a seed a window that holds the seed can begin."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def agreeing(self) -> int:
+        """How many tokens of a window must agree."""
+        return self.window - self.substitutions
+
+    def patterns(self, short_lengths: Sequence[int]) -> dict[str, list[list[int]]]:
+        """By mask, the patterns that its hits must test, as the offsets of tokens from the seed.
+
+        Each way for a window to agree is given to one seed that it spares, and so is each length of
+        item that must occur whole. One that no mask fits gets a mask without gaps.
+        """
+        wanted = [(0, *rest) for rest in combinations(range(1, self.window), self.agreeing - 1)]
+        tested: dict[str, list[list[int]]] = {}
+        for pattern in (*wanted, *map(range, short_lengths)):
+            spared = (
+                (mask, start)
+                for mask in self.masks
+                for start in range(self.lead + 1)
+                if all(start + offset in pattern for offset in _selected(mask))
+            )
+            mask, start = next(spared, ("1" * len(pattern), 0))
+            tested.setdefault(mask, []).append([place - start for place in pattern])
+        return tested
+
 
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None
@@ -64,41 +99,42 @@ def find_overlaps(
 
     `doc_start` and `item_start` are the first agreeing tokens, from 0, and `n_tokens` reaches to
     the last. Tokens that a window has beyond the end of either text count as substitutions, except
-    that an item too short to pass that way is found if it occurs whole, be it a single token. A
-    null text, or one without a token, overlaps nothing. Repeated rows count once.
-    Documents without an id are left out; items without one are reported under null. Other columns
-    are ignored, and either table may be empty.
+    that an item too short to pass that way is found if it occurs whole, be it a single token. Agreeing
+    tokens that the benchmark has in several places are aligned with the first, by item and then
+    position, and `shared_by` is the most items that have any of an overlap's windows.
+
+    A null text, or one without a token, overlaps nothing, and a long one is searched whole.
+    Repeated rows count once. Documents without an id are left out; items without one are reported
+    under null. Other columns are ignored, and either table may be empty.
     """
     seeds = seeds or SpacedSeeds()
     items = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
-    short = _short_masks(items, seeds)
+    patterns = seeds.patterns(_short_lengths(items, seeds))
+    stored = ["seed", "mask", "position", _context(seeds).alias("context")]
     test, count = materialize_measured(
-        _seeded(items, seeds, short, whole=True).select(
-            "seed",
-            "item_id",
-            F.col("position").alias("item_position"),
-            _context(seeds).alias("item_context"),
-            F.least("length", F.lit(seeds.window - seeds.substitutions)).alias("needed"),
-        ),
+        _seeded(items, seeds, list(patterns), are_items=True).select("item_id", "length", *stored),
         "test-seeds",
         F.count("*"),
     )
-    training = Sieve(test, ["seed"], count).keep(_seeded(texts_by_id(docs), seeds, short))
-    training = materialize(
-        training.select("seed", "doc_id", "position", _context(seeds).alias("context")),
-        "training-seeds",
-    )
-    verified = _verify(lookup(training, test, ["seed"], "inner"), seeds)
-    shift = F.col("position") - F.col("item_position")
+    hits = Sieve(test, ["seed"], count).keep(_seeded(texts_by_id(docs), seeds, list(patterns)))
+    hits = materialize(hits.select("doc_id", *stored), "training-seeds")
+    leaked = lookup(test, measured(hits.select("seed").distinct()), ["seed"], "semi")
+    signatures = materialize(_by_signature(_signed(leaked, seeds, patterns), seeds), "signatures")
+    verified = lookup(_signed(hits, seeds, patterns), signatures, ["signature"], "inner")
+    shift = F.col("first") - F.col("item_first")
     return (
         verified.groupBy("doc_id", "item_id", shift.alias("shift"))
-        .agg(F.min("first").alias("doc_start"), F.max("last").alias("last"))
+        .agg(
+            F.min("first").alias("doc_start"),
+            *(F.max(name).alias(name) for name in ("last", "shared_by")),
+        )
         .select(
             "doc_id",
             "item_id",
             "doc_start",
             (F.col("doc_start") - F.col("shift")).alias("item_start"),
             (F.col("last") - F.col("doc_start") + 1).alias("n_tokens"),
+            "shared_by",
         )
     )
 
@@ -108,30 +144,42 @@ def flag_contaminated(
 ) -> DataFrame:
     """For each `doc_id`, whether it is `contaminated` by the rules of `find_overlaps`.
 
-    `n_items` counts the items that it overlaps. `item_id` and `overlap_tokens` describe its longest
-    overlap, of equally long ones that with the least item.
+    `n_items` counts the items that it is aligned with. `item_id`, `overlap_tokens` and `shared_by`
+    describe its longest overlap, of equally long ones that with the least item. Items too short to
+    contaminate count only in `n_short_items`.
     """
-    longest = F.min(F.struct(-F.col("n_tokens"), "item_id"))
+    seeds = seeds or SpacedSeeds()
+    counts, item = F.col("n_tokens") >= _least_tokens(seeds), F.struct("item_id")
+    overlap = F.struct(-F.col("n_tokens"), "item_id", "n_tokens", "shared_by")
+    longest = F.min(F.when(counts, overlap))
     found = (
         find_overlaps(docs, benchmark, seeds)
         .groupBy("doc_id")
         .agg(
-            F.count_distinct(F.struct("item_id")).alias("n_items"),
+            F.count_distinct(F.when(counts, item)).alias("n_items"),
             longest["item_id"].alias("item_id"),
-            F.max("n_tokens").alias("overlap_tokens"),
+            longest["n_tokens"].alias("overlap_tokens"),
+            longest["shared_by"].alias("shared_by"),
+            F.count_distinct(F.when(~counts, item)).alias("n_short_items"),
         )
     )
     report = texts_by_id(docs).select("doc_id").distinct().join(found, "doc_id", "left")
     return report.select(
-        "doc_id", F.isnotnull("n_items").alias("contaminated"), *found.columns[1:]
-    ).fillna(0, ["n_items", "overlap_tokens"])
+        "doc_id", F.isnotnull("overlap_tokens").alias("contaminated"), *found.columns[1:]
+    ).fillna(0, ["n_items", "overlap_tokens", "shared_by", "n_short_items"])
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None
 ) -> DataFrame:
-    """The documents in which `find_overlaps` finds nothing, with all their columns."""
-    return without_documents(docs, find_overlaps(docs, benchmark, seeds))
+    """The documents that `flag_contaminated` would not flag, with all their columns."""
+    seeds = seeds or SpacedSeeds()
+    telling = benchmark.where(F.size(_words()) >= _least_tokens(seeds))
+    return without_documents(docs, find_overlaps(docs, telling, seeds))
+
+
+def _least_tokens(seeds: SpacedSeeds) -> int:
+    return min(seeds.min_item_tokens, seeds.agreeing)
 
 
 def _selected(mask: str) -> list[int]:
@@ -142,25 +190,24 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
 
 
-def _short_masks(items: DataFrame, seeds: SpacedSeeds) -> list[str]:
-    """A mask without gaps for each length of item that none of the spaced masks fits."""
+def _short_lengths(items: DataFrame, seeds: SpacedSeeds) -> list[int]:
+    """The lengths of the items that have fewer tokens than must agree in a window."""
     lengths = items.select(F.size(_words()).alias("length"))
-    short = lengths.where(F.col("length").between(1, min(map(len, seeds.masks)) - 1))
-    return sorted("1" * row.length for row in short.distinct().collect())
+    short = lengths.where(F.col("length").between(1, seeds.agreeing - 1))
+    return sorted(row.length for row in short.distinct().collect())
 
 
 def _seeded(
-    texts: DataFrame, seeds: SpacedSeeds, short: Sequence[str], whole: bool = False
+    texts: DataFrame, seeds: SpacedSeeds, masks: Sequence[str], are_items: bool = False
 ) -> DataFrame:
-    """A row with a `seed` for each mask at each `position` of each text.
+    """A row with a `seed` for each `mask`, by its number, at each `position` of each text.
 
     The rows refer to the hashed `tokens` of their text, which are padded with nulls at both ends.
     Generated code passes that array on without copying it, so callers cut it down to a `_context`
     before the rows are stored or shuffled.
 
     Args:
-        short: Masks to apply besides those of `seeds`.
-        whole: Whether those apply only where they cover a whole text.
+        are_items: A mask made for short items then applies only where it covers a whole text.
     """
     padding = F.array_repeat(F.lit(None).cast("bigint"), seeds.window)
     tokens = F.concat(padding, F.transform(_words(), lambda word: F.xxhash64(word)), padding)
@@ -169,15 +216,15 @@ def _seeded(
     def seed(number: int, mask: str) -> Column:
         chosen = [F.get("tokens", position + (seeds.window + offset)) for offset in _selected(mask)]
         fits = position + len(mask) <= length
-        if whole and mask in short:
+        if are_items and mask not in seeds.masks:
             fits &= length == len(mask)
         return F.when(fits, F.xxhash64(F.lit(number), *chosen))
 
-    masks = [*seeds.masks, *short]
+    of_masks = F.array(*(seed(*mask) for mask in enumerate(masks)))
     return (
         texts.withColumn("tokens", tokens)
         .withColumn("position", F.explode(F.sequence(F.lit(0), length)))
-        .withColumn("seed", F.explode(F.array(*(seed(*mask) for mask in enumerate(masks)))))
+        .select("*", F.posexplode(of_masks).alias("mask", "seed"))
         .where(F.isnotnull("seed"))
         .withColumn("length", length)
     )
@@ -189,17 +236,37 @@ def _context(seeds: SpacedSeeds) -> Column:
     return F.slice("tokens", first, seeds.lead + seeds.window)
 
 
-def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """A row for each good window around a hit, with its `first` and `last` agreeing token."""
-    places = [F.col("opening") + offset for offset in range(seeds.window)]
-    agreeing = [
-        F.when(F.get("context", place) == F.get("item_context", place), place) for place in places
+def _signed(
+    seeded: DataFrame, seeds: SpacedSeeds, patterns: dict[str, list[list[int]]]
+) -> DataFrame:
+    """A row for each pattern around each seed, with its `signature`, `first` and `last` token."""
+    # A pattern of fewer tokens repeats its last, so that one expression hashes them all.
+    filled = [
+        [offsets + offsets[-1:] * (seeds.agreeing - len(offsets)) for offsets in of_mask]
+        for of_mask in patterns.values()
     ]
-    origin = F.col("position") - seeds.lead
+    table = F.from_json(F.lit(json.dumps(filled)), "array<array<array<int>>>")
+    offsets = [F.get("offsets", place) for place in range(seeds.agreeing)]
+    tokens = [F.get("context", seeds.lead + offset) for offset in offsets]
+    return (
+        seeded.select("*", F.posexplode(F.get(table, "mask")).alias("pattern", "offsets"))
+        .where(tokens[0].isNotNull() & tokens[-1].isNotNull())
+        .select(
+            *seeded.drop("seed", "mask", "position", "context").columns,
+            F.xxhash64("mask", "pattern", *tokens).alias("signature"),
+            (F.col("position") + offsets[0]).alias("first"),
+            (F.col("position") + offsets[-1]).alias("last"),
+        )
+    )
+
+
+def _by_signature(signed: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """For each signature of the items, its first place among them and how many have it."""
+    span = F.col("last") - F.col("first") + 1
+    place = F.struct("item_id", F.col("first").alias("item_first"))
     return (
-        hits.withColumn("opening", F.explode(F.sequence(F.lit(0), F.lit(seeds.lead))))
-        .withColumn("agreeing", F.array_compact(F.array(*agreeing)))
-        .where(F.size("agreeing") >= F.col("needed"))
-        .withColumn("first", origin + F.array_min("agreeing"))
-        .withColumn("last", origin + F.array_max("agreeing"))
+        signed.where(span >= F.least("length", F.lit(seeds.agreeing)))
+        .groupBy("signature")
+        .agg(F.min(place).alias("place"), F.count_distinct(F.struct("item_id")).alias("shared_by"))
+        .select("signature", "place.*", "shared_by")
     )
