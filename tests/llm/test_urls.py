@@ -1,7 +1,7 @@
 """All addresses here are made up for the tests."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -50,6 +50,15 @@ def mined(spark, labelled):
     return mine_rules(with_clashes(table(spark, rows, EXAMPLES), "token", "items"))
 
 
+def spelled_out(rules) -> list[tuple]:
+    """Each rule once for every choice of one token from each of its groups."""
+    return sorted(
+        (sorted(tokens), row.confidence, row.support)
+        for row in rules.collect()
+        for tokens in product(*row.tokens)
+    )
+
+
 def test_list(spark):
     judged = apply_list(table(spark, enumerate(LISTED), PAGES), URL_LIST).collect()
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in judged} == LISTED
@@ -63,7 +72,8 @@ def test_rules_equal_a_count_of_all_combinations(labelled, mined):
         minimal = not any(set(shorter) < set(rule) for shorter in expected)
         if minimal and sum(fits) >= max(10, 0.9 * len(fits)):
             expected[rule] = sum(fits) / len(fits)
-    assert {tuple(row.tokens): row.confidence for row in mined.collect()} == pytest.approx(expected)
+    found = {tuple(tokens): confidence for tokens, confidence, _ in spelled_out(mined)}
+    assert found == pytest.approx(expected)
     assert set(expected) == {("host:casino",), ("host:free", "path:bets")}
 
 
@@ -89,7 +99,7 @@ def test_many_urls_with_one_long_template(spark):
     rows = [(f"http://spam.test/{template}/{number}", True) for number in range(50)]
     expected = {"host:spam", "host:test", *(f"path:{part}" for part in template.split("/"))}
     rules = mine_rules(table(spark, rows, EXAMPLES)).collect()
-    assert sorted(row.tokens for row in rules) == [[token] for token in sorted(expected)]
+    assert [row.tokens for row in rules] == [[sorted(expected)]]
 
 
 def with_paths(spark, examples: list[tuple[list[str], bool]]):
@@ -113,13 +123,35 @@ def test_rules_of_short_and_long_urls_equal_a_count_of_all_combinations(spark, l
             fits = [blocked for path, blocked in examples if rule.issubset(path)]
             if sum(fits) >= 0.12 * len(examples) and sum(fits) / len(fits) >= 0.9:
                 expected[rule] = (sum(fits) / len(fits), sum(fits) / len(examples))
-    rules = mine_rules(with_paths(spark, examples), min_support=0.12).collect()
-    assert sorted((row.tokens, row.confidence, row.support) for row in rules) == sorted(
+    rules = mine_rules(with_paths(spark, examples), min_support=0.12)
+    assert spelled_out(rules) == sorted(
         ([f"path:{word}" for word in sorted(rule)], *shares) for rule, shares in expected.items()
     )
-    assert all(row.token in row.tokens for row in rules)
     assert set(map(frozenset, ("ab", "bx", "by", "cdef"))) <= set(expected)
 
+    paths = [chance.sample(vocabulary, chance.randrange(len(vocabulary))) for _ in range(200)]
+    judged = judge_urls(with_paths(spark, [(path, None) for path in paths]), [], rules).collect()
+    for row in judged:
+        fitting = [rule for rule in expected if rule <= set(row.url.split("/"))]
+        best = min(fitting, key=lambda r: ([-n for n in expected[r]], sorted(r)), default="")
+        assert (row.mined_rule or "") == " & ".join(f"path:{word}" for word in sorted(best))
+        assert row.verdict == ("block" if fitting else "allow")
+    assert len(judged) == len(paths) and {row.verdict for row in judged} == {"allow", "block"}
+
+
+def test_tokens_that_go_together_make_one_rule_and_not_their_product(spark):
+    groups = [[f"{group}{chr(97 + n)}" for n in range(25)] for group in "abcd"]
+    choices = product(*([group, []] for group in groups))
+    examples = [(sum(chosen, []), all(chosen)) for chosen in choices] * 12
+    [rule] = mine_rules(with_paths(spark, examples)).collect()
+    assert rule.tokens == [[f"path:{word}" for word in group] for group in groups]
+
+
+def test_a_template_of_common_words_with_mixed_labels_gives_no_rule(spark):
+    template = [f"{first}{second}" for first in "abcde" for second in "abcdefgh"]
+    examples = [([word], False) for word in template] + [(template, n < 20) for n in range(40)]
+    assert mine_rules(with_paths(spark, examples)).isEmpty()
+
 
 def test_the_most_harmless_tokens_of_long_urls_count(spark, as_if_large):
     filler = list("abcdefghijkl")
@@ -145,4 +177,17 @@ def test_query(spark, samples):
     by_list = {rule.host + rule.path: rule.verdict for rule in URL_LIST}
     for row in judged.values():
         assert row.verdict == by_list.get(row.rule, "block" if row.mined_rule else "allow")
-    assert any(row.mined_rule for row in judged.values())
+
+
+def test_the_query_learns_from_the_reviews_of_unlisted_pages_only(spark, tmp_path):
+    sites = {"spam.org/x": 0, "blog.org/x": 1, "blog.example.com/en": 0}
+    reviewed = list(enumerate(list(sites.items()) * 20))
+    pages = [(number, f"http://{site}/{number}") for number, (site, _) in reviewed]
+    pages += [(-1, "http://spam.test/new"), (-2, "http://blog.example.test/en/new")]
+    table(spark, pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    labels = [(number, quality, 0) for number, (_, quality) in reviewed]
+    layout = "doc_id long, quality int, toxic int"
+    table(spark, labels, layout).write.parquet(str(tmp_path / "labels.parquet"))
+    judged = by_id(url_verdicts(spark, str(tmp_path)), "page_id")
+    assert (judged[-1].verdict, judged[-1].mined_rule) == ("block", "host:spam")
+    assert judged[-2].verdict == "allow"

@@ -52,16 +52,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed: by `URL_LIST`, or else by rules mined from labelled pages.
 
-    A page is labelled by the list if that has a rule for it. Otherwise it takes the review of the
-    document whose number is in its path, and counts as blocked if that is toxic or of low quality.
+    A page that the list does not decide takes the review of the document whose number is in its
+    path, and counts as blocked if that is toxic or of low quality. The list's own verdicts are no
+    examples, since a rule that merely echoes it says nothing about the other pages.
     """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     reviews = read_table(spark, folder, "labels").select(
-        "doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("unwanted")
+        "doc_id", ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("blocked")
     )
     number = F.regexp_extract("path", "/([0-9]+)", 1).try_cast("bigint")
-    reviewed = lookup(apply_list(pages, URL_LIST).withColumn("doc_id", number), reviews, ["doc_id"])
-    examples = reviewed.withColumn("blocked", F.coalesce(F.col("verdict") == BLOCK, "unwanted"))
+    unlisted = apply_list(pages, URL_LIST).where(F.isnull("rule"))
+    examples = lookup(unlisted.withColumn("doc_id", number), reviews, ["doc_id"], "inner")
     judged = judge_urls(pages, URL_LIST, mine_rules(examples))
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
 

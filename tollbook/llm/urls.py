@@ -4,9 +4,9 @@ A URL is a set of tokens such as `host:casino` or `path:en`. FP-growth finds the
 tokens that are frequent among labelled URLs, and those that go with blocking reliably enough become
 rules. Each rule is indexed under its rarest token, so a URL meets only the rules that it may fit.
 
-The combinations of n tokens number 2 to the n. Tokens that always occur together are therefore
-mined as one. If a URL is long even then, the same rules are found level by level, which extends
-only the combinations that can still become a rule.
+The combinations of n tokens number 2 to the n, and FP-growth lists them all. Tokens that always
+occur together are therefore mined as one group. The baskets are also projected onto their rarest
+tokens until they are short, which leaves out only combinations that cannot become a rule.
 """
 
 from collections.abc import Sequence
@@ -28,8 +28,8 @@ _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _PART_NAMES = ("host", "path", "query")
 _WORD = r"[\p{L}\p{N}]+"
 _NUMBER = r"^\p{N}+$"
-# The longest basket whose combinations FP-growth may list. It picks a method, never a result.
-_SHORT_BASKET = 10
+# The tokens that a projected basket may have left.
+_PROJECTED_TOKENS = 8
 
 
 class ListRule(NamedTuple):
@@ -70,9 +70,10 @@ def mine_rules(
 ) -> DataFrame:
     """Rules that predict `blocked` from `url`: their `tokens`, `confidence` and `support`.
 
-    Each distinct URL is one example, blocked if any of its rows says so; rows with a null label are
-    ignored. All its tokens count, however many. A rule that only adds tokens to another is pruned.
-    Without examples there are no rules.
+    `tokens` is a list of groups, and a URL fits the rule if it has a token of each; the members of
+    a group occur in the very same examples. Each distinct URL is one example, blocked if any of its
+    rows says so; rows with a null label are ignored. All its tokens count, however many. A rule
+    that only adds tokens to another is pruned. Without examples there are no rules.
 
     Args:
         min_confidence: The least share of blocked examples among those that a rule fits.
@@ -86,24 +87,15 @@ def mine_rules(
     least = max(min_examples, min_support * total, 1)
     tokens = urls.select("url", "blocked", F.explode(_tokens()).alias("token"))
     frequent = materialize(_frequent_groups(tokens, least), "tokens")
-    baskets, longest = materialize_measured(
-        lookup(tokens, frequent.select("token"), ["token"], "inner")
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "token")))["token"]
+    baskets = (
+        lookup(tokens, frequent.select("token", "uses"), ["token"], "inner")
         .groupBy("url", "blocked")
-        .agg(F.sort_array(F.collect_list("token")).alias("items"))
-        .drop("url"),
-        "baskets",
-        F.max(F.size("items")),
+        .agg(rarest_first.alias("items"))
     )
-    if not longest:
-        layout = "tokens array<string>, confidence double, support double, token string"
-        return examples.sparkSession.createDataFrame([], layout)
-
-    if longest <= _SHORT_BASKET:
-        rules = _rules_by_growth(baskets, least, min_confidence)
-    else:
-        rules = _rules_by_level(baskets, least, min_confidence)
+    rules = _grown_rules(_projected(baskets, least, min_confidence), least, min_confidence)
     rules = rules.select("tokens", "confidence", (F.col("blocks") / total).alias("support"))
-    return materialize(_for_all_members(rules, frequent), "rules")
+    return materialize(_with_members(rules, frequent), "rules")
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListRule], mined: DataFrame) -> DataFrame:
@@ -116,11 +108,12 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListRule], mined: DataFrame) -
     """
     key, best = unused_name(pages, "_url"), unused_name(pages, "_best")
     urls = pages.select(or_empty("url").alias("url")).distinct()
-    order = F.struct(-F.col("confidence"), -F.col("support"), "tokens")
-    rule = F.struct(F.array_join("tokens", " & ").alias("mined_rule"), "confidence")
     fitting = _matches(urls.withColumn("present", _tokens()), mined)
-    chosen = fitting.groupBy("url").agg(F.min_by(rule, order)).toDF(key, best)
-    matched = lookup(pages.withColumn(key, or_empty("url")), chosen, [key])
+    met = F.transform("tokens", lambda group: F.array_min(F.array_intersect(group, "present")))
+    wording = F.array_join(F.sort_array(met), " & ").alias("mined_rule")
+    order = F.struct(-F.col("confidence"), -F.col("support"), wording)
+    chosen = fitting.groupBy("url").agg(F.min_by(F.struct(wording, "confidence"), order))
+    matched = lookup(pages.withColumn(key, or_empty("url")), chosen.toDF(key, best), [key])
     judged = apply_list(with_fields(matched, F.col(best)).drop(key, best), listed)
     by_method = F.when(F.isnull("mined_rule"), ALLOW).otherwise(BLOCK)
     return judged.withColumn("verdict", F.coalesce("verdict", by_method))
@@ -156,105 +149,93 @@ def _frequent_groups(tokens: DataFrame, least: float) -> DataFrame:
         )
         .where(F.col("blocks") >= least)
         .groupBy("uses", *hashes)
-        .agg(F.min("token").alias("token"), F.collect_list("token").alias("members"))
+        .agg(F.min("token").alias("token"), F.sort_array(F.collect_list("token")).alias("members"))
         .drop(*hashes)
     )
 
 
-def _rules_by_growth(baskets: DataFrame, least: float, min_confidence: float) -> DataFrame:
-    """The `tokens`, `confidence` and `blocks` of the rules that contain no other rule."""
-    count = baskets.count()
+def _projected(baskets: DataFrame, least: float, min_confidence: float) -> DataFrame:
+    """Short baskets that hold every rule: each a `stem` of rare tokens, and the `items` after it.
+
+    A stem that is a rule already takes no items. One that is seldom blocked is dropped, and so is
+    one whose last token keeps out no allowed example, since any rule would do without that token.
+    """
+    growing = baskets.withColumns(
+        {"stem": F.array().cast("array<string>"), "allowed": F.lit(float("inf"))}
+    )
+    items, blocks, uses = F.col("items"), F.sum("blocked"), F.count("*")
+    is_rule, short = blocks / uses >= min_confidence, []
+    while True:
+        longer = growing.select("*", F.posexplode(items).alias("place", "token")).select(
+            F.array_append("stem", F.col("token")).alias("stem"),
+            F.slice(items, F.col("place") + 2, F.size(items)).alias("items"),
+            F.col("allowed").alias("allowed_before"),
+            "blocked",
+        )
+        longer = materialize(longer, "baskets")
+        stems, unfinished = materialize_measured(
+            longer.groupBy("stem")
+            .agg(
+                ((blocks >= least) & (uses - blocks < F.max("allowed_before"))).alias("promises"),
+                (uses - blocks).alias("allowed"),
+                is_rule.alias("is_rule"),
+                (~is_rule & (F.max(F.size(items)) > _PROJECTED_TOKENS)).alias("is_long"),
+            )
+            .where("promises"),
+            "stems",
+            F.count_if("is_long"),
+        )
+        kept = lookup(longer, stems, ["stem"], "inner")
+        short.append(kept.where("NOT is_long"))
+        if not unfinished:
+            return reduce(DataFrame.unionByName, short)
+        growing = kept.where("is_long")
+
+
+def _grown_rules(projected: DataFrame, least: float, min_confidence: float) -> DataFrame:
+    """The `tokens`, `confidence` and `blocks` of the rules that contain no other rule.
+
+    An item spells out its stem, so that one run of FP-growth keeps all projections apart.
+    """
+    stem = F.array_join("stem", " ")
+    spelled = F.transform("items", lambda token: F.concat_ws(" ", stem, token))
+    items = F.concat(
+        F.when(F.col("is_rule"), F.array(stem)).otherwise(spelled),
+        F.array_repeat(F.lit(BLOCK), F.col("blocked")),
+    )
+    baskets = projected.select(items.alias("items"))
+    baskets, count = materialize_measured(baskets, "items", F.count("*"))
     growth = FPGrowth(
-        minSupport=(least - 0.5) / count,
+        minSupport=(least - 0.5) / max(count, least),
         minConfidence=min_confidence,
         numPartitions=shuffle_partitions(baskets.sparkSession),
     )
-    outcome = F.array_repeat(F.lit(BLOCK), F.col("blocked"))
-    model = growth.fit(baskets.select(F.concat("items", outcome).alias("items")))
-    found = model.associationRules.where(F.col("consequent")[0] == BLOCK).select(
-        F.sort_array("antecedent").alias("tokens"),
+    blocking = growth.fit(baskets).associationRules.where(F.col("consequent")[0] == BLOCK)
+    found = blocking.select(
+        F.array_distinct(F.split(F.array_join("antecedent", " "), " ")).alias("tokens"),
         "confidence",
         F.round(F.col("support") * count).alias("blocks"),
-        # FP-growth lists the rarest item first.
-        F.col("antecedent")[0].alias("token"),
     )
     rules = materialize(found.where(F.col("blocks") >= least), "rules")
-    covered = _matches(rules.select(F.col("tokens").alias("present")), rules)
+    as_groups = rules.select(F.transform("tokens", lambda token: F.array(token)).alias("tokens"))
+    covered = _matches(rules.select(F.col("tokens").alias("present")), as_groups)
     longer = covered.where(F.size("tokens") < F.size("present")).select("present").toDF("tokens")
     return rules.join(longer, "tokens", "left_anti")
 
 
-def _rules_by_level(baskets: DataFrame, least: float, min_confidence: float) -> DataFrame:
-    """The rules of `_rules_by_growth`, from a count of single tokens, then of pairs, and so on."""
-    distinct = baskets.groupBy("items").agg(
-        F.count("*").alias("uses"), F.sum("blocked").alias("blocks")
-    )
-    # Few baskets can hold much work, so their size must not decide the number of tasks.
-    distinct = distinct.repartition(shuffle_partitions(baskets.sparkSession), "items")
-    growing = materialize(distinct, "baskets").withColumn("tokens", F.array().cast("array<string>"))
-    confidence = F.col("blocks") / F.col("uses")
-    reliable = confidence >= min_confidence
-    rules, unreliable = [], None
-    while True:
-        growing = growing.select("*", F.posexplode("items").alias("place", "token")).select(
-            F.array_append("tokens", F.col("token")).alias("tokens"),
-            F.slice("items", F.col("place") + 2, F.size("items")).alias("items"),
-            "uses",
-            "blocks",
-        )
-        level = (
-            growing.groupBy("tokens")
-            .agg(F.sum("uses").alias("uses"), F.sum("blocks").alias("blocks"))
-            .where(F.col("blocks") >= least)
-        )
-        if unreliable is not None:
-            level = _needing_every_token(level, unreliable)
-        level, unsettled = materialize_measured(level, "combinations", F.count_if(~reliable))
-        rules.append(level.where(reliable))
-        if not unsettled:
-            return reduce(DataFrame.unionByName, rules).withColumn("confidence", confidence)
-        unreliable = level.where(~reliable)
-        growing = lookup(growing, unreliable.select("tokens"), ["tokens"], "left_semi")
-
-
-def _needing_every_token(combinations: DataFrame, unreliable: DataFrame) -> DataFrame:
-    """The combinations that, less any one token, are `unreliable` and fit more allowed examples.
-
-    A token that keeps out no allowed example keeps out none in a longer combination either. Any
-    rule that grew from there would still be a rule without that token, and so be pruned.
-    """
-    allowed = F.col("uses") - F.col("blocks")
-    parts = F.transform("tokens", lambda token: F.array_except("tokens", F.array(token)))
-    shorter = unreliable.select(F.col("tokens").alias("part"), allowed.alias("allowed_by_part"))
+def _with_members(rules: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rules with the members of its group in the place of each token, the rarest first."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "members")))["members"]
     return (
-        combinations.withColumn("part", F.explode(parts))
-        .join(shorter, "part")
-        .where(F.col("allowed_by_part") > allowed)
-        .groupBy(*combinations.columns)
-        .count()
-        .where(F.col("count") == F.size("tokens"))
-        .drop("count")
-    )
-
-
-def _for_all_members(rules: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each rule once for every choice of one member from its groups, with its rarest `token`."""
-    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "token", "members")))
-    rules, longest = materialize_measured(
         lookup(rules.withColumn("token", F.explode("tokens")), groups, ["token"], "inner")
-        .groupBy("tokens", "confidence", "support")
-        .agg(rarest_first["members"].alias("choices")),
-        "choices",
-        F.max(F.size("choices")),
+        .groupBy(F.col("tokens").alias("rule"), "confidence", "support")
+        .agg(rarest_first.alias("tokens"))
+        .select(*rules.columns)
     )
-    chosen = [f"member{place}" for place in range(longest or 1)]
-    for place, name in enumerate(chosen):
-        rules = rules.withColumn(name, F.explode_outer(F.get("choices", place)))
-    tokens = F.sort_array(F.array_compact(F.array(*chosen))).alias("tokens")
-    return rules.select(tokens, "confidence", "support", F.col(chosen[0]).alias("token"))
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with each rule whose `tokens` are all `present`, found by the rule's `token`."""
-    candidates = lookup(rows.withColumn("token", F.explode("present")), rules, ["token"], "inner")
-    return candidates.where(F.size(F.array_except("tokens", "present")) == 0)
+    """Each row with each rule that has a `present` token in every group, found by its first."""
+    index = materialize(rules.withColumn("token", F.explode(F.get("tokens", 0))), "index")
+    candidates = lookup(rows.withColumn("token", F.explode("present")), index, ["token"], "inner")
+    return candidates.where(F.forall("tokens", lambda group: F.arrays_overlap(group, "present")))
