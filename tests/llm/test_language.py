@@ -65,16 +65,55 @@ def test_every_gram_of_a_large_alphabet_is_kept(spark):
     assert probability == pytest.approx(textbook_probability([text], rare), rel=1e-5)
 
 
-def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
-    docs = table(spark, labelled(random.Random(2), 40), LAYOUT)
-    models = train_identifier(docs, max_grams=90).models.values()
-    assert sum(len(level.hashes) for model in models for level in model.shares) == 90
+def test_only_a_language_with_too_many_grams_learns_from_a_sample(spark, caplog):
+    chance = random.Random(2)
+    # Random Chinese characters, made up for the test.
+    large = ["".join(map(chr, chance.choices(range(0x4E00, 0x4F00), k=50))) for _ in range(900)]
+    small = labelled(chance, 40)
+    docs = table(spark, small + [(None, text, "zh") for text in large], LAYOUT)
+    bounded = train_identifier(docs, max_grams=5_000)
+    grams = {lang: len(model.shares[-1].hashes) for lang, model in bounded.models.items()}
+    assert 2_000 < sum(grams.values()) <= 5_000 and "learn from a sample" in caplog.text
+    for lang in SYLLABLES:
+        assert grams[lang] == len({g for _, text, of in small if of == lang for g in grams_of(text)})
+    judged = identify_languages(docs, bounded).collect()
+    assert all(row.lang_pred == row.lang and not row.rejected for row in judged)
     history = grams_of("kato")[-2] >> 16 << 16
-    for model in models:
+    for model in [*bounded.models.values(), train_identifier(docs, max_grams=1).models["zh"]]:
         total = model.probabilities(history | np.arange(1 << 16, dtype=np.uint64)).sum()
         assert total == pytest.approx(1, abs=1e-5)
 
 
+def test_copies_of_one_text_teach_each_of_over_a_thousand_languages(spark):
+    texts = {f"l{n}": chr(0x4E00 + n) * 6 for n in range(1_001)}
+    docs = table(spark, [(1, text, lang) for lang, text in texts.items()] * 5, LAYOUT)
+    judged = identify_languages(docs.distinct(), train_identifier(docs)).collect()
+    assert {row.lang_pred: row.text for row in judged if not row.rejected} == texts
+
+
+def test_a_language_of_two_texts_rejects_foreign_ones(spark):
+    chance = random.Random(7)
+    identifier = train_identifier(table(spark, [(1, prose(chance, 90), "aa") for _ in "12"], LAYOUT))
+    probes = table(spark, enumerate([prose(chance, 60), prose(chance, 60, "жи ло пра ст")]))
+    assert list(by_id(drop_rejected(probes, identifier))) == [0]
+
+
+def test_predictions_and_scores_follow_the_textbook(spark):
+    texts, probes = {"aa": "abra cadabra", "bb": "a bar a cab"}, ["ab", "a cabra", "bar", "dab"]
+    docs = table(spark, [(1, text, lang) for lang, text in texts.items()], LAYOUT)
+    judged = identify_languages(table(spark, enumerate(probes)), train_identifier(docs))
+    for row in judged.collect():
+        grams = [f"   {row.text} "[n : n + ORDER] for n in range(len(row.text) + 1)]
+        chances = {
+            lang: np.prod([textbook_probability([text], gram) for gram in grams])
+            for lang, text in texts.items()
+        }
+        best = max(chances.values())
+        assert chances[row.lang_pred] == best
+        assert row.score == pytest.approx(best / sum(chances.values()), rel=1e-5)
+        assert row.cross_entropy == pytest.approx(-np.log2(best) / len(grams), rel=1e-5)
+
+
 def test_unseen_texts_are_recognised_and_stay(spark, identifier):
     judged = identify_languages(table(spark, labelled(random.Random(3), 300), LAYOUT), identifier)
     assert all(row.lang_pred == row.lang and not row.rejected for row in judged.collect())

@@ -5,7 +5,6 @@ is up to four such 16-bit symbols packed into a long, the latest in the lowest b
 """
 
 import unicodedata
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cache
 
@@ -83,23 +82,10 @@ def grams_of(text: str) -> np.ndarray:
     return grams
 
 
-def opens_text(gram: Column) -> Column:
-    """Whether a gram is the first of its text, the only one whose history is all spaces."""
-    spaces = sum(_SPACE << SYMBOL_BITS * place for place in range(ORDER - 1))
-    return F.shiftrightunsigned(gram, SYMBOL_BITS) == spaces
+def estimate_models(counts: DataFrame) -> dict[str, CharacterModel]:
+    """A model for each `lang`, by name, from the `count` of each of its longest `gram`s.
 
-
-def estimate_models(
-    counts: DataFrame, sizes: Mapping[str, int], max_grams: int | None
-) -> dict[str, CharacterModel]:
-    """A model for each `lang` from the `count` of each of its longest `gram`s.
-
-    Continuation counts and the totals of the histories are taken over all grams. The models keep
-    them all, unless `max_grams` asks for only so many of those that are most frequent within their
-    language. The share of a pruned gram goes to the lower orders.
-
-    Args:
-        sizes: The sum of the counts of each language.
+    Nothing is pruned, so the models have up to four entries for each of those grams.
     """
     endings = [
         F.struct(
@@ -113,16 +99,11 @@ def estimate_models(
         counts.select("lang", "count", F.inline(F.array(*endings)))
         .groupBy("lang", "order", "end")
         .agg(F.sum("count").alias("uses"), F.count_distinct("wider").alias("continuations"))
-        .withColumn("weight", weight)
-        .withColumn("total", F.sum("weight").over(history))
+        .withColumn("share", (weight - DISCOUNT) / F.sum(weight).over(history))
+        .select("lang", F.col("order").cast("tinyint"), "end", "share")
     )
-    if max_grams is not None:
-        size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))
-        frequency = F.col("uses") / size[F.col("lang")]
-        kept = kept.orderBy(F.desc(frequency), "order", "lang", "end").limit(max_grams)
-    kept = kept.select("lang", "order", "end", "weight", "total")
     grams = kept.toArrow().to_pandas(strings_to_categorical=True)
-    return {lang: _model(grams[grams["lang"] == lang]) for lang in sorted(sizes)}
+    return {lang: _model(grams[grams["lang"] == lang]) for lang in sorted(grams["lang"].unique())}
 
 
 def _end(order: int) -> Column:
@@ -136,7 +117,7 @@ def _model(grams: pd.DataFrame) -> CharacterModel:
         # Sorted, so that the sums do not depend on the order in which the grams arrived.
         level = grams[grams["order"] == order].sort_values("end")
         ends = level["end"].to_numpy().astype(np.uint64)
-        share = ((level["weight"] - DISCOUNT) / level["total"]).to_numpy()
+        share = level["share"].to_numpy()
         histories, members = np.unique(ends >> SYMBOL_BITS, return_inverse=True)
         shares.append(HashArray.of(ends, share))
         leftovers.append(HashArray.of(histories, 1 - np.bincount(members, share)))
