@@ -91,3 +91,9 @@ def test_a_table_is_broadcast_once_it_is_measured_small(spark, facts):
     assert not fits_broadcast(hard_to_estimate)
     joined = lookup(spark.range(9), measured(hard_to_estimate), ["id"])
     assert "BroadcastHashJoin" in physical_plan(joined)
+
+
+def test_salted_lookup_keeps_columns_named_like_its_salt(spark, facts, as_if_large):
+    salted = facts.withColumn("_SALT", F.lit("mine"))
+    table = spark.range(-1, 9).select(F.col("id").alias("key"), F.lit("too").alias("_salt_"))
+    assert tuples(lookup(salted, table, ["key"])) == tuples(salted.join(table, "key", "left"))

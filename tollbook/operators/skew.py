@@ -72,8 +72,11 @@ def lookup(
     if like is None:
         is_costly = _COSTLY_STEP.search(facts._jdf.queryExecution().optimizedPlan().toString())
         facts = like = materialize(facts, "facts") if is_costly else facts
-    salting = _Salting(like, on)
-    return salting.spread(facts).join(salting.replicate(table), salting.keys, how).drop(_SALT)
+    salt = _SALT
+    while salt in {name.lower() for name in (*facts.columns, *table.columns)}:
+        salt += "_"
+    salting = _Salting(like, on, salt)
+    return salting.spread(facts).join(salting.replicate(table), salting.keys, how).drop(salt)
 
 
 class RepeatedLookup:
@@ -114,7 +117,7 @@ class RepeatedLookup:
 class _Salting:
     """The hot keys of a fact table, and the extra join key that spreads them."""
 
-    def __init__(self, facts: DataFrame, on: Sequence[str]) -> None:
+    def __init__(self, facts: DataFrame, on: Sequence[str], salt: str = _SALT) -> None:
         spark = facts.sparkSession
         piece_rows = _least_piece_rows(spark)
         fraction = min(1.0, _SAMPLES_PER_PIECE / piece_rows)
@@ -129,7 +132,8 @@ class _Salting:
         )
         is_hot = F.xxhash64(*on).isin([row[_KEY_HASH] for row in busiest])
         self._salts = F.when(is_hot, shuffle_partitions(spark)).otherwise(1)
-        self.keys = [*on, _SALT]
+        self._salt = salt
+        self.keys = [*on, salt]
 
     def spread(self, facts: DataFrame) -> DataFrame:
         """Salt each row by its partition and its ids, both of which survive a retry.
@@ -137,11 +141,11 @@ class _Salting:
         The partition parts identical rows, and the ids part a key that lies in few partitions.
         """
         mixed = F.xxhash64(F.spark_partition_id(), *_id_columns(facts))
-        return facts.withColumn(_SALT, F.pmod(mixed, self._salts).cast("int"))
+        return facts.withColumn(self._salt, F.pmod(mixed, self._salts).cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
-        return table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._salts - 1)))
+        return table.withColumn(self._salt, F.explode(F.sequence(F.lit(0), self._salts - 1)))
 
 
 class Pieces:
