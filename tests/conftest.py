@@ -1,14 +1,17 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward import awkward_tables
-from tests.builders import AS_IF_LARGE, write_tables
+from tests.builders import AS_IF_LARGE, write_rows, write_tables
 from tollbook.session import build_session, session_options
+from tollbook.sources.feed import read_feed
 from tollbook.sources.store import Store
+from tollbook.sources.tables import ParquetSource
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +58,27 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 @pytest.fixture
 def output(tmp_path: Path) -> str:
     return str(tmp_path / "billing")
+
+
+@pytest.fixture
+def source_of(spark: SparkSession, tmp_path: Path) -> Callable[..., ParquetSource]:
+    """Writes the given tables, with handler 1 billed, over those that it wrote before."""
+
+    def source(**tables: list[dict]) -> ParquetSource:
+        handlers = [{"id": 1, "export_flag": 1}]
+        folder = write_tables(tmp_path / "tables", resourcehandlers=handlers, **tables)
+        return ParquetSource(spark, folder)
+
+    return source
+
+
+@pytest.fixture
+def deliver(spark: SparkSession, tmp_path: Path) -> Callable[[str, list[dict]], DataFrame]:
+    """Puts rows of a table into the test's feed as one more file, and returns the feed."""
+    numbers = count()
+
+    def feed(table: str, rows: list[dict]) -> DataFrame:
+        write_rows(tmp_path / "feed" / f"{next(numbers)}.parquet", table, rows)
+        return read_feed(spark, str(tmp_path / "feed"), table)
+
+    return feed

@@ -18,6 +18,10 @@ from tollbook.operators.pool import pending
 from tollbook.operators.quotas import QUOTA_KEY, can_match, remaining
 from tollbook.operators.running import Running, running
 from tollbook.operators.validation import accepted_records
+from tollbook.session import shuffle_partitions
+
+# The most segments that are numbered from one row.
+_STRETCH = 1 << 16
 
 
 def messages_of(records: DataFrame) -> DataFrame:
@@ -27,6 +31,11 @@ def messages_of(records: DataFrame) -> DataFrame:
     )
 
 
+def payers_of(records: DataFrame) -> DataFrame:
+    """The payer of each message that has a segment, as `un`."""
+    return messages_of(records).select(F.col("payer").alias("un"))
+
+
 def is_total_group() -> Column:
     """Holds where the group that `tag` names is the total itself."""
     return F.col("tag") == codes.TOTAL_GROUP
@@ -87,18 +96,32 @@ def with_balances(
     )
 
 
-def explode_segments(messages: DataFrame) -> DataFrame:
-    """One row per `segment` of each message, counted from 1."""
-    numbers = F.sequence(F.lit(1), F.col("segments").cast("int"))
+def explode_segments(messages: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """One row per `segment` of each message, counted from 1.
+
+    A faulty handler can report billions of segments. If any message is that long, messages are
+    first cut into stretches, which a shuffle deals over all tasks.
+
+    Args:
+        like: A cheaper table that has all the messages, in which to look for long ones.
+    """
+    first, last = F.lit(1), F.col("segments")
+    if (messages if like is None else like).where(last > _STRETCH).count():
+        stretches = F.explode(F.sequence(first, last, F.lit(_STRETCH)))
+        messages = messages.withColumn("segment", stretches).repartition(
+            shuffle_partitions(messages.sparkSession), "id", "segment"
+        )
+        first, last = F.col("segment"), F.least(last, F.col("segment") + (_STRETCH - 1))
+    numbers = F.sequence(first.cast("int"), last.cast("int"))
     return messages.withColumn("segment", F.explode(numbers))
 
 
-def rate_segments(balanced: DataFrame) -> DataFrame:
+def rate_segments(balanced: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Split messages that carry their balances into segments, each with its tariff `code`.
 
     `within_total` and `within_group` tell whether the two draws found a positive balance, and
     `total_left` and `group_left` what remains after both. Once the total is spent, its code
-    overrides that of the group, except in the exempt group.
+    overrides that of the group, except in the exempt group. `like` is for `explode_segments`.
     """
     segment, total, group = F.col("segment"), F.col("total_balance"), F.col("group_balance")
     within_total = draws(segment - 1) < total
@@ -107,7 +130,7 @@ def rate_segments(balanced: DataFrame) -> DataFrame:
         F.col("group_quota.off_limit")
     )
     group_decides = within_total | (F.col("tag") == codes.EXEMPT_GROUP)
-    return explode_segments(balanced).withColumns(
+    return explode_segments(balanced, like).withColumns(
         {
             "within_total": within_total,
             "within_group": within_group,
@@ -120,8 +143,8 @@ def rate_segments(balanced: DataFrame) -> DataFrame:
 
 def rate_backlog(pool: DataFrame, quotas: DataFrame) -> DataFrame:
     """The rated segments of all accepted pending messages of a pool."""
-    messages = messages_of(accepted_records(pool, quotas))
-    return rate_segments(with_balances(messages, quotas, like=messages_of(pending(pool))))
+    messages, like = messages_of(accepted_records(pool, quotas)), messages_of(pending(pool))
+    return rate_segments(with_balances(messages, quotas, like=like), like)
 
 
 def to_billing_lines(records: DataFrame, rated: DataFrame) -> DataFrame:
