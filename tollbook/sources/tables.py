@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from tollbook.functions.records import started_within
 from tollbook.functions.times import at
 from tollbook.schemas import TABLES, ddl
+from tollbook.sources.location import Location
 from tollbook.sources.scratch import materialize
 
 Period = tuple[datetime, datetime]
 
 # Billing does without a record's time of arrival, so `read_records` gives null if there is none.
 _ARRIVAL = "loaded_at"
+# The column by which a folder of call records may be partitioned: the date of `starttime`.
+_DAY = "start_day"
 
 
 class MissingColumnError(ValueError):
@@ -37,11 +40,15 @@ class Source(ABC):
 
     def read_records(self, periods: Sequence[Period]) -> DataFrame:
         """The call records that start in adjoining periods, each open at its beginning."""
-        return self.read("cdr").where(_started_in(periods))
+        return self.read("cdr").where(started_in(periods))
 
 
 class ParquetSource(Source):
-    """A folder with one Parquet file or folder `NAME.parquet` per table."""
+    """A folder with one Parquet file or folder `NAME.parquet` per table.
+
+    If the call records lie in folders `start_day=DATE`, a job lists and opens only the days that
+    it needs, however long the history is.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -52,14 +59,27 @@ class ParquetSource(Source):
         return self._load(table)
 
     def read_records(self, periods: Sequence[Period]) -> DataFrame:
-        return self._load("cdr", _ARRIVAL).where(_started_in(periods))
+        folder = Location(self.spark, self._path("cdr"))
+        if not next(folder.children(), folder).name.startswith(f"{_DAY}="):
+            return self._load("cdr", _ARRIVAL).where(started_in(periods))
+        days = days_of(periods)
+        wanted = [folder / f"{_DAY}={day}" for day in days]
+        # If none of them has records, any other day gives the columns, and the filter prunes it.
+        paths = [day.path for day in wanted if day.exists()] or [next(folder.children()).path]
+        reader = self.spark.read.option("basePath", folder.path)
+        _require_columns("cdr", [*reader.parquet(paths[0]).columns, _ARRIVAL])
+        records = reader.schema(ddl(TABLES["cdr"] | {_DAY: "date"})).parquet(*paths)
+        on_those_days = F.col(_DAY).between(days[0], days[-1])
+        return records.where(on_those_days & started_in(periods)).drop(_DAY)
 
     def _load(self, table: str, *optional: str) -> DataFrame:
-        path = f"{self.folder}/{table}.parquet"
         if table not in self._columns:
-            self._columns[table] = self.spark.read.parquet(path).columns
+            self._columns[table] = self.spark.read.parquet(self._path(table)).columns
         _require_columns(table, [*self._columns[table], *optional])
-        return self.spark.read.schema(ddl(TABLES[table])).parquet(path)
+        return self.spark.read.schema(ddl(TABLES[table])).parquet(self._path(table)).drop(_DAY)
+
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
 
 
 class JdbcSource(Source):
@@ -144,7 +164,14 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
     return ParquetSource(spark, folder).read_all(*tables)
 
 
-def _started_in(periods: Sequence[Period]) -> Column:
+def days_of(periods: Sequence[Period]) -> list[date]:
+    """The days on which the records of adjoining periods can start."""
+    first, last = min(periods)[0].date(), max(periods)[1].date()
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
+
+
+def started_in(periods: Sequence[Period]) -> Column:
+    """Holds for a record that starts in one of some adjoining periods."""
     return started_within(min(periods)[0], max(periods)[1])
 
 
