@@ -1,8 +1,9 @@
 """Making one step of a job fail, as a crash at that point would."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 
@@ -22,3 +23,11 @@ def crash_in(owner: object, name: str, on_call: int = 1) -> Iterator[None]:
 
     with patch.object(owner, name, unreliable):
         yield
+
+
+def spoil(folders: Iterable[str]) -> None:
+    """Corrupt the Parquet files of some folders for a test, so that opening one fails."""
+    files = [file for at in folders for file in Path(at.removeprefix("file:")).glob("*.parquet")]
+    assert files
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
