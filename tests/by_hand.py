@@ -10,6 +10,7 @@ class Books:
 
     def __init__(self, quotas: list[dict]) -> None:
         self._rows = quotas
+        self.used: Counter = Counter()
         terms = defaultdict(set)
         for row in quotas:
             terms[row["un"], row["group_id"]].add(tuple(row.values())[2:])
@@ -74,6 +75,7 @@ class Books:
         return [row | {"bn": row["bn"].removeprefix("8") if is_long else row["bn"]}]
 
     def _draw(self, key: tuple | None) -> tuple[bool, str | None]:
+        self.used[key] += 1
         balance, on_limit, off_limit = self.quotas.get(key, (0, None, None))
         if balance <= 0:
             return False, off_limit

@@ -8,6 +8,8 @@ import pytest
 from tests import worked_example as example
 from tests.builders import ago, published, record, write_rows, write_tables
 from tollbook.cli import main
+from tollbook.sources.store import Store
+from tollbook.streaming.intake import RECORDS
 
 
 @pytest.fixture
@@ -29,7 +31,7 @@ def test_a_cycle_on_a_snapshot_and_loading_its_files(run, tmp_path):
 
 
 def test_a_service_stops_on_sigterm_and_hands_the_signal_back(run, monkeypatch):
-    def serve(*arguments, stop):
+    def serve(*arguments, stop, shared):
         signal.raise_signal(signal.SIGTERM)
         assert stop.is_set()
 
@@ -61,7 +63,7 @@ def test_the_steps_one_by_one(run, tmp_path):
 def test_a_stream_and_a_query(run, spark, tmp_path):
     write_rows(tmp_path / "feed" / "0.parquet", "cdr", example.TABLES["cdr"] * 2)
     run("stream --job dedup --feed {dir}/feed --state {dir}/records")
-    assert spark.read.parquet(str(tmp_path / "records")).count() == 18
+    assert Store(spark, str(tmp_path / "records")).read(RECORDS).count() == 18
     assert "10.0.0.2" in run("query --name endpoint_traffic_matrix --data {dir}/tables")
 
 

@@ -14,6 +14,7 @@ from tests.failing import Crash, crash_in
 from tollbook.plans import cycle, queries
 from tollbook.plans.cycle import run_cycle, run_service
 from tollbook.plans.export import Export, ExportReport
+from tollbook.plans.quota_book import current_quotas
 from tollbook.plans.state import POOL, QUOTAS, seed_state
 from tollbook.settings import AS_OF, Settings
 from tollbook.sources.tables import ParquetSource
@@ -30,7 +31,7 @@ def seeded(spark, store, tmp_path):
 
 
 def balances(store) -> dict:
-    return {(row.un, row.group_id): row.balance for row in store.read(QUOTAS).collect()}
+    return {(row.un, row.group_id): row.balance for row in current_quotas(store).collect()}
 
 
 def cycles_by_hand(folder: str, moments: list[datetime], arrived_only: bool):

@@ -15,7 +15,16 @@ from tollbook.operators import queries as views
 from tollbook.operators.validation import RejectedRecordError
 from tollbook.plans import queries
 from tollbook.plans.export import Export, ExportReport, export_backlog, validate_backlog
-from tollbook.plans.state import FILES, POOL, QUARANTINE, QUOTAS, add_to_pool, seed_state
+from tollbook.plans.quota_book import current_quotas
+from tollbook.plans.state import (
+    FILES,
+    POOL,
+    QUARANTINE,
+    QUOTAS,
+    StoredTables,
+    add_to_pool,
+    seed_state,
+)
 from tollbook.settings import Settings
 from tollbook.sources.billing_files import fingerprint_files, read_billing_files
 from tollbook.sources.location import Location
@@ -35,7 +44,7 @@ def seed(spark, store, tmp_path):
 def assert_exported_as_by_hand(folder: str, store, output: str, records_per_file: int) -> None:
     pool, books = read_rows(folder, POOL), Books(read_rows(folder, QUOTAS))
     assert published(output) == books.export(pool, records_per_file)
-    assert tuples(store.read(QUOTAS)) == books.balances()
+    assert tuples(current_quotas(store)) == books.balances()
     assert tuples(store.read(POOL)) == Counter(tuple(row.values()) for row in pool)
 
 
@@ -58,11 +67,11 @@ def test_batch_by_batch_equals_all_at_once(spark, awkward, store, output):
 def test_restart_after_a_crash(spark, awkward, store, output, crash):
     settings = Settings(records_per_file=60)
     seed_state(store, ParquetSource(spark, awkward), POOL, QUOTAS)
-    before = [tuples(table) for table in store.read_all(POOL, QUOTAS)]
+    before = [tuples(table) for table in StoredTables(store).read_all(POOL, QUOTAS)]
     with crash_in(*crash), pytest.raises(Crash):
         export_backlog(store, output, settings)
     if crash[1] == "save":
-        assert [tuples(table) for table in store.read_all(POOL, QUOTAS)] == before
+        assert [tuples(table) for table in StoredTables(store).read_all(POOL, QUOTAS)] == before
         assert published(output) == {}
     export_backlog(store, output, settings)
     assert_exported_as_by_hand(awkward, store, output, settings.records_per_file)
@@ -113,7 +122,7 @@ def test_one_batch_leaves_the_higher_ranges_of_the_queue_alone(spark, seed, stor
 
 
 def test_a_message_too_long_to_number_does_not_stop_the_others(seed, store, output):
-    seed([message(1, segments=2**31), message(2)])
+    seed([message(1, segments=2**31, an="two\nlines"), message(2)])
     export_backlog(store, output)
     assert set(published(output)) == {"cdr_2_1.txt"}
     assert store.read(QUARANTINE).select("id", "reason").collect() == [(1, "too_many_segments")]

@@ -9,6 +9,7 @@ from tests.builders import ago, frame, message, quota, read_rows, write_tables
 from tests.by_hand import Books
 from tests.comparing import tuples
 from tollbook.plans import queries
+from tollbook.plans.quota_book import current_quotas
 from tollbook.plans.quotas import GRANT_QUARANTINE, apply_grants
 from tollbook.plans.state import POOL, QUOTAS, seed_state
 from tollbook.sources.tables import ParquetSource
@@ -80,6 +81,6 @@ def test_no_grant_is_applied_twice(spark, store, tmp_path):
 
     expected = [quota("100", "TOTAL", 2**31 + 4), *unusable]
     created = ("100", "INTL", 7, "G4_ON", "G4_OFF")
-    assert tuples(store.read(QUOTAS)) == Counter([*(tuple(q.values()) for q in expected), created])
+    assert tuples(current_quotas(store)) == Counter([*(tuple(q.values()) for q in expected), created])
     refused = tuples(store.read(GRANT_QUARANTINE).select("grant_id", "reason"))
     assert refused == Counter([(2, "bad_quota"), (3, "unknown_kind")])

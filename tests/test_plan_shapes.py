@@ -56,11 +56,11 @@ def test_handlers_without_statistics_are_measured_and_broadcast(spark, folder):
     assert "BroadcastHashJoin" in plan and not re.search(r"\) Exchange\n", plan)
 
 
-def test_the_ids_of_a_portion_bound_the_scan_of_the_pool(spark, store):
+def test_the_ids_of_a_portion_bound_the_scan_of_the_seen_ids(spark, store):
     work = store.begin()
-    add_to_pool(work, frame(spark, POOL, [staged(id) for id in range(9)]))
-    known = known_ids(work, frame(spark, "cdr", [record(5), record(7)]))
-    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,7)" in physical_plan(known)
+    add_to_pool(work, frame(spark, POOL, [staged(64 * word) for word in range(9)]))
+    known = known_ids(work, frame(spark, "cdr", [record(64 * 5), record(64 * 7)]))
+    assert "GreaterThanOrEqual(word,5), LessThanOrEqual(word,7)" in physical_plan(known.words)
 
 
 def test_a_report_reads_only_its_columns(spark, folder):

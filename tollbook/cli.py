@@ -16,9 +16,10 @@ from pyspark.sql import SparkSession
 from tollbook.catalog import named_queries
 from tollbook.operators.validation import RejectedRecordError
 from tollbook.plans import cycle, export, ingest, landing, purge, quotas
+from tollbook.plans.adjustments import post_adjustments
 from tollbook.plans.ingest import PurgedPeriodError
 from tollbook.plans.landing import BilledStoreError
-from tollbook.plans.state import POOL, QUARANTINE, QUOTAS, seed_state
+from tollbook.plans.state import POOL, QUARANTINE, QUOTAS, StoredTables, seed_state
 from tollbook.plans.writeback import BalanceConflictError, write_back_state
 from tollbook.reports.itemised import store_statements
 from tollbook.reports.usage import store_daily_usage
@@ -26,18 +27,18 @@ from tollbook.session import build_session
 from tollbook.settings import Settings
 from tollbook.sources.billing_files import read_billing_files
 from tollbook.sources.feed import read_feed
+from tollbook.sources.history import History
 from tollbook.sources.store import MissingTableError, Store
 from tollbook.sources.tables import JdbcSource, MissingColumnError, ParquetSource, Source
-from tollbook.streaming import billing, intake, monitors, rating
-from tollbook.streaming.runner import LateRowsError
+from tollbook.streaming import billing, history, intake, monitors, rating
 
-_RECORD_STREAMS = ("dedup", "ingest", "billing", "health", "bursts", "pairing", "redials")
+_MONITORS = ("health", "bursts", "pairing", "redials")
+_RECORD_STREAMS = ("dedup", "history", "ingest", "billing", *_MONITORS)
 _POOL_STREAMS = ("rating", "alerts", "export")
 
 _USER_ERRORS = (
     BalanceConflictError,
     BilledStoreError,
-    LateRowsError,
     MissingColumnError,
     MissingTableError,
     PurgedPeriodError,
@@ -49,8 +50,11 @@ _OPTIONS = {
         "help": "a folder of Parquet tables, store:FOLDER, or jdbc:FILE naming a JSON file with "
         "the arguments of JdbcSource",
     },
+    "history": {"help": "take the call records from the store of a history stream instead"},
     "state": {"required": True, "help": "the folder of the stored tables"},
     "target": {"help": "the store of operational tables to update; copied from the source if new"},
+    "merge": {"action": "store_true", "help": "keep both changes where a balance has two"},
+    "shared_quotas": {"help": "a store of quotas that others refill; from the source if new"},
     "output": {"help": "the folder to write to"},
     "as_of": {"type": datetime.fromisoformat, "help": "the local time of the run; default now"},
     "first": {"type": datetime.fromisoformat, "help": "the start of the period"},
@@ -105,16 +109,25 @@ def _purge(state: Store, as_of: datetime, settings: Settings) -> str:
     return f"purged {purge.purge(state, as_of, settings)} records"
 
 
-def _cycle(source: Source, state: Store, output: str, as_of: datetime, settings: Settings) -> str:
+def _cycle(
+    source: Source,
+    state: Store,
+    output: str,
+    as_of: datetime,
+    settings: Settings,
+    shared_quotas=None,
+) -> str:
     """Run one billing cycle: ingest, export and purge."""
-    seed_state(state, source, POOL, QUOTAS)
-    return str(cycle.run_cycle(source, state, output, as_of, settings))
+    shared = _seed_billing(source, state, shared_quotas)
+    return str(cycle.run_cycle(source, state, output, as_of, settings, shared))
 
 
-def _service(source: Source, state: Store, output: str, settings: Settings) -> str:
+def _service(
+    source: Source, state: Store, output: str, settings: Settings, shared_quotas=None
+) -> str:
     """Run billing cycles until SIGTERM, which lets the current cycle finish."""
-    stop = _set_on_sigterm()
-    cycle.run_service(source, seed_state(state, source, POOL, QUOTAS), output, settings, stop=stop)
+    stop, shared = _set_on_sigterm(), _seed_billing(source, state, shared_quotas)
+    cycle.run_service(source, state, output, settings, stop=stop, shared=shared)
     return "stopped"
 
 
@@ -130,10 +143,15 @@ def _quotas(source: Source, state: Store) -> str:
     return ", ".join(f"{change} {count}" for change, count in changes.items())
 
 
-def _write_back(source: Source, state: Store, target: str) -> str:
+def _write_back(source: Source, state: Store, target: str, merge=False) -> str:
     """Save new pool rows, flags, purges and balances to the operational tables."""
     tables = seed_state(Store(state.spark, target), source, POOL, QUOTAS)
-    return f"made {write_back_state(state, tables, source.read(QUOTAS)).count()} changes"
+    return f"made {write_back_state(state, tables, merge).count()} changes"
+
+
+def _adjust(source: Source, state: Store) -> str:
+    """Post the credits and debits that settle the published lines with the present source."""
+    return f"posted {post_adjustments(source, state).count()} adjustments"
 
 
 def _snapshot(source: Source, state: Store) -> str:
@@ -196,14 +214,15 @@ def _stream(
         service.run(rows, every, until, grace_seconds, stop)
         return "stopped"
     starters = {
-        "dedup": lambda: intake.start_dedup(rows, state.root.path, settings, every),
+        "dedup": lambda: intake.start_dedup(rows, state, settings, every),
+        "history": lambda: history.start_history(rows, state, settings, every),
         "ingest": lambda: intake.start_ingest(rows, source, state, settings, every),
         "rating": lambda: rating.start_rating(rows, state, settings, every),
         "alerts": lambda: rating.start_quota_alerts(rows, state, settings, every),
         "export": lambda: billing.start_export(rows, state, output, settings, every),
         "health": lambda: monitors.start_handler_health(rows, state, settings, every),
         "bursts": lambda: monitors.start_sms_bursts(rows, state, settings, every),
-        "pairing": lambda: monitors.start_leg_pairing(rows, state.root.path, settings, every),
+        "pairing": lambda: monitors.start_leg_pairing(rows, state, settings, every),
         "redials": lambda: monitors.start_redial_sessions(rows, state, settings, every),
     }
     stream = starters[job]()
@@ -238,6 +257,7 @@ _COMMANDS: tuple[Callable[..., str], ...] = (
     _grants,
     _quotas,
     _write_back,
+    _adjust,
     _snapshot,
     _extract,
     _load_files,
@@ -267,6 +287,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given["as_of"] = given.get("as_of") or datetime.now().replace(microsecond=0)
     if given.get("source"):
         given["source"] = _open_source(spark, given["source"])
+        if given["history"]:
+            given["source"] = History(Store(spark, given["history"]), given["source"])
     if "state" in wanted:
         given["state"] = Store(spark, given["state"])
     on_sigterm = signal.getsignal(signal.SIGTERM)
@@ -297,6 +319,8 @@ def _parser() -> argparse.ArgumentParser:
                     "default": parameter.default if has_default else None,
                 }
                 options.add_argument(_flag(parameter.name), **presence | _OPTIONS[parameter.name])
+            if parameter.name == "source":
+                options.add_argument("--history", **_OPTIONS["history"])
     return parser
 
 
@@ -308,6 +332,15 @@ def _add_settings(options: argparse.ArgumentParser) -> None:
         )
 
 
+def _seed_billing(source: Source, state: Store, shared_quotas: str | None) -> Store | None:
+    """Give the stores of a billing their first tables, and return that of shared quotas, if any."""
+    if shared_quotas is None:
+        seed_state(state, source, POOL, QUOTAS)
+        return None
+    seed_state(state, source, POOL)
+    return seed_state(Store(state.spark, shared_quotas), source, QUOTAS)
+
+
 def _set_on_sigterm() -> Event:
     stop = Event()
     signal.signal(signal.SIGTERM, lambda *_: stop.set())
@@ -321,7 +354,7 @@ def _flag(name: str) -> str:
 def _open_source(spark: SparkSession, address: str) -> Source:
     kind, _, place = address.partition(":")
     if kind == "store":
-        return Store(spark, place)
+        return StoredTables(Store(spark, place))
     if kind == "jdbc":
         return JdbcSource(spark, **json.loads(Path(place).read_text(encoding="utf-8")))
     return ParquetSource(spark, address)

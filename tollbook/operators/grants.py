@@ -69,12 +69,6 @@ def granted_quotas(quotas: DataFrame, grants: DataFrame) -> DataFrame:
     )
 
 
-def upserted_quotas(quotas: DataFrame, granted: DataFrame) -> DataFrame:
-    """The quota table with `granted_quotas` merged in and its unusable keys left as they are."""
-    untouched = lookup(quotas, granted.select(*QUOTA_KEY), QUOTA_KEY, "anti")
-    return granted.select(*QUOTA_KEY, *QUOTA_TERMS).unionByName(untouched)
-
-
 def with_granted_balances(messages: DataFrame, quotas: DataFrame, grants: DataFrame) -> DataFrame:
     """Like `rating.with_balances`, but in time order and with valid grants taking effect meanwhile.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollbook import codes
@@ -17,6 +17,7 @@ from tollbook.functions.records import (
     service_tag,
 )
 from tollbook.operators.cleaning import blanks_to_nulls
+from tollbook.operators.id_sets import IdSet
 from tollbook.operators.skew import fits_broadcast, lookup, measured
 from tollbook.schemas import POOL_RECORD
 
@@ -41,28 +42,21 @@ def billable_records(records: DataFrame, handlers: DataFrame) -> DataFrame:
     return from_enabled_handlers(records.where(is_billable()), handlers)
 
 
-def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
+def unseen(records: DataFrame, seen: DataFrame | IdSet) -> DataFrame:
     """The records whose id does not occur in `seen`."""
+    if isinstance(seen, IdSet):
+        return seen.others(records)
     return records.join(seen.select("id"), "id", "anti")
 
 
-def in_id_range(records: DataFrame) -> Column:
-    """Holds for the ids from the least to the greatest of some records.
-
-    Ids rise roughly with arrival, so as a filter on a stored table this skips the files from other
-    times unread. Going by the start time would not be safe, as the source may correct that.
-    """
-    return F.col("id").between(*map(F.lit, records.agg(F.min("id"), F.max("id")).first()))
-
-
-def near_unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
+def near_unseen(records: DataFrame, seen: IdSet) -> DataFrame:
     """A cheap superset of the `unseen` records, for when nearly all have been seen.
 
     Each cycle rereads the whole lookback to find the last few minutes in it. Ids rise roughly with
     arrival, so the new ones fill few blocks of ids. Finding those blocks shuffles only ids, and
     the records of all other blocks are then dropped as they are read.
     """
-    if fits_broadcast(seen.select("id")):
+    if fits_broadcast(seen.words):
         return records
     block = F.shiftright("id", _ID_BLOCK_BITS).alias("block")
     blocks = measured(unseen(records.select("id").distinct(), seen).select(block).distinct())
@@ -109,7 +103,7 @@ def with_account(
 def to_pool_rows(
     records: DataFrame,
     subscribers: DataFrame,
-    seen: DataFrame | None = None,
+    seen: DataFrame | IdSet | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Turn raw records into pending pool rows, one per id.
@@ -118,7 +112,7 @@ def to_pool_rows(
     looked up only for the records that remain.
 
     Args:
-        seen: Rows whose ids are to be left out.
+        seen: The ids to leave out.
         keep: Further columns of `records` to pass through.
     """
     derived = {"duration": net_duration(), "tag": service_tag(), **endpoints(F.col("log"))}

@@ -21,6 +21,13 @@ def remaining(balance: Column, draws: Column) -> Column:
     return F.when(balance > 0, F.greatest(balance - draws, F.lit(0))).otherwise(balance)
 
 
+def carried_over(before: Column, after: Column, onto: Column) -> Column:
+    """What a balance becomes by the draws, or the credits, that have moved another one."""
+    change = after.cast("bigint") - before
+    moved = F.when(change < 0, remaining(onto, -change)).otherwise(onto + change)
+    return F.when(onto == before, after).otherwise(moved)
+
+
 def quota_keys(quotas: DataFrame) -> DataFrame:
     """One row per key with its terms, and `usable`: it has one distinct row, without a null."""
     terms = F.struct(*QUOTA_TERMS)
@@ -35,6 +42,11 @@ def quota_keys(quotas: DataFrame) -> DataFrame:
     )
 
 
+def usable_balances(quotas: DataFrame, name: str) -> DataFrame:
+    """Each usable key with its balance under a name."""
+    return quota_keys(quotas).where("usable").select(*QUOTA_KEY, F.col("balance").alias(name))
+
+
 def unusable_keys(quotas: DataFrame) -> DataFrame:
     """The keys whose rows contradict each other or lack a value."""
     return quota_keys(quotas).where(~F.col("usable")).select(*QUOTA_KEY)
@@ -70,12 +82,38 @@ def settle(quotas: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def refreshed_quotas(stored: DataFrame, source: DataFrame) -> DataFrame:
-    """The stored quotas with the usable keys of their source taken in, and what `change` each saw.
+def movements(quotas: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each key that accepted messages draw on, once: its `opening`, `used` and `closing`."""
+    openings = quotas.groupBy(*QUOTA_KEY).agg(F.max("balance").cast("bigint").alias("opening"))
+    drawn_on = openings.join(quota_usage(messages), QUOTA_KEY)
+    return drawn_on.withColumn("closing", remaining(F.col("opening"), F.col("used")))
+
+
+def drawn_down(quotas: DataFrame, draws: DataFrame) -> DataFrame:
+    """The quota rows less all that some rows per key say was `drawn`."""
+    totals = draws.groupBy(*QUOTA_KEY).agg(F.sum("drawn").alias("drawn"))
+    left = remaining(F.col("balance"), F.zeroifnull("drawn"))
+    return _with_balance(lookup(quotas, totals, QUOTA_KEY), left, like=quotas)
+
+
+def with_new_balances(quotas: DataFrame, balances: DataFrame) -> DataFrame:
+    """The quota rows, with the `balance` that one row per key gives for some of the keys."""
+    given = balances.select(*QUOTA_KEY, F.col("balance").alias("given"))
+    return _with_balance(lookup(quotas, given, QUOTA_KEY), F.coalesce("given", "balance"), quotas)
+
+
+def upserted_quotas(quotas: DataFrame, rows: DataFrame) -> DataFrame:
+    """The quota table with some rows in the place of all that it has for their keys."""
+    untouched = lookup(quotas, rows.select(*QUOTA_KEY), QUOTA_KEY, "anti")
+    return rows.select(*QUOTA_KEY, *QUOTA_TERMS).unionByName(untouched)
+
+
+def quota_changes(stored: DataFrame, source: DataFrame) -> DataFrame:
+    """The rows by which stored quotas take in the usable keys of their source, with the `change`.
 
     A key that was missing is `added` and an unusable one `mended`, with the source's row. Any other
     keeps its balance, which rating may have drawn on, and is `recoded` if its codes differ. Keys
-    that the source lacks or has unusable stay as they are. Doing it again changes nothing.
+    that the source lacks or has unusable stay as they are.
     """
     offered = quota_keys(source.where(can_match())).where("usable").drop("usable")
     held = quota_keys(stored).select(*QUOTA_KEY, F.struct(*QUOTA_TERMS, "usable").alias("held"))
@@ -86,8 +124,12 @@ def refreshed_quotas(stored: DataFrame, source: DataFrame) -> DataFrame:
         .when(F.col("off_limit") != F.col("held.off_limit"), "recoded")
     )
     balance = F.when(F.col("held.usable"), F.col("held.balance")).otherwise(F.col("balance"))
-    taken = offered.join(held, QUOTA_KEY, "left").withColumns(
+    compared = offered.join(held, QUOTA_KEY, "left").withColumns(
         {"balance": balance, "change": change}
     )
-    others = lookup(stored, offered.select(*QUOTA_KEY), QUOTA_KEY, "anti")
-    return taken.drop("held").unionByName(others, allowMissingColumns=True)
+    return compared.where(F.isnotnull("change")).drop("held")
+
+
+def _with_balance(rows: DataFrame, balance: Column, like: DataFrame) -> DataFrame:
+    typed = balance.cast(like.schema["balance"].dataType)
+    return rows.withColumn("balance", typed).select(*like.columns)

@@ -29,16 +29,17 @@ def quota_faults(quotas: DataFrame) -> DataFrame:
     return unusable_keys(quotas.where(can_match()))
 
 
-def with_reason(pool: DataFrame, quotas: DataFrame, faults: DataFrame | None = None) -> DataFrame:
+def with_reason(pool: DataFrame, quotas: DataFrame) -> DataFrame:
     """Add `reason`: the first fault of a pending row, else null.
 
     A message is at fault if its payer's total quota or its group's quota is unusable. A quota that
     is merely missing is no fault.
-
-    Args:
-        faults: The `quota_faults`, if they have been stored already.
     """
-    faults = measured(quota_faults(quotas)) if faults is None else faults
+    return judged_against(pool, measured(quota_faults(quotas)))
+
+
+def judged_against(pool: DataFrame, faults: DataFrame) -> DataFrame:
+    """`with_reason` for quotas whose `quota_faults` have been stored."""
     if fits_broadcast(faults):
         marked = _with_quota_faults(pool, faults)
     else:
@@ -50,9 +51,9 @@ def with_reason(pool: DataFrame, quotas: DataFrame, faults: DataFrame | None = N
         F.when(F.isnull("type"), "null_type")
         .when(F.isnull("bn"), "null_bn")
         .when(is_sms() & F.isnull("duration"), "null_duration")
+        .when(is_sms() & (F.col("duration") > _MAX_SEGMENTS), "too_many_segments")
         .when(_has_line_break(), "line_break")
         .when(F.col("bad_group") | F.col("bad_total"), "bad_quota")
-        .when(is_sms() & (F.col("duration") > _MAX_SEGMENTS), "too_many_segments")
     )
     return marked.select(*pool.columns, F.when(is_pending(), reason).alias("reason"))
 

@@ -40,16 +40,25 @@ class CycleReport:
 
 
 def run_cycle(
-    source: Source, store: Store, output: str, as_of: datetime, settings: Settings = DEFAULTS
+    source: Source,
+    store: Store,
+    output: str,
+    as_of: datetime,
+    settings: Settings = DEFAULTS,
+    shared: Store | None = None,
 ) -> CycleReport:
     """Ingest, export the whole backlog if that added a record, and purge.
 
     The three steps are saved as one. If the ingest were saved alone, the retry of a failed export
     would add nothing and so export nothing.
+
+    Args:
+        shared: A store with the quota table, which others may refill at any time. The cycle then
+            learns of quotas only from there, and `store` needs none.
     """
     with scratch_scope():
-        export = Export(store.begin(), output, settings, as_of)
-        if settings.follow_quotas:
+        export = Export(store.begin(), output, settings, as_of, shared)
+        if settings.follow_quotas and not shared:
             refresh_within(export.work, source.read(QUOTAS))
         added = ingest_within(export.work, source, as_of, settings).added
         if added:
@@ -71,6 +80,7 @@ def run_service(
     schedule: Iterable[datetime] | None = None,
     stop: Event | None = None,
     attempts: int | None = None,
+    shared: Store | None = None,
 ) -> None:
     """Run a cycle at each moment of a schedule, until it ends or `stop` is set.
 
@@ -81,16 +91,17 @@ def run_service(
         schedule: By default the local clock, with a pause of one cycle length after each cycle.
         attempts: How often a cycle may fail before its error ends the service; by default it is
             retried for as long as it takes.
+        shared: As for `run_cycle`.
     """
     stop = stop or Event()
     saved = store.begin()
-    publish_saved(saved)
+    publish_saved(saved, shared)
     last = saved.moment(_LAST_CYCLE)
     for as_of in _clock(stop, settings) if schedule is None else schedule:
         failures = 0
         while as_of > last and not stop.is_set():
             try:
-                run_cycle(ArrivedBy(source, as_of), store, output, as_of, settings)
+                run_cycle(ArrivedBy(source, as_of), store, output, as_of, settings, shared)
             except Exception:
                 failures += 1
                 if failures == attempts:

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,17 +19,25 @@ from tollbook.operators.batching import (
     with_place,
 )
 from tollbook.operators.pool import pending
-from tollbook.operators.quotas import settle
-from tollbook.operators.rating import messages_of, rate_segments, to_billing_lines, with_balances
-from tollbook.operators.skew import lookup, measured
+from tollbook.operators.quotas import movements
+from tollbook.operators.rating import (
+    messages_of,
+    payers_of,
+    rate_segments,
+    to_billing_lines,
+    with_balances,
+)
+from tollbook.operators.skew import lookup
 from tollbook.operators.validation import (
     accepted_records,
     is_rejected,
-    quota_faults,
+    judged_against,
     refuse_rejects,
     with_reason,
 )
 from tollbook.plans.queue import Queue
+from tollbook.plans.quota_book import QuotaBook
+from tollbook.plans.shared_quotas import SharedQuotas, deliver_draws
 from tollbook.plans.state import FILES, HAS_BILLED, LEDGER, POOL, QUARANTINE, QUOTAS
 from tollbook.session import run_together
 from tollbook.settings import DEFAULTS, Settings
@@ -68,7 +75,7 @@ class Export:
 
     A stop before `save` changes nothing. After it the records count as billed, and whichever
     export comes next begins by publishing what is left. So every file appears once and every quota
-    is charged once.
+    is charged once. Only the quotas of the payers are shuffled, and only their draws are saved.
 
     Attributes:
         work: The transaction that `save` commits; other changes may join it.
@@ -82,15 +89,22 @@ class Export:
         output: str,
         settings: Settings = DEFAULTS,
         as_of: datetime | None = None,
+        shared: Store | None = None,
     ) -> None:
-        """Begin an export. `as_of` is the cycle under which its files are listed, if any."""
+        """Begin an export.
+
+        Args:
+            as_of: The cycle under which its files are listed, if any.
+            shared: A store whose quotas others change too, to use instead of those of `work`.
+        """
         self.work = work
         self.staging: Location | None = None
         self.report = ExportReport()
         self._output = Location(work.spark, output)
         self._settings = settings
+        self._shared = shared
         (self._output / codes.TWIN_FOLDER).make_folder()
-        publish_saved(work)
+        publish_saved(work, shared)
         work.notes[_EXPORTS] = work.notes.get(_EXPORTS, 0) + 1
         self._labels = {
             "as_of": at(as_of) if as_of else F.lit(None).cast("timestamp_ntz"),
@@ -112,8 +126,10 @@ class Export:
         Returns:
             The manifest of the files.
         """
-        work, quotas = self.work, self.work.read(QUOTAS)
-        faults = measured(quota_faults(quotas))
+        work, book = self.work, QuotaBook(self.work)
+        if self._shared:
+            book = SharedQuotas(self._shared, work, work.notes[_EXPORTS], self._labels)
+        faults = book.faults()
         queue = Queue(work, faults, self._settings)
         rewritten, flagged = queue.flag_next_batch() if one_batch else queue.flag_all()
         records = rewritten.where(is_exported())
@@ -121,17 +137,24 @@ class Export:
             work.housekeeping.staging.append(new_staging_folder(self._output))
             self.staging = work.housekeeping.staging[-1].location
 
-        def charge() -> None:
-            if flagged:
-                work.replace(QUOTAS, settle(quotas, messages_of(records)).select(*quotas.columns))
-
         def quarantine() -> None:
-            checked = with_reason(pending(rewritten), quotas, faults)
+            checked = judged_against(pending(rewritten), faults)
             work.replace(QUARANTINE, checked.where(is_rejected()))
 
-        write = partial(self._write, records, flagged, quotas, by, lines_table)
+        def charge() -> None:
+            if flagged:
+                book.charge(movements(quotas, messages_of(records)))
+
         try:
-            manifest, *_ = run_together(work.spark, write, charge, quarantine)
+            batched, quotas, _ = run_together(
+                work.spark,
+                lambda: _in_batches(records, self._settings.records_per_file, by),
+                lambda: book.rows_of(payers_of(records)),
+                quarantine,
+            )
+            manifest, _ = run_together(
+                work.spark, lambda: self._write(batched, flagged, quotas, by, lines_table), charge
+            )
         except Exception:
             work.housekeeping.clear_staging()
             raise
@@ -146,18 +169,17 @@ class Export:
 
     def publish(self) -> None:
         """Give the saved files their final names."""
-        publish_saved(self.work)
+        publish_saved(self.work, self._shared)
 
     def _write(
         self,
-        records: DataFrame,
+        batched: DataFrame,
         count: int,
         quotas: DataFrame,
         by: Sequence[str],
         lines_table: str | None,
     ) -> DataFrame:
         work, size = self.work, self._settings.records_per_file
-        batched = _in_batches(records, size, by)
 
         def write_lines() -> DataFrame:
             lines = _lines(batched, quotas, by)
@@ -184,8 +206,9 @@ class Export:
         return manifest
 
 
-def publish_saved(state: Transaction) -> None:
-    """Publish whatever the last export saved and has not published yet."""
+def publish_saved(state: Transaction, shared: Store | None = None) -> None:
+    """Finish what the last export saved: first its draws on shared quotas, then its files."""
+    deliver_draws(state, shared)
     if last := state.notes.pop(_UNPUBLISHED, None):
         staging, output = (Location(state.spark, last[place]) for place in ("staging", "output"))
         if staging.exists():
@@ -247,8 +270,9 @@ def _in_batches(
 
 def _lines(batched: DataFrame, quotas: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     records = batched.drop("place")
-    balanced = with_balances(messages_of(records), quotas, [*by, "id"])
-    return to_billing_lines(records, rate_segments(balanced))
+    messages = messages_of(records)
+    balanced = with_balances(messages, quotas, [*by, "id"])
+    return to_billing_lines(records, rate_segments(balanced, like=messages))
 
 
 def _observed_manifest(

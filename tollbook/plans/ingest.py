@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tollbook.functions.records import is_empty_sms
 from tollbook.functions.times import at
 from tollbook.operators.archive import good_lines
+from tollbook.operators.id_sets import IdSet
 from tollbook.operators.ingest import billable_records, near_unseen, to_pool_rows
 from tollbook.operators.slices import slice_number, slice_periods
 from tollbook.plans.state import PURGED_BEFORE, add_to_pool, known_ids
@@ -87,6 +88,6 @@ def backfill(source: Source, store: Store, first: datetime, last: datetime) -> D
         "resourcehandlers", "un_data", "billing_archive"
     )
     with store.transaction() as work:
-        seen = known_ids(work, records).union(good_lines(archive).select("id").distinct())
+        seen = known_ids(work, records) | IdSet.of(good_lines(archive))
         missed = to_pool_rows(billable_records(records, handlers), subscribers, seen)
         return add_to_pool(work, missed)

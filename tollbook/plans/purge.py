@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from tollbook.operators.pool import is_expired, retention_cut
-from tollbook.plans.state import POOL, PURGED_BEFORE, PURGED_IDS, is_queue
-from tollbook.session import run_together
+from tollbook.plans.state import POOL, PURGED_BEFORE, is_queue, seen_ids
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.store import Store, Transaction
 
@@ -18,25 +17,29 @@ def purge(store: Store, as_of: datetime, settings: Settings = DEFAULTS) -> int:
         return purge_within(work, as_of, settings)
 
 
-def purge_within(work: Transaction, as_of: datetime, settings: Settings) -> int:
+def purge_within(
+    work: Transaction, as_of: datetime, settings: Settings, forget: bool = False
+) -> int:
     """`purge` as one step of a larger transaction.
 
     Partitions after the cut are not even read. What remains of the day of the cut is laid out by
-    hour, so that the following purges rewrite an hour of rows at most. Of a purged row only the id
-    is kept, so that no later ingest or backfill bills it again.
+    hour, so that the following purges rewrite an hour of rows at most. Of a purged row only a bit
+    in the index of seen ids is kept, so that no later ingest or backfill bills it again.
+
+    Args:
+        forget: Clear that bit too. The caller must then have another way to know a record that
+            starts before the note `PURGED_BEFORE`.
     """
     cut = retention_cut(as_of, settings.retention_hours)
     begins_before_cut = partial(holds_rows_before, cut)
     oldest = work.read(POOL, begins_before_cut)
     expired = oldest.where(is_expired(cut)).count()
     if expired:
+        index = seen_ids(work)
         day_and_hour = F.substring_index(F.col("starttime").cast("string"), ":", 1)
-        staying = oldest.where(~is_expired(cut))
-        run_together(
-            work.spark,
-            lambda: work.replace(POOL, staying, day_and_hour, only=begins_before_cut),
-            lambda: work.append(PURGED_IDS, oldest.where(is_expired(cut)).select("id")),
-        )
+        work.replace(POOL, oldest.where(~is_expired(cut)), day_and_hour, only=begins_before_cut)
+        if forget:
+            index.remove(oldest.where(is_expired(cut)))
         work.advance(PURGED_BEFORE, cut)
     return expired
 

@@ -5,30 +5,34 @@ returns what the job stored or published. The given tables are never changed.
 """
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollbook.functions.records import is_exported
+from tollbook.functions.times import at
 from tollbook.operators.archive import LINE_KEY
 from tollbook.operators.grants import valid_grants, with_granted_balances
 from tollbook.operators.pool import pending
 from tollbook.operators.quotas import QUOTA_KEY
 from tollbook.operators.rating import backlog_lines, messages_of, rate_backlog, rate_segments
 from tollbook.operators.validation import accepted_records
+from tollbook.plans.adjustments import post_adjustments
 from tollbook.plans.cycle import published_lines, run_cycle, run_service
 from tollbook.plans.export import Export, export_backlog, preview_export, validate_backlog
 from tollbook.plans.ingest import backfill, ingest
 from tollbook.plans.landing import extract_slices, load_archive, take_snapshot
 from tollbook.plans.purge import purge
 from tollbook.plans.quotas import apply_grants, write_back
+from tollbook.plans.shared_quotas import QUOTA_JOURNAL
 from tollbook.plans.state import FILES, LEDGER, POOL, QUOTAS, seed_state
 from tollbook.plans.writeback import write_back_state
 from tollbook.schemas import BILLED_RECORD
 from tollbook.settings import AS_OF, DEFAULTS, PERIOD_START, Settings
 from tollbook.sources.billing_files import fingerprint_files, publish_files, read_billing_files
 from tollbook.sources.location import Location
-from tollbook.sources.scratch import scratch_folder
+from tollbook.sources.scratch import materialize, scratch_folder
 from tollbook.sources.store import Store, scratch_store
 from tollbook.sources.tables import ParquetSource, read_table, read_tables
 
@@ -196,8 +200,47 @@ def cycle_source_writeback(
     source = ParquetSource(spark, data_dir)
     store, output = _billing_copy(source)
     run_cycle(source, store, output, as_of)
-    changes = write_back_state(store, _copy_of(source, POOL, QUOTAS), source.read(QUOTAS))
-    return changes.select("table_name", "id", *QUOTA_KEY, "action", "old_value", "new_value")
+    changes = write_back_state(store, _copy_of(source, POOL, QUOTAS))
+    values = (F.col(name).cast("int") for name in ("old_value", "new_value"))
+    return changes.select("table_name", "id", *QUOTA_KEY, "action", *values)
+
+
+def billing_beside_refills(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, cycles: int = 3, hours: int = 6
+) -> DataFrame:
+    """How each quota moves in cycles some hours apart, which share it with the job that refills it.
+
+    That job applies the grants that have fallen due before each cycle. There is a row for each
+    cycle and key with `grants` or draws `used`, and with its `opening` and `closing` balance.
+    """
+    source, output = ParquetSource(spark, data_dir), scratch_folder(spark, "billing")
+    store, shared = _copy_of(source, POOL), _copy_of(source, QUOTAS)
+    entries = []
+    for moment in (as_of - timedelta(hours=ago * hours) for ago in reversed(range(cycles))):
+        due = source.read("quota_grants").where(F.col("granted_at") <= at(moment))
+        refilled = apply_grants(due, Store(spark, shared.root.path)).where("grants > 0")
+        undrawn = {"opening": F.col("balance"), "used": F.lit(0), "closing": F.col("balance")}
+        refills = refilled.withColumn("as_of", at(moment)).withColumns(undrawn)
+        entries.append(materialize(refills, "refills"))
+        run_service(source, store, output, schedule=[moment], attempts=1, shared=shared)
+    if store.begin().has(QUOTA_JOURNAL):
+        entries.append(store.read(QUOTA_JOURNAL))
+    return (
+        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), entries)
+        .groupBy("as_of", *QUOTA_KEY)
+        .agg(
+            F.zeroifnull(F.sum("grants")).alias("grants"),
+            F.max("opening").alias("opening"),
+            F.sum("used").alias("used"),
+            F.min("closing").alias("closing"),
+        )
+    )
+
+
+def billing_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credits and debits that settle the published lines with the present source."""
+    posted = post_adjustments(ParquetSource(spark, data_dir), scratch_store(spark))
+    return posted.drop("posting_no")
 
 
 def billing_ledger(

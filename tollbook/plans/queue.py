@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tollbook.functions.records import is_exported, is_pending
 from tollbook.operators.batching import with_batch_number, with_place
 from tollbook.operators.pool import mark_exported
-from tollbook.operators.validation import is_rejected, refuse_rejects, with_reason
-from tollbook.plans.state import POOL, QUEUE, QUOTAS, is_queue, pool_partition
+from tollbook.operators.validation import is_rejected, judged_against, refuse_rejects
+from tollbook.plans.state import POOL, QUEUE, is_queue, pool_partition
 from tollbook.settings import Settings
 from tollbook.sources.store import PartitionFilter, Transaction
 
@@ -61,7 +61,7 @@ class Queue:
         return opened.__contains__
 
     def _checked(self, only: PartitionFilter) -> DataFrame:
-        return with_reason(self._work.read(POOL, only), self._work.read(QUOTAS), self._faults)
+        return judged_against(self._work.read(POOL, only), self._faults)
 
     def _rewrite(
         self, only: PartitionFilter, chosen: Column, rest: Column

@@ -1,14 +1,16 @@
 """Changing the stored quotas: drawing them down, topping them up and following their source."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.operators.grants import granted_quotas, upserted_quotas, with_grant_fault
-from tollbook.operators.quotas import refreshed_quotas, settle
+from tollbook.operators.grants import granted_quotas, with_grant_fault
+from tollbook.operators.quotas import quota_changes, settle, upserted_quotas
 from tollbook.operators.rating import messages_of
 from tollbook.operators.validation import accepted_records, is_rejected
-from tollbook.plans.state import HAS_BILLED, QUOTAS
+from tollbook.plans.quota_book import QuotaBook
+from tollbook.plans.state import HAS_BILLED, set_base_quotas
 from tollbook.session import run_together
+from tollbook.sources.scratch import materialize_measured
 from tollbook.sources.store import Store, Transaction
 
 LAST_SETTLEMENT = "last_settlement"
@@ -26,10 +28,11 @@ def write_back(pool: DataFrame, store: Store) -> DataFrame:
     export flags are kept elsewhere; an export from the store charges its own messages.
     """
     with store.transaction() as work:
-        quotas = work.read(QUOTAS)
+        book = QuotaBook(work)
+        quotas = book.rows()
         messages = messages_of(accepted_records(pool, quotas))
         settled = work.replace(LAST_SETTLEMENT, settle(quotas, messages))
-        work.replace(QUOTAS, settled.select(*quotas.columns))
+        book.replace(settled.select(*quotas.columns), same_faults=True)
         work.notes[HAS_BILLED] = True
     return settled
 
@@ -41,30 +44,43 @@ def refresh_quotas(quotas: DataFrame, store: Store) -> dict[str, int]:
 
 
 def refresh_within(work: Transaction, quotas: DataFrame) -> dict[str, int]:
-    """`refresh_quotas` as one step of a larger transaction."""
-    changes = Observation()
-    counts = (F.count_if(F.col("change") == kind).alias(kind) for kind in _CHANGES)
-    refreshed = refreshed_quotas(work.read(QUOTAS), quotas).observe(changes, *counts)
-    work.replace(QUOTAS, refreshed.drop("change"))
-    return changes.get
+    """`refresh_quotas` as one step of a larger transaction. Without a change, nothing is stored."""
+    book = QuotaBook(work)
+    changes, counts = materialize_measured(
+        quota_changes(book.rows(), quotas),
+        "quota-changes",
+        F.array(*(F.count_if(F.col("change") == kind) for kind in _CHANGES)),
+    )
+    if any(counts):
+        run_together(
+            work.spark,
+            lambda: book.replace(upserted_quotas(book.rows(), changes)),
+            lambda: set_base_quotas(work, changes.where(F.col("change") != "recoded")),
+        )
+    return dict(zip(_CHANGES, counts))
 
 
 def apply_grants(grants: DataFrame, store: Store) -> DataFrame:
     """Upsert the grants not applied before into the stored quotas; return the usable keys.
 
     Invalid grants go to a quarantine and are judged again by the next run. The stored balances
-    become 64-bit, as refills may add up to more than 32 bits hold.
+    become 64-bit, as refills may add up to more than 32 bits hold. It may run while a service
+    bills from the same store as its shared quota table.
     """
-    with store.transaction() as work:
-        quotas = work.read(QUOTAS)
+
+    def apply(work: Transaction) -> DataFrame:
+        book, new = QuotaBook(work), grants
+        quotas = book.rows()
         if work.has(APPLIED_GRANTS):
-            grants = grants.distinct().join(work.read(APPLIED_GRANTS), "grant_id", "anti")
-        judged = with_grant_fault(grants, quotas)
+            new = grants.distinct().join(work.read(APPLIED_GRANTS), "grant_id", "anti")
+        judged = with_grant_fault(new, quotas)
         valid, _ = run_together(
             store.spark,
             lambda: work.append(APPLIED_GRANTS, judged.where(F.isnull("reason")).drop("reason")),
             lambda: work.replace(GRANT_QUARANTINE, judged.where(is_rejected())),
         )
         granted = work.replace(LAST_GRANTING, granted_quotas(quotas, valid))
-        work.replace(QUOTAS, upserted_quotas(quotas, granted))
-    return granted
+        book.replace(upserted_quotas(quotas, granted), same_faults=True)
+        return granted
+
+    return store.update(apply)

@@ -1,23 +1,27 @@
 """The tables that the billing jobs keep in their store."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.functions.records import is_exported
-from tollbook.operators.ingest import in_id_range
+from tollbook.operators.id_sets import IdSet
+from tollbook.operators.quotas import QUOTA_KEY, QUOTA_TERMS, upserted_quotas
+from tollbook.plans.id_index import IdIndex
+from tollbook.plans.quota_book import QUOTAS, QuotaBook, current_quotas
 from tollbook.session import run_together
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
 
 POOL = "cdr_pool"
-QUOTAS = "quotas"
 QUARANTINE = "quarantine"
 FILES = "billing_files"
 LEDGER = "billing_ledger"
-# The ids of the exported records that have left the pool.
-PURGED_IDS = "purged_ids"
+# The index of the ids that the pool has, and of those that it has purged but not forgotten.
+SEEN_IDS = "seen_ids"
+# The quotas as the operational table had them when they were taken from it or last saved to it.
+BASE_QUOTAS = "written_quotas"
 
 # The partition of the pool for rows not yet exported. Its ranges of ids have names that begin so.
 QUEUE = "queue"
@@ -27,6 +31,20 @@ PURGED_BEFORE = "purged_before"
 # The note that flags or balances have moved on from those of the source.
 HAS_BILLED = "has_billed"
 
+# Where a store that is older than the index of seen ids lists those that it has purged.
+_PURGED_IDS = "purged_ids"
+
+
+class StoredTables(Source):
+    """The input tables of a store, with the quotas at their present balances."""
+
+    def __init__(self, store: Store) -> None:
+        self.spark = store.spark
+        self._store = store
+
+    def read(self, table: str) -> DataFrame:
+        return current_quotas(self._store) if table == QUOTAS else self._store.read(table)
+
 
 def pool_partition() -> Column:
     """Exported rows lie by day, apart from the queue.
@@ -41,21 +59,45 @@ def is_queue(partition: str) -> bool:
     return partition.startswith(QUEUE)
 
 
-def known_ids(work: Transaction, records: DataFrame) -> DataFrame:
-    """The ids that the pool has or ever had, as far as they can be those of some records."""
-    stored = [work.read(table).select("id") for table in (POOL, PURGED_IDS) if work.has(table)]
-    if not stored:
-        return records.select("id").limit(0)
-    return reduce(DataFrame.union, stored).where(in_id_range(records))
+def seen_ids(work: Transaction) -> IdIndex:
+    """The index of the pool's ids, which is built if the pool was stored without one."""
+    index = IdIndex(work, SEEN_IDS)
+    if not work.has(SEEN_IDS):
+        for table in filter(work.has, (POOL, _PURGED_IDS)):
+            index.add(work.read(table))
+        work.drop(_PURGED_IDS)
+    return index
 
 
-def add_to_pool(work: Transaction, rows: DataFrame) -> DataFrame:
+def known_ids(work: Transaction, records: DataFrame) -> IdSet:
+    """The ids that the pool has or remembers, as far as they can be those of some records."""
+    return seen_ids(work).near(records)
+
+
+def add_to_pool(work: Transaction, rows: DataFrame, partition: Column | None = None) -> DataFrame:
     """Append rows to the stored pool, and return them as read back from storage."""
-    return work.append(POOL, rows, pool_partition())
+    index = seen_ids(work)
+    added = work.append(POOL, rows, pool_partition() if partition is None else partition)
+    index.add(added)
+    return added
+
+
+def set_base_quotas(work: Transaction, rows: DataFrame) -> None:
+    """Note that the operational table has these rows for their keys."""
+    rows = rows.select(*QUOTA_KEY, *QUOTA_TERMS)
+    if work.has(BASE_QUOTAS):
+        rows = upserted_quotas(work.read(BASE_QUOTAS), rows)
+    work.replace(BASE_QUOTAS, rows)
 
 
 def store_table(work: Transaction, table: str, rows: DataFrame) -> DataFrame:
     """Replace the stored copy of an input table, in the layout that the jobs expect."""
+    if table == QUOTAS:
+        stored = QuotaBook(work).replace(rows)
+        work.copy(QUOTAS, BASE_QUOTAS)
+        return stored
+    if table == POOL:
+        work.drop(SEEN_IDS)
     return work.replace(table, rows, pool_partition() if table == POOL else None)
 
 

@@ -1,103 +1,186 @@
-"""Saving what billing has done in its store back to the operational tables."""
+"""Saving what billing has done in its store back to the operational tables.
 
+Others may change balances there at any time, so they are merged three ways. The store keeps a
+base: each balance as it last agreed with the operational table. A side whose balance differs from
+the base has changed it, and where only one side has, both take its value.
+"""
+
+import uuid
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tollbook.operators.quotas import QUOTA_KEY, quota_keys
+from tollbook import codes
+from tollbook.operators.quotas import QUOTA_KEY, carried_over, usable_balances
 from tollbook.operators.skew import lookup
-from tollbook.plans.state import POOL, PURGED_IDS, QUOTAS, store_table
+from tollbook.plans.quota_book import QuotaBook
+from tollbook.plans.state import (
+    BASE_QUOTAS,
+    POOL,
+    QUOTAS,
+    add_to_pool,
+    known_ids,
+    pool_partition,
+    set_base_quotas,
+)
 from tollbook.schemas import POOL_RECORD
 from tollbook.session import run_together
+from tollbook.sources.scratch import materialize, scratch_scope
 from tollbook.sources.store import Store, Transaction
 
 LAST_WRITEBACK = "last_writeback"
 
-# The quotas as they stood when they were last written back.
-_WRITTEN_QUOTAS = "written_quotas"
+# The keys of the last write-back on which the three sides did not all agree.
+_LAST_MERGE = "last_merge"
+# The name of a write-back that the store has begun, and the last that a target took from each.
+_BEGUN = "begun_writeback"
+_TAKEN = "taken_writebacks"
 
 
 class BalanceConflictError(ValueError):
     """Someone else has changed a balance in the target that billing was about to overwrite."""
 
+    def __init__(self, key: Row, found: int | None, expected: int | None) -> None:
+        super().__init__(
+            f"quota {key.group_id} of {key.un} has balance {found} in the target, "
+            f"where {'no such key' if expected is None else expected} was expected"
+        )
+
 
-def write_back_state(store: Store, target: Store, opening: DataFrame) -> DataFrame:
+def write_back_state(store: Store, target: Store, merge: bool = False) -> DataFrame:
     """Bring the pool and the quotas of a target to the state of a store, and return the changes.
 
     Each is a row of `table_name`, its key, `action`, `old_value` and `new_value`; the values are
-    flags or balances. Quotas are only ever updated, and only purged rows are deleted.
+    flags or balances. Only purged rows are deleted and no flag is taken back. Quotas are only ever
+    updated, so the draws on a key wait while the target lacks it or cannot use it. A balance that
+    only the target has changed is taken into the store. After a stop at any point, the next call
+    neither repeats nor loses a draw.
 
     Args:
-        opening: The quotas with which the store began. Only the first call needs them.
+        merge: Where both sides have changed a balance, repeat the store's change on the target's
+            balance instead of failing. A key that both have created keeps the target's.
     """
-    with store.transaction() as work:
-        before = work.read(_WRITTEN_QUOTAS) if work.has(_WRITTEN_QUOTAS) else opening
-        changes = _pool_changes(target.read(POOL), work).unionByName(
-            _balance_changes(before, work.read(QUOTAS)), allowMissingColumns=True
+    work, tables = store.begin(), target.begin()
+    taken = tables.notes.setdefault(_TAKEN, {})
+    with scratch_scope():
+        if work.notes.pop(_BEGUN, None) in taken.values():
+            _conclude(work)
+        pool_changes, balance_changes = run_together(
+            store.spark,
+            partial(_pool_changes, work, tables.read(POOL)),
+            partial(_balance_changes, work, QuotaBook(tables).rows(), merge),
         )
+        changes = pool_changes.unionByName(balance_changes, allowMissingColumns=True)
         changes = work.replace(LAST_WRITEBACK, changes)
-        apply_changes(changes, target)
-        work.replace(_WRITTEN_QUOTAS, work.read(QUOTAS))
+        work.notes[_BEGUN] = taken[store.root.path] = uuid.uuid4().hex
+        work.commit()
+
+        _apply(changes, tables)
+        tables.commit()
+
+        del work.notes[_BEGUN]
+        _conclude(work)
+        work.commit()
     return changes
 
 
 def apply_changes(changes: DataFrame, target: Store) -> None:
     """Apply changes to both tables or to neither. Applying them again does nothing."""
-    with target.transaction() as work:
-        steps = (partial(_update_pool, work, changes), partial(_update_quotas, work, changes))
-        run_together(work.spark, *steps)
-
-
-def _pool_changes(before: DataFrame, work: Transaction) -> DataFrame:
-    after = work.read(POOL).select("id", F.struct(*POOL_RECORD).alias("row"))
-    if work.has(PURGED_IDS):
-        after = after.unionByName(work.read(PURGED_IDS), allowMissingColumns=True)
-    old, new = F.col("exp"), F.col("row.exp")
-    action = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
-    return (
-        after.join(before.select("id", "exp"), "id", "left")
-        .where(~old.eqNullSafe(new))
-        .select(
-            F.lit(POOL).alias("table_name"),
-            "id",
-            action.alias("action"),
-            old.alias("old_value"),
-            new.alias("new_value"),
-            F.when(old.isNull(), F.col("row")).alias("row"),
-        )
-    )
+    with scratch_scope():
+        target.update(partial(_apply, changes))
 
 
-def _balance_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    old, new = (
-        quota_keys(quotas).where("usable").select(*QUOTA_KEY, F.col("balance").alias(name))
-        for quotas, name in ((before, "old_value"), (after, "new_value"))
+def _pool_changes(work: Transaction, before: DataFrame) -> DataFrame:
+    """Only ids and flags are compared; whole rows are fetched for the inserts alone."""
+    pool, old, new = work.read(POOL), F.col("old_value"), F.col("new_value")
+    flags = before.select("id", F.col("exp").alias("old_value")).join(
+        pool.select("id", F.col("exp").alias("new_value")), "id", "full"
+    )
+    action = (
+        F.when(old.isNull(), "insert")
+        .when(new.isNull(), "delete")
+        .when((old != new) & (new == codes.EXPORTED), "update")
+    )
+    differing = flags.select(F.lit(POOL).alias("table_name"), "id", action.alias("action"), old, new)
+    differing = materialize(differing.dropna(subset="action"), "differences")
+    missing, surplus, flagged = (
+        differing.where(F.col("action") == name) for name in ("insert", "delete", "update")
+    )
+    inserted = pool.select("id", F.struct(*POOL_RECORD).alias("row")).join(missing, "id")
+    purged = known_ids(work, surplus).members(surplus)
+    return flagged.unionByName(purged).unionByName(inserted, allowMissingColumns=True)
+
+
+def _balance_changes(work: Transaction, before: DataFrame, merge: bool) -> DataFrame:
+    held = QuotaBook(work).rows()
+    agreed = work.read(BASE_QUOTAS) if work.has(BASE_QUOTAS) else held.limit(0)
+    base, ours, theirs = F.col("base"), F.col("ours"), F.col("theirs")
+    differing = work.replace(
+        _LAST_MERGE,
+        usable_balances(held, "ours")
+        .join(usable_balances(before, "theirs"), QUOTA_KEY)
+        .join(usable_balances(agreed, "base"), QUOTA_KEY, "left")
+        .where(~(base.eqNullSafe(ours) & base.eqNullSafe(theirs)))
+        .withColumn("merged", carried_over(F.coalesce(base, ours), ours, onto=theirs)),
+    )
+    clashes = differing.where(F.coalesce((ours != base) & (theirs != base), ours != theirs))
+    if not merge and (clash := clashes.orderBy(*QUOTA_KEY).first()):
+        raise BalanceConflictError(clash, clash.theirs, clash.base)
+    return differing.where(F.col("merged") != theirs).select(
+        F.lit(QUOTAS).alias("table_name"),
+        *QUOTA_KEY,
+        F.lit("update").alias("action"),
+        theirs.alias("old_value"),
+        F.col("merged").alias("new_value"),
     )
-    changed = old.join(new, QUOTA_KEY).where(F.col("old_value") != F.col("new_value"))
-    return changed.withColumns({"table_name": F.lit(QUOTAS), "action": F.lit("update")})
 
 
-def _update_pool(work: Transaction, changes: DataFrame) -> None:
-    pool, own = work.read(POOL), changes.where(F.col("table_name") == POOL)
-    inserted = own.where(F.col("action") == "insert").join(pool, "id", "anti").select("row.*")
-    kept = (
-        pool.join(own.select("id", "action", "new_value"), "id", "left")
-        .where(~F.col("action").eqNullSafe("delete"))
-        .withColumn("exp", F.coalesce("new_value", "exp").cast("int"))
+def _conclude(work: Transaction) -> None:
+    """Make the merged balances the base, and take what the target added to them into the store.
+
+    After a stop the store may have gone on drawing, so its balances are moved and not set.
+    """
+    book, merged = QuotaBook(work), work.read(_LAST_MERGE)
+    rows = materialize(lookup(book.rows(), merged, QUOTA_KEY, "inner").distinct(), "merged")
+    set_base_quotas(work, rows.withColumn("balance", F.col("merged")))
+    moved = carried_over(F.col("ours"), F.col("balance"), onto=F.col("merged"))
+    book.set_balances(rows.where("merged != ours").withColumn("balance", moved))
+
+
+def _apply(changes: DataFrame, tables: Transaction) -> None:
+    pool, quotas = (changes.where(F.col("table_name") == table) for table in (POOL, QUOTAS))
+    run_together(
+        tables.spark, partial(_update_pool, tables, pool), partial(_update_quotas, tables, quotas)
     )
-    store_table(work, POOL, kept.select(*pool.columns).unionByName(inserted))
 
 
-def _update_quotas(work: Transaction, changes: DataFrame) -> None:
-    quotas, own = work.read(QUOTAS), changes.where(F.col("table_name") == QUOTAS)
-    matched = lookup(quotas, own.select(*QUOTA_KEY, "old_value", "new_value"), QUOTA_KEY)
-    balance = F.col("balance")
-    expected = balance.eqNullSafe(F.col("old_value")) | balance.eqNullSafe(F.col("new_value"))
-    if clash := matched.where(F.isnotnull("new_value") & ~expected).orderBy(*QUOTA_KEY).first():
-        raise BalanceConflictError(
-            f"quota {clash.group_id} of {clash.un} has balance {clash.balance} in the target, "
-            f"where {clash.old_value} was expected"
+def _update_pool(tables: Transaction, changes: DataFrame) -> None:
+    """Rewrite the days, and the queue, in which a row changes, and append the new rows."""
+    pool, is_insert = tables.read(POOL), F.col("action") == "insert"
+    edits = changes.where(~is_insert).select("id", "action", "new_value")
+    edited = pool.join(edits, "id").where(~F.col("exp").eqNullSafe(F.col("new_value")))
+    places = tuple(edited.agg(F.collect_set(pool_partition())).first()[0])
+
+    def is_touched(partition: str) -> bool:
+        return not partition or partition.startswith(places)
+
+    if places:
+        kept = (
+            tables.read(POOL, is_touched)
+            .join(edits, "id", "left")
+            .where(~F.col("action").eqNullSafe("delete"))
+            .withColumn("exp", F.coalesce("new_value", "exp").cast("int"))
         )
-    updated = F.coalesce("new_value", "balance").cast(quotas.schema["balance"].dataType)
-    work.replace(QUOTAS, matched.withColumn("balance", updated).select(*quotas.columns))
+        tables.replace(POOL, kept.select(*pool.columns), pool_partition(), is_touched)
+    add_to_pool(tables, changes.where(is_insert).join(pool, "id", "anti").select("row.*"))
+
+
+def _update_quotas(tables: Transaction, changes: DataFrame) -> None:
+    book, balance = QuotaBook(tables), F.col("balance")
+    changes = changes.select(*QUOTA_KEY, "old_value", "new_value")
+    expected = balance.eqNullSafe(F.col("old_value")) | balance.eqNullSafe(F.col("new_value"))
+    matched = lookup(book.rows(), changes, QUOTA_KEY, "inner")
+    if clash := matched.where(~expected).orderBy(*QUOTA_KEY).first():
+        raise BalanceConflictError(clash, clash.balance, clash.old_value)
+    book.set_balances(changes.withColumn("balance", F.col("new_value")))

@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tollbook.functions.records import is_empty_sms
 from tollbook.functions.times import HOUR, at, ceil_to, from_seconds, plus_seconds, to_seconds
+from tollbook.operators.id_sets import IdSet
 from tollbook.operators.ingest import billable_records, to_pool_rows, unseen
 from tollbook.plans.export import Export, publish_saved
 from tollbook.plans.purge import purge_within
+from tollbook.plans.quota_book import QUOTA_FAULTS, QuotaBook
 from tollbook.plans.quotas import refresh_within
-from tollbook.plans.state import POOL, QUEUE, QUOTAS, add_to_pool, known_ids
+from tollbook.plans.state import FILES, POOL, PURGED_BEFORE, QUEUE, QUOTAS, add_to_pool, known_ids
 from tollbook.settings import DEFAULTS, Settings
-from tollbook.sources.scratch import scratch_scope
+from tollbook.sources.scratch import materialize, scratch_scope
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
 from tollbook.streaming.cycle_log import log_cycles
@@ -29,6 +32,8 @@ _WAITING = "waiting"
 # The note of the last cycle that has been billed, and what stands for it while there is none.
 _CLOSED = "closed_cycle"
 _NEVER = datetime(1970, 1, 1)
+# The note of the stamp of the unusable quota keys by which the queue was last judged.
+_JUDGED_BY = "judged_by"
 
 
 def start_export(
@@ -37,13 +42,18 @@ def start_export(
     output: str,
     settings: Settings = DEFAULTS,
     every: int | None = None,
+    clock: Callable[[], datetime] = datetime.now,
 ) -> StreamingQuery:
-    """Add each portion of staged records to the stored pool and export what is pending there."""
+    """Add each portion of staged records to the stored pool, export what is pending, and purge.
+
+    The ids of purged records stay in the index, so a file that comes again is not billed again.
+    """
 
     def export_portion(portion: DataFrame, work: Transaction) -> None:
         export = Export(work, output, settings)
         add_to_pool(work, unseen(portion, known_ids(work, portion)))
         export.stage()
+        purge_within(work, clock(), settings)
         export.save()
         export.publish()
 
@@ -59,6 +69,9 @@ class BillingStream:
     has moved past it. All cycles that one portion completes are billed in a single pass, so the
     files do not depend on how the feed is cut. The store must hold the opening quotas, and no pool
     from another job.
+
+    An exported id is forgotten along with its pool row, so the stream's state follows the
+    retention. A record that turns up later than that is looked for among the billed lines.
     """
 
     def __init__(
@@ -99,9 +112,13 @@ class BillingStream:
         def bill_portion(portion: DataFrame, work: Transaction) -> None:
             # The cycle of the newest arrival stays open, as more of its records may follow.
             open_cycle = self._cycle_of(F.max("loaded_at"))
-            passed = portion.agg(plus_seconds(open_cycle, -self._settings.cycle_seconds)).first()[0]
+            before_open = plus_seconds(open_cycle, -self._settings.cycle_seconds)
+            is_forgotten = self._is_timely() & (F.col("starttime") < at(work.moment(PURGED_BEFORE)))
+            passed, forgotten = portion.agg(before_open, F.count_if(is_forgotten)).first()
             last = self._last_cycle_by(min(passed or _NEVER, until))
-            work.append(POOL, self._admit(portion, work), F.lit(_WAITING))
+            if forgotten:
+                portion = _without_billed(portion, is_forgotten, work.read(BILLED_LINES))
+            add_to_pool(work, self._admit(portion, work), F.lit(_WAITING))
             if last > _closed(work):
                 self._bill(work, last)
             else:
@@ -120,10 +137,8 @@ class BillingStream:
     def _admit(self, portion: DataFrame, work: Transaction) -> DataFrame:
         """The new pool rows of a portion, each with its `cycle_at`."""
         handlers, subscribers = self._source.read_all("resourcehandlers", "un_data")
-        own_cycle = self._cycle_of(F.greatest("loaded_at", "starttime"))
-        lookback_start = plus_seconds(own_cycle, -self._settings.lookback_hours * HOUR)
-        timely = portion.where(F.col("starttime") > lookback_start).withColumn(
-            "cycle_at", F.greatest(own_cycle, at(_closed(work) + self._length))
+        timely = portion.where(self._is_timely()).withColumn(
+            "cycle_at", F.greatest(self._own_cycle(), at(_closed(work) + self._length))
         )
         billable = billable_records(timely, handlers)
         return to_pool_rows(billable, subscribers, known_ids(work, portion), ["cycle_at"])
@@ -134,13 +149,25 @@ class BillingStream:
             refresh_within(work, self._source.read(QUOTAS))
         waiting, is_due = work.read(POOL, _is_waiting), F.col("cycle_at") <= at(last_cycle)
         placed = work.replace(POOL, waiting, F.when(is_due, QUEUE).otherwise(_WAITING), _is_waiting)
-        manifest = export.stage(by=["cycle_at"], lines_table=BILLED_LINES)
-        log_cycles(work, placed.where(is_due), manifest, last_cycle, self._settings)
-        purge_within(work, last_cycle, self._settings)
+        due = placed.where(is_due)
+        if _has_same_faults(work) and due.isEmpty():
+            manifest = work.read(FILES).limit(0)
+        else:
+            manifest = export.stage(by=["cycle_at"], lines_table=BILLED_LINES)
+            work.notes[_JUDGED_BY] = work.stamp(QUOTA_FAULTS)
+        log_cycles(work, due, manifest, last_cycle, self._settings)
+        purge_within(work, last_cycle, self._settings, forget=True)
         work.advance(_CLOSED, last_cycle)
         export.save()
         export.publish()
 
+    def _own_cycle(self) -> Column:
+        return self._cycle_of(F.greatest("loaded_at", "starttime"))
+
+    def _is_timely(self) -> Column:
+        lookback = self._settings.lookback_hours * HOUR
+        return F.col("starttime") > plus_seconds(self._own_cycle(), -lookback)
+
     def _cycle_of(self, moment: Column) -> Column:
         return from_seconds(ceil_to(to_seconds(moment), self._settings.cycle_seconds))
 
@@ -148,6 +175,18 @@ class BillingStream:
         return moment - (moment - _NEVER) % self._length
 
 
+def _without_billed(records: DataFrame, is_forgotten: Column, lines: DataFrame) -> DataFrame:
+    """The records, less those of the forgotten ones that have a billed line or cannot leave one."""
+    doubtful = IdSet(materialize(IdSet.of(records.where(is_forgotten)).words, "doubtful"))
+    billed = IdSet(materialize(IdSet.of(doubtful.members(lines.select("id"))).words, "billed"))
+    return billed.others(records.where(~(is_forgotten & is_empty_sms())))
+
+
+def _has_same_faults(work: Transaction) -> bool:
+    """Whether an export would reject again all that the last one left in the queue."""
+    return QuotaBook(work).is_examined() and work.notes.get(_JUDGED_BY) == work.stamp(QUOTA_FAULTS)
+
+
 def _closed(work: Transaction) -> datetime:
     return max(work.moment(_CLOSED), _NEVER)
 

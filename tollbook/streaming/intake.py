@@ -6,32 +6,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollbook.functions.records import arrival_delay, is_timely
 from tollbook.functions.times import to_event_time
-from tollbook.operators.ingest import billable_records, in_id_range, to_pool_rows, unseen
+from tollbook.operators.ingest import billable_records, to_pool_rows, unseen
+from tollbook.plans.id_index import IdIndex
 from tollbook.plans.state import add_to_pool, known_ids
 from tollbook.session import run_together
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
-from tollbook.streaming.runner import start_appending, start_portions
+from tollbook.streaming.lateness import Watermarked, start_watermarked
+from tollbook.streaming.runner import start_portions
 
+RECORDS = "records"
 UNTIMELY = "untimely_records"
 
+_UNTIMELY_IDS = "untimely_ids"
+
 
 def start_dedup(
-    feed: DataFrame, folder: str, settings: Settings = DEFAULTS, every: int | None = None
+    feed: DataFrame, store: Store, settings: Settings = DEFAULTS, every: int | None = None
 ) -> StreamingQuery:
-    """Append each record of the feed once to a Parquet table.
+    """Append each record of the feed once to a stored table, in whatever order its files come.
 
     Ids are remembered for the retention, counted on the time of arrival. Unlike the start time it
-    is never missing or wrong, and it is the same in all copies of a record.
+    is never missing or wrong, and it is the same in all copies of a record. A record that comes
+    later still is looked for in the table itself, on the one day on which a copy of it can lie.
     """
+    arrival, day = to_event_time(F.col("loaded_at")), F.to_date("loaded_at").cast("string")
     first_copies = (
-        feed.withColumn("arrival", to_event_time(F.col("loaded_at")))
+        feed.withColumn("arrival", arrival)
         .withWatermark("arrival", f"{settings.retention_hours} hours")
         .dropDuplicates(["id", "arrival"])
         .drop("arrival")
     )
-    return start_appending(first_copies, folder, every)
+
+    def append(records: DataFrame, work: Transaction) -> None:
+        work.append(RECORDS, records, day)
+
+    def append_missing(late: DataFrame, work: Transaction) -> None:
+        days = set(late.agg(F.collect_set(day)).first()[0])
+        append(unseen(late.dropDuplicates(["id"]), work.read(RECORDS, days.__contains__)), work)
+
+    stream = Watermarked("dedup", feed, arrival, first_copies)
+    return start_watermarked(stream, store, append, every, save_late=append_missing)
 
 
 def start_ingest(
@@ -45,7 +61,7 @@ def start_ingest(
 
     Lateness is measured against each record's own arrival and not against a watermark, which one
     record from a clock that runs ahead would push past all the good ones. Handlers and subscribers
-    are read afresh for every portion.
+    are read afresh for every portion. Of the pool it reads only its own blocks of the seen ids.
 
     A record that is set aside gets its `reason`, its `delay_seconds`, and `missed` if nothing but
     its time kept it out of the pool.
@@ -61,21 +77,19 @@ def start_ingest(
         handlers, subscribers = source.read_all("resourcehandlers", "un_data")
         admitted, seen = billable_records(portion.where(timely), handlers), known_ids(work, portion)
 
+        def admit() -> None:
+            add_to_pool(work, to_pool_rows(admitted, subscribers, seen))
+
         def set_aside() -> None:
             untimely = portion.withColumn("reason", reason).where(F.isnotnull("reason"))
             missed = unseen(billable_records(untimely, handlers).select("id").distinct(), seen)
-            rows = untimely.distinct()
-            if work.has(UNTIMELY):
-                rows = unseen(rows, work.read(UNTIMELY).where(in_id_range(untimely)))
+            index = IdIndex(work, _UNTIMELY_IDS)
+            rows = unseen(untimely.dropDuplicates(["id"]), index.near(untimely))
             rows = rows.withColumn("delay_seconds", arrival_delay())
             rows = rows.join(missed.withColumn("missed", F.lit(True)), "id", "left")
-            work.append(UNTIMELY, rows.fillna({"missed": False}))
+            index.add(work.append(UNTIMELY, rows.fillna({"missed": False})))
 
-        run_together(
-            work.spark, lambda: add_to_pool(
-                work, to_pool_rows(admitted, subscribers, seen)
-            ), set_aside
-        )
+        run_together(work.spark, admit, set_aside)
         work.commit()
 
     return start_portions("ingest", feed, store, ingest_portion, every)

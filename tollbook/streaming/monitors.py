@@ -1,9 +1,12 @@
 """Watching the feed of raw call records as it arrives.
 
 Only timely records count. None of them starts after its own arrival or a whole lookback before it,
-so a watermark of one lookback on the start time bounds the state without ever dropping one.
+so a watermark of one lookback on the start time bounds the state, and no record is behind it while
+files come in their order of arrival. One that is goes into the table `late_records` instead.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,12 +34,13 @@ from tollbook.functions.times import (
     to_seconds,
 )
 from tollbook.settings import DEFAULTS, Settings
-from tollbook.sources.scratch import materialize
+from tollbook.sources.scratch import materialize, materialize_measured
 from tollbook.sources.store import Store, Transaction
-from tollbook.streaming.runner import start_appending, start_portions, start_upserting
+from tollbook.streaming.lateness import Step, Watermarked, start_watermarked, watermark
 
 HANDLER_HEALTH = "handler_health"
 SMS_BURSTS = "sms_bursts"
+LEG_PAIRS = "leg_pairs"
 
 _REDIAL_SESSIONS = "redial_sessions"
 _OPEN, _CLOSED = "open", "closed"
@@ -46,9 +50,10 @@ def start_handler_health(
     feed: DataFrame, store: Store, settings: Settings = DEFAULTS, every: int | None = None
 ) -> StreamingQuery:
     """Keep a stored table of each handler's hourly attempts, completions, talk and waiting time."""
-    calls = _timely_once(feed, is_call() & F.isnotnull("handlerid"), settings)
+    calls = feed.where(is_call() & F.isnotnull("handlerid") & is_timely(settings.lookback_hours))
     hours = (
-        calls.groupBy("handlerid", F.window("started", "1 hour"))
+        _once(calls, settings)
+        .groupBy("handlerid", F.window("started", "1 hour"))
         .agg(
             F.count("*").alias("attempts"),
             F.count_if(is_completed()).alias("completed"),
@@ -65,8 +70,9 @@ def start_handler_health(
             "mean_wait",
         )
     )
-    key = ["handlerid", "hour_start"]
-    return start_upserting(HANDLER_HEALTH, hours, key, F.col("hour_start"), store, every)
+    stream = Watermarked(HANDLER_HEALTH, calls, _started(), hours, "update")
+    upsert = _upserting(HANDLER_HEALTH, ["handlerid"], "hour_start")
+    return start_watermarked(stream, store, upsert, every)
 
 
 def start_sms_bursts(
@@ -82,16 +88,17 @@ def start_sms_bursts(
 
     A stream cannot count distinct values, and a set of recipients in the state would have no
     bound. So each message states two facts per window, its id and its recipient. Repeated facts
-    are dropped, and what remains is simply counted.
+    are dropped, and what remains is simply counted. A message that is late for its first window is
+    set aside, although it may still count in the second.
     """
     sent = is_sms() & is_outgoing() & filled("un") & filled("bn")
     slide = floor_to(to_seconds(F.col("starttime")), slide_seconds)
     window_ends = F.array(*(F.timestamp_seconds(slide + n * slide_seconds) for n in (1, 2)))
     facts = F.array(F.col("id").cast("string"), dialled_number(F.col("bn")))
     lateness = settings.lookback_hours * HOUR + 2 * slide_seconds
+    messages = feed.where(sent & is_timely(settings.lookback_hours))
     bursts = (
-        feed.where(sent & is_timely(settings.lookback_hours))
-        .withColumn("window_end", F.explode(window_ends))
+        messages.withColumn("window_end", F.explode(window_ends))
         .select("un", "window_end", F.posexplode(facts).alias("is_recipient", "fact"))
         .withWatermark("window_end", f"{lateness} seconds")
         .dropDuplicates()
@@ -108,25 +115,27 @@ def start_sms_bursts(
             "recipients",
         )
     )
-    key = ["un", "window_start"]
-    return start_upserting(SMS_BURSTS, bursts, key, F.col("window_start"), store, every)
+    stream = Watermarked(SMS_BURSTS, messages, window_ends[0], bursts, "update")
+    return start_watermarked(stream, store, _upserting(SMS_BURSTS, ["un"], "window_start"), every)
 
 
 def start_leg_pairing(
     feed: DataFrame,
-    folder: str,
+    store: Store,
     settings: Settings = DEFAULTS,
     every: int | None = None,
     max_setup_seconds: int = 5,
 ) -> StreamingQuery:
-    """Append each pair of an outgoing leg and an incoming leg of its session to a Parquet table.
+    """Append each pair of an outgoing leg and an incoming leg of its session to a stored table.
 
     A slot of a few seconds is part of the join key, so the legs of an overused session id are
     spread over the tasks and only meet their neighbours in time.
     """
+    is_leg = is_call() & (is_outgoing() | is_incoming()) & filled("sid")
+    calls = feed.where(is_leg & is_timely(settings.lookback_hours))
 
     def legs(direction: Column, side: str) -> DataFrame:
-        return _timely_once(feed, is_call() & direction & filled("sid"), settings).select(
+        return _once(calls.where(direction), settings).select(
             *(F.col(name).alias(f"{side}_{name}") for name in ("id", "sid", "started", "duration"))
         )
 
@@ -151,7 +160,8 @@ def start_leg_pairing(
         (in_second - out_second).alias("setup_seconds"),
         (F.col("in_duration") - F.col("out_duration")).alias("duration_gap"),
     )
-    return start_appending(pairs, folder, every)
+    stream = Watermarked(LEG_PAIRS, calls, _started(), pairs)
+    return start_watermarked(stream, store, lambda rows, work: work.append(LEG_PAIRS, rows), every)
 
 
 def start_redial_sessions(
@@ -167,7 +177,8 @@ def start_redial_sessions(
     later. Here the sessions that may still grow are stored as well, and merged with each portion.
     """
     placed = is_call() & is_outgoing() & filled("un") & filled("bn")
-    attempts = _timely_once(feed, placed, settings).select(
+    calls = feed.where(placed & is_timely(settings.lookback_hours))
+    attempts = _once(calls, settings).select(
         "un",
         dialled_number(F.col("bn")).alias("dialled"),
         F.col("starttime").alias("first_start"),
@@ -175,24 +186,23 @@ def start_redial_sessions(
         F.lit(1).alias("attempts"),
         is_completed().eqNullSafe(True).cast("int").alias("completed"),
     )
+    stream = Watermarked("redials", calls, _started(), attempts)
 
     def merge_portion(portion: DataFrame, work: Transaction) -> None:
         # Attempts within one gap-long slot share a session, so a dialler leaves few rows to sort.
         slot = floor_to(to_seconds(F.col("first_start")), gap_seconds)
-        runs = materialize(_combine_runs(portion.withColumn("run", slot)), "attempts")
-        horizon = runs.agg(F.max("last_start")).scalar()
+        runs = _combine_runs(materialize(portion, "attempts").withColumn("run", slot))
         if not work.has(_REDIAL_SESSIONS):
             work.append(_REDIAL_SESSIONS, runs.limit(0), F.lit(_OPEN))
         # Only the sessions of the pairs that dialled in this portion are sorted again.
         stored, pairs = work.read(_REDIAL_SESSIONS, _is_open), runs.select("un", "dialled")
         touched, others = (stored.join(pairs, pairs.columns, how) for how in ("semi", "anti"))
         sessions = _merge_runs(runs.unionByName(touched), gap_seconds).unionByName(others)
-        closes = plus_seconds(F.col("last_start"), gap_seconds + settings.lookback_hours * HOUR)
-        state = F.when(closes <= horizon, _CLOSED).otherwise(_OPEN)
+        reach = to_event_time(plus_seconds(F.col("last_start"), gap_seconds))
+        state = F.when(reach <= watermark(work, stream.name), _CLOSED).otherwise(_OPEN)
         work.replace(_REDIAL_SESSIONS, sessions, state, only=_is_open)
-        work.commit()
 
-    return start_portions("redials", attempts, store, merge_portion, every)
+    return start_watermarked(stream, store, merge_portion, every)
 
 
 def redial_sessions(store: Store, min_attempts: int = 3) -> DataFrame:
@@ -200,17 +210,35 @@ def redial_sessions(store: Store, min_attempts: int = 3) -> DataFrame:
     return store.read(_REDIAL_SESSIONS).where(F.col("attempts") >= min_attempts)
 
 
-def _timely_once(feed: DataFrame, wanted: Column, settings: Settings) -> DataFrame:
-    """The wanted timely records, each once, with their start as the watermarked `started`."""
+def _started() -> Column:
+    return to_event_time(F.col("starttime"))
+
+
+def _once(records: DataFrame, settings: Settings) -> DataFrame:
+    """Each record once, with its start as the watermarked `started`."""
     return (
-        feed.where(wanted & is_timely(settings.lookback_hours))
-        .withColumn("started", to_event_time(F.col("starttime")))
+        records.withColumn("started", _started())
         .drop("log")
         .withWatermark("started", f"{settings.lookback_hours} hours")
         .dropDuplicates(["id", "started"])
     )
 
 
+def _upserting(table: str, key: Sequence[str], time: str) -> Step:
+    """Keeps a stored table equal to a streaming aggregate, rewriting only the days that change."""
+    day = F.to_date(time).cast("string")
+
+    def upsert(portion: DataFrame, work: Transaction) -> None:
+        if work.has(table):
+            changed, days = materialize_measured(portion, "changes", F.collect_set(day))
+            unchanged = work.read(table, days.__contains__).join(changed, [*key, time], "anti")
+            work.replace(table, changed.unionByName(unchanged), day, only=days.__contains__)
+        else:
+            work.append(table, portion, day)
+
+    return upsert
+
+
 def _merge_runs(runs: DataFrame, gap_seconds: int) -> DataFrame:
     in_order = Window.partitionBy("un", "dialled").orderBy("first_start")
     reach = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

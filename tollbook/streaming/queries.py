@@ -6,6 +6,7 @@ its state in the shared scratch folder, and returns what the stream stored or pu
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ from tollbook.streaming.cycle_log import CYCLE_LOG
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that holds each record of the feed once."""
-    table = scratch_folder(spark, "records")
-    _replay_records(spark, data_dir, intake.start_dedup, table)
-    return spark.read.parquet(table)
+    store = scratch_store(spark)
+    _replay_records(spark, data_dir, intake.start_dedup, store)
+    return store.read(intake.RECORDS)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +66,12 @@ def stream_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(rating.QUOTA_ALERTS).withColumn("opening", F.col("opening").cast("int"))
 
 
-def stream_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_export(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The lines of the files published as the pool is staged, with their record and segment."""
     source, output = ParquetSource(spark, data_dir), scratch_folder(spark, "billing")
     store = seed_state(scratch_store(spark), source, QUOTAS)
-    replay(source, POOL, lambda staged: billing.start_export(staged, store, output))
+    start = partial(billing.start_export, store=store, output=output, clock=lambda: as_of)
+    replay(source, POOL, start)
     segment = F.row_number().over(Window.partitionBy("file_name", "id").orderBy("line_no"))
     return (
         read_billing_files(spark, output)
@@ -109,9 +111,9 @@ def stream_sms_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_leg_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The caller's and the receiver's record of each call, with the gap in their durations."""
-    table = scratch_folder(spark, "pairs")
-    _replay_records(spark, data_dir, monitors.start_leg_pairing, table)
-    return spark.read.parquet(table)
+    store = scratch_store(spark)
+    _replay_records(spark, data_dir, monitors.start_leg_pairing, store)
+    return store.read(monitors.LEG_PAIRS)
 
 
 def stream_redial_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

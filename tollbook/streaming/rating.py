@@ -1,7 +1,8 @@
 """Rating a stream of staged records. The balances that link its portions are a stored table.
 
 That keeps them open to refills and lets each portion use the batch rating, which spreads a busy
-payer over many tasks where state kept per key would hold it in one.
+payer over many tasks where state kept per key would hold it in one. A portion only appends its
+draws, so what it writes follows its payers however many quotas there are.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,25 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tollbook import codes
-from tollbook.functions.numbers import paying_phone
 from tollbook.functions.records import is_sms
 from tollbook.operators.pool import pending
-from tollbook.operators.quotas import QUOTA_KEY, quota_keys, settle
+from tollbook.operators.quotas import QUOTA_KEY, movements, usable_balances
 from tollbook.operators.rating import (
     draws,
     is_total_group,
     messages_of,
+    payers_of,
     rate_segments,
     with_balances,
 )
 from tollbook.operators.skew import lookup
-from tollbook.operators.validation import is_rejected, refuse_rejects, with_reason
-from tollbook.plans.state import QUARANTINE
+from tollbook.operators.validation import is_rejected, judged_against, refuse_rejects
+from tollbook.plans.quota_book import QuotaBook
+from tollbook.plans.state import HAS_BILLED, QUARANTINE
 from tollbook.session import run_together
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.scratch import materialize
 from tollbook.sources.store import Store, Transaction
-from tollbook.streaming.quota_buckets import PayerQuotas
 from tollbook.streaming.runner import start_portions
 
 RATED_SEGMENTS = "rated_segments"
@@ -44,8 +45,8 @@ def start_rating(
     """Append the rated segments of each portion to a table, and charge the stored quotas."""
 
     def rate_portion(portion: DataFrame, work: Transaction) -> None:
-        def rate(messages: DataFrame, quotas: PayerQuotas) -> None:
-            rated = rate_segments(with_balances(messages, quotas.rows))
+        def rate(messages: DataFrame, quotas: DataFrame) -> None:
+            rated = rate_segments(with_balances(messages, quotas), like=messages)
             columns = ["id", "segment", "payer", "code", "total_left", "group_left"]
             work.append(RATED_SEGMENTS, rated.select(*columns))
 
@@ -64,7 +65,7 @@ def start_quota_alerts(
     """Append an alert when a quota's use first reaches a percentage of its opening balance."""
 
     def alert_on_portion(portion: DataFrame, work: Transaction) -> None:
-        def alert(messages: DataFrame, quotas: PayerQuotas) -> None:
+        def alert(messages: DataFrame, quotas: DataFrame) -> None:
             balanced = with_balances(messages, _with_initial(quotas, work))
             work.append(QUOTA_ALERTS, _alerts(balanced, levels))
 
@@ -77,34 +78,40 @@ def _charge(
     portion: DataFrame,
     work: Transaction,
     settings: Settings,
-    record: Callable[[DataFrame, PayerQuotas], None],
+    record: Callable[[DataFrame, DataFrame], None],
 ) -> None:
-    """Commit the new balances, the rejected records and what `record` stores of the messages."""
-    records = pending(portion)
-    payers = records.where(is_sms()).select(paying_phone(F.col("bn"), F.col("un")).alias("un"))
-    quotas = PayerQuotas(work, payers)
-    checked = with_reason(records, quotas.rows).where(is_sms() | is_rejected())
-    checked = materialize(checked, "checked")
+    """Commit the draws, the rejected records and what `record` stores of messages and quotas."""
+    records, book = pending(portion), QuotaBook(work)
+
+    def check() -> DataFrame:
+        judged = judged_against(records, book.faults())
+        return materialize(judged.where(is_sms() | is_rejected()), "checked")
+
+    checked, quotas = run_together(work.spark, check, lambda: book.rows_of(payers_of(records)))
     if settings.strict:
         refuse_rejects(checked)
     messages = messages_of(checked.where(~is_rejected()))
     run_together(
         work.spark,
         lambda: record(messages, quotas),
-        lambda: quotas.save(settle(quotas.rows, messages)),
+        lambda: book.charge(movements(quotas, messages)),
         lambda: work.append(QUARANTINE, checked.where(is_rejected())),
     )
+    work.notes[HAS_BILLED] = True
     work.commit()
 
 
-def _with_initial(quotas: PayerQuotas, work: Transaction) -> DataFrame:
+def _with_initial(quotas: DataFrame, work: Transaction) -> DataFrame:
     """The quota rows with their opening balance as `initial`, which is stored if it is new."""
-    usable = quota_keys(quotas.rows).where("usable")
-    new = usable.select(*QUOTA_KEY, F.col("balance").cast("bigint").alias("initial"))
+
+    def openings() -> DataFrame:
+        return lookup(work.read(OPENING_BALANCES), quotas.select(*QUOTA_KEY), QUOTA_KEY, "semi")
+
+    new = usable_balances(quotas.withColumn("balance", F.col("balance").cast("bigint")), "initial")
     if work.has(OPENING_BALANCES):
-        new = new.join(quotas.among(work.read(OPENING_BALANCES)), QUOTA_KEY, "anti")
+        new = new.join(openings(), QUOTA_KEY, "anti")
     work.append(OPENING_BALANCES, new)
-    return lookup(quotas.rows, quotas.among(work.read(OPENING_BALANCES)), QUOTA_KEY)
+    return lookup(quotas, openings(), QUOTA_KEY)
 
 
 def _alerts(balanced: DataFrame, levels: Sequence[int]) -> DataFrame:

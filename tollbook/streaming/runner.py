@@ -5,15 +5,15 @@ that runs until it is stopped, or None to work off what has arrived and then end
 kept next to its output, so starting it again on the same place resumes it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tollbook.session import session_options
-from tollbook.sources.scratch import materialize, scratch_scope
+from tollbook.sources.location import Location
+from tollbook.sources.scratch import scratch_scope
 from tollbook.sources.store import Store, Transaction
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -22,45 +22,6 @@ _STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateSto
 _starting = Lock()
 
 
-class LateRowsError(RuntimeError):
-    """A file arrived so far out of order that the stream's state could no longer take its rows."""
-
-
-class _WatchedQuery(StreamingQuery):
-    """A stream that fails, as it is awaited, where Spark would drop late rows without a word."""
-
-    def __init__(self, query: StreamingQuery, progress: str) -> None:
-        super().__init__(query._jsq)
-        self._progress = progress
-
-    def awaitTermination(self, timeout: int | None = None) -> bool | None:
-        while timeout is None:
-            if self.awaitTermination(1):
-                return None
-        ended = super().awaitTermination(timeout)
-        self._refuse_late_rows()
-        return ended
-
-    def processAllAvailable(self) -> None:
-        super().processAllAvailable()
-        self._refuse_late_rows()
-
-    def _refuse_late_rows(self) -> None:
-        for portion in self._jsq.recentProgress():
-            if late := sum(step.numRowsDroppedByWatermark() for step in portion.stateOperators()):
-                self.stop()
-                raise LateRowsError(
-                    f"{late} rows of portion {portion.batchId()} lie behind the watermark and are "
-                    f"not in the result; {self._progress}/sources lists the files of that portion"
-                )
-
-
-def start_appending(rows: DataFrame, folder: str, every: int | None) -> StreamingQuery:
-    """Append a stream to a Parquet table."""
-    writer = rows.writeStream.format("parquet").option("path", folder)
-    return _start(rows.sparkSession, writer, f"{folder}/_progress", every)
-
-
 def start_portions(
     name: str,
     rows: DataFrame,
@@ -74,49 +35,36 @@ def start_portions(
     The number of the portion is committed with its changes. When Spark repeats a portion whose
     changes were saved just before a failure, it is recognised and not applied again.
     """
-    mark = f"{name}_portion"
 
     def on_portion(portion: DataFrame, number: int) -> None:
         work = store.begin()
-        if number <= work.notes.get(mark, -1):
+        if number <= portion_number(work, name):
             # The rows must still be drawn through the stream's own state, to rebuild it.
             portion.write.format("noop").mode("append").save()
             return
-        work.notes[mark] = number
+        work.notes[_mark(name)] = number
         with scratch_scope():
             handle(portion, work)
 
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_portion)
-    return _start(rows.sparkSession, writer, (store.root / "progress" / name).path, every)
+    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_portion).trigger(**trigger)
+    # A stream copies the session's options as it starts, so they are needed only for that moment.
+    with _starting, session_options(rows.sparkSession, _stream_options(rows.sparkSession)):
+        return writer.option("checkpointLocation", progress_folder(store.root, name).path).start()
 
 
-def start_upserting(
-    table: str, totals: DataFrame, key: Sequence[str], time: Column, store: Store, every: int | None
-) -> StreamingQuery:
-    """Keep a stored table equal to a streaming aggregate, rewriting only the days that change."""
-    day = F.to_date(time).cast("string")
+def portion_number(work: Transaction, name: str) -> int:
+    """The portion of a stream that a transaction is for or comes after, from 0; else -1."""
+    return work.notes.get(_mark(name), -1)
 
-    def upsert(portion: DataFrame, work: Transaction) -> None:
-        if work.has(table):
-            changed = materialize(portion, "changes")
-            days = {row[0] for row in changed.select(day).distinct().collect()}
-            unchanged = work.read(table, days.__contains__).join(changed, list(key), "anti")
-            work.replace(table, changed.unionByName(unchanged), day, only=days.__contains__)
-        else:
-            work.append(table, portion, day)
-        work.commit()
 
-    return start_portions(table, totals, store, upsert, every, output_mode="update")
+def progress_folder(root: Location, name: str) -> Location:
+    """Where Spark keeps the progress and the state of a stream that writes to a store."""
+    return root / "progress" / name
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, progress: str, every: int | None
-) -> StreamingQuery:
-    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
-    # A stream copies the session's options as it starts, so they are needed only for that moment.
-    with _starting, session_options(spark, _stream_options(spark)):
-        query = writer.option("checkpointLocation", progress).trigger(**trigger).start()
-    return _WatchedQuery(query, progress)
+def _mark(name: str) -> str:
+    return f"{name}_portion"
 
 
 def _stream_options(spark: SparkSession) -> dict[str, str]:
