@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 Its result is written to the cluster's shared folder and read again, so a lost executor costs only
 the tasks of one stage.
+
+Every stage reads texts whole however long they are, takes a null text for an empty one, passes
+further columns through whatever their names, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +20,45 @@ from tollbook.sources.scratch import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or are unlike every language that `lang` names."""
+    """Drop the documents that have no letter or are unlike every language that `lang` names.
+
+    So null and empty texts go. A row with a null `lang` or `doc_id` is judged like any other, and
+    repeated rows share their fate.
+    """
     return drop_rejected(docs, train_identifier(docs))
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keep the one with the largest id."""
+    """Of texts that are equal but for the case of A-Z, keep the one with the largest id.
+
+    Null and empty texts are equal. Of repeated rows one stays, and rows without an id go.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by 80% similarity of their 5-word shingles, keep that with the least id."""
+    """Of texts linked by 80% similarity of their 5-word shingles, keep that with the least id.
+
+    A text without words is linked to none. Rows with one id share their fate; those without go.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap an item of the table `benchmark`."""
+    """Drop the documents that overlap an item of the table `benchmark`.
+
+    An empty text overlaps nothing, and an item of under eight tokens drops nothing. Rows with one
+    id share their fate; those without go.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and shuffle the documents so that each source weighs the root of its size."""
+    """Repeat and shuffle the documents so that each source weighs the root of its size.
+
+    A null source is one of its own. Repeated rows get equally many copies, which tie in
+    `shuffle_key` and lie side by side. Columns named `copy_no` and `shuffle_key` are replaced.
+    """
     return mix_sources(docs, repetition_rates(docs))
 
 
