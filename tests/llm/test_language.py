@@ -75,7 +75,8 @@ def test_only_a_language_with_too_many_grams_learns_from_a_sample(spark, caplog)
     grams = {lang: len(model.shares[-1].hashes) for lang, model in bounded.models.items()}
     assert 2_000 < sum(grams.values()) <= 5_000 and "learn from a sample" in caplog.text
     for lang in SYLLABLES:
-        assert grams[lang] == len({g for _, text, of in small if of == lang for g in grams_of(text)})
+        texts = [text for _, text, label in small if label == lang]
+        assert grams[lang] == len({gram for text in texts for gram in grams_of(text)})
     judged = identify_languages(docs, bounded).collect()
     assert all(row.lang_pred == row.lang and not row.rejected for row in judged)
     history = grams_of("kato")[-2] >> 16 << 16
@@ -93,7 +94,8 @@ def test_copies_of_one_text_teach_each_of_over_a_thousand_languages(spark):
 
 def test_a_language_of_two_texts_rejects_foreign_ones(spark):
     chance = random.Random(7)
-    identifier = train_identifier(table(spark, [(1, prose(chance, 90), "aa") for _ in "12"], LAYOUT))
+    examples = [(doc_id, prose(chance, 90), "aa") for doc_id in range(2)]
+    identifier = train_identifier(table(spark, examples, LAYOUT))
     probes = table(spark, enumerate([prose(chance, 60), prose(chance, 60, "жи ло пра ст")]))
     assert list(by_id(drop_rejected(probes, identifier))) == [0]
 

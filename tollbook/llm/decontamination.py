@@ -99,9 +99,9 @@ def find_overlaps(
 
     `doc_start` and `item_start` are the first agreeing tokens, from 0, and `n_tokens` reaches to
     the last. Tokens that a window has beyond the end of either text count as substitutions, except
-    that an item too short to pass that way is found if it occurs whole, be it a single token. Agreeing
-    tokens that the benchmark has in several places are aligned with the first, by item and then
-    position, and `shared_by` is the most items that have any of an overlap's windows.
+    that an item too short to pass that way is found if it occurs whole, be it a single token.
+    Agreeing tokens that the benchmark has in several places are aligned with the first, by item and
+    then position, and `shared_by` is the most items that have any of an overlap's windows.
 
     A null text, or one without a token, overlaps nothing, and a long one is searched whole.
     Repeated rows count once. Documents without an id are left out; items without one are reported
