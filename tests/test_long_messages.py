@@ -19,7 +19,7 @@ def test_a_hundred_million_segments_are_spread_over_the_tasks(spark, source_of):
     tasks = (
         queries.rate_sms_segments(spark, folder)
         .groupBy(F.spark_partition_id())
-        .agg(F.count("*"), F.sum("segment"), *(F.count_if(f"within_{q}") for q in ("total", "group")))
+        .agg(F.count("*"), F.sum("segment"), F.count_if("within_total"), F.count_if("within_group"))
         .collect()
     )
     _, *totals = map(sum, zip(*tasks))
@@ -30,9 +30,11 @@ def test_a_hundred_million_segments_are_spread_over_the_tasks(spark, source_of):
 def test_the_longest_message_is_numbered_to_its_end(spark, monkeypatch):
     longest = spark.sql(f"SELECT 1L id, {2**31 - 1}L segments")
     spread = type(longest).repartition
-    # Only the last stretch is let through the shuffle, to spare the test two billion rows.
-    monkeypatch.setattr(
-        type(longest), "repartition", lambda rows, *by: spread(rows.where("segment > 2147400000"), *by)
-    )
+
+    def last_stretch(rows, *arguments):
+        """Lets nothing else through the shuffle, to spare the test two billion rows."""
+        return spread(rows.where("segment > 2147400000"), *arguments)
+
+    monkeypatch.setattr(type(longest), "repartition", last_stretch)
     numbered = rating.explode_segments(longest).agg(F.count("*"), F.max("segment"))
     assert numbered.first() == (2**16 - 1, 2**31 - 1)

@@ -1,5 +1,6 @@
 """Stored tables change together or not at all, and scratch space is shared and given back."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
@@ -49,6 +50,15 @@ def test_the_second_of_two_competing_jobs_fails(spark, store):
     assert ids(store.read("a")) == [0]
 
 
+def test_changes_that_race_each_other_all_take_effect(spark, store):
+    def count(work) -> None:
+        work.notes["count"] = work.notes.get("count", 0) + 1
+
+    with ThreadPoolExecutor(6) as threads:
+        list(threads.map(lambda _: stores.Store(spark, store.root.path).update(count), range(30)))
+    assert store.begin().notes == {"count": 30}
+
+
 def test_a_stale_job_fails_even_after_old_commits_are_gone(spark, tmp_path):
     store = stores.Store(spark, str(tmp_path), grace_seconds=0)
     stale = store.begin()

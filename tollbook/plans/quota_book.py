@@ -7,6 +7,7 @@ key unusable, so those keys are stored too, and looked for again only if the tab
 """
 
 import math
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ class QuotaBook:
         phones, buckets = materialize_measured(
             phones.select("un").dropna().distinct(), "payers", F.collect_set(self._bucket())
         )
-        opened = self._work.read(QUOTAS, set(buckets).__contains__)
+        opened = self._work.read(QUOTAS, _opening(buckets))
         return materialize(self._current(_among(opened, phones), phones), "quotas")
 
     def faults(self) -> DataFrame:
@@ -66,12 +67,17 @@ class QuotaBook:
 
         That is taken from whatever the balance is now, down to 0 at most.
         """
-        work, drawn = self._work, (F.col("opening") - F.col("closing")).alias("drawn")
-        work.append(QUOTA_DRAWS, movements.select(*QUOTA_KEY, drawn).where("drawn > 0"))
+        work = self._work
+        work.append(QUOTA_DRAWS, _draws(movements))
         draws, quotas = (estimated_bytes(work.read(table)) for table in (QUOTA_DRAWS, QUOTAS))
         if draws >= FOLDED_SHARE * quotas:
             self.replace(self.rows(), same_faults=True)
 
+    def charge_in_place(self, movements: DataFrame) -> None:
+        """`charge`, but in the table itself, for readers and writers that know of no draws."""
+        draws = _draws(movements)
+        self._change(draws, lambda rows: drawn_down(rows, draws))
+
     def replace(self, rows: DataFrame, same_faults: bool = False) -> DataFrame:
         """Make some rows the whole table, with no draws outstanding, and return them as stored.
 
@@ -88,13 +94,18 @@ class QuotaBook:
         return stored
 
     def set_balances(self, balances: DataFrame) -> None:
-        """Give some usable keys a new `balance`, rewriting only the buckets that hold them."""
-        work, bucket = self._work, self._bucket()
-        if opened := set(balances.agg(F.collect_set(bucket)).first()[0]):
-            rows = self._current(work.read(QUOTAS, opened.__contains__))
-            self._write(with_new_balances(rows, balances), self._buckets(), opened.__contains__)
-            if work.has(QUOTA_DRAWS):
-                work.replace(QUOTA_DRAWS, work.read(QUOTA_DRAWS).where(~bucket.isin(opened)))
+        """Give some usable keys, each named once, a new `balance`."""
+        work, keys = self._work, balances.select(*QUOTA_KEY)
+        changed = self._change(keys, lambda rows: with_new_balances(rows, balances))
+        if changed and work.has(QUOTA_DRAWS):
+            work.replace(QUOTA_DRAWS, lookup(work.read(QUOTA_DRAWS), keys, QUOTA_KEY, "anti"))
+
+    def _change(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> bool:
+        """Rewrite the buckets that hold some keys, and tell whether there are any."""
+        if buckets := keys.agg(F.collect_set(self._bucket())).first()[0]:
+            opened = _opening(buckets)
+            self._write(change(self._work.read(QUOTAS, opened)), self._buckets(), opened)
+        return bool(buckets)
 
     def _current(self, rows: DataFrame, phones: DataFrame | None = None) -> DataFrame:
         if not self._work.has(QUOTA_DRAWS):
@@ -125,6 +136,16 @@ def current_quotas(store: Store) -> DataFrame:
     return QuotaBook(store.begin()).rows()
 
 
+def _draws(movements: DataFrame) -> DataFrame:
+    drawn = F.col("opening") - F.col("closing")
+    return movements.where(drawn > 0).select(*QUOTA_KEY, drawn.alias("drawn"))
+
+
+def _opening(buckets: Iterable[str]) -> PartitionFilter:
+    """Selects some buckets, and any rows that were appended without being dealt into one."""
+    return {"", *buckets}.__contains__
+
+
 def _among(rows: DataFrame, phones: DataFrame) -> DataFrame:
     return lookup(rows, phones, ["un"], "semi")
 

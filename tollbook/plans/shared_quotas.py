@@ -63,7 +63,8 @@ def deliver_draws(state: Transaction, shared: Store | None = None) -> None:
 
     def charge(table: Transaction) -> None:
         if is_due(table):
-            QuotaBook(table).charge(state.read(QUOTA_JOURNAL).where(F.col("export_no") == number))
+            movements = state.read(QUOTA_JOURNAL).where(F.col("export_no") == number)
+            QuotaBook(table).charge_in_place(movements)
             table.notes.setdefault(_DELIVERED, {})[biller] = number
 
     if is_due(shared.begin()):

@@ -76,9 +76,9 @@ def known_ids(work: Transaction, records: DataFrame) -> IdSet:
 
 def add_to_pool(work: Transaction, rows: DataFrame, partition: Column | None = None) -> DataFrame:
     """Append rows to the stored pool, and return them as read back from storage."""
-    index = seen_ids(work)
     added = work.append(POOL, rows, pool_partition() if partition is None else partition)
-    index.add(added)
+    if work.has(SEEN_IDS):
+        seen_ids(work).add(added)
     return added
 
 

@@ -102,8 +102,8 @@ def _pool_changes(work: Transaction, before: DataFrame) -> DataFrame:
         .when(new.isNull(), "delete")
         .when((old != new) & (new == codes.EXPORTED), "update")
     )
-    differing = flags.select(F.lit(POOL).alias("table_name"), "id", action.alias("action"), old, new)
-    differing = materialize(differing.dropna(subset="action"), "differences")
+    compared = flags.select(F.lit(POOL).alias("table_name"), "id", action.alias("action"), old, new)
+    differing = materialize(compared.dropna(subset="action"), "differences")
     missing, surplus, flagged = (
         differing.where(F.col("action") == name) for name in ("insert", "delete", "update")
     )

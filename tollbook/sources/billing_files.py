@@ -5,6 +5,7 @@ publish, they only rename them, so no partial file ever carries a final name, an
 after a stop.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ Folder = Location | TaskLocation
 _FILES_PER_TASK = 16
 _RENAMES_PER_TASK = 200
 
+logger = logging.getLogger(__name__)
+
 
 def new_staging_folder(output: Location) -> NewFolder:
     """A hidden folder inside the output folder, so that renames never cross file systems."""
@@ -140,6 +143,7 @@ def _for_each_file(
     ship_library(manifest.sparkSession)
     tasks = names.repartition(files // _RENAMES_PER_TASK + 1, "batch")
     if tasks.mapInArrow(in_task, "unreached long").collect():
+        logger.warning("tasks cannot reach %s, so its files are handled one by one", paths[0])
         for row in names.toLocalIterator():
             step(*row, *folders)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import os
 import uuid
 from collections.abc import Iterator
 
@@ -82,7 +83,8 @@ class Location:
         if self._system.rename(self._java_path(), target._java_path()):
             return
         if not replace:
-            raise OSError(f"could not rename {self.path} to {target.path}")
+            failure = FileExistsError if target.exists() else OSError
+            raise failure(f"could not rename {self.path} to {target.path}")
         # HDFS renames onto an existing file only through this second interface.
         option_type = self._java_type("org.apache.hadoop.fs.Options$Rename")
         options = self._context._gateway.new_array(option_type, 1)
@@ -145,7 +147,11 @@ class NewFile:
         draft = folder / f"_{uuid.uuid4().hex}"
         draft.write_text(text)
         self.location = folder / name
-        draft.move_to(self.location)
+        try:
+            if not _linked(draft, self.location):
+                draft.move_to(self.location)
+        finally:
+            draft._system.delete(draft._java_path(), False)
 
     def remove(self) -> None:
         """Remove the file."""
@@ -176,3 +182,17 @@ class NewFolder:
         """Have the folder removed when the application ends."""
         path = self.location._java_path()
         path.getFileSystem(self.location._system.getConf()).deleteOnExit(path)
+
+
+def _linked(file: Location, name: Location) -> bool:
+    """Give a local file a second name. Unlike a rename, that fails if a rival has just taken it."""
+    if not file.path.startswith("file:"):
+        return False
+    try:
+        os.link(file.path.removeprefix("file:"), name.path.removeprefix("file:"))
+    except FileExistsError:
+        raise
+    except OSError:
+        # Not every mounted file system has hard links.
+        return False
+    return True

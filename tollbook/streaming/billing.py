@@ -18,7 +18,7 @@ from tollbook.plans.quota_book import QUOTA_FAULTS, QuotaBook
 from tollbook.plans.quotas import refresh_within
 from tollbook.plans.state import FILES, POOL, PURGED_BEFORE, QUEUE, QUOTAS, add_to_pool, known_ids
 from tollbook.settings import DEFAULTS, Settings
-from tollbook.sources.scratch import materialize, scratch_scope
+from tollbook.sources.scratch import materialize, materialize_measured, scratch_scope
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
 from tollbook.streaming.cycle_log import log_cycles
@@ -51,7 +51,7 @@ def start_export(
 
     def export_portion(portion: DataFrame, work: Transaction) -> None:
         export = Export(work, output, settings)
-        add_to_pool(work, unseen(portion, known_ids(work, portion)))
+        add_to_pool(work, unseen(portion.dropDuplicates(["id"]), known_ids(work, portion)))
         export.stage()
         purge_within(work, clock(), settings)
         export.save()
@@ -177,8 +177,13 @@ class BillingStream:
 
 def _without_billed(records: DataFrame, is_forgotten: Column, lines: DataFrame) -> DataFrame:
     """The records, less those of the forgotten ones that have a billed line or cannot leave one."""
-    doubtful = IdSet(materialize(IdSet.of(records.where(is_forgotten)).words, "doubtful"))
-    billed = IdSet(materialize(IdSet.of(doubtful.members(lines.select("id"))).words, "billed"))
+    doubtful, ends = materialize_measured(
+        records.where(is_forgotten).select("id").distinct(),
+        "doubtful",
+        F.array(F.min("id"), F.max("id")),
+    )
+    found = doubtful.join(lines.where(F.col("id").between(*ends)), "id", "semi")
+    billed = IdSet(materialize(IdSet.of(found).words, "billed"))
     return billed.others(records.where(~(is_forgotten & is_empty_sms())))
 
 
