@@ -166,6 +166,27 @@ def test_rejected_records_stay_pending_until_their_quota_is_mended(seed, store,
     assert tuples(store.read(QUARANTINE).select("id")) == Counter([(2,)])
 
 
+@pytest.mark.parametrize("one_batch", [False, True])
+def test_earlier_rejects_are_not_rewritten_and_stay_listed_once(
+    spark, seed, store, output, one_batch
+):
+    def export(*rows: dict, validating: bool = False) -> set[str]:
+        store.update(lambda work: add_to_pool(work, frame(spark, POOL, list(rows)).coalesce(1)))
+        if validating:
+            validate_backlog(store, store)
+        export_backlog(store, output, one_batch=one_batch)
+        return {at for at in store.begin().folders() if at.endswith("rejected") or QUARANTINE in at}
+
+    seed([])
+    first = export(staged(1), staged(2, bn=None))
+    assert len(first) == 2 and first < export(staged(3), staged(4, type=None))
+    export(staged(5, bn=None), validating=True)
+    assert sorted(row.id for row in store.read(QUARANTINE).collect()) == [2, 4, 5]
+    assert set(published(output)) == {"cdr_1_1.txt", "cdr_3_1.txt"}
+    with pytest.raises(RejectedRecordError, match="record 2"):
+        export_backlog(store, output, Settings(strict=True), one_batch)
+
+
 def test_strict_mode_names_a_rejected_record_and_changes_nothing(seed, store, output):
     seed([message(1), staged(2, type=None)], (quota("100", "TOTAL", 5),))
     before, strict = store.begin().folders(), Settings(strict=True)

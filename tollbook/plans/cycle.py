@@ -13,8 +13,10 @@ from tollbook.operators.skew import lookup
 from tollbook.plans.export import Export, ExportReport, publish_saved
 from tollbook.plans.ingest import ingest_within
 from tollbook.plans.purge import purge_within
+from tollbook.plans.quota_book import QuotaBook
 from tollbook.plans.quotas import refresh_within
 from tollbook.plans.state import FILES, QUOTAS
+from tollbook.session import run_together
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.billing_files import read_billing_files
 from tollbook.sources.scratch import scratch_scope
@@ -60,7 +62,10 @@ def run_cycle(
         export = Export(store.begin(), output, settings, as_of, shared)
         if settings.follow_quotas and not shared:
             refresh_within(export.work, source.read(QUOTAS))
-        added = ingest_within(export.work, source, as_of, settings).added
+        steps = [lambda: ingest_within(export.work, source, as_of, settings).added]
+        if not shared:
+            steps.append(QuotaBook(export.work).faults)
+        added, *_ = run_together(store.spark, *steps)
         if added:
             export.stage()
         purged = purge_within(export.work, as_of, settings)

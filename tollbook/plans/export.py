@@ -28,13 +28,7 @@ from tollbook.operators.rating import (
     with_balances,
 )
 from tollbook.operators.skew import lookup
-from tollbook.operators.validation import (
-    accepted_records,
-    is_rejected,
-    judged_against,
-    refuse_rejects,
-    with_reason,
-)
+from tollbook.operators.validation import accepted_records, is_rejected, refuse_rejects, with_reason
 from tollbook.plans.queue import Queue
 from tollbook.plans.quota_book import QuotaBook
 from tollbook.plans.shared_quotas import SharedQuotas, deliver_draws
@@ -129,18 +123,13 @@ class Export:
         work, book = self.work, QuotaBook(self.work)
         if self._shared:
             book = SharedQuotas(self._shared, work, work.notes[_EXPORTS], self._labels)
-        faults = book.faults()
-        queue = Queue(work, faults, self._settings)
+        queue = Queue(work, book, self._settings)
         rewritten, flagged = queue.flag_next_batch() if one_batch else queue.flag_all()
         records = rewritten.where(is_exported())
         if flagged:
             work.housekeeping.staging.append(new_staging_folder(self._output))
             self.staging = work.housekeeping.staging[-1].location
 
-        def quarantine() -> None:
-            checked = judged_against(pending(rewritten), faults)
-            work.replace(QUARANTINE, checked.where(is_rejected()))
-
         def charge() -> None:
             if flagged:
                 book.charge(movements(quotas, messages_of(records)))
@@ -150,7 +139,7 @@ class Export:
                 work.spark,
                 lambda: _in_batches(records, self._settings.records_per_file, by),
                 lambda: book.rows_of(payers_of(records)),
-                quarantine,
+                lambda: queue.quarantine(rewritten),
             )
             manifest, _ = run_together(
                 work.spark, lambda: self._write(batched, flagged, quotas, by, lines_table), charge

@@ -13,7 +13,15 @@ from tollbook.operators.archive import good_lines
 from tollbook.operators.id_sets import IdSet
 from tollbook.operators.ingest import billable_records, near_unseen, to_pool_rows
 from tollbook.operators.slices import slice_number, slice_periods
-from tollbook.plans.state import PURGED_BEFORE, add_to_pool, known_ids
+from tollbook.plans.state import (
+    POOL,
+    PURGED_BEFORE,
+    add_to_pool,
+    known_ids,
+    pool_partition,
+    seen_ids,
+)
+from tollbook.session import run_together
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
@@ -62,12 +70,14 @@ def ingest_within(
         )
     records = source.read_records(slice_periods(as_of, range(settings.lookback_hours)))
     handlers, subscribers = source.read_all("resourcehandlers", "un_data")
-    billable, seen = billable_records(records, handlers), known_ids(work, records)
+    index = seen_ids(work)
+    billable, seen = billable_records(records, handlers), index.near(records)
     if as_of - work.moment(_LAST_INGEST) < lookback / 2:
         billable = near_unseen(billable, seen)
-    rows = add_to_pool(work, to_pool_rows(billable, subscribers, seen))
+    rows = work.append(POOL, to_pool_rows(billable, subscribers, seen), pool_partition())
     work.advance(_LAST_INGEST, as_of)
-    counts = dict(rows.groupBy(slice_number(as_of)).count().collect())
+    per_slice = rows.groupBy(slice_number(as_of)).count()
+    counts, _ = run_together(work.spark, lambda: dict(per_slice.collect()), lambda: index.add(rows))
     return IngestReport(rows, [counts.get(n, 0) for n in range(settings.lookback_hours)])
 
 

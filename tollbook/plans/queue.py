@@ -7,29 +7,38 @@ from tollbook.functions.records import is_exported, is_pending
 from tollbook.operators.batching import with_batch_number, with_place
 from tollbook.operators.pool import mark_exported
 from tollbook.operators.validation import is_rejected, judged_against, refuse_rejects
-from tollbook.plans.state import POOL, QUEUE, is_queue, pool_partition
+from tollbook.plans.quota_book import QuotaBook
+from tollbook.plans.state import POOL, QUARANTINE, QUEUE, is_queue, pool_partition
 from tollbook.settings import Settings
 from tollbook.sources.store import PartitionFilter, Transaction
 
 # A partition of the queue for accepted records, none with an id below the one that follows.
 _RANGE = f"{QUEUE} from "
+# The partition of the queue for rejected records, and the note of what they were judged by.
+_REJECTED = f"{QUEUE} rejected"
+_JUDGED_BY = "judged_by"
 
 
 class Queue:
-    """The rows of the stored pool that are not exported, judged against some faulty quota keys.
+    """The rows of the stored pool that are not exported, judged against some quotas.
 
-    Both ways to flag return the rows that they rewrote, among them all that are now rejected, and
-    the number of rows flagged.
+    Rejected rows pile up for good, and only a mended quota can change a verdict. So they lie apart,
+    and are judged again only if the unusable keys or the quarantine have changed. Both ways to flag
+    return the rows that they rewrote, and the number of rows flagged.
+
+    Attributes:
+        judges_again: Whether the rows that were rejected before are looked at.
     """
 
-    def __init__(self, work: Transaction, faults: DataFrame, settings: Settings) -> None:
+    def __init__(self, work: Transaction, book: QuotaBook, settings: Settings) -> None:
         self._work = work
-        self._faults = faults
+        self._faults, self._faults_stamp = book.faults(), book.faults_stamp()
         self._settings = settings
+        self.judges_again = settings.strict or work.notes.get(_JUDGED_BY) != self._grounds()
 
     def flag_all(self) -> tuple[DataFrame, int]:
         """Flag all accepted records."""
-        return self._rewrite(is_queue, ~is_rejected(), F.lit(QUEUE))
+        return self._rewrite(self._is_open, ~is_rejected(), F.lit(QUEUE))
 
     def flag_next_batch(self) -> tuple[DataFrame, int]:
         """Flag the accepted records with the lowest ids, as many as fit into one file.
@@ -49,10 +58,24 @@ class Queue:
             rest = F.when(_is_accepted() & (F.col("id") >= low), f"{_RANGE}{low}").otherwise(rest)
         return self._rewrite(opened, chosen, rest)
 
+    def quarantine(self, rewritten: DataFrame) -> None:
+        """Bring the list of rejected records up to date with the rows that flagging returned."""
+        rejected = judged_against(rewritten.where(is_pending()), self._faults).where(is_rejected())
+        save = self._work.replace if self.judges_again else self._work.append
+        save(QUARANTINE, rejected)
+        self._work.notes[_JUDGED_BY] = self._grounds()
+
+    def _grounds(self) -> list[str | bool]:
+        work = self._work
+        return [self._faults_stamp, work.stamp(QUARANTINE), _REJECTED in work.partitions(POOL)]
+
+    def _is_open(self, partition: str) -> bool:
+        return is_queue(partition) and (self.judges_again or partition != _REJECTED)
+
     def _partitions_of_next_batch(self) -> PartitionFilter:
         """The unsorted part of the queue, and each range that may hold one of the lowest ids."""
         ranges = (part for part in self._work.partitions(POOL) if part.startswith(_RANGE))
-        opened = {QUEUE}
+        opened = set(filter(self._is_open, (QUEUE, _REJECTED)))
         for low in sorted(int(part.removeprefix(_RANGE)) for part in ranges):
             below = self._checked(opened.__contains__).where(_is_accepted() & (F.col("id") < low))
             if below.count() >= self._settings.records_per_file:
@@ -72,8 +95,9 @@ class Queue:
         rows = mark_exported(checked, chosen).observe(
             count, F.count_if(is_exported()).alias("rows")
         )
-        place = F.when(is_exported(), pool_partition()).otherwise(rest)
-        return self._work.replace(POOL, rows, place, only, without=["reason"]), count.get["rows"]
+        place = F.when(is_exported(), pool_partition()).when(is_rejected(), _REJECTED)
+        stored = self._work.replace(POOL, rows, place.otherwise(rest), only, without=["reason"])
+        return stored, count.get["rows"]
 
 
 def _is_accepted() -> Column:

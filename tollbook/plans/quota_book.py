@@ -58,6 +58,11 @@ class QuotaBook:
             work.notes[_EXAMINED] = work.stamp(QUOTAS)
         return work.read(QUOTA_FAULTS)
 
+    def faults_stamp(self) -> str:
+        """A short text that stays the same for as long as the `faults` surely do."""
+        self.faults()
+        return self._work.stamp(QUOTA_FAULTS)
+
     def is_examined(self) -> bool:
         """Whether the stored `faults` are those of the present table."""
         return self._work.notes.get(_EXAMINED) == self._work.stamp(QUOTAS)

@@ -106,7 +106,12 @@ def seed_state(store: Store, source: Source, *tables: str) -> Store:
     work = store.begin()
 
     def copy(table: str) -> None:
-        store_table(work, table, source.read(table))
+        rows = source.read(table)
+        if table == POOL:
+            lay_out = partial(work.replace, POOL, rows, pool_partition())
+            run_together(source.spark, lay_out, partial(IdIndex(work, SEEN_IDS).add, rows))
+        else:
+            store_table(work, table, rows)
 
     if missing := [table for table in tables if not work.has(table)]:
         run_together(source.spark, *(partial(copy, table) for table in missing))

@@ -14,7 +14,8 @@ from tollbook.operators.id_sets import IdSet
 from tollbook.operators.ingest import billable_records, to_pool_rows, unseen
 from tollbook.plans.export import Export, publish_saved
 from tollbook.plans.purge import purge_within
-from tollbook.plans.quota_book import QUOTA_FAULTS, QuotaBook
+from tollbook.plans.queue import Queue
+from tollbook.plans.quota_book import QuotaBook
 from tollbook.plans.quotas import refresh_within
 from tollbook.plans.state import FILES, POOL, PURGED_BEFORE, QUEUE, QUOTAS, add_to_pool, known_ids
 from tollbook.settings import DEFAULTS, Settings
@@ -32,8 +33,6 @@ _WAITING = "waiting"
 # The note of the last cycle that has been billed, and what stands for it while there is none.
 _CLOSED = "closed_cycle"
 _NEVER = datetime(1970, 1, 1)
-# The note of the stamp of the unusable quota keys by which the queue was last judged.
-_JUDGED_BY = "judged_by"
 
 
 def start_export(
@@ -150,11 +149,10 @@ class BillingStream:
         waiting, is_due = work.read(POOL, _is_waiting), F.col("cycle_at") <= at(last_cycle)
         placed = work.replace(POOL, waiting, F.when(is_due, QUEUE).otherwise(_WAITING), _is_waiting)
         due = placed.where(is_due)
-        if _has_same_faults(work) and due.isEmpty():
+        if not Queue(work, QuotaBook(work), self._settings).judges_again and due.isEmpty():
             manifest = work.read(FILES).limit(0)
         else:
             manifest = export.stage(by=["cycle_at"], lines_table=BILLED_LINES)
-            work.notes[_JUDGED_BY] = work.stamp(QUOTA_FAULTS)
         log_cycles(work, due, manifest, last_cycle, self._settings)
         purge_within(work, last_cycle, self._settings, forget=True)
         work.advance(_CLOSED, last_cycle)
@@ -187,11 +185,6 @@ def _without_billed(records: DataFrame, is_forgotten: Column, lines: DataFrame)
     return billed.others(records.where(~(is_forgotten & is_empty_sms())))
 
 
-def _has_same_faults(work: Transaction) -> bool:
-    """Whether an export would reject again all that the last one left in the queue."""
-    return QuotaBook(work).is_examined() and work.notes.get(_JUDGED_BY) == work.stamp(QUOTA_FAULTS)
-
-
 def _closed(work: Transaction) -> datetime:
     return max(work.moment(_CLOSED), _NEVER)
 
