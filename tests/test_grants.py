@@ -81,6 +81,7 @@ def test_no_grant_is_applied_twice(spark, store, tmp_path):
 
     expected = [quota("100", "TOTAL", 2**31 + 4), *unusable]
     created = ("100", "INTL", 7, "G4_ON", "G4_OFF")
-    assert tuples(current_quotas(store)) == Counter([*(tuple(q.values()) for q in expected), created])
+    kept = [tuple(row.values()) for row in expected]
+    assert tuples(current_quotas(store)) == Counter([*kept, created])
     refused = tuples(store.read(GRANT_QUARANTINE).select("grant_id", "reason"))
     assert refused == Counter([(2, "bad_quota"), (3, "unknown_kind")])

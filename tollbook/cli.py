@@ -19,7 +19,7 @@ from tollbook.plans import cycle, export, ingest, landing, purge, quotas
 from tollbook.plans.adjustments import post_adjustments
 from tollbook.plans.ingest import PurgedPeriodError
 from tollbook.plans.landing import BilledStoreError
-from tollbook.plans.state import POOL, QUARANTINE, QUOTAS, StoredTables, seed_state
+from tollbook.plans.state import BILLED_LINES, POOL, QUARANTINE, QUOTAS, StoredTables, seed_state
 from tollbook.plans.writeback import BalanceConflictError, write_back_state
 from tollbook.reports.itemised import store_statements
 from tollbook.reports.usage import store_daily_usage
@@ -80,9 +80,14 @@ def _ingest(source: Source, state: Store, as_of: datetime, settings: Settings) -
     return f"added {report.added} records; per slice, newest first: {report.per_slice}"
 
 
-def _backfill(source: Source, state: Store, first: datetime, last: datetime) -> str:
+def _backfill(
+    source: Source, state: Store, first: datetime, last: datetime, settings: Settings
+) -> str:
     """Add the billable records of a past period that were never billed to the pool."""
-    added = ingest.backfill(source, seed_state(state, source, POOL), first, last)
+    if state.begin().has(BILLED_LINES):
+        added = billing.backfill_stream(source, state, first, last, settings)
+    else:
+        added = ingest.backfill(source, seed_state(state, source, POOL), first, last)
     return f"added {added.count()} records"
 
 

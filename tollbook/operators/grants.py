@@ -3,13 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.operators.quotas import (
-    QUOTA_KEY,
-    QUOTA_TERMS,
-    can_match,
-    quota_keys,
-    unusable_keys,
-)
+from tollbook.operators.quotas import QUOTA_KEY, can_match, quota_keys, unusable_keys
 from tollbook.operators.rating import draws, is_total_group
 from tollbook.operators.running import Running, running
 from tollbook.operators.skew import lookup, measured

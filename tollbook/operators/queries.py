@@ -29,7 +29,7 @@ from tollbook.operators.skew import lookup
 from tollbook.schemas import BILLED_RECORD
 from tollbook.settings import AS_OF, DEFAULTS
 from tollbook.sources.scratch import materialize
-from tollbook.sources.tables import read_table, read_tables
+from tollbook.sources.tables import ParquetSource, read_table, read_tables
 
 
 def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,8 +265,7 @@ def expired_rows(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 
 
 def _lookback(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    records = read_table(spark, data_dir, "cdr")
-    return records.where(slices.in_lookback(as_of, DEFAULTS.lookback_hours))
+    return slices.read_lookback(ParquetSource(spark, data_dir), as_of, DEFAULTS.lookback_hours)
 
 
 def _billable_lookback(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.records import started_within
 from tollbook.functions.times import HOUR, at, plus_seconds, seconds_between
-from tollbook.sources.tables import Period
+from tollbook.sources.tables import Period, Source
 
 
 def in_lookback(as_of: datetime, hours: int) -> Column:
@@ -21,6 +21,11 @@ def slice_periods(as_of: datetime, slices: Iterable[int]) -> list[Period]:
     return [(as_of - timedelta(hours=n + 1), as_of - timedelta(hours=n)) for n in slices]
 
 
+def read_lookback(source: Source, as_of: datetime, hours: int) -> DataFrame:
+    """The raw records of all slices, which a source can fetch without touching any others."""
+    return source.read_records(slice_periods(as_of, range(hours)))
+
+
 def slice_number(as_of: datetime) -> Column:
     """The slice of a record that starts in the lookback."""
     return F.floor(seconds_between(F.col("starttime"), at(as_of)) / HOUR).cast("int")

@@ -1,6 +1,7 @@
 """Adding billable call records to the stored pool. Rows that are there already never change."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -12,12 +13,12 @@ from tollbook.functions.times import at
 from tollbook.operators.archive import good_lines
 from tollbook.operators.id_sets import IdSet
 from tollbook.operators.ingest import billable_records, near_unseen, to_pool_rows
-from tollbook.operators.slices import slice_number, slice_periods
+from tollbook.operators.slices import read_lookback, slice_number
 from tollbook.plans.state import (
     POOL,
     PURGED_BEFORE,
     add_to_pool,
-    known_ids,
+    ever_known_ids,
     pool_partition,
     seen_ids,
 )
@@ -68,7 +69,7 @@ def ingest_within(
             f"records from before {work.moment(PURGED_BEFORE)} have been purged, and only a "
             "backfill checks them against the billing archive as well"
         )
-    records = source.read_records(slice_periods(as_of, range(settings.lookback_hours)))
+    records = read_lookback(source, as_of, settings.lookback_hours)
     handlers, subscribers = source.read_all("resourcehandlers", "un_data")
     index = seen_ids(work)
     billable, seen = billable_records(records, handlers), index.near(records)
@@ -81,23 +82,32 @@ def ingest_within(
     return IngestReport(rows, [counts.get(n, 0) for n in range(settings.lookback_hours)])
 
 
-def backfill(source: Source, store: Store, first: datetime, last: datetime) -> DataFrame:
+def backfill(
+    source: Source,
+    store: Store,
+    first: datetime,
+    last: datetime,
+    stage: Callable[[Transaction, DataFrame], DataFrame] = add_to_pool,
+) -> DataFrame:
     """Stage the billable records from `first` to `last` that were never billed, and return them.
 
     The store knows every id that its pool ever held. For the time before it, the archive of
     published lines serves as the memory. A message without segments leaves no trace there and is
     not recovered.
+
+    Args:
+        stage: What adds the rows to the pool.
     """
     if first > last:
         raise ValueError("the period to recover ends before it begins")
-    slices = range((last - first) // timedelta(hours=1) + 1)
-    records = source.read_records(slice_periods(last, slices)).where(
+    hours = (last - first) // timedelta(hours=1) + 1
+    records = read_lookback(source, last, hours).where(
         (F.col("starttime") >= at(first)) & ~is_empty_sms()
     )
     handlers, subscribers, archive = source.read_all(
         "resourcehandlers", "un_data", "billing_archive"
     )
     with store.transaction() as work:
-        seen = known_ids(work, records) | IdSet.of(good_lines(archive))
+        seen = ever_known_ids(work, records) | IdSet.of(good_lines(archive))
         missed = to_pool_rows(billable_records(records, handlers), subscribers, seen)
-        return add_to_pool(work, missed)
+        return stage(work, missed)

@@ -11,6 +11,7 @@ from tollbook.operators.quotas import QUOTA_KEY, QUOTA_TERMS, upserted_quotas
 from tollbook.plans.id_index import IdIndex
 from tollbook.plans.quota_book import QUOTAS, QuotaBook, current_quotas
 from tollbook.session import run_together
+from tollbook.sources.scratch import materialize, materialize_measured
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
 
@@ -18,6 +19,8 @@ POOL = "cdr_pool"
 QUARANTINE = "quarantine"
 FILES = "billing_files"
 LEDGER = "billing_ledger"
+# The typed lines that the billing stream has published.
+BILLED_LINES = "billed_lines"
 # The index of the ids that the pool has, and of those that it has purged but not forgotten.
 SEEN_IDS = "seen_ids"
 # The quotas as the operational table had them when they were taken from it or last saved to it.
@@ -74,6 +77,19 @@ def known_ids(work: Transaction, records: DataFrame) -> IdSet:
     return seen_ids(work).near(records)
 
 
+def ever_known_ids(work: Transaction, records: DataFrame) -> IdSet:
+    """`known_ids`, and those forgotten ids of some records that have a billed line."""
+    known = known_ids(work, records)
+    if not work.has(BILLED_LINES):
+        return known
+    others, ends = materialize_measured(
+        known.others(records.select("id").distinct()), "ids", F.array(F.min("id"), F.max("id"))
+    )
+    lines = work.read(BILLED_LINES).select("id").where(F.col("id").between(*map(F.lit, ends)))
+    billed = IdSet.of(others.join(lines.distinct(), "id", "semi"))
+    return known | IdSet(materialize(billed.words, "billed"))
+
+
 def add_to_pool(work: Transaction, rows: DataFrame, partition: Column | None = None) -> DataFrame:
     """Append rows to the stored pool, and return them as read back from storage."""
     added = work.append(POOL, rows, pool_partition() if partition is None else partition)

@@ -20,7 +20,7 @@ from tollbook.plans.state import (
     POOL,
     QUOTAS,
     add_to_pool,
-    known_ids,
+    ever_known_ids,
     pool_partition,
     set_base_quotas,
 )
@@ -108,7 +108,7 @@ def _pool_changes(work: Transaction, before: DataFrame) -> DataFrame:
         differing.where(F.col("action") == name) for name in ("insert", "delete", "update")
     )
     inserted = pool.select("id", F.struct(*POOL_RECORD).alias("row")).join(missing, "id")
-    purged = known_ids(work, surplus).members(surplus)
+    purged = ever_known_ids(work, surplus).members(surplus)
     return flagged.unionByName(purged).unionByName(inserted, allowMissingColumns=True)
 
 

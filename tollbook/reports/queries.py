@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollbook.operators.quotas import settle
 from tollbook.operators.rating import messages_of, rate_backlog
 from tollbook.operators.validation import accepted_records
+from tollbook.operators.slices import read_lookback
 from tollbook.reports import assurance, calls, estimates, master_data, operations, tariffs, usage
 from tollbook.reports.itemised import store_statements
 from tollbook.settings import AS_OF, DEFAULTS, PERIOD_START
@@ -16,8 +17,9 @@ from tollbook.sources.tables import ParquetSource, read_table, read_tables
 
 def ingest_slice_counts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The records scanned, billable and new in each hourly slice of the lookback."""
-    tables = read_tables(spark, data_dir, "cdr", "resourcehandlers", "cdr_pool")
-    return operations.slice_counts(*tables, as_of, DEFAULTS.lookback_hours)
+    source, hours = ParquetSource(spark, data_dir), DEFAULTS.lookback_hours
+    tables = source.read_all("resourcehandlers", "cdr_pool")
+    return operations.slice_counts(read_lookback(source, as_of, hours), *tables, as_of, hours)
 
 
 def itemised_statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from tollbook.functions.records import (
     net_duration,
     sum_where,
 )
-from tollbook.functions.times import at
 from tollbook.operators.cleaning import each_once
 from tollbook.operators.ingest import billable_records, with_account
 from tollbook.operators.number_plan import with_plan_entry
@@ -54,12 +53,14 @@ def daily_usage(records: DataFrame, handlers: DataFrame, subscribers: DataFrame)
 
 def store_daily_usage(source: Source, store: Store, days: Collection[date] = ()) -> DataFrame:
     """Build the stored usage table, or with `days` rebuild just those; return the whole table."""
-    records, handlers, subscribers = source.read_all("cdr", "resourcehandlers", "un_data")
+    handlers, subscribers = source.read_all("resourcehandlers", "un_data")
     rebuilt = {day.isoformat() for day in days}
     if days:
         first, last = (datetime.combine(day, time()) for day in (min(days), max(days)))
-        in_range = F.col("starttime").between(at(first), at(last + timedelta(days=1)))
-        records = records.where(in_range & F.to_date("starttime").isin(list(days)))
+        period = first - timedelta(seconds=1), last + timedelta(days=1)
+        records = source.read_records([period]).where(F.to_date("starttime").isin(list(days)))
+    else:
+        records = source.read("cdr")
     with store.transaction() as work:
         work.replace(
             DAILY_USAGE,

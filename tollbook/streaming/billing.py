@@ -13,19 +13,29 @@ from tollbook.functions.times import HOUR, at, ceil_to, from_seconds, plus_secon
 from tollbook.operators.id_sets import IdSet
 from tollbook.operators.ingest import billable_records, to_pool_rows, unseen
 from tollbook.plans.export import Export, publish_saved
+from tollbook.plans.ingest import backfill
 from tollbook.plans.purge import purge_within
 from tollbook.plans.queue import Queue
 from tollbook.plans.quota_book import QuotaBook
 from tollbook.plans.quotas import refresh_within
-from tollbook.plans.state import FILES, POOL, PURGED_BEFORE, QUEUE, QUOTAS, add_to_pool, known_ids
+from tollbook.plans.state import (
+    BILLED_LINES,
+    FILES,
+    POOL,
+    PURGED_BEFORE,
+    QUEUE,
+    QUOTAS,
+    add_to_pool,
+    ever_known_ids,
+    known_ids,
+)
 from tollbook.settings import DEFAULTS, Settings
-from tollbook.sources.scratch import materialize, materialize_measured, scratch_scope
+from tollbook.sources.scratch import scratch_scope
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
 from tollbook.streaming.cycle_log import log_cycles
 from tollbook.streaming.runner import start_portions
 
-BILLED_LINES = "billed_lines"
 GRACE_SECONDS = 60
 
 # The partition of the pool for records whose cycle has not come yet.
@@ -115,9 +125,10 @@ class BillingStream:
             is_forgotten = self._is_timely() & (F.col("starttime") < at(work.moment(PURGED_BEFORE)))
             passed, forgotten = portion.agg(before_open, F.count_if(is_forgotten)).first()
             last = self._last_cycle_by(min(passed or _NEVER, until))
-            if forgotten:
-                portion = _without_billed(portion, is_forgotten, work.read(BILLED_LINES))
-            add_to_pool(work, self._admit(portion, work), F.lit(_WAITING))
+            # A message without segments leaves no line by which it could be recognised.
+            timely = portion.where(self._is_timely() & ~(is_forgotten & is_empty_sms()))
+            seen = (ever_known_ids if forgotten else known_ids)(work, timely)
+            add_to_pool(work, self._admit(timely, seen, work), F.lit(_WAITING))
             if last > _closed(work):
                 self._bill(work, last)
             else:
@@ -133,14 +144,12 @@ class BillingStream:
             with scratch_scope():
                 self._bill(work, last)
 
-    def _admit(self, portion: DataFrame, work: Transaction) -> DataFrame:
-        """The new pool rows of a portion, each with its `cycle_at`."""
+    def _admit(self, timely: DataFrame, seen: IdSet, work: Transaction) -> DataFrame:
+        """The new pool rows among some records, each with its `cycle_at`."""
         handlers, subscribers = self._source.read_all("resourcehandlers", "un_data")
-        timely = portion.where(self._is_timely()).withColumn(
-            "cycle_at", F.greatest(self._own_cycle(), at(_closed(work) + self._length))
-        )
-        billable = billable_records(timely, handlers)
-        return to_pool_rows(billable, subscribers, known_ids(work, portion), ["cycle_at"])
+        cycle = F.greatest(self._own_cycle(), at(_closed(work) + self._length))
+        billable = billable_records(timely.withColumn("cycle_at", cycle), handlers)
+        return to_pool_rows(billable, subscribers, seen, ["cycle_at"])
 
     def _bill(self, work: Transaction, last_cycle: datetime) -> None:
         export = Export(work, self._output, self._settings, last_cycle)
@@ -173,16 +182,16 @@ class BillingStream:
         return moment - (moment - _NEVER) % self._length
 
 
-def _without_billed(records: DataFrame, is_forgotten: Column, lines: DataFrame) -> DataFrame:
-    """The records, less those of the forgotten ones that have a billed line or cannot leave one."""
-    doubtful, ends = materialize_measured(
-        records.where(is_forgotten).select("id").distinct(),
-        "doubtful",
-        F.array(F.min("id"), F.max("id")),
-    )
-    found = doubtful.join(lines.where(F.col("id").between(*ends)), "id", "semi")
-    billed = IdSet(materialize(IdSet.of(found).words, "billed"))
-    return billed.others(records.where(~(is_forgotten & is_empty_sms())))
+def backfill_stream(
+    source: Source, store: Store, first: datetime, last: datetime, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """`backfill` into the next cycle of a `BillingStream` that has billed before."""
+
+    def stage(work: Transaction, rows: DataFrame) -> DataFrame:
+        next_cycle = plus_seconds(at(_closed(work)), settings.cycle_seconds)
+        return add_to_pool(work, rows.withColumn("cycle_at", next_cycle), F.lit(_WAITING))
+
+    return backfill(source, store, first, last, stage)
 
 
 def _closed(work: Transaction) -> datetime:

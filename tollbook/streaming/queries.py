@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollbook import codes
 from tollbook.operators.ingest import unseen
-from tollbook.plans.state import POOL, QUOTAS, seed_state
+from tollbook.plans.state import BILLED_LINES, POOL, QUOTAS, seed_state
 from tollbook.settings import AS_OF
 from tollbook.sources.billing_files import read_billing_files
 from tollbook.sources.feed import replay
@@ -85,7 +85,7 @@ def stream_billing_service(
 ) -> DataFrame:
     """The lines billed in the ten-minute cycles up to `as_of`, starting from an empty pool."""
     columns = ["id", "segment", "cycle_at", "un", "bn", "duration", "tag"]
-    return _bill_until(spark, data_dir, as_of).read(billing.BILLED_LINES).select(*columns)
+    return _bill_until(spark, data_dir, as_of).read(BILLED_LINES).select(*columns)
 
 
 def stream_cycle_log(
