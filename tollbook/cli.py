@@ -31,8 +31,14 @@ from tollbook.sources.history import History
 from tollbook.sources.store import MissingTableError, Store
 from tollbook.sources.tables import JdbcSource, MissingColumnError, ParquetSource, Source
 from tollbook.streaming import billing, history, intake, monitors, rating
+from tollbook.streaming.restatement import Restatement
 
-_MONITORS = ("health", "bursts", "pairing", "redials")
+_MONITORS = {
+    "health": Restatement.handler_health,
+    "bursts": Restatement.sms_bursts,
+    "pairing": Restatement.leg_pairs,
+    "redials": Restatement.redial_sessions,
+}
 _RECORD_STREAMS = ("dedup", "history", "ingest", "billing", *_MONITORS)
 _POOL_STREAMS = ("rating", "alerts", "export")
 
@@ -64,6 +70,7 @@ _OPTIONS = {
     "days": {"type": date.fromisoformat, "nargs": "+", "help": "rebuild only these days"},
     "files": {"help": "a folder of published billing files"},
     "job": {"choices": _RECORD_STREAMS + _POOL_STREAMS},
+    "monitor": {"choices": tuple(_MONITORS)},
     "feed": {"help": "the folder in which the Parquet files of the stream arrive"},
     "files_per_portion": {"type": int, "help": "the most files in one portion of the stream"},
     "every": {"type": int, "help": "keep running, with a portion every so many seconds"},
@@ -237,6 +244,12 @@ def _stream(
     return "stopped"
 
 
+def _restate(monitor: str, source: Source, state: Store, output: str, settings: Settings) -> str:
+    """Write the results of a monitor, with its late records counted in, to a new Parquet folder."""
+    _MONITORS[monitor](Restatement(state, source, settings)).write.parquet(output)
+    return f"written to {output}"
+
+
 def _query(spark: SparkSession, name: str, data: str, output=None) -> str:
     """Run a named query, and write its result to a new Parquet folder or show its first rows."""
     known = named_queries()
@@ -270,6 +283,7 @@ _COMMANDS: tuple[Callable[..., str], ...] = (
     _statements,
     _unused,
     _stream,
+    _restate,
     _query,
 )
 

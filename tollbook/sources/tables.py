@@ -166,7 +166,7 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
 
 def days_of(periods: Sequence[Period]) -> list[date]:
     """The days on which the records of adjoining periods can start."""
-    first, last = min(periods)[0].date(), max(periods)[1].date()
+    first, last = (min(periods)[0] + timedelta.resolution).date(), max(periods)[1].date()
     return [first + timedelta(days) for days in range((last - first).days + 1)]
 
 

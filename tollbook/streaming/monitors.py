@@ -2,47 +2,28 @@
 
 Only timely records count. None of them starts after its own arrival or a whole lookback before it,
 so a watermark of one lookback on the start time bounds the state, and no record is behind it while
-files come in their order of arrival. One that is goes into the table `late_records` instead.
+files come in their order of arrival. One that is goes into the table `late_records` instead, from
+where a `Restatement` counts it in.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tollbook.functions.numbers import dialled_number
-from tollbook.functions.records import (
-    at_least_zero,
-    filled,
-    is_call,
-    is_completed,
-    is_incoming,
-    is_outgoing,
-    is_sms,
-    is_timely,
-    net_duration,
-    sum_where,
-)
-from tollbook.functions.times import (
-    HOUR,
-    floor_to,
-    from_event_time,
-    from_seconds,
-    plus_seconds,
-    to_event_time,
-    to_seconds,
-)
+from tollbook.functions.times import plus_seconds, to_event_time
 from tollbook.settings import DEFAULTS, Settings
 from tollbook.sources.scratch import materialize, materialize_measured
 from tollbook.sources.store import Store, Transaction
+from tollbook.streaming import measures
 from tollbook.streaming.lateness import Step, Watermarked, start_watermarked, watermark
 
 HANDLER_HEALTH = "handler_health"
 SMS_BURSTS = "sms_bursts"
 LEG_PAIRS = "leg_pairs"
+REDIAL_SESSIONS = "redial_sessions"
 
-_REDIAL_SESSIONS = "redial_sessions"
 _OPEN, _CLOSED = "open", "closed"
 
 
@@ -50,27 +31,9 @@ def start_handler_health(
     feed: DataFrame, store: Store, settings: Settings = DEFAULTS, every: int | None = None
 ) -> StreamingQuery:
     """Keep a stored table of each handler's hourly attempts, completions, talk and waiting time."""
-    calls = feed.where(is_call() & F.isnotnull("handlerid") & is_timely(settings.lookback_hours))
-    hours = (
-        _once(calls, settings)
-        .groupBy("handlerid", F.window("started", "1 hour"))
-        .agg(
-            F.count("*").alias("attempts"),
-            F.count_if(is_completed()).alias("completed"),
-            sum_where(is_completed(), at_least_zero(net_duration())).alias("talk_seconds"),
-            F.avg("waitdur").alias("mean_wait"),
-        )
-        .select(
-            "handlerid",
-            from_event_time(F.col("window.start")).alias("hour_start"),
-            "attempts",
-            "completed",
-            (F.col("completed") / F.col("attempts")).alias("completion_rate"),
-            "talk_seconds",
-            "mean_wait",
-        )
-    )
-    stream = Watermarked(HANDLER_HEALTH, calls, _started(), hours, "update")
+    calls = measures.handled_calls(feed, settings)
+    hours = measures.hourly_health(calls, settings)
+    stream = Watermarked(HANDLER_HEALTH, calls, measures.started(), hours, "update")
     upsert = _upserting(HANDLER_HEALTH, ["handlerid"], "hour_start")
     return start_watermarked(stream, store, upsert, every)
 
@@ -80,42 +43,19 @@ def start_sms_bursts(
     store: Store,
     settings: Settings = DEFAULTS,
     every: int | None = None,
-    min_messages: int = 10,
-    min_recipients: int = 5,
-    slide_seconds: int = 300,
+    min_messages: int = measures.BURST_MESSAGES,
+    min_recipients: int = measures.BURST_RECIPIENTS,
+    slide_seconds: int = measures.BURST_SLIDE_SECONDS,
 ) -> StreamingQuery:
     """Keep a stored table of the windows, two slides long, in which a phone texted many numbers.
 
-    A stream cannot count distinct values, and a set of recipients in the state would have no
-    bound. So each message states two facts per window, its id and its recipient. Repeated facts
-    are dropped, and what remains is simply counted. A message that is late for its first window is
-    set aside, although it may still count in the second.
+    A message that is late for its first window is set aside, although it may still count in the
+    second.
     """
-    sent = is_sms() & is_outgoing() & filled("un") & filled("bn")
-    slide = floor_to(to_seconds(F.col("starttime")), slide_seconds)
-    window_ends = F.array(*(F.timestamp_seconds(slide + n * slide_seconds) for n in (1, 2)))
-    facts = F.array(F.col("id").cast("string"), dialled_number(F.col("bn")))
-    lateness = settings.lookback_hours * HOUR + 2 * slide_seconds
-    messages = feed.where(sent & is_timely(settings.lookback_hours))
-    bursts = (
-        messages.withColumn("window_end", F.explode(window_ends))
-        .select("un", "window_end", F.posexplode(facts).alias("is_recipient", "fact"))
-        .withWatermark("window_end", f"{lateness} seconds")
-        .dropDuplicates()
-        .groupBy("un", "window_end")
-        .agg(
-            F.count_if(F.col("is_recipient") == 0).alias("messages"),
-            F.sum("is_recipient").alias("recipients"),
-        )
-        .where((F.col("messages") >= min_messages) & (F.col("recipients") >= min_recipients))
-        .select(
-            "un",
-            from_seconds(F.unix_seconds("window_end") - 2 * slide_seconds).alias("window_start"),
-            "messages",
-            "recipients",
-        )
-    )
-    stream = Watermarked(SMS_BURSTS, messages, window_ends[0], bursts, "update")
+    messages = measures.sent_messages(feed, settings)
+    bursts = measures.bursts(messages, settings, min_messages, min_recipients, slide_seconds)
+    first_end = measures.window_ends(slide_seconds)[0]
+    stream = Watermarked(SMS_BURSTS, messages, first_end, bursts, "update")
     return start_watermarked(stream, store, _upserting(SMS_BURSTS, ["un"], "window_start"), every)
 
 
@@ -124,43 +64,12 @@ def start_leg_pairing(
     store: Store,
     settings: Settings = DEFAULTS,
     every: int | None = None,
-    max_setup_seconds: int = 5,
+    max_setup_seconds: int = measures.SETUP_SECONDS,
 ) -> StreamingQuery:
-    """Append each pair of an outgoing leg and an incoming leg of its session to a stored table.
-
-    A slot of a few seconds is part of the join key, so the legs of an overused session id are
-    spread over the tasks and only meet their neighbours in time.
-    """
-    is_leg = is_call() & (is_outgoing() | is_incoming()) & filled("sid")
-    calls = feed.where(is_leg & is_timely(settings.lookback_hours))
-
-    def legs(direction: Column, side: str) -> DataFrame:
-        return _once(calls.where(direction), settings).select(
-            *(F.col(name).alias(f"{side}_{name}") for name in ("id", "sid", "started", "duration"))
-        )
-
-    out_second, in_second = F.unix_seconds("out_started"), F.unix_seconds("in_started")
-    slot_seconds = 4 * (max_setup_seconds + 1)
-    reached = (floor_to(out_second + wait, slot_seconds) for wait in (0, max_setup_seconds))
-    outgoing = legs(is_outgoing(), "out").withColumn(
-        "out_slot", F.explode(F.array_distinct(F.array(*reached)))
-    )
-    incoming = legs(is_incoming(), "in").withColumn("in_slot", floor_to(in_second, slot_seconds))
-    latest = F.col("out_started") + F.expr(f"INTERVAL {max_setup_seconds:d} SECONDS")
-    pairs = outgoing.join(
-        incoming,
-        (F.col("out_sid") == F.col("in_sid"))
-        & (F.col("out_slot") == F.col("in_slot"))
-        & (F.col("in_started") >= F.col("out_started"))
-        & (F.col("in_started") <= latest),
-    ).select(
-        "out_id",
-        "in_id",
-        F.col("out_sid").alias("sid"),
-        (in_second - out_second).alias("setup_seconds"),
-        (F.col("in_duration") - F.col("out_duration")).alias("duration_gap"),
-    )
-    stream = Watermarked(LEG_PAIRS, calls, _started(), pairs)
+    """Append each pair of an outgoing leg and an incoming leg of its session to a stored table."""
+    calls = measures.call_legs(feed, settings)
+    pairs = measures.leg_pairs(calls, settings, max_setup_seconds)
+    stream = Watermarked(LEG_PAIRS, calls, measures.started(), pairs)
     return start_watermarked(stream, store, lambda rows, work: work.append(LEG_PAIRS, rows), every)
 
 
@@ -169,59 +78,34 @@ def start_redial_sessions(
     store: Store,
     settings: Settings = DEFAULTS,
     every: int | None = None,
-    gap_seconds: int = 300,
+    gap_seconds: int = measures.REDIAL_GAP_SECONDS,
 ) -> StreamingQuery:
     """Keep a stored table of the runs of attempts by one phone to reach one number.
 
     Spark's session windows show a session only once the watermark has passed it, a whole lookback
     later. Here the sessions that may still grow are stored as well, and merged with each portion.
     """
-    placed = is_call() & is_outgoing() & filled("un") & filled("bn")
-    calls = feed.where(placed & is_timely(settings.lookback_hours))
-    attempts = _once(calls, settings).select(
-        "un",
-        dialled_number(F.col("bn")).alias("dialled"),
-        F.col("starttime").alias("first_start"),
-        F.col("starttime").alias("last_start"),
-        F.lit(1).alias("attempts"),
-        is_completed().eqNullSafe(True).cast("int").alias("completed"),
-    )
-    stream = Watermarked("redials", calls, _started(), attempts)
+    calls = measures.placed_calls(feed, settings)
+    stream = Watermarked("redials", calls, measures.started(), measures.attempts(calls, settings))
 
     def merge_portion(portion: DataFrame, work: Transaction) -> None:
-        # Attempts within one gap-long slot share a session, so a dialler leaves few rows to sort.
-        slot = floor_to(to_seconds(F.col("first_start")), gap_seconds)
-        runs = _combine_runs(materialize(portion, "attempts").withColumn("run", slot))
-        if not work.has(_REDIAL_SESSIONS):
-            work.append(_REDIAL_SESSIONS, runs.limit(0), F.lit(_OPEN))
+        runs = measures.short_runs(materialize(portion, "attempts"), gap_seconds)
+        if not work.has(REDIAL_SESSIONS):
+            work.append(REDIAL_SESSIONS, runs.limit(0), F.lit(_OPEN))
         # Only the sessions of the pairs that dialled in this portion are sorted again.
-        stored, pairs = work.read(_REDIAL_SESSIONS, _is_open), runs.select("un", "dialled")
+        stored, pairs = work.read(REDIAL_SESSIONS, _is_open), runs.select(*measures.REDIAL_KEY)
         touched, others = (stored.join(pairs, pairs.columns, how) for how in ("semi", "anti"))
-        sessions = _merge_runs(runs.unionByName(touched), gap_seconds).unionByName(others)
+        sessions = measures.merge_runs(runs.unionByName(touched), gap_seconds).unionByName(others)
         reach = to_event_time(plus_seconds(F.col("last_start"), gap_seconds))
         state = F.when(reach <= watermark(work, stream.name), _CLOSED).otherwise(_OPEN)
-        work.replace(_REDIAL_SESSIONS, sessions, state, only=_is_open)
+        work.replace(REDIAL_SESSIONS, sessions, state, only=_is_open)
 
     return start_watermarked(stream, store, merge_portion, every)
 
 
-def redial_sessions(store: Store, min_attempts: int = 3) -> DataFrame:
+def redial_sessions(store: Store, min_attempts: int = measures.REDIAL_ATTEMPTS) -> DataFrame:
     """The stored sessions of at least some attempts, those that may still grow included."""
-    return store.read(_REDIAL_SESSIONS).where(F.col("attempts") >= min_attempts)
-
-
-def _started() -> Column:
-    return to_event_time(F.col("starttime"))
-
-
-def _once(records: DataFrame, settings: Settings) -> DataFrame:
-    """Each record once, with its start as the watermarked `started`."""
-    return (
-        records.withColumn("started", _started())
-        .drop("log")
-        .withWatermark("started", f"{settings.lookback_hours} hours")
-        .dropDuplicates(["id", "started"])
-    )
+    return store.read(REDIAL_SESSIONS).where(F.col("attempts") >= min_attempts)
 
 
 def _upserting(table: str, key: Sequence[str], time: str) -> Step:
@@ -239,25 +123,5 @@ def _upserting(table: str, key: Sequence[str], time: str) -> Step:
     return upsert
 
 
-def _merge_runs(runs: DataFrame, gap_seconds: int) -> DataFrame:
-    in_order = Window.partitionBy("un", "dialled").orderBy("first_start")
-    reach = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = runs.withColumn("breaks", F.col("first_start") > plus_seconds(reach, gap_seconds))
-    return _combine_runs(marked.withColumn("run", F.count_if("breaks").over(in_order)))
-
-
-def _combine_runs(runs: DataFrame) -> DataFrame:
-    return (
-        runs.groupBy("un", "dialled", "run")
-        .agg(
-            F.min("first_start").alias("first_start"),
-            F.max("last_start").alias("last_start"),
-            F.sum("attempts").alias("attempts"),
-            F.sum("completed").alias("completed"),
-        )
-        .drop("run")
-    )
-
-
 def _is_open(partition: str) -> bool:
     return partition == _OPEN
