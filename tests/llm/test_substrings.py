@@ -7,7 +7,9 @@ from tests.comparing import assert_same_table, physical_plan
 from tests.llm.corpus import split, stated, table, with_clashes, words
 from tollbook.llm.lempel_ziv import factor_block
 from tollbook.llm.queries import repeated_passages
+from tollbook.llm.sizing import TASK_BYTES
 from tollbook.llm.substrings import remove_repeated_passages
+from tollbook.session import session_options, shuffle_partitions
 
 
 def every_window(rows: list[tuple], window: int) -> dict[int, tuple]:
@@ -60,6 +62,19 @@ def test_equals_a_search_of_every_window(spark, as_if_huge, window, vocabulary):
     )
 
 
+def test_twice_the_text_gives_twice_the_tasks(spark):
+    cores, usual = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+    rows = collages(random.Random(3), 5_000)
+    task_bytes = sum(len(text.encode()) for _, text in rows) // cores + 1
+    doubled = rows + [(doc + 2_000, text) for doc, text in rows]
+    with session_options(spark, {TASK_BYTES: str(task_bytes)}):
+        for corpus, tasks in ((rows, cores), (doubled, 2 * cores)):
+            cut = remove_repeated_passages(table(spark, corpus))
+            assert_exact(cut, corpus, 20)
+            assert cut.rdd.getNumPartitions() == tasks
+    assert shuffle_partitions(spark) == usual
+
+
 def test_a_repeat_across_a_factor_boundary_is_found():
     texts = ["a b c d", "c d e", "a b c d e f"]
     block = pa.table(

@@ -9,6 +9,8 @@ once is not even sent. The long factors are the duplicate spans.
 The pieces of an anchor too *crowded* for a block are taken as factors, but for the windows that
 occur in them first. Two aggregations find those without bringing copies together: one over equal
 pieces, and one over the distinct windows of each piece that is left.
+
+The number of tasks follows the bytes of text, so a larger corpus gives more and not larger tasks.
 """
 
 import math
@@ -22,15 +24,17 @@ from pyspark.sql import functions as F
 from tollbook.llm.arrays import as_bytes, struct_array
 from tollbook.llm.columns import texts_by_id, with_fields, words_of
 from tollbook.llm.lempel_ziv import FACTORS, PIECES, cut_pieces, factor_block, first_starts
-from tollbook.llm.sieve import Sieve
+from tollbook.llm.sizing import shuffling_into, tasks_for
 from tollbook.llm.workers import text_udf
 from tollbook.session import shuffle_partitions
-from tollbook.sources.scratch import materialize, materialize_measured
+from tollbook.sources.scratch import materialize_measured, scratch_folder, scratch_scope
 
 WINDOW_WORDS = 20
 BLOCK_PIECES = 10_000
 
 _CROWDED_SHARE = 0.25
+# Blocks reach their tasks by hash, which is only even if each task gets many.
+_BLOCKS_PER_TASK = 32
 _CUT = "text string, n_words long, n_removed long, spans array<struct<start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 _IS_WORD_BYTE = np.array([not bytes([value]).isspace() for value in range(256)])
@@ -56,11 +60,11 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("a window must have a word")
     spark, texts = docs.sparkSession, texts_by_id(docs)
-    shared, count = _shared_pieces(texts, window, _CROWDED_SHARE * block_pieces)
-    blocks = max(shuffle_partitions(spark), math.ceil(count / block_pieces))
+    shared, tasks = _shared_pieces(texts, window, block_pieces)
+    texts, shared = texts.repartition(tasks, "doc_id"), shared.repartition(tasks, "doc_id")
     factors = (
         _with_wording(shared, texts, crowded=False)
-        .select("doc_id", "start", "text", F.pmod("anchor", F.lit(blocks)).alias("block"))
+        .repartition(tasks, "block")
         .groupBy("block")
         .applyInArrow(lambda block: factor_block(block, window), FACTORS)
     )
@@ -68,55 +72,67 @@ def remove_repeated_passages(
     factor = F.when(F.isnotnull("start"), F.struct("start", "length"))
     found = (
         factors.unionByName(novel, allowMissingColumns=True)
+        .repartition(tasks, "doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list(factor).alias("factors"), F.collect_list("novel").alias("novel"))
     )
     crowded = F.transform(
         F.filter("pieces", lambda piece: piece["crowded"]),
-        lambda piece: piece.dropFields("anchor", "crowded"),
+        lambda piece: piece.dropFields("block", "crowded"),
     )
     repeats = F.flatten(F.array_compact(F.array("factors", crowded)))
     cut = text_udf(spark, partial(_cut_out, window=window), _CUT)("text", repeats, "novel")
     # All joins with the texts read the same shuffle of them.
-    joined = texts.join(found, "doc_id", "left").join(shared, "doc_id", "left")
+    joined = texts.join(found, "doc_id", "left").join(_concerned(shared, True), "doc_id", "left")
     return with_fields(joined, cut).drop("factors", "novel", "pieces")
 
 
-def _shared_pieces(texts: DataFrame, window: int, most: float) -> tuple[DataFrame, int]:
-    """For each `doc_id`, the `pieces` whose anchor repeats; `crowded` if over `most` times.
+def _shared_pieces(texts: DataFrame, window: int, block_pieces: int) -> tuple[DataFrame, int]:
+    """For each `doc_id`, the `pieces` whose anchor repeats, each `crowded` or in a `block`.
 
-    Also returns how many are not crowded, at most. No text is shuffled here.
+    Also returns the number of tasks that the texts call for. They are cut once, and not shuffled.
     """
+    spark, total, most = texts.sparkSession, F.col("total"), _CROWDED_SHARE * block_pieces
+    path, usual = f"{scratch_folder(spark, 'shared-pieces')}/rows", shuffle_partitions(spark)
     # Shorter anchors give fewer and longer pieces, but repeat by chance more often.
     cutter = partial(cut_pieces, window=window, anchor_words=math.ceil(window / 3))
-    pieces = texts.select("doc_id", F.inline(text_udf(texts.sparkSession, cutter, PIECES)("text")))
-    total = F.col("total")
-    anchors, count = materialize_measured(
-        pieces.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where(total > 1),
-        "anchors",
-        F.sum(F.when(total <= most, total)),
-    )
-    piece = F.struct("anchor", "start", "length", (total > most).alias("crowded"))
-    shared = (
-        # Both sides come straight from a shuffle, so Spark splits the task of a common anchor.
-        Sieve(anchors, ["anchor"])
-        .keep(pieces)
-        .join(anchors, "anchor")
-        .groupBy("doc_id")
-        .agg(F.collect_list(piece).alias("pieces"))
+    cut = texts.select(
+        "doc_id",
+        F.octet_length("text").alias("bytes"),
+        text_udf(spark, cutter, PIECES)("text").alias("pieces"),
     )
-    return materialize(shared, "pieces"), count or 0
+    with scratch_scope():
+        cut, size = materialize_measured(cut, "pieces", F.sum("bytes"))
+        pieces, tasks = cut.select("doc_id", F.inline("pieces")), tasks_for(spark, size or 0)
+        with shuffling_into(spark, tasks):
+            anchors, count = materialize_measured(
+                pieces.groupBy("anchor").agg(F.sum("occurrences").alias("total")).where(total > 1),
+                "anchors",
+                F.sum(F.when(total <= most, total)),
+            )
+            filled = math.ceil((count or 0) / block_pieces)
+            blocks = max(filled, usual, _BLOCKS_PER_TASK * tasks)
+            block = F.pmod("anchor", F.lit(blocks)).alias("block")
+            piece = F.struct(block, "start", "length", (total > most).alias("crowded"))
+            # Both sides come straight from a shuffle, so Spark splits the task of a common anchor.
+            repeated = pieces.join(anchors, "anchor")
+            shared = repeated.groupBy("doc_id").agg(F.collect_list(piece).alias("pieces"))
+            shared.write.parquet(path)
+    return spark.read.schema(shared.schema).parquet(path), tasks
+
+
+def _concerned(shared: DataFrame, crowded: bool) -> DataFrame:
+    return shared.where(F.array_contains("pieces.crowded", crowded))
 
 
 def _with_wording(shared: DataFrame, texts: DataFrame, crowded: bool) -> DataFrame:
     """One row with its `text` for each of the crowded pieces, or for each of the others."""
-    concerned = shared.where(F.array_contains("pieces.crowded", crowded))
     return (
-        texts.join(concerned, "doc_id")
+        texts.join(_concerned(shared, crowded), "doc_id")
         .withColumn("words", words_of(F.col("text")))
         .select("doc_id", "words", F.inline("pieces"))
         .where(F.col("crowded") == crowded)
-        .select("doc_id", "anchor", "start", _passage())
+        .select("doc_id", "block", "start", _passage())
     )
 
 
