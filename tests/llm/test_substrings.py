@@ -7,7 +7,7 @@ from tests.comparing import assert_same_table, physical_plan
 from tests.llm.corpus import split, stated, table, with_clashes, words
 from tollbook.llm.lempel_ziv import factor_block
 from tollbook.llm.queries import repeated_passages
-from tollbook.llm.sizing import TASK_BYTES
+from tollbook.llm.sizing import TASK_BYTES, tasks_for
 from tollbook.llm.substrings import remove_repeated_passages
 from tollbook.session import session_options, shuffle_partitions
 
@@ -64,7 +64,7 @@ def test_equals_a_search_of_every_window(spark, as_if_huge, window, vocabulary):
 
 def test_twice_the_text_gives_twice_the_tasks(spark):
     cores, usual = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
-    rows = collages(random.Random(3), 5_000)
+    rows = [*collages(random.Random(3), 5_000), (1_500, "x" * 4_096 * cores**2)]
     task_bytes = sum(len(text.encode()) for _, text in rows) // cores + 1
     doubled = rows + [(doc + 2_000, text) for doc, text in rows]
     with session_options(spark, {TASK_BYTES: str(task_bytes)}):
@@ -75,6 +75,11 @@ def test_twice_the_text_gives_twice_the_tasks(spark):
     assert shuffle_partitions(spark) == usual
 
 
+def test_tasks_are_never_so_many_that_their_pairs_outweigh_the_data(spark):
+    with session_options(spark, {TASK_BYTES: "1k"}):
+        assert tasks_for(spark, 1 << 30) == 1_024
+
+
 def test_a_repeat_across_a_factor_boundary_is_found():
     texts = ["a b c d", "c d e", "a b c d e f"]
     block = pa.table(

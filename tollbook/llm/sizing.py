@@ -9,12 +9,19 @@ from tollbook.session import session_options
 
 TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
+_LEAST_BYTES_PER_PAIR = 1_024
+
 
 def tasks_for(spark: SparkSession, size: int) -> int:
-    """How many tasks of the session's advisory size hold some bytes; at least one for each core."""
+    """How many tasks of the session's advisory size hold some bytes; at least one for each core.
+
+    A shuffle keeps an index entry for every pair of tasks. So that those never outweigh the data,
+    tasks are made larger where a pair would otherwise exchange less than a kilobyte.
+    """
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     needed = math.ceil(size / as_bytes(spark.conf.get(TASK_BYTES)))
-    return max(spark.sparkContext.defaultParallelism, needed)
+    worthwhile = math.isqrt(size // _LEAST_BYTES_PER_PAIR)
+    return max(spark.sparkContext.defaultParallelism, min(needed, worthwhile))
 
 
 def shuffling_into(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
