@@ -20,6 +20,7 @@ from tollbook.operators.cleaning import blanks_to_nulls
 from tollbook.operators.id_sets import IdSet
 from tollbook.operators.skew import fits_broadcast, lookup, measured
 from tollbook.schemas import POOL_RECORD
+from tollbook.sources.scratch import materialize
 
 _ID_BLOCK_BITS = 12
 
@@ -65,6 +66,20 @@ def near_unseen(records: DataFrame, seen: IdSet) -> DataFrame:
     return lookup(records.select("*", block), blocks, ["block"], "semi").drop("block")
 
 
+def subscribers_near(records: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """A part of the subscribers that has every row of the phones of a few records.
+
+    The last minutes of traffic name a small share of all phones. The rows of the others are dropped
+    as they are read, so the table is not shuffled, and what is left can mostly be broadcast.
+    """
+    if fits_broadcast(subscribers):
+        return subscribers
+    phones = measured(records.select(F.col("un").alias("phone")).dropna().distinct())
+    if not fits_broadcast(phones):
+        return subscribers
+    return materialize(lookup(subscribers, phones, ["phone"], "semi"), "subscribers")
+
+
 def phone_accounts(subscribers: DataFrame) -> DataFrame:
     """One `account` and `contract` per `phone`.
 

@@ -12,7 +12,7 @@ from tollbook.functions.records import is_empty_sms
 from tollbook.functions.times import at
 from tollbook.operators.archive import good_lines
 from tollbook.operators.id_sets import IdSet
-from tollbook.operators.ingest import billable_records, near_unseen, to_pool_rows
+from tollbook.operators.ingest import billable_records, near_unseen, subscribers_near, to_pool_rows
 from tollbook.operators.slices import read_lookback, slice_number
 from tollbook.plans.state import (
     POOL,
@@ -75,6 +75,7 @@ def ingest_within(
     billable, seen = billable_records(records, handlers), index.near(records)
     if as_of - work.moment(_LAST_INGEST) < lookback / 2:
         billable = near_unseen(billable, seen)
+        subscribers = subscribers_near(billable, subscribers)
     rows = work.append(POOL, to_pool_rows(billable, subscribers, seen), pool_partition())
     work.advance(_LAST_INGEST, as_of)
     per_slice = rows.groupBy(slice_number(as_of)).count()

@@ -12,7 +12,13 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollbook.operators.quotas import QUOTA_KEY, drawn_down, with_new_balances
+from tollbook.operators.quotas import (
+    QUOTA_KEY,
+    QUOTA_TERMS,
+    drawn_down,
+    upserted_quotas,
+    with_new_balances,
+)
 from tollbook.operators.skew import estimated_bytes, lookup, measured
 from tollbook.operators.validation import quota_faults
 from tollbook.sources.scratch import materialize, materialize_measured
@@ -31,6 +37,8 @@ _OF = " of "
 # The note of the stamp of the table whose unusable keys are stored.
 _EXAMINED = "examined_quotas"
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 class QuotaBook:
     """The quotas of a store, as one transaction sees and changes them."""
@@ -38,9 +46,9 @@ class QuotaBook:
     def __init__(self, work: Transaction) -> None:
         self._work = work
 
-    def rows(self) -> DataFrame:
-        """All quota rows with their present balances."""
-        return self._current(self._work.read(QUOTAS))
+    def rows(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """All quota rows with their present balances, or those that `narrow` keeps by their key."""
+        return self._current(self._work.read(QUOTAS), narrow)
 
     def rows_of(self, phones: DataFrame) -> DataFrame:
         """The quota rows of each `un` of a table with their present balances, stored apart."""
@@ -48,7 +56,7 @@ class QuotaBook:
             phones.select("un").dropna().distinct(), "payers", F.collect_set(self._bucket())
         )
         opened = self._work.read(QUOTAS, _opening(buckets))
-        return materialize(self._current(_among(opened, phones), phones), "quotas")
+        return materialize(self._current(opened, lambda rows: _among(rows, phones)), "quotas")
 
     def faults(self) -> DataFrame:
         """The keys that a message may draw on but that cannot be used."""
@@ -99,11 +107,32 @@ class QuotaBook:
         return stored
 
     def set_balances(self, balances: DataFrame) -> None:
-        """Give some usable keys, each named once, a new `balance`."""
-        work, keys = self._work, balances.select(*QUOTA_KEY)
-        changed = self._change(keys, lambda rows: with_new_balances(rows, balances))
-        if changed and work.has(QUOTA_DRAWS):
-            work.replace(QUOTA_DRAWS, lookup(work.read(QUOTA_DRAWS), keys, QUOTA_KEY, "anti"))
+        """Give some usable keys, each named once, a new `balance`, in 64 bits if one needs them."""
+        keys, balance = balances.select(*QUOTA_KEY), F.col("balance")
+        stored_type = self._work.read(QUOTAS).schema["balance"].dataType
+        if not balances.where(~balance.try_cast(stored_type).eqNullSafe(balance)).isEmpty():
+            widened = self.rows().withColumn("balance", balance.cast("bigint"))
+            self.replace(widened, same_faults=True)
+        if self._change(keys, lambda rows: with_new_balances(rows, balances)):
+            self._strike(QUOTA_DRAWS, keys)
+
+    def upsert(self, rows: DataFrame, mends: bool = True) -> None:
+        """Make one usable row for each of some keys all that the table has for it.
+
+        Args:
+            mends: Some of the keys may have been unusable so far.
+        """
+        work, keys, was_examined = self._work, rows.select(*QUOTA_KEY), self.is_examined()
+        upsert_by_bucket(work, QUOTAS, rows)
+        self._strike(QUOTA_DRAWS, keys)
+        if was_examined:
+            if mends:
+                self._strike(QUOTA_FAULTS, keys)
+            work.notes[_EXAMINED] = work.stamp(QUOTAS)
+
+    def _strike(self, table: str, keys: DataFrame) -> None:
+        if self._work.has(table):
+            self._work.replace(table, lookup(self._work.read(table), keys, QUOTA_KEY, "anti"))
 
     def _change(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> bool:
         """Rewrite the buckets that hold some keys, and tell whether there are any."""
@@ -112,25 +141,22 @@ class QuotaBook:
             self._write(change(self._work.read(QUOTAS, opened)), self._buckets(), opened)
         return bool(buckets)
 
-    def _current(self, rows: DataFrame, phones: DataFrame | None = None) -> DataFrame:
+    def _current(self, rows: DataFrame, narrow: Narrowing) -> DataFrame:
         if not self._work.has(QUOTA_DRAWS):
-            return rows
-        draws = self._work.read(QUOTA_DRAWS)
-        return drawn_down(rows, draws if phones is None else _among(draws, phones))
+            return narrow(rows)
+        return drawn_down(narrow(rows), narrow(self._work.read(QUOTA_DRAWS)))
 
     def _write(
         self, rows: DataFrame, buckets: int, only: PartitionFilter | None, same_faults: bool = True
     ) -> DataFrame:
-        stays_examined, bucket = same_faults and self.is_examined(), _bucket_among(buckets)
-        placed = (rows.repartition(bucket), bucket) if buckets > 1 else (rows, None)
-        stored = self._work.replace(QUOTAS, *placed, only)
+        stays_examined = same_faults and self.is_examined()
+        stored = self._work.replace(QUOTAS, *_dealt(rows, buckets), only)
         if stays_examined:
             self._work.notes[_EXAMINED] = self._work.stamp(QUOTAS)
         return stored
 
     def _buckets(self) -> int:
-        names = self._work.partitions(QUOTAS)
-        return max((int(name.partition(_OF)[2] or 1) for name in names), default=1)
+        return _bucket_count(self._work, QUOTAS)
 
     def _bucket(self) -> Column:
         return _bucket_among(self._buckets())
@@ -141,6 +167,20 @@ def current_quotas(store: Store) -> DataFrame:
     return QuotaBook(store.begin()).rows()
 
 
+def upsert_by_bucket(work: Transaction, table: str, rows: DataFrame) -> None:
+    """Put rows in the place of all that a stored table of quotas has for their keys.
+
+    Only the buckets of those keys are rewritten, unless the rows widen the type of all balances.
+    """
+    rows, count = rows.select(*QUOTA_KEY, *QUOTA_TERMS), _bucket_count(work, table)
+    if not work.has(table):
+        work.replace(table, rows)
+    elif buckets := rows.agg(F.collect_set(_bucket_among(count))).first()[0]:
+        stored = work.read(table)
+        only = _opening(buckets) if rows.unionByName(stored).dtypes == stored.dtypes else None
+        work.replace(table, *_dealt(upserted_quotas(work.read(table, only), rows), count), only)
+
+
 def _draws(movements: DataFrame) -> DataFrame:
     drawn = F.col("opening") - F.col("closing")
     return movements.where(drawn > 0).select(*QUOTA_KEY, drawn.alias("drawn"))
@@ -155,6 +195,16 @@ def _among(rows: DataFrame, phones: DataFrame) -> DataFrame:
     return lookup(rows, phones, ["un"], "semi")
 
 
+def _dealt(rows: DataFrame, count: int) -> tuple[DataFrame, Column | None]:
+    """Rows as they are written into so many buckets, and the partition of each."""
+    bucket = _bucket_among(count)
+    return (rows.repartition(bucket), bucket) if count > 1 else (rows, None)
+
+
+def _bucket_count(work: Transaction, table: str) -> int:
+    return max((int(name.partition(_OF)[2] or 1) for name in work.partitions(table)), default=1)
+
+
 def _bucket_among(count: int) -> Column:
     """The partition of `un`. That of a table in one piece has no name."""
     number = F.pmod(F.xxhash64("un"), F.lit(count))

@@ -1,16 +1,19 @@
 """Changing the stored quotas: drawing them down, topping them up and following their source."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollbook.operators.digests import changed_slots, in_slots, slot_digests
 from tollbook.operators.grants import granted_quotas, with_grant_fault
 from tollbook.operators.quotas import quota_changes, settle, upserted_quotas
 from tollbook.operators.rating import messages_of
 from tollbook.operators.validation import accepted_records, is_rejected
-from tollbook.plans.quota_book import QuotaBook
+from tollbook.plans.quota_book import QUOTAS, QuotaBook
 from tollbook.plans.state import HAS_BILLED, set_base_quotas
 from tollbook.session import run_together
-from tollbook.sources.scratch import materialize_measured
+from tollbook.sources.scratch import materialize, materialize_measured
 from tollbook.sources.store import Store, Transaction
 
 LAST_SETTLEMENT = "last_settlement"
@@ -19,6 +22,10 @@ APPLIED_GRANTS = "applied_grants"
 GRANT_QUARANTINE = "grant_quarantine"
 
 _CHANGES = ("added", "mended", "recoded")
+# The digests of the source as it was last taken in, and the note of the stamp of the stored quotas
+# that this gave.
+_SOURCE_DIGESTS = "quota_source_digests"
+_FOLLOWED = "followed_quotas"
 
 
 def write_back(pool: DataFrame, store: Store) -> DataFrame:
@@ -44,20 +51,27 @@ def refresh_quotas(quotas: DataFrame, store: Store) -> dict[str, int]:
 
 
 def refresh_within(work: Transaction, quotas: DataFrame) -> dict[str, int]:
-    """`refresh_quotas` as one step of a larger transaction. Without a change, nothing is stored."""
-    book = QuotaBook(work)
-    changes, counts = materialize_measured(
-        quota_changes(book.rows(), quotas),
-        "quota-changes",
-        F.array(*(F.count_if(F.col("change") == kind) for kind in _CHANGES)),
-    )
-    if any(counts):
-        run_together(
-            work.spark,
-            lambda: book.replace(upserted_quotas(book.rows(), changes)),
-            lambda: set_base_quotas(work, changes.where(F.col("change") != "recoded")),
+    """`refresh_quotas` as one step of a larger transaction.
+
+    The source is scanned for its digests, and only the phones in the slots that differ from last
+    time are compared with the store. If none does, the stored quotas are not even opened. Once
+    anything else has rewritten those, the next call compares them all.
+    """
+    # Taken first, so that a change of the source during the comparison shows next time.
+    book, digests = QuotaBook(work), materialize(slot_digests(quotas, "un"), "digests")
+    if work.notes.get(_FOLLOWED) == work.stamp(QUOTAS):
+        slots, differing = materialize_measured(
+            changed_slots(work.read(_SOURCE_DIGESTS), digests), "slots", F.count("*")
         )
-    return dict(zip(_CHANGES, counts))
+        if not differing:
+            return dict.fromkeys(_CHANGES, 0)
+        narrow = partial(in_slots, key="un", slots=slots)
+        counts = _take_in(work, quota_changes(book.rows(narrow), narrow(quotas)))
+    else:
+        counts = _take_in(work, quota_changes(book.rows(), quotas))
+    work.replace(_SOURCE_DIGESTS, digests)
+    work.notes[_FOLLOWED] = work.stamp(QUOTAS)
+    return counts
 
 
 def apply_grants(grants: DataFrame, store: Store) -> DataFrame:
@@ -84,3 +98,16 @@ def apply_grants(grants: DataFrame, store: Store) -> DataFrame:
         return granted
 
     return store.update(apply)
+
+
+def _take_in(work: Transaction, changes: DataFrame) -> dict[str, int]:
+    kinds = F.array(*(F.count_if(F.col("change") == kind) for kind in _CHANGES))
+    changes, numbers = materialize_measured(changes, "quota-changes", kinds)
+    counts = dict(zip(_CHANGES, numbers))
+    if any(numbers):
+        run_together(
+            work.spark,
+            lambda: QuotaBook(work).upsert(changes, mends=counts["mended"] > 0),
+            lambda: set_base_quotas(work, changes.where(F.col("change") != "recoded")),
+        )
+    return counts

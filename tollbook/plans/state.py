@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tollbook.functions.records import is_exported
 from tollbook.operators.id_sets import IdSet
-from tollbook.operators.quotas import QUOTA_KEY, QUOTA_TERMS, upserted_quotas
 from tollbook.plans.id_index import IdIndex
-from tollbook.plans.quota_book import QUOTAS, QuotaBook, current_quotas
+from tollbook.plans.quota_book import QUOTAS, QuotaBook, current_quotas, upsert_by_bucket
 from tollbook.session import run_together
 from tollbook.sources.scratch import materialize, materialize_measured
 from tollbook.sources.store import Store, Transaction
@@ -100,10 +99,7 @@ def add_to_pool(work: Transaction, rows: DataFrame, partition: Column | None = N
 
 def set_base_quotas(work: Transaction, rows: DataFrame) -> None:
     """Note that the operational table has these rows for their keys."""
-    rows = rows.select(*QUOTA_KEY, *QUOTA_TERMS)
-    if work.has(BASE_QUOTAS):
-        rows = upserted_quotas(work.read(BASE_QUOTAS), rows)
-    work.replace(BASE_QUOTAS, rows)
+    upsert_by_bucket(work, BASE_QUOTAS, rows)
 
 
 def store_table(work: Transaction, table: str, rows: DataFrame) -> DataFrame:

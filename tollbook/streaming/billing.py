@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tollbook.functions.records import is_empty_sms
 from tollbook.functions.times import HOUR, at, ceil_to, from_seconds, plus_seconds, to_seconds
 from tollbook.operators.id_sets import IdSet
-from tollbook.operators.ingest import billable_records, to_pool_rows, unseen
+from tollbook.operators.ingest import billable_records, subscribers_near, to_pool_rows, unseen
 from tollbook.plans.export import Export, publish_saved
 from tollbook.plans.ingest import backfill
 from tollbook.plans.purge import purge_within
@@ -149,7 +149,7 @@ class BillingStream:
         handlers, subscribers = self._source.read_all("resourcehandlers", "un_data")
         cycle = F.greatest(self._own_cycle(), at(_closed(work) + self._length))
         billable = billable_records(timely.withColumn("cycle_at", cycle), handlers)
-        return to_pool_rows(billable, subscribers, seen, ["cycle_at"])
+        return to_pool_rows(billable, subscribers_near(billable, subscribers), seen, ["cycle_at"])
 
     def _bill(self, work: Transaction, last_cycle: datetime) -> None:
         export = Export(work, self._output, self._settings, last_cycle)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollbook.functions.records import arrival_delay, is_timely
 from tollbook.functions.times import to_event_time
-from tollbook.operators.ingest import billable_records, to_pool_rows, unseen
+from tollbook.operators.ingest import billable_records, subscribers_near, to_pool_rows, unseen
 from tollbook.plans.id_index import IdIndex
 from tollbook.plans.state import add_to_pool, known_ids
 from tollbook.session import run_together
@@ -61,7 +61,8 @@ def start_ingest(
 
     Lateness is measured against each record's own arrival and not against a watermark, which one
     record from a clock that runs ahead would push past all the good ones. Handlers and subscribers
-    are read afresh for every portion. Of the pool it reads only its own blocks of the seen ids.
+    are read afresh for every portion, but only its own subscribers are shuffled. Of the pool it
+    reads only its own blocks of the seen ids.
 
     A record that is set aside gets its `reason`, its `delay_seconds`, and `missed` if nothing but
     its time kept it out of the pool.
@@ -78,7 +79,7 @@ def start_ingest(
         admitted, seen = billable_records(portion.where(timely), handlers), known_ids(work, portion)
 
         def admit() -> None:
-            add_to_pool(work, to_pool_rows(admitted, subscribers, seen))
+            add_to_pool(work, to_pool_rows(admitted, subscribers_near(admitted, subscribers), seen))
 
         def set_aside() -> None:
             untimely = portion.withColumn("reason", reason).where(F.isnotnull("reason"))
