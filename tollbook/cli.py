@@ -20,7 +20,7 @@ from tollbook.plans.adjustments import post_adjustments
 from tollbook.plans.ingest import PurgedPeriodError
 from tollbook.plans.landing import BilledStoreError
 from tollbook.plans.state import BILLED_LINES, POOL, QUARANTINE, QUOTAS, StoredTables, seed_state
-from tollbook.plans.writeback import BalanceConflictError, write_back_state
+from tollbook.plans.writeback import BalanceConflictError, compare_balances, write_back_state
 from tollbook.reports.itemised import store_statements
 from tollbook.reports.usage import store_daily_usage
 from tollbook.session import build_session
@@ -58,7 +58,7 @@ _OPTIONS = {
     },
     "history": {"help": "take the call records from the store of a history stream instead"},
     "state": {"required": True, "help": "the folder of the stored tables"},
-    "target": {"help": "the store of operational tables to update; copied from the source if new"},
+    "target": {"help": "the store of operational tables; a write-back makes it if it is new"},
     "merge": {"action": "store_true", "help": "keep both changes where a balance has two"},
     "shared_quotas": {"help": "a store of quotas that others refill; from the source if new"},
     "output": {"help": "the folder to write to"},
@@ -161,6 +161,13 @@ def _write_back(source: Source, state: Store, target: str, merge=False) -> str:
     return f"made {write_back_state(state, tables, merge).count()} changes"
 
 
+def _compare(state: Store, target: str, output: str) -> str:
+    """Write the balances that a write-back would move, and all its conflicts, to a new folder."""
+    compare_balances(state, Store(state.spark, target)).write.parquet(output)
+    counts = state.spark.read.parquet(output).groupBy("changed_by").count()
+    return f"written to {output}; balances changed by: {dict(sorted(counts.collect()))}"
+
+
 def _adjust(source: Source, state: Store) -> str:
     """Post the credits and debits that settle the published lines with the present source."""
     return f"posted {post_adjustments(source, state).count()} adjustments"
@@ -275,6 +282,7 @@ _COMMANDS: tuple[Callable[..., str], ...] = (
     _grants,
     _quotas,
     _write_back,
+    _compare,
     _adjust,
     _snapshot,
     _extract,

@@ -47,6 +47,31 @@ def usable_balances(quotas: DataFrame, name: str) -> DataFrame:
     return quota_keys(quotas).where("usable").select(*QUOTA_KEY, F.col("balance").alias(name))
 
 
+def compare_three_ways(agreed: DataFrame, held: DataFrame, found: DataFrame) -> DataFrame:
+    """The keys, usable in `held` and `found`, on which those two and `agreed` are not all equal.
+
+    Their balances are `ours`, `theirs` and `base`, which is null for a key that both have created.
+    `changed_by` is `ours`, `theirs` or `both`, or `neither` if both created it alike. `merged` is
+    their balance moved as ours has moved, and so simply theirs where there is no base.
+    """
+    base, ours, theirs = F.col("base"), F.col("ours"), F.col("theirs")
+    changed_by = (
+        F.when(theirs == base, "ours")
+        .when(ours == base, "theirs")
+        .when(base.isNull() & (ours == theirs), "neither")
+        .otherwise("both")
+    )
+    merged = carried_over(F.coalesce(base, ours), ours, onto=theirs)
+    return (
+        usable_balances(held, "ours")
+        .join(usable_balances(found, "theirs"), QUOTA_KEY)
+        .join(usable_balances(agreed, "base"), QUOTA_KEY, "left")
+        .where(~(base.eqNullSafe(ours) & base.eqNullSafe(theirs)))
+        .select(*QUOTA_KEY, *(side.cast("bigint") for side in (base, ours, theirs)))
+        .withColumns({"changed_by": changed_by, "merged": merged})
+    )
+
+
 def unusable_keys(quotas: DataFrame) -> DataFrame:
     """The keys whose rows contradict each other or lack a value."""
     return quota_keys(quotas).where(~F.col("usable")).select(*QUOTA_KEY)

@@ -15,7 +15,7 @@ from tollbook.functions.times import at
 from tollbook.operators.archive import LINE_KEY
 from tollbook.operators.grants import valid_grants, with_granted_balances
 from tollbook.operators.pool import pending
-from tollbook.operators.quotas import QUOTA_KEY
+from tollbook.operators.quotas import QUOTA_KEY, usable_balances
 from tollbook.operators.rating import backlog_lines, messages_of, rate_backlog, rate_segments
 from tollbook.operators.validation import accepted_records
 from tollbook.plans.adjustments import post_adjustments
@@ -24,10 +24,11 @@ from tollbook.plans.export import Export, export_backlog, preview_export, valida
 from tollbook.plans.ingest import backfill, ingest
 from tollbook.plans.landing import extract_slices, load_archive, take_snapshot
 from tollbook.plans.purge import purge
+from tollbook.plans.quota_book import current_quotas
 from tollbook.plans.quotas import apply_grants, write_back
 from tollbook.plans.shared_quotas import QUOTA_JOURNAL
 from tollbook.plans.state import FILES, LEDGER, POOL, QUOTAS, seed_state
-from tollbook.plans.writeback import write_back_state
+from tollbook.plans.writeback import compare_balances, write_back_state
 from tollbook.schemas import BILLED_RECORD
 from tollbook.settings import AS_OF, DEFAULTS, PERIOD_START, Settings
 from tollbook.sources.billing_files import fingerprint_files, publish_files, read_billing_files
@@ -205,6 +206,21 @@ def cycle_source_writeback(
     return changes.select("table_name", "id", *QUOTA_KEY, "action", *values)
 
 
+def writeback_after_refills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How an export's draws are merged into operational tables that took their grants meanwhile.
+
+    Each quota that moved has its `base`, what billing left of it as `ours`, what the grants made of
+    it as `theirs`, who it was `changed_by`, and the `balance` that the tables hold in the end.
+    """
+    source = ParquetSource(spark, data_dir)
+    (store, output), target = _billing_copy(source), _copy_of(source, POOL, QUOTAS)
+    export_backlog(store, output)
+    apply_grants(source.read("quota_grants"), target)
+    sides = materialize(compare_balances(store, target).drop("merged"), "sides")
+    write_back_state(store, target, merge=True)
+    return sides.join(usable_balances(current_quotas(target), "balance"), QUOTA_KEY)
+
+
 def billing_beside_refills(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, cycles: int = 3, hours: int = 6
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tollbook import codes
-from tollbook.operators.quotas import QUOTA_KEY, carried_over, usable_balances
+from tollbook.operators.quotas import QUOTA_KEY, carried_over, compare_three_ways
 from tollbook.operators.skew import lookup
 from tollbook.plans.quota_book import QuotaBook
 from tollbook.plans.state import (
@@ -64,8 +64,7 @@ def write_back_state(store: Store, target: Store, merge: bool = False) -> DataFr
     work, tables = store.begin(), target.begin()
     taken = tables.notes.setdefault(_TAKEN, {})
     with scratch_scope():
-        if work.notes.pop(_BEGUN, None) in taken.values():
-            _conclude(work)
+        _resume(work, tables)
         pool_changes, balance_changes = run_together(
             store.spark,
             partial(_pool_changes, work, tables.read(POOL)),
@@ -85,6 +84,17 @@ def write_back_state(store: Store, target: Store, merge: bool = False) -> DataFr
     return changes
 
 
+def compare_balances(store: Store, target: Store) -> DataFrame:
+    """What a write-back would now find for each quota that has moved, with nothing committed.
+
+    The rows are those of `compare_three_ways`, with the store as `ours`. A write-back names only
+    the first conflict; here they are all the rows whose `changed_by` is `both`.
+    """
+    work, tables = store.begin(), target.begin()
+    _resume(work, tables)
+    return _compared(work, QuotaBook(tables).rows())
+
+
 def apply_changes(changes: DataFrame, target: Store) -> None:
     """Apply changes to both tables or to neither. Applying them again does nothing."""
     with scratch_scope():
@@ -112,19 +122,15 @@ def _pool_changes(work: Transaction, before: DataFrame) -> DataFrame:
     return flagged.unionByName(purged).unionByName(inserted, allowMissingColumns=True)
 
 
-def _balance_changes(work: Transaction, before: DataFrame, merge: bool) -> DataFrame:
+def _compared(work: Transaction, before: DataFrame) -> DataFrame:
     held = QuotaBook(work).rows()
     agreed = work.read(BASE_QUOTAS) if work.has(BASE_QUOTAS) else held.limit(0)
-    base, ours, theirs = F.col("base"), F.col("ours"), F.col("theirs")
-    differing = work.replace(
-        _LAST_MERGE,
-        usable_balances(held, "ours")
-        .join(usable_balances(before, "theirs"), QUOTA_KEY)
-        .join(usable_balances(agreed, "base"), QUOTA_KEY, "left")
-        .where(~(base.eqNullSafe(ours) & base.eqNullSafe(theirs)))
-        .withColumn("merged", carried_over(F.coalesce(base, ours), ours, onto=theirs)),
-    )
-    clashes = differing.where(F.coalesce((ours != base) & (theirs != base), ours != theirs))
+    return compare_three_ways(agreed, held, before)
+
+
+def _balance_changes(work: Transaction, before: DataFrame, merge: bool) -> DataFrame:
+    differing, theirs = work.replace(_LAST_MERGE, _compared(work, before)), F.col("theirs")
+    clashes = differing.where(F.col("changed_by") == "both")
     if not merge and (clash := clashes.orderBy(*QUOTA_KEY).first()):
         raise BalanceConflictError(clash, clash.theirs, clash.base)
     return differing.where(F.col("merged") != theirs).select(
@@ -136,6 +142,12 @@ def _balance_changes(work: Transaction, before: DataFrame, merge: bool) -> DataF
     )
 
 
+def _resume(work: Transaction, tables: Transaction) -> None:
+    """Conclude a write-back that was stopped after the target had taken it."""
+    if work.notes.pop(_BEGUN, None) in tables.notes.get(_TAKEN, {}).values():
+        _conclude(work)
+
+
 def _conclude(work: Transaction) -> None:
     """Make the merged balances the base, and take what the target added to them into the store.
 
