@@ -6,7 +6,10 @@ import pytest
 from tests.llm.corpus import by_id, sample_rows, table, with_clashes
 from tollbook.llm import whitening
 from tollbook.llm.queries import read_table, whitened_components
-from tollbook.llm.whitening import whiten
+from tollbook.llm.whitening import (
+    exact_deviation,
+    whiten,
+)
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -101,3 +104,14 @@ def test_the_components_of_integer_vectors(spark):
     np.testing.assert_allclose(whitened, expected[:, :16], atol=1e-8)
     np.testing.assert_allclose(explained, np.tile(shares[:16], (len(vectors), 1)))
     assert error.min() == error.max() < 1e-10
+
+
+def test_deviations_are_exact_up_to_64_bits_and_null_beyond(spark):
+    # With eight vectors that add up to zero, the first two lie on either side of the limit.
+    halves = [379_625_062, 379_625_063, 1 << 29, 1 << 61]
+    rows = [([sign * entry, 0],) for entry in halves for sign in (1, -1)]
+    groups = spark.createDataFrame(rows, "vector array<long>").coalesce(1)
+    found = groups.select("vector", exact_deviation(groups, len(rows))).collect()
+    squares = [(len(rows) * vector[0]) ** 2 for vector, _ in found]
+    assert [row[1] for row in found] == [value if value < 1 << 63 else None for value in squares]
+    assert sum(row[1] is not None for row in found) == 2

@@ -176,27 +176,17 @@ def whitened_components(vectors: DataFrame, components: int = 16) -> DataFrame:
     """
     groups = whitening.group_vectors(vectors)
     model = whitening.fit_whitening(groups, components)
-    whitened = whitening.whiten_groups(groups, model)
-    n = F.lit(model.moments.weight).cast("bigint")
-    entries = groups.select(F.posexplode("vector")).groupBy("pos")
-    sums = [total for _, total in sorted(entries.agg(F.try_sum("col")).collect())]
-    gaps = F.zip_with(
-        "embedding",
-        F.lit(sums).cast("array<bigint>"),
-        lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total),
-    )
-    deviation = F.aggregate(
-        gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
-    )
-    measured = vectors.select("vec_id", "embedding", deviation.alias("deviation"))
+    n = model.moments.weight
+    measured = groups.withColumn("deviation", whitening.exact_deviation(groups, n))
+    whitened = whitening.whiten_groups(measured, model)
     explained = F.lit(model.explained.tolist()).cast("array<double>")
     return (
-        whitening.join_back(measured, whitened)
+        whitening.join_back(vectors.select("vec_id", "embedding"), whitened)
         .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
         .select(
             "vec_id",
             (F.col("place") + 1).alias("component"),
-            n.alias("n"),
+            F.lit(n).cast("bigint").alias("n"),
             "deviation",
             "whitened",
             F.get(explained, F.col("place")).alias("explained"),

@@ -23,6 +23,7 @@ from tollbook.sources.shipping import ship_library
 # Beyond this, the sums of squares could leave the range of a double.
 _LARGEST_ENTRY = 1e140
 _KEY = ("_key", "_other_key")
+_SURELY_HOT = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -85,12 +86,18 @@ def group_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
 
     Usable vectors are finite and have the commonest length, of equally common ones the greatest.
     """
-    vector, length = F.col("vector"), F.size("vector")
-    is_finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < _LARGEST_ENTRY)
-    finite = rows.select(F.col(column).alias("vector")).where(is_finite & (length > 0))
-    groups = materialize(finite.groupBy("vector").count(), "vectors")
+    entries, length = F.col(column).cast("array<double>"), F.col("length")
+    # Spark ranks NaN above all numbers, and a search that finds nothing but passes a null is null.
+    is_finite = (
+        ~F.array_contains(entries, float("inf"))
+        & (F.array_min(entries) > -_LARGEST_ENTRY)
+        & (F.array_max(entries) < _LARGEST_ENTRY)
+    )
+    # The others form one group. A filter would have a derived column worked out once for each test.
+    counted = rows.groupBy(F.when(is_finite, F.col(column)).alias("vector")).count()
+    groups = materialize(counted.withColumn("length", F.array_size("vector")), "vectors")
     usual = groups.agg(-F.mode(-length, deterministic=True)).first()[0]
-    return groups.where(length == F.lit(usual))
+    return groups.where(length == F.lit(usual)).drop("length")
 
 
 def moments_of(groups: DataFrame, column: str = "vector", by_count: bool = False) -> Moments:
@@ -131,9 +138,10 @@ def fit_whitening(
 
 
 def whiten_groups(groups: DataFrame, model: Whitening) -> DataFrame:
-    """The `count` and the `whitened` form of each group, stored under a 128-bit hash of its vector.
+    """The `whitened` form of each group, stored under a 128-bit hash in the place of its vector.
 
-    The groups need not be those of the fit; any of another length are left out.
+    The groups need not be those of the fit; any of another length are left out. Their `count` and
+    any further columns are kept.
     """
     spark, dimensions = groups.sparkSession, len(model.moments.mean)
     ship_library(spark)
@@ -147,15 +155,44 @@ def whiten_groups(groups: DataFrame, model: Whitening) -> DataFrame:
 
     vector = F.col("vector").cast("array<double>")
     fitting = groups.where(F.size(vector) == dimensions).withColumns(_hashes(vector, _KEY))
-    return materialize(fitting.select(*_KEY, "count", project(vector).alias("whitened")), "white")
+    return materialize(fitting.withColumn("whitened", project(vector)).drop("vector"), "white")
 
 
 def join_back(rows: DataFrame, whitened: DataFrame, column: str = "embedding") -> DataFrame:
-    """Add to each row what `whiten_groups` made of its vector, or null."""
+    """Add to each row all but the `count` that `whiten_groups` has for its vector, or nulls."""
     key = tuple(unused_name(rows, name) for name in _KEY)
-    keyed = rows.withColumns(_hashes(F.col(column).cast("array<double>"), key)).drop("whitened")
-    table = whitened.select(*_KEY, "whitened").toDF(*key, "whitened")
-    return lookup(keyed, table, key).drop(*key)
+    added = whitened.drop(*_KEY, "count").columns
+    keyed = rows.withColumns(_hashes(F.col(column).cast("array<double>"), key)).drop(*added)
+    table = whitened.withColumnsRenamed(dict(zip(_KEY, key)))
+    # The counts tell which vectors are hot, so the rows need not be read to find that out.
+    copies = F.array_repeat(F.lit(0), F.least("count", F.lit(_SURELY_HOT)).cast("int"))
+    like = table.select(*key, F.explode(copies))
+    return lookup(keyed, table.drop("count"), key, like=like).drop(*key)
+
+
+def exact_deviation(groups: DataFrame, weight: int) -> Column:
+    """For so many groups of integer vectors x with the sum S, the squared length of `weight` x - S.
+
+    That is their squared distance from the mean in whole numbers. It is null beyond 64 bits.
+    """
+    entries = groups.select(F.posexplode("vector")).groupBy("pos")
+    totals = [total for _, total in sorted(entries.agg(F.try_sum("col")).collect())]
+    if None in totals:
+        return F.lit(None).cast("bigint")
+    sums = np.array(totals, np.int64)
+
+    @F.arrow_udf("long")
+    def measure(vectors: pa.Array) -> pa.Array:
+        matrix = _matrix(vectors, len(sums)).astype(np.int64)
+        gaps = weight * matrix - sums
+        squares = (gaps * gaps).sum(axis=1)
+        # Integers wrap silently. Floats tell whether they can have, and the sign whether they did.
+        is_exact = (np.abs(float(weight) * matrix - sums) < 2.0**62).all(axis=1)
+        is_exact &= (np.square(gaps, dtype=float).sum(axis=1) < 1.5 * 2.0**63) & (squares >= 0)
+        return pa.array(squares, mask=~is_exact)
+
+    ship_library(groups.sparkSession)
+    return measure("vector")
 
 
 def identity_error(whitened: DataFrame, by_count: bool = False) -> float:
