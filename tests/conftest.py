@@ -4,10 +4,11 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.awkward import awkward_tables
 from tests.builders import AS_IF_LARGE, write_rows, write_tables
+from tests.comparing import physical_plan
 from tollbook.session import build_session, session_options
 from tollbook.sources.feed import read_feed
 from tollbook.sources.store import Store
@@ -30,6 +31,19 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Gathers the physical plan of each table that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def supplied() -> Path:
     """The folder that holds the sample tables at their three scales."""

@@ -8,6 +8,7 @@ from tests.comparing import physical_plan, tuples
 from tollbook.operators.running import Running, running
 from tollbook.operators.skew import Pieces, fits_broadcast, lookup, measured
 from tollbook.session import session_options
+from tollbook.sources.scratch import materialize
 
 ROWS = 12_000
 
@@ -97,3 +98,10 @@ def test_salted_lookup_keeps_columns_named_like_its_salt(spark, facts, as_if_lar
     salted = facts.withColumn("_SALT", F.lit("mine"))
     table = spark.range(-1, 9).select(F.col("id").alias("key"), F.lit("too").alias("_salt_"))
     assert tuples(lookup(salted, table, ["key"])) == tuples(salted.join(table, "key", "left"))
+
+
+def test_many_rows_in_a_small_file_are_not_broadcast(spark):
+    table = materialize(spark.range(600_000), "ids")
+    assert not fits_broadcast(table) and fits_broadcast(table.where("id < 1000"))
+    joined = lookup(spark.range(-5, 5), table, ["id"], "semi")
+    assert "Broadcast" not in physical_plan(joined) and joined.count() == 5

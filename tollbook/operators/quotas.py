@@ -1,4 +1,8 @@
-"""Message quotas: which keys can be used, and what rating leaves of their balances."""
+"""Message quotas: which keys can be used, and what rating leaves of their balances.
+
+Tables with a row per key are joined by merging. They compress so well that Spark would otherwise
+broadcast millions of keys.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,8 +68,8 @@ def compare_three_ways(agreed: DataFrame, held: DataFrame, found: DataFrame) ->
     merged = carried_over(F.coalesce(base, ours), ours, onto=theirs)
     return (
         usable_balances(held, "ours")
-        .join(usable_balances(found, "theirs"), QUOTA_KEY)
-        .join(usable_balances(agreed, "base"), QUOTA_KEY, "left")
+        .join(usable_balances(found, "theirs").hint("merge"), QUOTA_KEY)
+        .join(usable_balances(agreed, "base").hint("merge"), QUOTA_KEY, "left")
         .where(~(base.eqNullSafe(ours) & base.eqNullSafe(theirs)))
         .select(*QUOTA_KEY, *(side.cast("bigint") for side in (base, ours, theirs)))
         .withColumns({"changed_by": changed_by, "merged": merged})
@@ -110,7 +114,7 @@ def settle(quotas: DataFrame, messages: DataFrame) -> DataFrame:
 def movements(quotas: DataFrame, messages: DataFrame) -> DataFrame:
     """Each key that accepted messages draw on, once: its `opening`, `used` and `closing`."""
     openings = quotas.groupBy(*QUOTA_KEY).agg(F.max("balance").cast("bigint").alias("opening"))
-    drawn_on = openings.join(quota_usage(messages), QUOTA_KEY)
+    drawn_on = openings.join(quota_usage(messages).hint("merge"), QUOTA_KEY)
     return drawn_on.withColumn("closing", remaining(F.col("opening"), F.col("used")))
 
 

@@ -21,6 +21,7 @@ PIECE_ROWS = "spark.tollbook.pieceRows"
 
 # Bounds on what is ever collected, whatever the size of the input.
 MAX_CUTS = 8_000
+_MAX_BROADCAST_ROWS = 500_000
 _MAX_HOT_KEYS = 1_000
 _SAMPLES_PER_PIECE = 20
 
@@ -38,14 +39,21 @@ def estimated_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of a table is within the session's broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    """Whether a table is within the session's broadcast threshold, and has few enough rows.
+
+    Spark estimates from compressed files, where a row may take one byte of the hundred that it
+    takes in a broadcast. So the rows are counted, unless even a byte each leaves them few.
+    """
+    size = estimated_bytes(table)
+    if size > _broadcast_bytes(table.sparkSession):
+        return False
+    return size <= _MAX_BROADCAST_ROWS or table.count() <= _MAX_BROADCAST_ROWS
 
 
 def measured(table: DataFrame) -> DataFrame:
     """A table that is likely far smaller than estimated, written out if only that can show it."""
-    return table if fits_broadcast(table) else materialize(table, "measured")
+    surely_small = min(_broadcast_bytes(table.sparkSession), _MAX_BROADCAST_ROWS)
+    return table if estimated_bytes(table) <= surely_small else materialize(table, "measured")
 
 
 def lookup(
@@ -76,7 +84,10 @@ def lookup(
     while salt in {name.lower() for name in (*facts.columns, *table.columns)}:
         salt += "_"
     salting = _Salting(like, on, salt)
-    return salting.spread(facts).join(salting.replicate(table), salting.keys, how).drop(salt)
+    replicated = salting.replicate(table)
+    if _only_looks_small(table, on) or (how == "inner" and _only_looks_small(facts, on)):
+        replicated = replicated.hint("merge")
+    return salting.spread(facts).join(replicated, salting.keys, how).drop(salt)
 
 
 class RepeatedLookup:
@@ -206,6 +217,17 @@ def with_cuts_passed(
     return rows
 
 
+def _broadcast_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _only_looks_small(rows: DataFrame, on: Sequence[str]) -> bool:
+    """Whether Spark might broadcast a side of a join of its own accord, however many its rows."""
+    if estimated_bytes(rows) <= _MAX_BROADCAST_ROWS:
+        return False
+    return estimated_bytes(rows.select(*on)) <= _broadcast_bytes(rows.sparkSession)
+
+
 def _id_columns(rows: DataFrame) -> list[Column]:
     """The 64-bit integer columns, which are cheap to read and mostly tell rows apart."""
     names = [name.lower() for name in rows.columns]

@@ -218,7 +218,7 @@ def writeback_after_refills(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_grants(source.read("quota_grants"), target)
     sides = materialize(compare_balances(store, target).drop("merged"), "sides")
     write_back_state(store, target, merge=True)
-    return sides.join(usable_balances(current_quotas(target), "balance"), QUOTA_KEY)
+    return sides.join(usable_balances(current_quotas(target), "balance").hint("merge"), QUOTA_KEY)
 
 
 def billing_beside_refills(

@@ -102,7 +102,10 @@ def apply_changes(changes: DataFrame, target: Store) -> None:
 
 
 def _pool_changes(work: Transaction, before: DataFrame) -> DataFrame:
-    """Only ids and flags are compared; whole rows are fetched for the inserts alone."""
+    """Only ids and flags are compared; whole rows are fetched for the inserts alone.
+
+    The changes can be as many as the rows of the pool, so their ids are never broadcast.
+    """
     pool, old, new = work.read(POOL), F.col("old_value"), F.col("new_value")
     flags = before.select("id", F.col("exp").alias("old_value")).join(
         pool.select("id", F.col("exp").alias("new_value")), "id", "full"
@@ -117,7 +120,8 @@ def _pool_changes(work: Transaction, before: DataFrame) -> DataFrame:
     missing, surplus, flagged = (
         differing.where(F.col("action") == name) for name in ("insert", "delete", "update")
     )
-    inserted = pool.select("id", F.struct(*POOL_RECORD).alias("row")).join(missing, "id")
+    rows = pool.select("id", F.struct(*POOL_RECORD).alias("row"))
+    inserted = rows.join(missing.hint("merge"), "id")
     purged = ever_known_ids(work, surplus).members(surplus)
     return flagged.unionByName(purged).unionByName(inserted, allowMissingColumns=True)
 
@@ -169,8 +173,8 @@ def _apply(changes: DataFrame, tables: Transaction) -> None:
 
 def _update_pool(tables: Transaction, changes: DataFrame) -> None:
     """Rewrite the days, and the queue, in which a row changes, and append the new rows."""
-    pool, is_insert = tables.read(POOL), F.col("action") == "insert"
-    edits = changes.where(~is_insert).select("id", "action", "new_value")
+    pool, is_insert = tables.read(POOL).hint("merge"), F.col("action") == "insert"
+    edits = changes.where(~is_insert).select("id", "action", "new_value").hint("merge")
     edited = pool.join(edits, "id").where(~F.col("exp").eqNullSafe(F.col("new_value")))
     places = tuple(edited.agg(F.collect_set(pool_partition())).first()[0])
 
