@@ -72,17 +72,37 @@ def test_only_a_language_with_too_many_grams_learns_from_a_sample(spark, caplog)
     small = labelled(chance, 40)
     docs = table(spark, small + [(None, text, "zh") for text in large], LAYOUT)
     bounded = train_identifier(docs, max_grams=5_000)
-    grams = {lang: len(model.shares[-1].hashes) for lang, model in bounded.models.items()}
-    assert 2_000 < sum(grams.values()) <= 5_000 and "learn from a sample" in caplog.text
+    longest = bounded.models.entries.where(f"slot = {ORDER}")
+    grams = dict(longest.groupBy("lang").count().collect())
+    assert grams["zh"] == len({gram for text in large for gram in grams_of(text)}) > 5_000
+    assert "learn from a sample" not in caplog.text
     for lang in SYLLABLES:
         texts = [text for _, text, label in small if label == lang]
         assert grams[lang] == len({gram for text in texts for gram in grams_of(text)})
     judged = identify_languages(docs, bounded).collect()
     assert all(row.lang_pred == row.lang and not row.rejected for row in judged)
     history = grams_of("kato")[-2] >> 16 << 16
-    for model in [*bounded.models.values(), train_identifier(docs, max_grams=1).models["zh"]]:
-        total = model.probabilities(history | np.arange(1 << 16, dtype=np.uint64)).sum()
-        assert total == pytest.approx(1, abs=1e-5)
+    following = spark.range(int(history), int(history) + (1 << 16)).toDF("gram")
+    for models in (bounded.models, train_identifier(docs, max_grams=1).models):
+        bits = np.array(models.costs(following).toArrow()["bits"].to_pylist())
+        assert np.exp2(-bits).sum(axis=0) == pytest.approx([1, 1, 1], abs=1e-5)
+
+
+def test_models_too_large_to_broadcast_judge_alike(spark, identifier, as_if_large):
+    stored = train_identifier(table(spark, labelled(random.Random(1), 300), LAYOUT), max_grams=100)
+    for lang in SYLLABLES:
+        assert stored.calibrations[lang] == pytest.approx(tuple(identifier.calibrations[lang]))
+    texts = [text for _, text, _ in labelled(random.Random(8), 20)]
+    texts += [None, "", "12 ?", "mi", "mi", "한국어 말 " * 30]
+    docs = with_clashes(table(spark, enumerate(texts)), "score", "_costs", "digest", "bits")
+    found, expected = (by_id(identify_languages(docs, each)) for each in (stored, identifier))
+    assert found.keys() == expected.keys()
+    for doc_id, row in expected.items():
+        close = {name: pytest.approx(row[name]) for name in ("score", "cross_entropy")}
+        assert found[doc_id].asDict() == row.asDict() | close
+    kept = drop_rejected(docs, stored)
+    assert kept.schema == docs.schema
+    assert kept.count() == sum(not row.rejected for row in expected.values())
 
 
 def test_copies_of_one_text_teach_each_of_over_a_thousand_languages(spark):

@@ -87,26 +87,33 @@ def estimate_models(counts: DataFrame) -> dict[str, CharacterModel]:
 
     Nothing is pruned, so the models have up to four entries for each of those grams.
     """
+    grams = discounted_shares(counts).toArrow().to_pandas(strings_to_categorical=True)
+    return {lang: _model(grams[grams["lang"] == lang]) for lang in sorted(grams["lang"].unique())}
+
+
+def discounted_shares(counts: DataFrame) -> DataFrame:
+    """For each `lang` and `order`, the `share` that each `end` of a gram has after its history."""
     endings = [
         F.struct(
-            F.lit(order).alias("order"), _end(order).alias("end"), _end(order + 1).alias("wider")
+            F.lit(order).alias("order"),
+            gram_end(order).alias("end"),
+            gram_end(order + 1).alias("wider"),
         )
         for order in range(1, ORDER + 1)
     ]
     weight = F.when(F.col("order") == ORDER, F.col("uses")).otherwise(F.col("continuations"))
     history = Window.partitionBy("lang", "order", F.shiftrightunsigned("end", SYMBOL_BITS))
-    kept = (
+    return (
         counts.select("lang", "count", F.inline(F.array(*endings)))
         .groupBy("lang", "order", "end")
         .agg(F.sum("count").alias("uses"), F.count_distinct("wider").alias("continuations"))
         .withColumn("share", (weight - DISCOUNT) / F.sum(weight).over(history))
         .select("lang", F.col("order").cast("tinyint"), "end", "share")
     )
-    grams = kept.toArrow().to_pandas(strings_to_categorical=True)
-    return {lang: _model(grams[grams["lang"] == lang]) for lang in sorted(grams["lang"].unique())}
 
 
-def _end(order: int) -> Column:
+def gram_end(order: int) -> Column:
+    """So many of the last symbols of `gram`."""
     gram = F.col("gram")
     return gram if order >= ORDER else gram.bitwiseAND((1 << SYMBOL_BITS * order) - 1)
 
