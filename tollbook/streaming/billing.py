@@ -128,9 +128,9 @@ class BillingStream:
             # A message without segments leaves no line by which it could be recognised.
             timely = portion.where(self._is_timely() & ~(is_forgotten & is_empty_sms()))
             seen = (ever_known_ids if forgotten else known_ids)(work, timely)
-            add_to_pool(work, self._admit(timely, seen, work), F.lit(_WAITING))
+            admitted = add_to_pool(work, self._admit(timely, seen, work), _partition_by(last))
             if last > _closed(work):
-                self._bill(work, last)
+                self._bill(work, last, admitted)
             else:
                 work.commit()
 
@@ -151,13 +151,16 @@ class BillingStream:
         billable = billable_records(timely.withColumn("cycle_at", cycle), handlers)
         return to_pool_rows(billable, subscribers_near(billable, subscribers), seen, ["cycle_at"])
 
-    def _bill(self, work: Transaction, last_cycle: datetime) -> None:
+    def _bill(
+        self, work: Transaction, last_cycle: datetime, admitted: DataFrame | None = None
+    ) -> None:
+        """Bill what has fallen due. Of the rows just `admitted`, the due ones are in the queue."""
         export = Export(work, self._output, self._settings, last_cycle)
         if self._settings.follow_quotas:
             refresh_within(work, self._source.read(QUOTAS))
-        waiting, is_due = work.read(POOL, _is_waiting), F.col("cycle_at") <= at(last_cycle)
-        placed = work.replace(POOL, waiting, F.when(is_due, QUEUE).otherwise(_WAITING), _is_waiting)
-        due = placed.where(is_due)
+        waiting = work.read(POOL, _is_waiting)
+        placed = work.replace(POOL, waiting, _partition_by(last_cycle), _is_waiting)
+        due = (placed if admitted is None else placed.union(admitted)).where(_is_due(last_cycle))
         if not Queue(work, QuotaBook(work), self._settings).judges_again and due.isEmpty():
             manifest = work.read(FILES).limit(0)
         else:
@@ -198,5 +201,13 @@ def _closed(work: Transaction) -> datetime:
     return max(work.moment(_CLOSED), _NEVER)
 
 
+def _is_due(last_cycle: datetime) -> Column:
+    return F.col("cycle_at") <= at(last_cycle)
+
+
+def _partition_by(last_cycle: datetime) -> Column:
+    return F.when(_is_due(last_cycle), QUEUE).otherwise(_WAITING)
+
+
 def _is_waiting(partition: str) -> bool:
     return partition == _WAITING
