@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tollbook.functions.records import is_empty_sms
 from tollbook.functions.times import HOUR, at, ceil_to, from_seconds, plus_seconds, to_seconds
-from tollbook.operators.id_sets import IdSet
+from tollbook.operators.id_sets import IdSet, word_of_id
 from tollbook.operators.ingest import billable_records, subscribers_near, to_pool_rows, unseen
 from tollbook.plans.export import Export, publish_saved
 from tollbook.plans.ingest import backfill
@@ -30,7 +30,7 @@ from tollbook.plans.state import (
     known_ids,
 )
 from tollbook.settings import DEFAULTS, Settings
-from tollbook.sources.scratch import scratch_scope
+from tollbook.sources.scratch import materialize, scratch_scope
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
 from tollbook.streaming.cycle_log import log_cycles
@@ -123,11 +123,12 @@ class BillingStream:
             open_cycle = self._cycle_of(F.max("loaded_at"))
             before_open = plus_seconds(open_cycle, -self._settings.cycle_seconds)
             is_forgotten = self._is_timely() & (F.col("starttime") < at(work.moment(PURGED_BEFORE)))
-            passed, forgotten = portion.agg(before_open, F.count_if(is_forgotten)).first()
-            last = self._last_cycle_by(min(passed or _NEVER, until))
             # A message without segments leaves no line by which it could be recognised.
-            timely = portion.where(self._is_timely() & ~(is_forgotten & is_empty_sms()))
-            seen = (ever_known_ids if forgotten else known_ids)(work, timely)
+            is_wanted = self._is_timely() & ~(is_forgotten & is_empty_sms())
+            timely, outline = portion.where(is_wanted), _outline(portion, is_wanted, is_forgotten)
+            passed, forgotten = outline.agg(before_open, F.sum("forgotten")).first()
+            last = self._last_cycle_by(min(passed or _NEVER, until))
+            seen = ever_known_ids(work, timely) if forgotten else known_ids(work, outline)
             admitted = add_to_pool(work, self._admit(timely, seen, work), _partition_by(last))
             if last > _closed(work):
                 self._bill(work, last, admitted)
@@ -197,6 +198,19 @@ def backfill_stream(
     return backfill(source, store, first, last, stage)
 
 
+def _outline(portion: DataFrame, is_wanted: Column, is_forgotten: Column) -> DataFrame:
+    """For each word of the id index, a wanted `id`, the last arrival and the `forgotten` records.
+
+    Any pass over a portion reads all its columns, logs included, so one pass gathers all three.
+    """
+    words = portion.groupBy(word_of_id().alias("word")).agg(
+        F.min(F.when(is_wanted, F.col("id"))).alias("id"),
+        F.max("loaded_at").alias("loaded_at"),
+        F.count_if(is_forgotten).alias("forgotten"),
+    )
+    return materialize(words.drop("word"), "outline")
+
+
 def _closed(work: Transaction) -> datetime:
     return max(work.moment(_CLOSED), _NEVER)
 
