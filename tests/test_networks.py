@@ -9,6 +9,8 @@ import pytest
 from tests.builders import frame, read_rows, record, write_tables
 from tests.comparing import stated_rows, tuples
 from tollbook.fraud import networks, queries
+from tollbook.operators.graph import page_rank
+from tollbook.session import session_options
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -134,6 +136,17 @@ def test_influence(spark, folder):
     assert callers == Counter(called for _, called in weights)
 
 
+def test_scores_are_not_broadcast_if_all_iterations_together_are_too_large(spark, written_plans):
+    nodes = spark.range(10_000).toDF("node")
+    ring = nodes.selectExpr("node AS src", "(node + 1) % 10000 AS dst", "1 AS weight")
+    # The scores of one iteration fit this.
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "150000"}):
+        scores = page_rank(nodes, ring, iterations=5, damping=0.85).collect()
+    assert [row.score for row in scores] == pytest.approx([1e-4] * 10_000)
+    iterations = [plan for plan in written_plans if "received#" in plan]
+    assert len(iterations) == 5 and not any("Broadcast" in plan for plan in iterations)
+
+
 def test_communities(spark, folder):
     phones, weights = dials(folder)
     neighbours, labels = ties(weights), {phone: phone for phone in phones}

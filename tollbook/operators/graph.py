@@ -154,7 +154,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     shares = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))), "shares")
     received = nodes.select(F.col("node").alias("src"), F.lit(0.0).alias("received"))
     base = 1 / size
-    with RepeatedLookup(shares, ["src"]) as outgoing:
+    with RepeatedLookup(shares, ["src"], iterations) as outgoing:
         for _ in range(iterations):
             passed = (
                 outgoing.join(received)
@@ -181,7 +181,7 @@ def propagate_labels(nodes: DataFrame, edges: DataFrame, iterations: int) -> Dat
     )
     votes = materialize(ties.union(own_votes), "votes")
     labels = nodes.select(F.col("node").alias("src"), F.col("node").alias("label"))
-    with RepeatedLookup(votes, ["src"]) as voters:
+    with RepeatedLookup(votes, ["src"], iterations) as voters:
         for _ in range(iterations):
             winners = (
                 voters.join(labels)

@@ -27,6 +27,7 @@ _SAMPLES_PER_PIECE = 20
 
 _DEFAULT_PIECE_ROWS = 20_000
 _PIECES_PER_PARTITION = 4
+_CACHED_PARTITION_BYTES = 8 << 20
 _KEY_HASH = "_key_hash"
 _SALT = "_salt"
 _SEED = 7
@@ -38,14 +39,17 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
     """Whether a table is within the session's broadcast threshold, and has few enough rows.
 
     Spark estimates from compressed files, where a row may take one byte of the hundred that it
     takes in a broadcast. So the rows are counted, unless even a byte each leaves them few.
+
+    Args:
+        times: How many such tables are to be broadcast. They must be within the threshold together.
     """
     size = estimated_bytes(table)
-    if size > _broadcast_bytes(table.sparkSession):
+    if size * times > _broadcast_bytes(table.sparkSession):
         return False
     return size <= _MAX_BROADCAST_ROWS or table.count() <= _MAX_BROADCAST_ROWS
 
@@ -95,11 +99,20 @@ class RepeatedLookup:
 
     If the tables are too large to broadcast, the facts are salted, shuffled and sorted once and
     kept in the cache until the `with` block ends.
+
+    Args:
+        joins: How many tables of about one size will come. Each broadcast passes through the
+            submitting process, so it is their sum that has to be small.
     """
 
-    def __init__(self, facts: DataFrame, on: Sequence[str]) -> None:
+    def __init__(self, facts: DataFrame, on: Sequence[str], joins: int = 1) -> None:
         self._facts = facts
         self._on = list(on)
+        self._joins = joins
+        spark = facts.sparkSession
+        needed = estimated_bytes(facts) // _CACHED_PARTITION_BYTES
+        cores = spark.sparkContext.defaultParallelism
+        self._partitions = min(shuffle_partitions(spark), max(cores, needed))
         self._salting: _Salting | None = None
         self._placed: DataFrame | None = None
 
@@ -112,17 +125,19 @@ class RepeatedLookup:
 
     def join(self, table: DataFrame) -> DataFrame:
         """Join the facts to a table."""
-        if fits_broadcast(table):
+        if fits_broadcast(table, self._joins):
             return self._facts.join(F.broadcast(table), self._on)
         if self._salting is None:
             self._salting = _Salting(self._facts, self._on)
             self._placed = (
                 self._salting.spread(self._facts)
-                .repartition(shuffle_partitions(table.sparkSession), *self._salting.keys)
+                .repartition(self._partitions, *self._salting.keys)
                 .sortWithinPartitions(*self._salting.keys)
                 .persist()
             )
-        return self._placed.join(self._salting.replicate(table), self._salting.keys).drop(_SALT)
+        keys = self._salting.keys
+        alongside = self._salting.replicate(table).repartition(self._partitions, *keys)
+        return self._placed.join(alongside.hint("merge"), keys).drop(_SALT)
 
 
 class _Salting:
