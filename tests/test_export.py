@@ -1,5 +1,6 @@
 """The bytes of billing files, and what survives a stop at each step of an export."""
 
+import re
 from collections import Counter
 from hashlib import sha256
 from pathlib import Path
@@ -25,6 +26,7 @@ from tollbook.plans.state import (
     add_to_pool,
     seed_state,
 )
+from tollbook.session import session_options
 from tollbook.settings import Settings
 from tollbook.sources.billing_files import fingerprint_files, read_billing_files
 from tollbook.sources.location import Location
@@ -56,6 +58,21 @@ def test_many_files_from_a_large_backlog(spark, awkward, store, output, as_if_la
     assert [path.name for path in Path(output).iterdir() if path.is_dir()] == ["copy"]
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_whole_records_are_sorted_into_batches_only_if_ids_repeat(
+    spark, seed, store, output, written_plans, copies
+):
+    ids = [37 * number for number in range(-500, 2_500)] * copies
+    pool = [(staged if id % 3 else message)(id, sid=sha256(b"%d" % id).hexdigest()) for id in ids]
+    seed(pool)
+    # The ranges of the batches fit this, and the records do not.
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
+        export_backlog(store, output, Settings(records_per_file=701))
+    assert published(output) == Books([]).export(pool, 701)
+    numbering = "\n".join(plan for plan in written_plans if "place#" in plan)
+    assert bool(re.search(r"Exchange\nInput .*\bsid#", numbering)) == (copies > 1)
+
+
 def test_batch_by_batch_equals_all_at_once(spark, awkward, store, output):
     seed_state(store, ParquetSource(spark, awkward), POOL, QUOTAS)
     while export_backlog(store, output, Settings(records_per_file=120), one_batch=True).records:

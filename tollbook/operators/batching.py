@@ -9,6 +9,9 @@ from tollbook.functions.lines import file_name
 from tollbook.functions.records import line_count
 from tollbook.operators.running import Running, running
 
+# A block of ids has room for so many batches, which bounds the spans that a record is tried on.
+_BATCHES_PER_BLOCK = 8
+
 
 def with_place(rows: DataFrame, by: Sequence[str] = (), like: DataFrame | None = None) -> DataFrame:
     """Add each row's `place` in id order, counted from 1.
@@ -43,13 +46,51 @@ def with_batch_number(numbered: DataFrame, records_per_file: Column | int) -> Da
     return numbered.withColumn("batch_no", number)
 
 
+def batch_spans(records: DataFrame, records_per_file: int, by: Sequence[str] = ()) -> DataFrame:
+    """The `min_id` and `max_id` that each batch has in each `block` of ids.
+
+    A span is `ambiguous` if a key in it is null or repeated, and so may not tell a record's batch.
+    """
+    id = F.col("id")
+    measures = {"place": Running(F.sum, F.lit(1)), "previous": Running(F.max, id, before=True)}
+    ambiguous = id.eqNullSafe(F.col("previous"))
+    for name in by:
+        ambiguous |= F.isnull(name)
+    return (
+        with_batch_number(running(records.select(*by, id), by, ["id"], measures), records_per_file)
+        .groupBy(*by, _block(records_per_file), "batch_no")
+        .agg(
+            F.min(id).alias("min_id"),
+            F.max(id).alias("max_id"),
+            F.bool_or(ambiguous).alias("ambiguous"),
+        )
+        .select("*", batch_key(by))
+    )
+
+
+def with_batch_of_span(
+    records: DataFrame, spans: DataFrame, records_per_file: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Add `batch_no` and `batch` from the records' spans, which must be few and not ambiguous."""
+    return (
+        records.select("*", _block(records_per_file))
+        .join(F.broadcast(spans), [*by, "block"])
+        .where(F.col("id").between(F.col("min_id"), F.col("max_id")))
+        .select(*records.columns, "batch_no", "batch")
+    )
+
+
 def batch_manifest(
     numbered: DataFrame, records_per_file: Column | int, by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per batch: its range of ids, its records and lines, and the name of its file."""
+    return manifest_of(with_batch_number(numbered, records_per_file), by)
+
+
+def manifest_of(batched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`batch_manifest` for records that have their `batch_no` and `lines`."""
     return (
-        with_batch_number(numbered, records_per_file)
-        .groupBy(*by, "batch_no")
+        batched.groupBy(*by, "batch_no")
         .agg(
             F.min("id").alias("min_id"),
             F.max("id").alias("max_id"),
@@ -76,3 +117,8 @@ def ledger_entries(batched: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumn("first_line_no", F.when(F.col("lines") > 0, first_line))
         .join(last_tags, "id", "left")
     )
+
+
+def _block(records_per_file: int) -> Column:
+    bits = min((_BATCHES_PER_BLOCK * records_per_file).bit_length() - 1, 63)
+    return F.shiftright("id", bits).alias("block")

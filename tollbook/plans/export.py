@@ -13,9 +13,11 @@ from tollbook.functions.records import is_exported, line_count
 from tollbook.functions.times import at
 from tollbook.operators.batching import (
     batch_key,
-    batch_manifest,
+    batch_spans,
     ledger_entries,
+    manifest_of,
     with_batch_number,
+    with_batch_of_span,
     with_place,
 )
 from tollbook.operators.pool import pending
@@ -27,7 +29,7 @@ from tollbook.operators.rating import (
     to_billing_lines,
     with_balances,
 )
-from tollbook.operators.skew import lookup
+from tollbook.operators.skew import fits_broadcast, lookup
 from tollbook.operators.validation import accepted_records, is_rejected, refuse_rejects, with_reason
 from tollbook.plans.queue import Queue
 from tollbook.plans.quota_book import QuotaBook
@@ -42,7 +44,7 @@ from tollbook.sources.billing_files import (
     stage_files,
 )
 from tollbook.sources.location import Location
-from tollbook.sources.scratch import materialize
+from tollbook.sources.scratch import materialize, materialize_measured
 from tollbook.sources.store import Store, Transaction
 from tollbook.sources.tables import Source
 
@@ -137,7 +139,7 @@ class Export:
         try:
             batched, quotas, _ = run_together(
                 work.spark,
-                lambda: _in_batches(records, self._settings.records_per_file, by),
+                lambda: _batched_in_place(records, self._settings.records_per_file, by),
                 lambda: book.rows_of(payers_of(records)),
                 lambda: queue.quarantine(rewritten),
             )
@@ -181,7 +183,7 @@ class Export:
             return lines
 
         def write_manifest() -> tuple[DataFrame, dict[str, int]]:
-            batches, totals = _observed_manifest(batched, size, by)
+            batches, totals = _observed_manifest(batched, by)
             return work.append(FILES, batches.withColumns(self._labels)), totals.get
 
         lines, (manifest, totals) = run_together(work.spark, write_lines, write_manifest)
@@ -223,7 +225,7 @@ def preview_export(source: Source, output: str, settings: Settings = DEFAULTS) -
     pool, quotas = source.read_all(POOL, QUOTAS)
     size, folder = settings.records_per_file, Location(source.spark, output)
     batched = _in_batches(accepted_records(pool, quotas), size, like=pending(pool))
-    batches, totals = _observed_manifest(batched, size)
+    batches, totals = _observed_manifest(batched)
     manifest, staging = materialize(batches, "manifest"), new_staging_folder(folder)
     try:
         stage_files(_lines(batched, quotas), totals.get["files"], staging.location)
@@ -249,27 +251,36 @@ def validate_backlog(source: Source, store: Store, settings: Settings = DEFAULTS
     return checked
 
 
+def _batched_in_place(records: DataFrame, size: int, by: Sequence[str]) -> DataFrame:
+    """`_in_batches` for stored records. If they are many, only their ids are sorted."""
+    if not fits_broadcast(records):
+        spans, ambiguous = materialize_measured(
+            batch_spans(records, size, by), "spans", F.count_if("ambiguous")
+        )
+        if not ambiguous and fits_broadcast(spans):
+            return with_batch_of_span(records, spans, size, by)
+    return _in_batches(records, size, by)
+
+
 def _in_batches(
     records: DataFrame, size: int, by: Sequence[str] = (), like: DataFrame | None = None
 ) -> DataFrame:
-    """The records with their `place` and `batch`, stored so that they are sorted only once."""
+    """The records with their `batch_no` and `batch`, stored so that they are sorted only once."""
     numbered = with_batch_number(with_place(records, by, like), size)
-    return materialize(numbered.select("*", batch_key(by)).drop("batch_no"), "batches")
+    return materialize(numbered.select("*", batch_key(by)).drop("place"), "batches")
 
 
 def _lines(batched: DataFrame, quotas: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    records = batched.drop("place")
+    records = batched.drop("batch_no")
     messages = messages_of(records)
     balanced = with_balances(messages, quotas, [*by, "id"])
     return to_billing_lines(records, rate_segments(balanced, like=messages))
 
 
-def _observed_manifest(
-    batched: DataFrame, size: int, by: Sequence[str] = ()
-) -> tuple[DataFrame, Observation]:
+def _observed_manifest(batched: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, Observation]:
     """The manifest, and its `files`, `empty` files, `records` and `lines` once it is written."""
     totals = Observation()
-    manifest = batch_manifest(batched.withColumn("lines", line_count()), size, by).observe(
+    manifest = manifest_of(batched.withColumn("lines", line_count()), by).observe(
         totals,
         F.count("*").alias("files"),
         F.count_if(F.col("lines") == 0).alias("empty"),
