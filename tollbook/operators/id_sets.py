@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollbook.operators.skew import fits_broadcast
+from tollbook.sources.scratch import materialize
 
 _WORD_BITS = 6
 _IDS_PER_WORD = 1 << _WORD_BITS
@@ -33,6 +34,10 @@ class IdSet:
         left = F.bit_or("bits").bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or("gone"))))
         return IdSet(both.groupBy("word").agg(left.alias("bits")).where(F.col("bits") != 0))
 
+    def stored(self) -> "IdSet":
+        """The same set written out, so that it is computed once and its true size is known."""
+        return IdSet(materialize(self._distinct_words(), "ids"))
+
     def ids(self) -> DataFrame:
         """A row with the `id` of each member."""
         place = F.explode(F.sequence(F.lit(0), F.lit(_IDS_PER_WORD - 1)))
@@ -50,6 +55,20 @@ class IdSet:
         """The records whose `id` is not in the set."""
         return self._join(records, "anti")
 
+    def marked(self, records: DataFrame, name: str) -> DataFrame:
+        """All records, with a column that tells whether their `id` is in the set."""
+        words = self._distinct_words()
+        if fits_broadcast(self.words):
+            joined = records.join(F.broadcast(words), word_of_id() == words["word"], "left")
+            is_member = words["bits"].bitwiseAND(_bit()) != 0
+        else:
+            members = IdSet(words).ids().withColumn(name, F.lit(True))
+            joined, is_member = records.join(members.hint("merge"), "id", "left"), F.col(name)
+        return joined.select(*records.columns, is_member.eqNullSafe(True).alias(name))
+
+    def _distinct_words(self) -> DataFrame:
+        return self.words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+
     def _join(self, records: DataFrame, how: str) -> DataFrame:
         if fits_broadcast(self.words):
             words = F.broadcast(self.words)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tollbook import codes
+from tollbook.operators.id_sets import IdSet
 from tollbook.operators.quotas import QUOTA_KEY, carried_over, compare_three_ways
 from tollbook.operators.skew import lookup
 from tollbook.plans.quota_book import QuotaBook
@@ -96,7 +97,7 @@ def compare_balances(store: Store, target: Store) -> DataFrame:
 
 
 def apply_changes(changes: DataFrame, target: Store) -> None:
-    """Apply changes to both tables or to neither. Applying them again does nothing."""
+    """Apply a write-back's changes to both tables or to neither. A second time does nothing."""
     with scratch_scope():
         target.update(partial(_apply, changes))
 
@@ -104,7 +105,7 @@ def apply_changes(changes: DataFrame, target: Store) -> None:
 def _pool_changes(work: Transaction, before: DataFrame) -> DataFrame:
     """Only ids and flags are compared; whole rows are fetched for the inserts alone.
 
-    The changes can be as many as the rows of the pool, so their ids are never broadcast.
+    The changes can be as many as the rows of the pool, so their ids travel as bitmaps.
     """
     pool, old, new = work.read(POOL), F.col("old_value"), F.col("new_value")
     flags = before.select("id", F.col("exp").alias("old_value")).join(
@@ -120,8 +121,14 @@ def _pool_changes(work: Transaction, before: DataFrame) -> DataFrame:
     missing, surplus, flagged = (
         differing.where(F.col("action") == name) for name in ("insert", "delete", "update")
     )
-    rows = pool.select("id", F.struct(*POOL_RECORD).alias("row"))
-    inserted = rows.join(missing.hint("merge"), "id")
+    added = IdSet.of(missing).stored().members(pool)
+    inserted = added.select(
+        F.lit(POOL).alias("table_name"),
+        "id",
+        F.lit("insert").alias("action"),
+        F.col("exp").alias("new_value"),
+        F.struct(*POOL_RECORD).alias("row"),
+    )
     purged = ever_known_ids(work, surplus).members(surplus)
     return flagged.unionByName(purged).unionByName(inserted, allowMissingColumns=True)
 
@@ -173,23 +180,25 @@ def _apply(changes: DataFrame, tables: Transaction) -> None:
 
 def _update_pool(tables: Transaction, changes: DataFrame) -> None:
     """Rewrite the days, and the queue, in which a row changes, and append the new rows."""
-    pool, is_insert = tables.read(POOL).hint("merge"), F.col("action") == "insert"
-    edits = changes.where(~is_insert).select("id", "action", "new_value").hint("merge")
-    edited = pool.join(edits, "id").where(~F.col("exp").eqNullSafe(F.col("new_value")))
+    pool, exp = tables.read(POOL), F.col("exp")
+    inserts, deletes, updates = (
+        changes.where(F.col("action") == name) for name in ("insert", "delete", "update")
+    )
+    held, deleted, flagged = run_together(
+        tables.spark, *(IdSet.of(rows).stored for rows in (pool, deletes, updates))
+    )
+    unflagged = pool.where(~exp.eqNullSafe(codes.EXPORTED))
+    edited = deleted.members(pool).union(flagged.members(unflagged))
     places = tuple(edited.agg(F.collect_set(pool_partition())).first()[0])
 
     def is_touched(partition: str) -> bool:
         return not partition or partition.startswith(places)
 
     if places:
-        kept = (
-            tables.read(POOL, is_touched)
-            .join(edits, "id", "left")
-            .where(~F.col("action").eqNullSafe("delete"))
-            .withColumn("exp", F.coalesce("new_value", "exp").cast("int"))
-        )
+        kept = flagged.marked(deleted.others(tables.read(POOL, is_touched)), "flagged")
+        kept = kept.withColumn("exp", F.when(F.col("flagged"), codes.EXPORTED).otherwise(exp))
         tables.replace(POOL, kept.select(*pool.columns), pool_partition(), is_touched)
-    add_to_pool(tables, changes.where(is_insert).join(pool, "id", "anti").select("row.*"))
+    add_to_pool(tables, held.others(inserts).select("row.*"))
 
 
 def _update_quotas(tables: Transaction, changes: DataFrame) -> None:
