@@ -1,16 +1,18 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.builders import frame, record, staged
+from tests.builders import ago, frame, record, staged
 from tests.comparing import physical_plan
 from tollbook.operators import queries as steps
 from tollbook.operators.ingest import billable_records
 from tollbook.plans import queries as jobs
 from tollbook.plans.cycle import run_cycle
+from tollbook.plans.ingest import backfill
 from tollbook.plans.state import POOL, QUOTAS, add_to_pool, known_ids, seed_state
 from tollbook.reports import queries as reports
 from tollbook.session import session_options
@@ -63,6 +65,22 @@ def test_the_ids_of_a_portion_bound_the_scan_of_the_seen_ids(spark, store):
     assert "GreaterThanOrEqual(word,5), LessThanOrEqual(word,7)" in physical_plan(known.words)
 
 
+def test_a_backfill_drops_archived_records_as_it_reads_them(spark, source_of, store, written_plans):
+    def archived(id: int) -> dict:
+        session = sha256(b"%d" % id).hexdigest()
+        line = f"{id};{session};100;a;555;1;1;20240126170000;30;0;0;0;1;;;;;;"
+        return {"file_name": "cdr_0_5000.txt", "line_no": id + 1, "line": line, "written_at": AS_OF}
+
+    archive = [archived(id) for id in range(5_000)]
+    source = source_of(cdr=[record(7), record(5_000)], billing_archive=archive)
+    seed_state(store, source, POOL)
+    # The ids of the archive fit this, and its lines do not.
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "30000"}):
+        recovered = backfill(source, store, ago(hours=2), AS_OF)
+    assert [row.id for row in recovered.collect()] == [5_000]
+    assert not any("SortMergeJoin" in plan for plan in written_plans)
+
+
 def test_a_report_reads_only_its_columns(spark, folder):
     plan = physical_plan(reports.approx_destination_fanout(spark, folder))
     assert "ReadSchema: struct<un:string,bn:string,dir:smallint,type:smallint>" in plan

@@ -109,6 +109,7 @@ def backfill(
         "resourcehandlers", "un_data", "billing_archive"
     )
     with store.transaction() as work:
-        seen = ever_known_ids(work, records) | IdSet.of(good_lines(archive))
-        missed = to_pool_rows(billable_records(records, handlers), subscribers, seen)
-        return stage(work, missed)
+        # Unless it is stored, Spark takes the set for about as large as the archive.
+        seen = (ever_known_ids(work, records) | IdSet.of(good_lines(archive))).stored()
+        billable = near_unseen(billable_records(records, handlers), seen)
+        return stage(work, to_pool_rows(billable, subscribers, seen))
