@@ -1,11 +1,12 @@
 """Edge cases of the column expressions."""
 
 from datetime import datetime
+from timeit import timeit
 
 import pytest
 from pyspark.sql import functions as F
 
-from tollbook.functions import numbers, records, times
+from tollbook.functions import lines, numbers, records, times
 
 
 @pytest.fixture
@@ -82,3 +83,15 @@ def test_times_ignore_a_daylight_saving_gap_of_the_session(check):
 def test_steps_of_time_before_1970(check):
     check(lambda seconds: times.floor_to(seconds, 600), {-1: -600, 0: 0, 601: 600}, "bigint")
     check(lambda seconds: times.ceil_to(seconds, 600), {-1: 0, 600: 600, 601: 1_200}, "bigint")
+
+
+def test_encoding_a_line_costs_about_as_much_as_decoding_it(spark):
+    text, line = F.concat(F.repeat(F.col("id").cast("string"), 10**6), F.lit("я")), F.col("line")
+    rows = spark.range(2, numPartitions=1).select(text.alias("line"))
+
+    def seconds(converted) -> float:
+        return timeit(rows.select(F.length(converted)).collect, number=1)
+
+    ways = lines.encode_line(line), lines.decode_line(line.cast("binary"))
+    encoding, decoding = map(min, zip(*([seconds(way) for way in ways] for _ in range(3))))
+    assert encoding < 3 * decoding

@@ -26,7 +26,8 @@ def file_name(lowest_id: Column, records: Column) -> Column:
 
 def encode_line(text: Column) -> Column:
     """A line in the encoding of billing files; a character that it lacks becomes '?'."""
-    known = F.regexp_replace(text, rf"[^\x00-\x7F{_UPPER_HALF}]", "?")
+    # Java tries the members of a class one by one, which the lookahead spares all of ASCII.
+    known = F.regexp_replace(text, rf"(?![\x00-\x7F])[^{_UPPER_HALF}]", "?")
     encoded = F.encode(F.translate(known, _UPPER_HALF, _UPPER_HALF_AS_LATIN), _BYTE_CODEC)
     return F.when(_is_ascii(text), text.cast("binary")).otherwise(encoded)
 
